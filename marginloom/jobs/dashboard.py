@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marginloom.concurrency import concurrently
 from marginloom.operators import acquisition, advertising, calendar, cohorts, customers, products, profit
-from marginloom.settings import REPORTING_PERIOD
+from marginloom.settings import REPORTING_PERIOD, Period
 from marginloom.sources import json_document
 from marginloom.sources.scratch import scratch_folder
 from marginloom.warehouse import Warehouse
@@ -21,80 +21,49 @@ DEFAULT_BRAND = "Online store"
 
 @dataclass(frozen=True)
 class Section:
-    """One array of the snapshot: its report, the columns that label a row, and its headline amount.
+    """The layout of one array of the snapshot: the columns that label a row, and its headline amount."""
 
-    Rows are sorted by label, or with `largest_first` by amount and then label.
-    """
-
-    report: Callable[[Warehouse], DataFrame]
     label: tuple[str, ...]
     amount: str | None = None
     largest_first: bool = False
 
-    def rows(self, warehouse: Warehouse) -> DataFrame:
-        """The report in the order of the array."""
+    def order(self) -> list[Column]:
+        """By label, or with `largest_first` by amount and then label. Nulls come last."""
         by_amount = [F.desc_nulls_last(self.amount)] if self.largest_first else []
-        return self.report(warehouse).orderBy(*by_amount, *map(F.asc_nulls_last, self.label))
+        return [*by_amount, *map(F.asc_nulls_last, self.label)]
 
 
 SECTIONS = {
-    "monthly": Section(
-        lambda w: profit.monthly_pnl(w.daily_business_metrics), ("month",), "contribution_profit"
-    ),
-    "products": Section(
-        lambda w: products.product_scorecard(w.product_days, w.products),
-        ("product_id",),
-        "gross_revenue",
-        largest_first=True,
-    ),
-    "customerSegments": Section(
-        lambda w: customers.customer_segments(w.customer_value), ("customer_type",), "ltv_90d"
-    ),
-    "channels": Section(
-        lambda w: acquisition.channel_ranking(w.acquisition_channel_metrics),
-        ("channel",),
-        "ltp_to_cac",
-        largest_first=True,
-    ),
-    "campaigns": Section(
-        lambda w: acquisition.campaign_ranking(w.acquisition_campaign_metrics, w.campaigns),
-        ("campaign_id",),
-        "ltp_to_cac",
-        largest_first=True,
-    ),
-    "spendCurve": Section(
-        lambda w: advertising.spend_curve(advertising.biggest_spender(w.campaign_weekly_metrics)),
-        ("week_start",),
-        "ad_spend",
-    ),
-    "cohorts": Section(
-        lambda w: cohorts.cohort_window(w.cohort_monthly_retention),
-        ("cohort_month", "month_number"),
-        "retention_rate",
-    ),
-    "events": Section(lambda w: calendar.event_timeline(w.events), ("start_date", "event_id")),
+    "monthly": Section(("month",), "contribution_profit"),
+    "products": Section(("product_id",), "gross_revenue", largest_first=True),
+    "customerSegments": Section(("customer_type",), "ltv_90d"),
+    "channels": Section(("channel",), "ltp_to_cac", largest_first=True),
+    "campaigns": Section(("campaign_id",), "ltp_to_cac", largest_first=True),
+    "spendCurve": Section(("week_start",), "ad_spend"),
+    "cohorts": Section(("cohort_month", "month_number"), "retention_rate"),
+    "events": Section(("start_date", "event_id")),
 }
 
 
-def export_dashboard(warehouse: Warehouse, path: str, brand: str = DEFAULT_BRAND) -> None:
+def export_dashboard(
+    warehouse: Warehouse, path: str, brand: str = DEFAULT_BRAND, period: Period = REPORTING_PERIOD
+) -> None:
     """Write `meta`, the headline `snapshot` and every section to `path`, replacing the last export.
 
     Pass a staged warehouse, since the reports read the same few views.
     """
-    spark = warehouse.spark
-    period = f"{REPORTING_PERIOD.start} / {REPORTING_PERIOD.end}"
-    meta = json_document.render_value({"brand": brand, "period": period, "currency": "USD"})
+    spark, reports = warehouse.spark, _reports(warehouse, period)
+    meta = {"brand": brand, "period": f"{period.start} / {period.end}", "currency": "USD"}
     with scratch_folder(spark, "dashboard") as scratch:
 
         def render(name: str) -> json_document.Pieces:
-            if name == "snapshot":
-                return json_document.render_object(profit.kpi_snapshot(warehouse.daily_business_metrics))
-            rows = SECTIONS[name].rows(warehouse)
+            if name not in SECTIONS:
+                return json_document.render_object(reports[name]())
+            rows = reports[name]().orderBy(SECTIONS[name].order())
             return json_document.render_array(rows, posixpath.join(scratch, name))
 
-        names = ["snapshot", *SECTIONS]
-        members = dict(zip(names, concurrently(spark, render, names), strict=True))
-        json_document.write_document(spark, path, {"meta": meta, **members})
+        members = dict(zip(reports, concurrently(spark, render, reports), strict=True))
+        json_document.write_document(spark, path, {"meta": json_document.render_value(meta), **members})
 
 
 def dashboard_contents(spark: SparkSession, path: str) -> DataFrame:
@@ -111,6 +80,21 @@ def section_lengths(spark: SparkSession, path: str) -> DataFrame:
     return _read_sections(spark, path).select("section", F.size("elements").cast("long").alias("length"))
 
 
+def _reports(w: Warehouse, period: Period) -> dict[str, Callable[[], DataFrame]]:
+    """The reports, each deferred so that it waits in its own thread for the views it needs."""
+    return {
+        "snapshot": lambda: profit.kpi_snapshot(w.daily_business_metrics, period.year_start),
+        "monthly": lambda: profit.monthly_pnl(w.daily_business_metrics),
+        "products": lambda: products.product_scorecard(w.product_days, w.products, period.year),
+        "customerSegments": lambda: customers.customer_segments(w.customer_value),
+        "channels": lambda: acquisition.channel_ranking(w.acquisition_channel_metrics),
+        "campaigns": lambda: acquisition.campaign_ranking(w.acquisition_campaign_metrics, w.campaigns),
+        "spendCurve": lambda: advertising.spend_curve(advertising.biggest_spender(w.campaign_weekly_metrics)),
+        "cohorts": lambda: cohorts.cohort_window(w.cohort_monthly_retention, period),
+        "events": lambda: calendar.event_timeline(w.events),
+    }
+
+
 def _read_sections(spark: SparkSession, path: str) -> DataFrame:
     """One row per section, with the label and amount of its elements. Other fields are skipped."""
 

@@ -13,6 +13,7 @@ from marginloom.jobs.store import build_store, stored_tables
 from marginloom.jobs.validation import validation_report
 from marginloom.operators.integrity import table_row_counts
 from marginloom.operators.relational import stack
+from marginloom.settings import REPORTING_PERIOD, Period
 from marginloom.sources import files
 from marginloom.sources.parquet import read_table, table_path, write_table
 from marginloom.sources.schemas import STORE_TABLES
@@ -32,12 +33,18 @@ class Refresh:
     """
 
     def __init__(
-        self, spark: SparkSession, source: str, output: str, brand: str = DEFAULT_BRAND
+        self,
+        spark: SparkSession,
+        source: str,
+        output: str,
+        brand: str = DEFAULT_BRAND,
+        period: Period = REPORTING_PERIOD,
     ) -> None:
         self.spark = spark
         self.source = source
         self.output = output
         self.brand = brand
+        self.period = period
         self.store = posixpath.join(output, "store")
         self.dashboard = posixpath.join(output, "dashboard.json")
         self._progress = posixpath.join(output, "progress.txt")
@@ -57,7 +64,7 @@ class Refresh:
             actions = {
                 "build": lambda: build_store(self.spark, self.source, self.store),
                 "validate": lambda: self._validate(built),
-                "export": lambda: export_dashboard(built, self.dashboard, self.brand),
+                "export": lambda: export_dashboard(built, self.dashboard, self.brand, self.period),
             }
             for stage in due:
                 actions[stage]()
@@ -84,13 +91,13 @@ class Refresh:
         )
 
     def _validate(self, built: Warehouse) -> None:
-        report = write_table(validation_report(built), self.output, _REPORT_TABLE)
+        report = write_table(validation_report(built, self.period), self.output, _REPORT_TABLE)
         for check in report.where(~F.col("passed")).collect():
             _log.warning("check %s failed: %s", check.check_name, check.message)
 
     def _fingerprint(self) -> str:
-        """A hash of the brand and of the source files' names, sizes and times, not their content."""
+        """A hash of the settings and of the source files' names, sizes and times, not their content."""
         paths = [table_path(self.source, table) for table in STORE_TABLES]
         listing = self.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
-        per_file = F.xxhash64("path", "length", "modificationTime", F.lit(self.brand))
+        per_file = F.xxhash64("path", "length", "modificationTime", F.lit(f"{self.brand} {self.period}"))
         return str(listing.agg(F.bit_xor(per_file)).first()[0])

@@ -15,9 +15,9 @@ from marginloom.sources.schemas import SCHEMAS, STORE_TABLES
 from marginloom.sources.scratch import scratch_folder
 
 
-def load_csv(spark: SparkSession, path: str, store: str, table: str) -> DataFrame:
+def load_csv(spark: SparkSession, path: str, store: str, table: str, line_end: str = "\n") -> DataFrame:
     """Replace a table of the store with headerless CSV. A value of the wrong type fails the load."""
-    return write_table(read_csv(spark, path, SCHEMAS[table]), store, table)
+    return write_table(read_csv(spark, path, SCHEMAS[table], line_end), store, table)
 
 
 def build_store(spark: SparkSession, source: str, store: str) -> None:

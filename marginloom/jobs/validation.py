@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginloom.concurrency import concurrently
 from marginloom.functions.columns import choose
 from marginloom.operators import integrity, patterns
 from marginloom.operators.relational import stack
+from marginloom.settings import REPORTING_PERIOD, Period
 from marginloom.sources.scratch import checkpoint
 from marginloom.warehouse import Warehouse
 
@@ -37,55 +38,58 @@ CHECKS = {
 }
 
 
-def validation_report(warehouse: Warehouse) -> DataFrame:
+def validation_report(warehouse: Warehouse, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Run every check now. Returns `check_name`, `observed`, `passed` and what is checked as `message`.
 
     An integrity check observes violations and passes on none. A pattern check observes findings
     and passes on any. Pass a staged warehouse, since most checks read the same few views.
     """
-    outcomes = concurrently(warehouse.spark, lambda run: checkpoint(run()), _checks(warehouse))
+    outcomes = concurrently(warehouse.spark, lambda run: checkpoint(run()), _checks(warehouse, period))
     message = choose("check_name", CHECKS, None)
     return stack(outcomes).withColumn("message", message).where(message.isNotNull())
 
 
-def _checks(w: Warehouse) -> list[Callable[[], DataFrame]]:
-    passed = F.col("passed")
+def _checks(w: Warehouse, period: Period) -> list[Callable[[], DataFrame]]:
+    """The checks, each deferred so that it waits in its own thread for the views it needs."""
 
     def tables() -> DataFrame:
-        verdicts = integrity.check_order_tables(w.orders, w.items, w.customers)
+        verdicts = integrity.check_order_tables(w.orders, w.items, w.customers, period)
         return verdicts.withColumnRenamed("violations", "observed")
 
     def subscribers() -> DataFrame:
         verdicts = patterns.check_subscriber_value(w.customer_value)
-        return verdicts.select("check_name", passed.cast("long").alias("observed"), passed)
+        return verdicts.select("check_name", F.col("passed").cast("long").alias("observed"), "passed")
 
     def rivals() -> DataFrame:
         verdicts = patterns.check_cheap_acquisition(w.acquisition_campaign_metrics)
-        return _found(verdicts, {name: F.col(name) for name in ("cheap_acquisition", "premium_ltp")})
-
-    def pattern(name: str, check: Callable[..., DataFrame], *views: str) -> Callable[[], DataFrame]:
-        return lambda: _found(check(*[getattr(w, view) for view in views]), {name: passed})
+        return _count_flags(verdicts, "cheap_acquisition", "premium_ltp")
 
     return [
         tables,
         subscribers,
         rivals,
-        pattern("event_cohort", patterns.check_event_cohort, "customer_value", "events"),
-        pattern("coupon_economics", patterns.check_coupon_economics, "customer_value", "campaigns"),
-        pattern("refund_outlier", patterns.check_refund_outlier, "product_days"),
-        pattern("revenue_vs_margin", patterns.check_revenue_vs_margin, "product_days"),
-        pattern("growth_vs_margin", patterns.check_growth_vs_margin, "product_days"),
-        pattern("seasonality", patterns.check_seasonality, "product_days", "products"),
-        pattern("event_margin", patterns.check_event_margin, "daily_business_metrics", "events"),
-        pattern("diminishing_returns", patterns.check_diminishing_returns, "campaign_weekly_metrics"),
-        pattern("cac_spike", patterns.check_cac_spike, "campaign_weekly_metrics"),
+        lambda: _pattern("event_cohort", patterns.check_event_cohort(w.customer_value, w.events)),
+        lambda: _pattern("coupon_economics", patterns.check_coupon_economics(w.customer_value, w.campaigns)),
+        lambda: _pattern("refund_outlier", patterns.check_refund_outlier(w.product_days, period)),
+        lambda: _pattern("revenue_vs_margin", patterns.check_revenue_vs_margin(w.product_days)),
+        lambda: _pattern("growth_vs_margin", patterns.check_growth_vs_margin(w.product_days, period.year)),
+        lambda: _pattern("seasonality", patterns.check_seasonality(w.product_days, w.products)),
+        lambda: _pattern("event_margin", patterns.check_event_margin(w.daily_business_metrics, w.events)),
+        lambda: _pattern("cac_spike", patterns.check_cac_spike(w.campaign_weekly_metrics)),
+        lambda: _pattern(
+            "diminishing_returns", patterns.check_diminishing_returns(w.campaign_weekly_metrics)
+        ),
     ]
 
 
-def _found(verdicts: DataFrame, findings: dict[str, Column]) -> DataFrame:
-    """One outcome for each named condition, which observes the verdict rows that meet it."""
+def _pattern(name: str, verdicts: DataFrame) -> DataFrame:
+    return _count_flags(verdicts.select(F.col("passed").alias(name)), name)
+
+
+def _count_flags(verdicts: DataFrame, *flags: str) -> DataFrame:
+    """One outcome per flag column, which observes the rows in which the flag is set."""
     return (
-        verdicts.agg(*[F.count_if(found).alias(name) for name, found in findings.items()])
-        .unpivot([], list(findings), "check_name", "observed")
+        verdicts.agg(*[F.count_if(flag).alias(flag) for flag in flags])
+        .unpivot([], flags, "check_name", "observed")
         .withColumn("passed", F.col("observed") > 0)
     )

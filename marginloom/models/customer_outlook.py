@@ -15,7 +15,6 @@ from marginloom.functions.columns import holds
 from marginloom.functions.money import ratio, total, totals
 from marginloom.models.regression import band, predict_mean, predict_probability
 from marginloom.operators.relational import without_copies
-from marginloom.settings import AS_OF
 
 _REPEAT_DAYS = 90
 _OBSERVED_DAYS, _LAST_PREDICTED_DAY = 30, 179
@@ -25,11 +24,7 @@ _REVENUE_OFFSET = 20
 
 
 def repeat_purchase_model(
-    customers: DataFrame,
-    orders: DataFrame,
-    learn_before: date = date(2025, 4, 1),
-    score_from: date = date(2025, 7, 1),
-    as_of: date = AS_OF,
+    customers: DataFrame, orders: DataFrame, learn_before: date, score_from: date, as_of: date
 ) -> DataFrame:
     """The `probability`, as seen on a customer's first day, that they order again within 90 days."""
     age, joined = F.col("age"), F.col("first_order_date")
@@ -58,11 +53,7 @@ def repeat_purchase_model(
 
 
 def ltv_prediction(
-    customers: DataFrame,
-    orders: DataFrame,
-    learn_before: date = date(2024, 10, 1),
-    score_from: date = date(2025, 4, 1),
-    as_of: date = AS_OF,
+    customers: DataFrame, orders: DataFrame, learn_before: date, score_from: date, as_of: date
 ) -> DataFrame:
     """The revenue of a customer's days 30 to 179, predicted once their first 30 days are over.
 

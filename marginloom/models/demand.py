@@ -26,7 +26,7 @@ def demand_forecast(
     orders: DataFrame,
     products: DataFrame,
     events: DataFrame,
-    first_week: date = date(2025, 11, 3),
+    first_week: date,
     weeks: int = 8,
 ) -> DataFrame:
     """`forecast_units` of every product for the weeks from the Monday `first_week`, with `actual_units`.
@@ -92,19 +92,23 @@ def _shrunk(observed: Column, expected: Column) -> Column:
 
 
 def _event_uplift(history: DataFrame, days: DataFrame) -> DataFrame:
-    """Each week's `uplift`: how its days' types of event have sold against quiet days of their month."""
-    quiet = F.avg(F.when(F.col("event_type").isNull(), F.col("units")))
-    by_type = (
+    """Each week's `uplift`: how its days' events have sold before, against quiet days of the month.
+
+    Events whose names differ only in their digits, as in the year, are taken for the same event.
+    """
+    days = days.withColumn("event", F.trim(F.regexp_replace("event_name", "[0-9]", "")))
+    quiet = F.avg(F.when(F.col("event").isNull(), F.col("units")))
+    by_event = (
         history.groupBy("date_day")
         .agg(F.sum("units").alias("units"))
         .join(days, "date_day")
         .withColumn("usual", quiet.over(Window.partitionBy(month_of("date_day"))))
         .where(F.col("usual").isNotNull())
-        .groupBy("event_type")
+        .groupBy("event")
         .agg(_shrunk(F.sum("units"), F.sum("usual")).alias("uplift"))
     )
     return (
-        days.join(by_type, "event_type", "left")
+        days.join(by_event, "event", "left")
         .groupBy("week")
         .agg(F.avg(F.coalesce("uplift", F.lit(1.0))).alias("uplift"))
     )

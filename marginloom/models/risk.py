@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginloom.functions.columns import holds
-from marginloom.functions.dates import span
+from marginloom.functions.dates import span, week_of
 from marginloom.functions.money import ratio
 from marginloom.models.regression import band, predict_probability
 from marginloom.operators.relational import lookup, pair, without_copies
@@ -19,27 +19,26 @@ _RECENT_DAYS = 90
 
 
 def subscription_churn_model(
-    subscriptions: DataFrame,
-    customers: DataFrame,
-    scoring_day: date = date(2025, 9, 30),
-    horizon_days: int = 90,
+    subscriptions: DataFrame, customers: DataFrame, scoring_day: date, steps: int = 3, step_days: int = 30
 ) -> DataFrame:
-    """The `probability` that a subscription active on the scoring day ends within the horizon.
+    """The `probability` that a subscription active on the scoring day ends within the next `steps`.
 
-    The examples ask the same question one, two, three... horizons before the scoring day, so all
-    their answers were known by then. `churned` is what really happened.
+    Time is cut into steps counted from the scoring day. The risk of ending within one is learned
+    from all steps that were over by then, so even last month's campaigns are known, and is then
+    compounded over the steps ahead. `churned` is what really happened.
     """
-    horizons_back = F.floor(F.datediff(F.lit(scoring_day), "start_date") / horizon_days).cast("int")
-    day, cancelled = F.col("day"), F.col("cancellation_date")
+    step, cancelled = F.col("step"), F.col("cancellation_date")
+    first_step = F.ceil(F.datediff("start_date", F.lit(scoring_day)) / step_days).cast("int")
+    step_start = F.date_add(F.lit(scoring_day), step * step_days)
     rows = (
-        lookup(subscriptions, customers, ["customer_id"], "left")
-        .withColumn("back", F.explode(span(F.lit(0), horizons_back)))
-        .withColumn("day", F.date_sub(F.lit(scoring_day), F.col("back") * horizon_days))
-        .where(~holds(cancelled <= day))
-        .withColumn("churned", holds(cancelled <= F.date_add(day, horizon_days)))
+        lookup(subscriptions.where(F.col("start_date") <= scoring_day), customers, ["customer_id"], "left")
+        .withColumn("step", F.explode(span(first_step, F.lit(steps - 1))))
+        .where(~holds(cancelled <= F.least(step_start, F.lit(scoring_day))))
+        .withColumn("ended", holds(cancelled <= F.date_add(step_start, step_days)))
     )
     traits = {
-        "age": band(F.datediff(day, "start_date") / 30),
+        "age": band(F.datediff(step_start, "start_date") / step_days, 2),
+        "start": week_of("start_date"),
         "coupon": F.upper("initial_coupon_code"),
         "billing": "billing_frequency_days",
         "product": "product_id",
@@ -47,16 +46,18 @@ def subscription_churn_model(
         "channel": F.lower("acquisition_channel"),
         "campaign": "acquisition_campaign_id",
     }
-    scored = predict_probability(rows.where("back > 0"), rows.where("back = 0"), traits, "churned")
-    return scored.select("subscription_id", "churned", "probability")
+    return (
+        predict_probability(rows.where(step < 0), rows.where(step >= 0), traits, "ended")
+        .groupBy("subscription_id")
+        .agg(
+            F.bool_or("ended").alias("churned"),
+            (1 - F.product(1 - F.col("probability"))).alias("probability"),
+        )
+    )
 
 
 def refund_risk_model(
-    items: DataFrame,
-    orders: DataFrame,
-    refunds: DataFrame,
-    products: DataFrame,
-    score_from: date = date(2025, 10, 1),
+    items: DataFrame, orders: DataFrame, refunds: DataFrame, products: DataFrame, score_from: date
 ) -> DataFrame:
     """The `probability` that each item ordered from `score_from` on is refunded.
 

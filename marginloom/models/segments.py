@@ -20,7 +20,7 @@ _CELL = 0.05
 
 
 def customer_value_clusters(
-    orders: DataFrame, as_of: date = AS_OF, segments: int = 5, restarts: int = 4
+    orders: DataFrame, as_of: date = AS_OF, segments: int = 5, restarts: int = 8
 ) -> DataFrame:
     """Each customer's recency, orders, revenue and k-means `segment`, numbered by rising revenue.
 
@@ -63,6 +63,9 @@ def _centres(customers: DataFrame, point: list[Column], count: int, restarts: in
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=count, weightCol="weight", seed=seed, maxIter=60, tol=_CELL / 10).fit(cells)
 
-    fits = concurrently(customers.sparkSession, fit, range(restarts))
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda c: c[::-1])
+    if cells.count() <= count:
+        centres = [cell.features for cell in cells.collect()]
+    else:
+        fits = concurrently(customers.sparkSession, fit, range(restarts))
+        centres = min(fits, key=lambda model: model.summary.trainingCost).clusterCenters()
+    return sorted(([float(value) for value in centre] for centre in centres), key=lambda c: c[::-1])

@@ -12,7 +12,7 @@ from marginloom.functions.measures import mean, share
 from marginloom.functions.money import dollars, ratio, total, totals
 from marginloom.operators.lines import sum_by
 from marginloom.operators.relational import breakdown, stack
-from marginloom.settings import AS_OF, MATURE_COHORTS, Period
+from marginloom.settings import AS_OF, REPORTING_PERIOD, Period
 
 
 def cohort_monthly_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -35,15 +35,16 @@ def cohort_monthly_retention(customers: DataFrame, orders: DataFrame) -> DataFra
 
 
 def cohort_window(
-    retention: DataFrame, cohorts: Period = MATURE_COHORTS, last_month: int = 5
+    retention: DataFrame, period: Period = REPORTING_PERIOD, last_month: int = 5
 ) -> DataFrame:
-    """Retention of the cohorts that start within `cohorts`, in months 0 to `last_month`."""
-    in_window = F.col("cohort_month").between(cohorts.start, cohorts.end)
-    return retention.where(in_window & (F.col("month_number") <= last_month))
+    """Retention in months 0 to `last_month` of the period's cohorts that have left those months behind."""
+    cohort = F.col("cohort_month")
+    is_mature = (cohort >= period.start) & (cohort < period.last_months(last_month + 1))
+    return retention.where(is_mature & (F.col("month_number") <= last_month))
 
 
 def retention_matrix(
-    retention: DataFrame, cohorts: Period = MATURE_COHORTS, last_month: int = 5, latest: int = 12
+    retention: DataFrame, period: Period = REPORTING_PERIOD, last_month: int = 5, latest: int = 12
 ) -> DataFrame:
     """The `latest` cohorts of `cohort_window` with one column per month; 0 where nobody ordered."""
     cells = [
@@ -51,7 +52,7 @@ def retention_matrix(
         for month in range(last_month + 1)
     ]
     return (
-        cohort_window(retention, cohorts, last_month)
+        cohort_window(retention, period, last_month)
         .groupBy("cohort_month")
         .agg(*[cell.alias(f"m{month}") for month, cell in enumerate(cells)])
         .orderBy(F.desc("cohort_month"))

@@ -7,7 +7,6 @@ Comparisons are strict, and one with a missing figure is false.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,11 +22,12 @@ from marginloom.settings import (
     COUPON_OBJECTIVE,
     CURRENT_YEAR,
     ONE_TIME,
-    RECENT_SALES_START,
+    REPORTING_PERIOD,
     SEARCH_CHANNEL,
     SUBSCRIBER,
     SUMMER_SALE,
     WINTER_SALE,
+    Period,
 )
 from marginloom.sources.scratch import checkpoint
 
@@ -71,11 +71,11 @@ def check_event_cohort(buyers: DataFrame, events: DataFrame, sale: str = SUMMER_
 
 
 def check_refund_outlier(
-    product_days: DataFrame, since: date = RECENT_SALES_START, factor: float = 2.0
+    product_days: DataFrame, period: Period = REPORTING_PERIOD, months: int = 6, factor: float = 2.0
 ) -> DataFrame:
-    """Which products' refund rate on sales from `since` on is over `factor` times the portfolio's."""
+    """Which products' refund rate in the last `months` of sales is over `factor` times the portfolio's."""
     products = checkpoint(
-        product_days.where(F.col("date_day") >= since)
+        product_days.where(F.col("date_day") >= period.last_months(months))
         .groupBy("product_id")
         .agg(*totals("gross_revenue", "refunds"))
     )

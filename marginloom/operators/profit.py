@@ -15,7 +15,7 @@ from marginloom.functions import measures
 from marginloom.functions.dates import month_of
 from marginloom.functions.money import money, ratio, totals, totals_from_cents
 from marginloom.operators.relational import pair
-from marginloom.settings import YEAR_START
+from marginloom.settings import REPORTING_PERIOD
 
 _REVENUE = ("gross_revenue", "discounts", "refunds", "net_revenue")
 _COSTS = ("cogs", "amazon_fees")
@@ -81,7 +81,7 @@ def monthly_pnl(daily: DataFrame) -> DataFrame:
     ).orderBy("month")
 
 
-def kpi_snapshot(daily: DataFrame, since: date = YEAR_START) -> DataFrame:
+def kpi_snapshot(daily: DataFrame, since: date = REPORTING_PERIOD.year_start) -> DataFrame:
     """One row of headline figures over the days from `since` on; all null if there are none."""
     recent = daily.where(F.col("date_day") >= since).agg(*_period_totals())
     return recent.select(

@@ -2,26 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from marginloom.jobs.derived_tables import build_calendar
 from marginloom.operators import calendar
-from marginloom.settings import REPORTING_PERIOD
+from marginloom.settings import REPORTING_PERIOD, Period
 from marginloom.sources.scratch import new_folder
 from marginloom.warehouse import Warehouse
 
 
 def calendar_dimension(
-    spark: SparkSession,
-    folder: str,
-    output: str | None = None,
-    start: date = REPORTING_PERIOD.start,
-    end: date = REPORTING_PERIOD.end,
+    spark: SparkSession, folder: str, output: str | None = None, period: Period = REPORTING_PERIOD
 ) -> DataFrame:
     """Store the calendar: every day with its month, week, weekday and event."""
-    return build_calendar(spark, folder, output or new_folder(spark, "calendar"), start, end)
+    output = output or new_folder(spark, "calendar")
+    return build_calendar(spark, folder, output, period.start, period.end)
 
 
 def tag_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,13 +25,13 @@ def tag_events(spark: SparkSession, folder: str) -> DataFrame:
     return calendar.tag_events(books.orders, books.events)
 
 
-def active_days(spark: SparkSession, folder: str) -> DataFrame:
+def active_days(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """The days on which each campaign ran and each product could be bought."""
     books = Warehouse(spark, folder)
-    return calendar.active_days(books.campaigns, books.products)
+    return calendar.active_days(books.campaigns, books.products, period)
 
 
-def event_impact(spark: SparkSession, folder: str) -> DataFrame:
+def event_impact(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """What each sale, stockout or outage did to daily revenue and profit."""
     books = Warehouse(spark, folder)
-    return calendar.event_impact(books.daily_business_metrics, books.events)
+    return calendar.event_impact(books.daily_business_metrics, books.events, period)

@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginloom.jobs import quarantine, validation
 from marginloom.operators import customers, integrity, lines, patterns, revenue
+from marginloom.settings import REPORTING_PERIOD, Period
 from marginloom.sources.scratch import new_folder
 from marginloom.warehouse import Warehouse
 
 
-def validation_report(spark: SparkSession, folder: str) -> DataFrame:
+def validation_report(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """The verdicts of all nineteen integrity and pattern checks."""
     with Warehouse.staged(spark, folder) as books:
-        return validation.validation_report(books)
+        return validation.validation_report(books, period)
 
 
-def data_contract_checks(spark: SparkSession, folder: str) -> DataFrame:
+def data_contract_checks(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """How often the raw tables break each rule on dates, keys, parent rows and totals."""
     books = Warehouse(spark, folder)
-    order_checks = integrity.check_order_tables(books.orders, books.items, books.customers)
+    order_checks = integrity.check_order_tables(books.orders, books.items, books.customers, period)
     return order_checks.unionByName(integrity.check_product_codes(books.products))
 
 
@@ -30,9 +31,9 @@ def fact_quarantine(spark: SparkSession, folder: str, output: str | None = None)
     return quarantine.quarantine_summary(spark, output)
 
 
-def check_date_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def check_date_coverage(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Whether orders begin and end with the reporting period."""
-    return integrity.check_date_coverage(Warehouse(spark, folder).orders, "order_date")
+    return integrity.check_date_coverage(Warehouse(spark, folder).orders, "order_date", period)
 
 
 def check_unique_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,11 +80,11 @@ def check_event_cohort(spark: SparkSession, folder: str) -> DataFrame:
     return patterns.check_event_cohort(buyers, books.events)
 
 
-def check_refund_outlier(spark: SparkSession, folder: str) -> DataFrame:
+def check_refund_outlier(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Which products have lately been refunded far more than the rest."""
     books = Warehouse(spark, folder)
     sold = lines.line_economics(books.item_revenue, books.orders)
-    return patterns.check_refund_outlier(revenue.product_daily_sales(sold))
+    return patterns.check_refund_outlier(revenue.product_daily_sales(sold), period)
 
 
 def check_revenue_vs_margin(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,9 +92,9 @@ def check_revenue_vs_margin(spark: SparkSession, folder: str) -> DataFrame:
     return patterns.check_revenue_vs_margin(Warehouse(spark, folder).product_days)
 
 
-def check_growth_vs_margin(spark: SparkSession, folder: str) -> DataFrame:
+def check_growth_vs_margin(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Which products bought this year's growth with margin."""
-    return patterns.check_growth_vs_margin(Warehouse(spark, folder).product_days)
+    return patterns.check_growth_vs_margin(Warehouse(spark, folder).product_days, period.year)
 
 
 def check_seasonality(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginloom.jobs.derived_tables import update_customers
 from marginloom.operators import cohorts, customers
+from marginloom.settings import REPORTING_PERIOD, Period
 from marginloom.sources.scratch import new_folder
 from marginloom.warehouse import Warehouse
 
@@ -20,9 +21,11 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_segments(Warehouse(spark, folder).customer_lifetimes)
 
 
-def customer_dimension(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def customer_dimension(
+    spark: SparkSession, folder: str, output: str | None = None, period: Period = REPORTING_PERIOD
+) -> DataFrame:
     """Bring the stored customer table up to date with orders, subscriptions and events."""
-    return update_customers(spark, folder, output or new_folder(spark, "customers")).read()
+    return update_customers(spark, folder, output or new_folder(spark, "customers"), period.end).read()
 
 
 def classify_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,22 +38,22 @@ def cohort_monthly_retention(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse(spark, folder).cohort_monthly_retention
 
 
-def cohort_window(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_window(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """The first six months of retention of the cohorts that are old enough to have them."""
-    return cohorts.cohort_window(Warehouse(spark, folder).cohort_monthly_retention)
+    return cohorts.cohort_window(Warehouse(spark, folder).cohort_monthly_retention, period)
 
 
-def retention_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def retention_matrix(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """The retention grid: the last twelve mature cohorts by their first six months."""
-    return cohorts.retention_matrix(Warehouse(spark, folder).cohort_monthly_retention)
+    return cohorts.retention_matrix(Warehouse(spark, folder).cohort_monthly_retention, period)
 
 
-def cohort_economics(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_economics(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """The worth of customers who joined at least 90 days ago, by cohort, channel and type."""
-    return cohorts.cohort_economics(Warehouse(spark, folder).customer_value)
+    return cohorts.cohort_economics(Warehouse(spark, folder).customer_value, period.end)
 
 
-def cac_payback(spark: SparkSession, folder: str) -> DataFrame:
+def cac_payback(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """In which month each channel's paid cohorts earned back what they cost."""
     books = Warehouse(spark, folder)
-    return cohorts.cac_payback(books.order_economics, books.costed_customers)
+    return cohorts.cac_payback(books.order_economics, books.costed_customers, period.end)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marginloom.models import (
@@ -14,6 +16,7 @@ from marginloom.models import (
     segments,
 )
 from marginloom.operators.advertising import campaign_weeks
+from marginloom.settings import REPORTING_PERIOD, Period
 from marginloom.warehouse import Warehouse
 
 
@@ -43,41 +46,61 @@ def ad_budget_reallocation(spark: SparkSession, folder: str) -> DataFrame:
     return ad_response.ad_budget_reallocation(campaign_weeks(Warehouse(spark, folder).ads))
 
 
-def projected_customer_profit(spark: SparkSession, folder: str) -> DataFrame:
+def projected_customer_profit(
+    spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD
+) -> DataFrame:
     """The profit still to be expected from each customer, given how long they have been idle."""
-    return future_profit.projected_customer_profit(Warehouse(spark, folder).order_economics)
+    return future_profit.projected_customer_profit(Warehouse(spark, folder).order_economics, period.end)
 
 
-def repeat_purchase_model(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each new customer is to come back within 90 days."""
+def repeat_purchase_model(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    """How likely each new customer of the last six months is to come back within 90 days."""
     books = Warehouse(spark, folder)
-    return customer_outlook.repeat_purchase_model(books.customers, books.orders)
+    return customer_outlook.repeat_purchase_model(
+        books.customers,
+        books.orders,
+        learn_before=period.last_months(9),
+        score_from=period.last_months(6),
+        as_of=period.end,
+    )
 
 
-def ltv_prediction(spark: SparkSession, folder: str) -> DataFrame:
-    """What each customer will spend in their second to sixth month, judging by the first."""
+def ltv_prediction(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    """What each recent customer will spend in their second to sixth month, judging by the first."""
     books = Warehouse(spark, folder)
-    return customer_outlook.ltv_prediction(books.customers, books.orders)
-
-
-def subscription_churn_model(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each running subscription is to be cancelled within 90 days."""
+    return customer_outlook.ltv_prediction(
+        books.customers,
+        books.orders,
+        learn_before=period.last_months(15),
+        score_from=period.last_months(9),
+        as_of=period.end,
+    )
+
+
+def subscription_churn_model(
+    spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD
+) -> DataFrame:
+    """How likely each subscription running three months before the end was to end within 90 days."""
     books = Warehouse(spark, folder)
-    return risk.subscription_churn_model(books.subscriptions, books.customers)
+    scoring_day = period.last_months(3) - timedelta(1)
+    return risk.subscription_churn_model(books.subscriptions, books.customers, scoring_day)
 
 
-def refund_risk_model(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each recent order line is to be refunded."""
+def refund_risk_model(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    """How likely each order line of the last three months is to be refunded."""
     books = Warehouse(spark, folder)
-    return risk.refund_risk_model(books.items, books.orders, books.refunds, books.products)
+    score_from = period.last_months(3)
+    return risk.refund_risk_model(books.items, books.orders, books.refunds, books.products, score_from)
 
 
-def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """How many units of each product will sell in each of the next eight weeks."""
+def demand_forecast(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    """Units of each product in the last eight full weeks, as forecast beforehand and as sold."""
     books = Warehouse(spark, folder)
-    return demand.demand_forecast(books.items, books.orders, books.products, books.events)
+    last_sunday = period.end - timedelta(period.end.isoweekday() % 7)
+    first_week = last_sunday + timedelta(days=1, weeks=-8)
+    return demand.demand_forecast(books.items, books.orders, books.products, books.events, first_week)
 
 
-def customer_value_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def customer_value_clusters(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Five kinds of customer, told apart by how recently, how often and how much they buy."""
-    return segments.customer_value_clusters(Warehouse(spark, folder).orders)
+    return segments.customer_value_clusters(Warehouse(spark, folder).orders, period.end)

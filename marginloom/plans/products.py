@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marginloom.operators import products
+from marginloom.settings import REPORTING_PERIOD, Period
 from marginloom.warehouse import Warehouse
 
 
@@ -13,15 +14,15 @@ def product_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse(spark, folder).product_daily_metrics
 
 
-def product_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+def product_scorecard(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """All-time revenue, profit and refunds per product, with this year's growth and margin change."""
     books = Warehouse(spark, folder)
-    return products.product_scorecard(books.product_days, books.products)
+    return products.product_scorecard(books.product_days, books.products, period.year)
 
 
-def revenue_leaders(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_leaders(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """The seven products with the most revenue, and what is wrong with any of them."""
-    return products.revenue_leaders(product_scorecard(spark, folder))
+    return products.revenue_leaders(product_scorecard(spark, folder, period))
 
 
 def best_product(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,6 +51,6 @@ def product_yearly_trend(spark: SparkSession, folder: str) -> DataFrame:
     return products.product_yearly_trend(Warehouse(spark, folder).product_days)
 
 
-def margin_bridge(spark: SparkSession, folder: str) -> DataFrame:
+def margin_bridge(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """How much of each product's margin change came from goods, from fees and from advertising."""
-    return products.margin_bridge(Warehouse(spark, folder).product_days)
+    return products.margin_bridge(Warehouse(spark, folder).product_days, period.year)

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginloom.jobs.daily_profit import DailyProfit, deliveries_by_date
 from marginloom.operators import lines, profit, revenue
-from marginloom.settings import YEAR_START
+from marginloom.settings import REPORTING_PERIOD, Period
 from marginloom.sources.scratch import new_folder
 from marginloom.warehouse import Warehouse
 
@@ -30,12 +29,12 @@ def monthly_pnl(spark: SparkSession, folder: str) -> DataFrame:
     return profit.monthly_pnl(Warehouse(spark, folder).daily_business_metrics)
 
 
-def kpi_snapshot(spark: SparkSession, folder: str, since: date = YEAR_START) -> DataFrame:
+def kpi_snapshot(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """The headline figures of the current year, in one row."""
     books = Warehouse(spark, folder)
-    recent = books.orders.where(F.col("order_date") >= since)
+    recent = books.orders.where(F.col("order_date") >= period.year_start)
     orders = lines.order_economics(books.item_economics, recent)
-    return profit.kpi_snapshot(profit.daily_business_metrics(orders, books.ads), since)
+    return profit.kpi_snapshot(profit.daily_business_metrics(orders, books.ads), period.year_start)
 
 
 def annual_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,11 +54,11 @@ def revenue_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.revenue_metrics(lines.line_economics(items, books.orders), books.events)
 
 
-def period_over_period(spark: SparkSession, folder: str) -> DataFrame:
+def period_over_period(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Growth of net revenue from one full day, week, month or year to the next."""
     books = Warehouse(spark, folder)
     sold = lines.line_economics(books.item_revenue, books.orders)
-    return revenue.period_over_period(revenue.product_daily_sales(sold))
+    return revenue.period_over_period(revenue.product_daily_sales(sold), period=period)
 
 
 def cash_basis_refunds(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,12 +72,10 @@ def fee_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_pnl_incremental(
-    spark: SparkSession,
-    folder: str,
-    output: str | None = None,
-    closing_dates: Sequence[date] = (date(2025, 10, 31), date(2025, 11, 30), date.max),
+    spark: SparkSession, folder: str, output: str | None = None, period: Period = REPORTING_PERIOD
 ) -> DataFrame:
-    """Close the books on each date in turn, and list the days that each close adds or restates."""
+    """Close the books at the last two month ends and at present; list the days each adds or restates."""
+    closing_dates = [period.last_months(2) - timedelta(1), period.last_months(1) - timedelta(1), date.max]
     stored = DailyProfit(spark, output or new_folder(spark, "daily-profit"))
     stored.catch_up(deliveries_by_date(Warehouse(spark, folder), closing_dates))
     return stored.history()

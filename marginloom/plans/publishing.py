@@ -6,10 +6,10 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginloom.concurrency import concurrently
 from marginloom.jobs import catalog, dashboard, store
 from marginloom.jobs.refresh import Refresh
 from marginloom.operators import acquisition, customers, insights, integrity, products
+from marginloom.settings import REPORTING_PERIOD, Period
 from marginloom.sources.scratch import checkpoint, new_folder
 from marginloom.warehouse import Warehouse
 
@@ -52,55 +52,61 @@ def adhoc_view_sql(
 
 
 def dashboard_export(
-    spark: SparkSession, folder: str, output: str | None = None, brand: str = dashboard.DEFAULT_BRAND
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    brand: str = dashboard.DEFAULT_BRAND,
+    period: Period = REPORTING_PERIOD,
 ) -> DataFrame:
     """Write the dashboard's JSON snapshot to the file `output`, and list what the file holds."""
     output = output or posixpath.join(new_folder(spark, "dashboard"), "dashboard.json")
     with Warehouse.staged(spark, folder) as books:
-        dashboard.export_dashboard(books, output, brand)
+        dashboard.export_dashboard(books, output, brand, period)
     return dashboard.dashboard_contents(spark, output)
 
 
-def full_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, folder: str, output: str | None = None, period: Period = REPORTING_PERIOD
+) -> DataFrame:
     """Build the store in one run, resume in a second to validate and export, and report on all three."""
     output = output or new_folder(spark, "refresh")
-    Refresh(spark, folder, output).run(stop_after="build")
-    resumed = Refresh(spark, folder, output)
+    Refresh(spark, folder, output, period=period).run(stop_after="build")
+    resumed = Refresh(spark, folder, output, period=period)
     resumed.run()
     return resumed.summary()
 
 
-def key_signals(spark: SparkSession, folder: str) -> DataFrame:
+def key_signals(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """The few figures on products and subscribers that deserve attention first."""
     books = Warehouse(spark, folder)
     return insights.key_signals(
-        products.product_scorecard(books.product_days, books.products),
+        products.product_scorecard(books.product_days, books.products, period.year),
         customers.customer_segments(books.customer_lifetimes),
     )
 
 
-def analyst_answers(spark: SparkSession, folder: str) -> DataFrame:
+def analyst_answers(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """The figures that answer the standing questions on margin, refunds, campaigns and subscribers."""
     with Warehouse.staged(spark, folder) as books:
-        concurrently(spark, lambda view: getattr(books, view), ["product_days", "customer_value"])
+        books.prepare("product_days", "customer_value")
         answers = insights.analyst_answers(
-            products.product_scorecard(books.product_days, books.products),
+            products.product_scorecard(books.product_days, books.products, period.year),
             acquisition.named_campaigns(books.acquisition_campaign_metrics, books.campaigns),
             customers.customer_segments(books.customer_value),
         )
         return checkpoint(answers)
 
 
-def recommended_actions(spark: SparkSession, folder: str) -> DataFrame:
+def recommended_actions(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """What to do about margins, refunds, ad spend and retention, most valuable first."""
     with Warehouse.staged(spark, folder) as books:
-        views = ["product_days", "customer_value", "campaign_weekly_metrics"]
-        concurrently(spark, lambda view: getattr(books, view), views)
+        books.prepare("product_days", "customer_value", "campaign_weekly_metrics")
         actions = insights.recommended_actions(
             books.product_days,
             books.products,
             books.campaign_weekly_metrics,
             acquisition.named_campaigns(books.acquisition_campaign_metrics, books.campaigns),
             books.customer_value,
+            period.year,
         )
         return checkpoint(actions)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marginloom.operators import lines, subscriptions
+from marginloom.settings import REPORTING_PERIOD, Period
 from marginloom.warehouse import Warehouse
 
 
@@ -13,35 +14,35 @@ def subscription_summary(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse(spark, folder).subscription_summary
 
 
-def subscription_status(spark: SparkSession, folder: str) -> DataFrame:
+def subscription_status(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Whether each subscription was active or cancelled when the reporting period ended."""
-    return subscriptions.subscription_status(Warehouse(spark, folder).subscriptions)
+    return subscriptions.subscription_status(Warehouse(spark, folder).subscriptions, period.end)
 
 
-def renewal_schedule(spark: SparkSession, folder: str) -> DataFrame:
+def renewal_schedule(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Every renewal that fell due, by subscription."""
-    return subscriptions.renewal_schedule(Warehouse(spark, folder).subscriptions)
+    return subscriptions.renewal_schedule(Warehouse(spark, folder).subscriptions, period.end)
 
 
-def missed_renewals(spark: SparkSession, folder: str) -> DataFrame:
+def missed_renewals(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """How many of each subscription's due renewals never became an order."""
     books = Warehouse(spark, folder)
-    return subscriptions.missed_renewals(books.subscriptions, books.orders, books.items)
+    return subscriptions.missed_renewals(books.subscriptions, books.orders, books.items, period.end)
 
 
-def active_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
+def active_subscriptions(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """How many subscriptions to each product were running on each day."""
-    return subscriptions.active_subscriptions(Warehouse(spark, folder).subscriptions)
+    return subscriptions.active_subscriptions(Warehouse(spark, folder).subscriptions, period)
 
 
-def subscription_churn(spark: SparkSession, folder: str) -> DataFrame:
+def subscription_churn(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """The monthly churn rate of all subscriptions, of each product and of each start cohort."""
-    return subscriptions.subscription_churn(Warehouse(spark, folder).subscriptions)
+    return subscriptions.subscription_churn(Warehouse(spark, folder).subscriptions, period)
 
 
-def subscription_survival(spark: SparkSession, folder: str) -> DataFrame:
+def subscription_survival(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """The survival curve of subscriptions for each introductory coupon."""
-    return subscriptions.subscription_survival(Warehouse(spark, folder).subscriptions)
+    return subscriptions.subscription_survival(Warehouse(spark, folder).subscriptions, period.end)
 
 
 def subscription_rate(spark: SparkSession, folder: str) -> DataFrame:

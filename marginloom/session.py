@@ -9,15 +9,31 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Reports share most of their stages, and can then share the code compiled for them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SINGLE_MACHINE_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+        "-XX:InitialRAMPercentage=15 -XX:MetaspaceSize=512m"
+    ),
+    # Small tables should still be read by all cores, and not claim a 64 MB page per operator.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.buffer.pageSize": "4m",
+}
+
 
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -27,6 +43,6 @@ def build_session(
     if local_cores:
         config["spark.master"] = f"local[{local_cores}]"
         config["spark.sql.shuffle.partitions"] = str(local_cores)
-        config["spark.driver.memory"] = "8g"
+        config.update(_SINGLE_MACHINE_SETTINGS)
     config.update(settings or {})
     return SparkSession.builder.appName("marginloom").config(map=config).getOrCreate()

@@ -19,15 +19,25 @@ class Period:
         if self.end < self.start:
             raise ValueError(f"period ends on {self.end}, before its start on {self.start}")
 
+    @property
+    def year(self) -> int:
+        """The year in which the period ends, which reports compare with the year before."""
+        return self.end.year
+
+    @property
+    def year_start(self) -> date:
+        """The first day of that year."""
+        return date(self.year, 1, 1)
+
+    def last_months(self, count: int) -> date:
+        """The first day of the last `count` calendar months, the month of the end included."""
+        year, month = divmod(self.end.year * 12 + self.end.month - count, 12)
+        return date(year, month + 1, 1)
+
 
 REPORTING_PERIOD = Period(date(2024, 1, 1), date(2025, 12, 31))
 AS_OF = REPORTING_PERIOD.end
-CURRENT_YEAR = AS_OF.year
-YEAR_START = date(CURRENT_YEAR, 1, 1)
-RECENT_SALES_START = date(CURRENT_YEAR, 7, 1)
-
-# Cohorts old enough to show a full six months of retention.
-MATURE_COHORTS = Period(date(2024, 1, 1), date(2025, 6, 30))
+CURRENT_YEAR = REPORTING_PERIOD.year
 
 # Weekly spend of one campaign, in USD, beyond which new customers are expected to cost more.
 WEEKLY_SPEND_CAP = 5200

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 _DIALECT = {
     "header": False,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "nullValue": "",
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": False,
@@ -27,6 +29,16 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str = "\n") -> DataFrame:
     """Read CSV under a declared schema. A row that does not fit it fails the read."""
-    return spark.read.options(**_DIALECT, enableDateTimeParsingFallback=False).csv(
-        path, schema=schema, mode="FAILFAST", multiLine=True, lineSep=line_end
+    # Spark's own parser drops the commas from an amount, which would turn 1,50 into 150.
+    amounts = [field for field in schema if isinstance(field.dataType, DecimalType)]
+    parsed = StructType([StructField(f.name, StringType()) if f in amounts else f for f in schema])
+    rows = spark.read.options(**_DIALECT, enableDateTimeParsingFallback=False).csv(
+        path, schema=parsed, mode="FAILFAST", multiLine=True, lineSep=line_end
     )
+    return rows.withColumns({field.name: _amount(field) for field in amounts})
+
+
+def _amount(field: StructField) -> Column:
+    text = F.col(field.name)
+    complaint = F.raise_error(F.concat(F.lit(f"Malformed amount in {field.name}: "), text))
+    return F.when(text.isNotNull(), F.coalesce(text.try_cast(field.dataType), complaint))

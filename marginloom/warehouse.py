@@ -8,6 +8,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marginloom.concurrency import concurrently
 from marginloom.operators import (
     acquisition,
     advertising,
@@ -85,6 +86,10 @@ class Warehouse:
         """A table of the folder, by its file name."""
         return self._once(name, lambda: read_table(self.spark, self.folder, name))
 
+    def prepare(self, *views: str) -> None:
+        """Stage the named views side by side, instead of one after the other as they come into use."""
+        concurrently(self.spark, lambda view: getattr(self, view), views)
+
     products = _raw("dim_products")
     events = _raw("dim_events")
     campaigns = _raw("dim_campaigns")

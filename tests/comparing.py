@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -50,4 +51,7 @@ def _sorted(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
 def _same(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float | int):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(found, datetime) and isinstance(wanted, datetime):
+        # Spark gives an instant in local time and DuckDB with a zone.
+        return found.timestamp() == wanted.timestamp()
     return found == wanted
