@@ -155,10 +155,11 @@ def _sold_lines(delivery: Delivery) -> DataFrame:
     headers = delivery.orders.groupBy("order_id", F.col("order_date").alias("date_day")).agg(
         F.count("*").alias("headers")
     )
-    lines = F.col("copies") * F.col("headers")
-    return lookup(collapse_copies(delivery.items, "order_item_id"), headers, ["order_id"]).select(
-        "order_item_id",
-        "date_day",
-        lines.alias("lines"),
-        (lines * cents("net_revenue_before_refunds")).alias("sales"),
+    return (
+        lookup(delivery.items, headers, ["order_id"])
+        .groupBy("order_item_id", "date_day")
+        .agg(
+            F.sum("headers").alias("lines"),
+            F.sum(F.col("headers") * cents("net_revenue_before_refunds")).alias("sales"),
+        )
     )

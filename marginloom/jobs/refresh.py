@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import posixpath
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,11 +56,13 @@ class Refresh:
         Failed checks are logged and stored, and do not hold up the export.
         """
         fingerprint = self._fingerprint()
-        recorded, *finished = (files.read_text(self.spark, self._progress) or "").split("\n")
-        if recorded != fingerprint:
-            finished = []
-            files.write_file(self.spark, self._progress, [fingerprint])
-        due = [stage for stage in STAGES[: STAGES.index(stop_after) + 1] if stage not in finished]
+        finished = self._finished_stages(fingerprint)
+        due = list(STAGES[len(finished) : STAGES.index(stop_after) + 1])
+
+        def record_progress() -> None:
+            files.write_file(self.spark, self._progress, ["\n".join([fingerprint, *finished])])
+
+        record_progress()
         with Warehouse.staged(self.spark, self.store) as built:
             actions = {
                 "build": lambda: build_store(self.spark, self.source, self.store),
@@ -69,7 +72,7 @@ class Refresh:
             for stage in due:
                 actions[stage]()
                 finished.append(stage)
-                files.write_file(self.spark, self._progress, ["\n".join([fingerprint, *finished])])
+                record_progress()
         return due
 
     def summary(self) -> DataFrame:
@@ -90,6 +93,20 @@ class Refresh:
             for stage, rows in outputs.items()
         )
 
+    def _finished_stages(self, fingerprint: str) -> list[str]:
+        """The leading stages that were finished for this source and whose output is still there."""
+        source, *recorded = (files.read_text(self.spark, self._progress) or "").split("\n")
+        outputs = {
+            "build": [table_path(self.store, table) for table in STORE_TABLES],
+            "validate": [table_path(self.output, _REPORT_TABLE)],
+            "export": [self.dashboard],
+        }
+
+        def is_finished(stage: str) -> bool:
+            return stage in recorded and all(files.exists(self.spark, path) for path in outputs[stage])
+
+        return list(takewhile(is_finished, STAGES)) if source == fingerprint else []
+
     def _validate(self, built: Warehouse) -> None:
         report = write_table(validation_report(built, self.period), self.output, _REPORT_TABLE)
         for check in report.where(~F.col("passed")).collect():

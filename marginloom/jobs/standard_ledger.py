@@ -81,7 +81,7 @@ def ledger_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The totals of a written ledger per order month. Refunds count in the month of their order."""
     written = Warehouse(spark, folder)
     contents = (
-        stack([written.items.select("order_id", "quantity"), written.refunds.select("order_id", "refund_amount")])
+        stack([written.items, written.refunds])
         .groupBy("order_id")
         .agg(F.count("quantity").alias("items"), F.zeroifnull(total("refund_amount")).alias("refunds"))
     )

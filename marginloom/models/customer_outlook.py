@@ -15,6 +15,7 @@ from marginloom.functions.columns import holds
 from marginloom.functions.money import ratio, total, totals
 from marginloom.models.regression import band, predict_mean, predict_probability
 from marginloom.operators.relational import without_copies
+from marginloom.sources.scratch import checkpoint
 
 _REPEAT_DAYS = 90
 _OBSERVED_DAYS, _LAST_PREDICTED_DAY = 30, 179
@@ -103,7 +104,7 @@ def _per_customer(customers: DataFrame, orders: DataFrame, *aggregates: Column)
             F.count("*").alias("orders"),
         )
     )
-    return (
+    return checkpoint(
         customers.join(days, "customer_id", "left")
         .withColumn("age", F.datediff("order_date", "first_order_date"))
         .groupBy(customers.columns)

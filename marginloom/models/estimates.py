@@ -76,7 +76,7 @@ def ltp_to_cac_intervals(
     tails = [(1 - confidence) / 2, (1 + confidence) / 2]
 
     def interval(seed: int, profits: np.ndarray, costs: np.ndarray) -> np.ndarray:
-        draws = np.random.default_rng(abs(seed)).integers(len(costs), size=(resamples, len(costs)))
+        draws = np.random.default_rng(abs(int(seed))).integers(len(costs), size=(resamples, len(costs)))
         return np.quantile(profits[draws].sum(axis=1) / costs[draws].sum(axis=1), tails)
 
     @F.pandas_udf("array<double>")

@@ -52,7 +52,7 @@ def predict_probability(
     if positives in (0, count):
         return cases.withColumn("probability", F.lit((positives + 1) / (count + 2)))
     model = LogisticRegression(
-        weightCol="weight", regParam=_PRIOR_PRECISION / count, standardization=False, tol=1e-5
+        weightCol="weight", regParam=_PRIOR_PRECISION / count, standardization=False, maxIter=50
     ).fit(_hashed(cells, traits, _LOGISTIC_SLOTS))
     scored = model.transform(_hashed(cases.select("*", *_as_text(traits)), traits, _LOGISTIC_SLOTS))
     return scored.select(*cases.columns, vector_to_array("probability")[1].alias("probability"))

@@ -34,10 +34,9 @@ def without_copies(rows: DataFrame, key: str) -> DataFrame:
 
 
 def pair(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join two large frames that have just been grouped by `keys`.
+    """Join two frames that both grow with the data and have one row per key, so none can be hot.
 
-    Both are already partitioned alike, so merging them in place moves no data, where a broadcast
-    would move one side to every executor.
+    Neither is ever broadcast. A side that was just grouped by the keys is merged where it lies.
     """
     return left.join(right.hint("merge"), list(keys), how)
 

@@ -187,11 +187,22 @@ def subscription_rate(customers: DataFrame, subscriptions: DataFrame) -> DataFra
 
 
 def subscription_revenue(lines: DataFrame, customers: DataFrame) -> DataFrame:
-    """Net revenue of subscription orders by date, product and the customer's cohort."""
-    return breakdown(
-        lookup(lines.where("is_subscription_order"), customers, ["customer_id"], "left"),
-        {"date": "order_date", "product": "product_id", "cohort": month_of("first_order_date")},
-        [dollars(F.sum("net_revenue_cents")).alias("subscription_revenue")],
+    """Net revenue of subscription orders by date, product and the customer's cohort.
+
+    Cohorts are reached by way of per-customer sums, so each customer brings one row to the join.
+    """
+    group = ["dimension", "dimension_value"]
+    sums = breakdown(
+        lines.where("is_subscription_order"),
+        {"date": "order_date", "product": "product_id", "cohort": "customer_id"},
+        [F.sum("net_revenue_cents").alias("cents")],
+    )
+    members = customers.select(F.lit("cohort"), "customer_id", month_of("first_order_date").cast("string"))
+    value = F.when(F.col("dimension") == "cohort", F.col("cohort")).otherwise(F.col("dimension_value"))
+    return (
+        pair(sums, members.toDF(*group, "cohort"), group, "left")
+        .groupBy("dimension", value.alias("dimension_value"))
+        .agg(dollars(F.sum("cents")).alias("subscription_revenue"))
     )
 
 

@@ -22,9 +22,9 @@ _ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write the rows as a folder of CSV files, in place of its earlier content."""
+    """Write the rows as CSV files into the new folder `path`."""
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.csv(path, mode="overwrite", lineSep="\n", quoteAll=True)
+    writer.csv(path, lineSep="\n", quoteAll=True)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str = "\n") -> DataFrame:

@@ -34,15 +34,12 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def stream_table(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """Read a raw table as a stream: the files it has now, then those that are added to it."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark would pass over a new file that is dated a week before the newest it has seen.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # The file source takes a table that is one file only if it is named by a pattern.
-    return reader.parquet(table_path(folder, f"{{{table}}}"))
+    return reader.schema(SCHEMAS[table]).parquet(table_path(folder, f"{{{table}}}"))
 
 
 def write_table(

@@ -15,7 +15,7 @@ from marginloom.settings import FEE_TYPES
 from marginloom.sources.keyed_table import KeyedTable
 from marginloom.sources.parquet import write_table
 from marginloom.sources.scratch import cached
-from marginloom.streaming.live_table import LiveTable
+from marginloom.streaming.live_table import LiveTable, first_copies
 from marginloom.warehouse import Warehouse
 
 
@@ -30,11 +30,13 @@ class RefundRestatement(LiveTable):
     keys = ("order_date", "product_id")
 
     def updates(self) -> DataFrame:
-        return (
+        refunds = (
             self.stream("fact_refunds")
             .where(F.col("order_item_id").isNotNull())
             .select("refund_id", "order_item_id", "refund_date", "refund_amount")
-            .dropDuplicates(["refund_id"])
+        )
+        return (
+            first_copies(refunds, "refund_id")
             .groupBy("order_item_id")
             .agg(total("refund_amount").alias("refunds"), F.max("refund_date").alias("refund_date"))
         )
@@ -85,11 +87,10 @@ class FeeSettlement(LiveTable):
             self.stream("fact_amazon_fees")
             .where(F.col("order_item_id").isNotNull())
             .select("fee_id", "order_item_id", "fee_amount", choose("fee_type", type_bits, 0).alias("bit"))
-            .dropDuplicates(["fee_id"])
         )
         billed_types = F.bit_count(F.zeroifnull(F.bit_or("bit")))
         return (
-            stack([lines, fees])
+            stack([lines, first_copies(fees, "fee_id")])
             .groupBy("order_item_id")
             .agg(
                 F.max("order_id").alias("order_id"),

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import ClassVar
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -78,6 +79,21 @@ class LiveTable(ABC):
         return self.table.read()
 
 
+def first_copies(stream: DataFrame, key: str) -> DataFrame:
+    """The first row with each key, for streams whose equal keys mean equal rows.
+
+    Unlike an aggregation, Spark's streaming deduplication combines nothing before its shuffle. So
+    each Arrow batch is thinned out first, lest a flood of copies of one row all go to one task.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_rows, stream.schema).dropDuplicates([key])
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply, for the block, the settings that the session leaves open. A stream copies them as it starts."""

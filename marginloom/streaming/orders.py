@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marginloom.functions.money import total
 from marginloom.sources.scratch import cached
-from marginloom.streaming.live_table import LiveTable
+from marginloom.streaming.live_table import LiveTable, first_copies
 
 
 class DailySales(LiveTable):
@@ -17,10 +17,9 @@ class DailySales(LiveTable):
 
     def updates(self) -> DataFrame:
         amounts = ("gross_revenue", "net_revenue_before_refunds")
+        orders = self.stream("fact_orders").select("order_id", *self.keys, *amounts, "units")
         return (
-            self.stream("fact_orders")
-            .select("order_id", *self.keys, *amounts, "units")
-            .dropDuplicates(["order_id"])
+            first_copies(orders, "order_id")
             .groupBy(*self.keys)
             .agg(
                 F.count("*").alias("orders"),
@@ -43,13 +42,12 @@ class CustomerRevenue(LiveTable):
 
     def updates(self) -> DataFrame:
         revenue = F.zeroifnull("net_revenue_before_refunds")
-        return (
+        orders = (
             self.stream("fact_orders")
             .where(F.col("customer_id").isNotNull())
             .select("order_id", "customer_id", "order_date", revenue.alias("revenue"))
-            .dropDuplicates(["order_id"])
-            .select("customer_id", "order_date", F.lit(1).alias("orders"), "revenue")
         )
+        return first_copies(orders, "order_id").drop("order_id").withColumn("orders", F.lit(1))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if not self.table.versions(before=batch_id):

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 
 from marginloom.sources.schemas import SCHEMAS
 
+Rows = DataFrame | Iterable[Sequence]
+
 
 def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the raw tables of a folder."""
@@ -32,7 +34,7 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     assert_same_rows(result, rows)
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Both hold the same rows in any order. Doubles may differ by rounding, nothing else at all."""
     actual, expected = _sorted(actual), _sorted(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
@@ -41,7 +43,7 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
         assert agree, f"{found} instead of {wanted}"
 
 
-def _sorted(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
+def _sorted(rows: Rows) -> list[tuple]:
     def order(row: tuple) -> list[tuple]:
         return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -108,6 +109,8 @@ def test_refresh_resumes_after_a_crash_and_starts_over_on_new_data(spark, tmp_pa
         job.run()
     assert job.run() == ["export"]
     assert job.run() == []
+    Path(job.dashboard).unlink()
+    assert job.run() == ["export"]
     assert file_states(job.store) == built
 
     def stated(name):

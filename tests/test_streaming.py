@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -24,7 +26,9 @@ from tests.tables import add_file, day, records
         (SpendGuardrail, "stream_spend_guardrail", ["fact_ad_performance"]),
     ],
 )
-def test_shuffled_batches_and_a_crash_do_not_change_the_result(spark, tmp_path, live_table, statement, streamed):
+def test_shuffled_batches_and_a_crash_do_not_change_the_result(
+    spark, tmp_path, live_table, statement, streamed
+):
     class CrashesAfterStoring(live_table):
         def store(self, batch, batch_id):
             super().store(batch, batch_id)
@@ -51,7 +55,8 @@ def test_shuffled_batches_and_a_crash_do_not_change_the_result(spark, tmp_path,
 
 def test_late_order_moves_the_90_day_window_back(spark, tmp_path):
     def revenue_90d_after(*orders):
-        add_file(tmp_path, "fact_orders", records("order_id customer_id order_date net_revenue_before_refunds", *orders))
+        columns = "order_id customer_id order_date net_revenue_before_refunds"
+        add_file(tmp_path, "fact_orders", records(columns, *orders))
         return CustomerRevenue(spark, str(tmp_path), str(tmp_path / "live")).catch_up().first().revenue_90d
 
     assert revenue_90d_after(("O2", "A", "2024-03-30", 10), ("O3", "A", "2024-03-31", 100)) == 110
@@ -60,7 +65,8 @@ def test_late_order_moves_the_90_day_window_back(spark, tmp_path):
 
 def test_running_stream_moves_and_clears_an_alert_as_rows_arrive(spark, tmp_path):
     def spend(date_day, amount):
-        add_file(tmp_path, "fact_ad_performance", [{"date_day": date_day, "campaign_id": "K", "ad_spend": amount}])
+        row = {"date_day": date_day, "campaign_id": "K", "ad_spend": amount}
+        add_file(tmp_path, "fact_ad_performance", [row])
 
     def alerts():
         query.processAllAvailable()
@@ -77,3 +83,12 @@ def test_running_stream_moves_and_clears_an_alert_as_rows_arrive(spark, tmp_path
         assert_same_rows(alerts(), [])
     finally:
         query.stop()
+
+
+def test_file_that_arrives_with_an_old_timestamp_is_still_read(spark, tmp_path):
+    live = DailySales(spark, str(tmp_path), str(tmp_path / "live"))
+    add_file(tmp_path, "fact_orders", [{"order_id": "O1", "order_date": "2024-01-01"}])
+    assert live.catch_up().first().orders == 1
+    add_file(tmp_path, "fact_orders", [{"order_id": "O2", "order_date": "2024-01-01"}])
+    os.utime(tmp_path / "fact_orders.parquet" / "part-1.parquet", (1e9, 1e9))
+    assert live.catch_up().first().orders == 2
