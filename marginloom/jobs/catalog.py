@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marginloom.concurrency import concurrently
 from marginloom.operators.integrity import table_row_counts
 from marginloom.operators.relational import stack
-from marginloom.sources.parquet import list_tables, table_path
+from marginloom.sources.parquet import list_tables, table_path, write_table
 from marginloom.sources.schemas import STORE_TABLES
 from marginloom.warehouse import SEMANTIC_VIEWS, Warehouse
 
@@ -32,10 +32,15 @@ def open_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def register_views(spark: SparkSession, folder: str) -> None:
-    """Define the session's raw and analytics views over the folder, in place of earlier ones."""
-    for name, rows in open_tables(spark, folder).items():
+    """Define the session's raw and analytics views over the folder, in place of earlier ones.
+
+    Columns that a business has added to its customers or orders carry over to `customer_value`
+    and `order_item_economics`.
+    """
+    tables = open_tables(spark, folder)
+    for name, rows in tables.items():
         rows.createOrReplaceTempView(f"`raw_{name}`")
-    warehouse = Warehouse(spark, folder)
+    warehouse = Warehouse(spark, folder, {name: tables[name] for name in tables.keys() & STORE_TABLES})
     for name in SEMANTIC_VIEWS:
         getattr(warehouse, name).createOrReplaceTempView(f"analytics_{name}")
 
@@ -50,6 +55,19 @@ def view_row_counts(spark: SparkSession) -> DataFrame:
     )
 
 
+def publish_views(spark: SparkSession, folder: str, output: str) -> dict[str, DataFrame]:
+    """Store the semantic views as tables, in place of earlier ones, and return them by name.
+
+    Other tools can read them as they are, and a `Warehouse` that is given them skips the facts.
+    """
+    with Warehouse.staged(spark, folder) as warehouse:
+
+        def publish(name: str) -> DataFrame:
+            return write_table(getattr(warehouse, name), output, name)
+
+        return dict(zip(SEMANTIC_VIEWS, concurrently(spark, publish, SEMANTIC_VIEWS), strict=True))
+
+
 def run_query(spark: SparkSession, statement: str) -> DataFrame:
     """Run one SQL query over the registered views, and refuse any other kind of statement.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marginloom.functions.money import cents, dollars, money
 from marginloom.operators.lines import item_charges
-from marginloom.operators.relational import collapse_copies, lookup, stack
+from marginloom.operators.relational import lookup, stack
 from marginloom.sources.keyed_table import KeyedTable
 from marginloom.sources.parquet import read_table, table_path, write_table
 from marginloom.warehouse import Warehouse

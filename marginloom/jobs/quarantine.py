@@ -24,7 +24,7 @@ ORDER_TABLES = ("fact_orders", "fact_order_items", *_CHARGE_TABLES)
 def quarantine_facts(spark: SparkSession, source: str, output: str) -> None:
     """Split each order table into `clean/`, under its own schema, and `removed/`, with a `reason`.
 
-    Orders are judged first, then items against the kept orders, then refunds, fees and costs
+    Orders are audited first, then items against the kept orders, then refunds, fees and costs
     against the kept items. Every input row lands in exactly one of the two folders.
     """
     clean, removed = posixpath.join(output, CLEAN), posixpath.join(output, REMOVED)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from marginloom.functions.money import cents, dollars
 from marginloom.operators.relational import collapse_copies, lookup, pair, stack
+from marginloom.sources.schemas import SCHEMAS
 
 _ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "is_subscription_order")
 
@@ -70,11 +71,15 @@ def order_economics(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def order_item_economics(items: DataFrame, orders: DataFrame, charges: DataFrame) -> DataFrame:
-    """Net revenue and profit before ads for each pair of an item row and a row of its order."""
+    """Net revenue and profit before ads for each pair of an item row and a row of its order.
+
+    Any columns that the orders have beyond the declared ones come last.
+    """
+    extras = [name for name in orders.columns if name not in SCHEMAS["fact_orders"].names]
     charged = lookup(items, charges, ["order_item_id"], "left")
     amounts = _amounts_in_cents(charged)
     reported = ("gross_revenue", "discounts", "refunds", "net_revenue", "cogs", "amazon_fees")
-    return charged.join(orders.select(*_ORDER_COLUMNS), "order_id").select(
+    return charged.join(orders.select(*_ORDER_COLUMNS, *extras), "order_id").select(
         "order_item_id",
         "order_id",
         "customer_id",
@@ -84,6 +89,7 @@ def order_item_economics(items: DataFrame, orders: DataFrame, charges: DataFrame
         *[dollars(amounts[f"{name}_cents"]).alias(name) for name in reported],
         dollars(amounts["profit_before_ads_cents"]).alias("contribution_profit_before_ads"),
         "is_subscription_order",
+        *[orders[name] for name in extras],
     )
 
 

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginloom.functions import measures
-from marginloom.functions.dates import GRAINS, period_start, shift
-from marginloom.functions.money import total, totals, totals_from_cents
+from marginloom.functions.dates import GRAINS, month_of, period_start, shift
+from marginloom.functions.money import ratio, total, totals, totals_from_cents
 from marginloom.operators.calendar import with_event
 from marginloom.operators.lines import in_dollars, sum_by
-from marginloom.operators.relational import breakdown
+from marginloom.operators.relational import breakdown, pair
 from marginloom.settings import REPORTING_PERIOD, Period
 
 
@@ -45,6 +45,27 @@ def revenue_metrics(lines: DataFrame, events: DataFrame) -> DataFrame:
     return groups.select("dimension", "dimension_value", *revenue, "orders", "units", aov, "cogs")
 
 
+def revenue_by_order_type(orders: DataFrame, first_orders: DataFrame) -> DataFrame:
+    """Each month's `order_economics` split into `new`, `renewal`, `returning` and `guest` orders.
+
+    This shows how much of the revenue had to be won and how much came back by itself.
+    """
+    firsts = first_orders.select("order_id", F.lit(True).alias("is_first"))
+    order_type = (
+        F.when(F.col("customer_id").isNull(), "guest")
+        .when(F.col("is_first"), "new")
+        .when(F.col("is_subscription_order"), "renewal")
+        .otherwise("returning")
+    )
+    whole_month = F.sum("net_revenue").over(Window.partitionBy("month"))
+    return (
+        pair(orders, firsts, ["order_id"], "left")
+        .groupBy(month_of("order_date").alias("month"), order_type.alias("order_type"))
+        .agg(F.count("*").alias("orders"), *totals_from_cents("net_revenue", "profit_before_ads"))
+        .withColumns({"aov": measures.order_value(), "share_of_month": ratio("net_revenue", whole_month)})
+    )
+
+
 def period_over_period(
     series: DataFrame,
     amount: str = "net_revenue",
@@ -58,7 +79,7 @@ def period_over_period(
     follows a gap has no prior value: it is never compared with an older period.
     """
 
-    def bounds(grain: str):
+    def bounds(grain: str) -> Column:
         start = period_start("date_day", grain)
         return F.struct(
             F.lit(grain).alias("grain"),
@@ -92,6 +113,17 @@ def cash_basis_refunds(
     )
 
 
+def refund_reasons(refunds: DataFrame) -> DataFrame:
+    """Each product's refunds per quarter and reason, with the reason's share of the quarter's total.
+
+    Reasons are compared without case and outer spaces, and a missing one reads `unspecified`.
+    """
+    reason = F.coalesce(F.nullif(F.lower(F.trim("refund_reason")), F.lit("")), F.lit("unspecified"))
+    sums = cash_basis_refunds(refunds.withColumn("reason", reason), "quarter", ("product_id", "reason"))
+    all_reasons = F.sum("refunds").over(Window.partitionBy("quarter", "product_id"))
+    return sums.withColumn("share_of_refunds", ratio("refunds", all_reasons))
+
+
 def fee_breakdown(
     fees: DataFrame, by: Sequence[str] = ("fee_date", "product_id", "fee_type")
 ) -> DataFrame:

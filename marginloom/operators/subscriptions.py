@@ -61,7 +61,7 @@ def missed_renewals(
     """Per subscription, the due renewals that no order met, to find plans that stopped billing.
 
     A renewal is met by a subscription order of the same customer and product from `days_early`
-    before it to `days_late` after it. Renewals whose grace runs past `as_of` are not judged yet.
+    before it to `days_late` after it. Renewals whose grace runs past `as_of` do not count yet.
     """
     owner = ["customer_id", "product_id"]
     renewal_orders = (

@@ -66,7 +66,7 @@ def repeat_purchase_model(spark: SparkSession, folder: str, period: Period = REP
 
 
 def ltv_prediction(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """What each recent customer will spend in their second to sixth month, judging by the first."""
+    """What each recent customer will spend in their second to sixth month, going by the first."""
     books = Warehouse(spark, folder)
     return customer_outlook.ltv_prediction(
         books.customers,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginloom.jobs.daily_profit import DailyProfit, deliveries_by_date
-from marginloom.operators import lines, profit, revenue
+from marginloom.operators import customers, lines, profit, revenue
 from marginloom.settings import REPORTING_PERIOD, Period
 from marginloom.sources.scratch import new_folder
 from marginloom.warehouse import Warehouse
@@ -31,10 +31,9 @@ def monthly_pnl(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_snapshot(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """The headline figures of the current year, in one row."""
-    books = Warehouse(spark, folder)
-    recent = books.orders.where(F.col("order_date") >= period.year_start)
-    orders = lines.order_economics(books.item_economics, recent)
-    return profit.kpi_snapshot(profit.daily_business_metrics(orders, books.ads), period.year_start)
+    this_year = Warehouse(spark, folder).orders.where(F.col("order_date") >= period.year_start)
+    books = Warehouse(spark, folder, {"fact_orders": this_year})
+    return profit.kpi_snapshot(books.daily_business_metrics, period.year_start)
 
 
 def annual_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,6 +53,12 @@ def revenue_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.revenue_metrics(lines.line_economics(items, books.orders), books.events)
 
 
+def revenue_by_order_type(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each month's revenue came from new customers, renewals and other repeat orders."""
+    books = Warehouse(spark, folder)
+    return revenue.revenue_by_order_type(books.order_economics, customers.first_orders(books.orders))
+
+
 def period_over_period(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Growth of net revenue from one full day, week, month or year to the next."""
     books = Warehouse(spark, folder)
@@ -66,6 +71,11 @@ def cash_basis_refunds(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.cash_basis_refunds(Warehouse(spark, folder).refunds)
 
 
+def refund_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each product is refunded, quarter by quarter, to tell a bad batch from changed minds."""
+    return revenue.refund_reasons(Warehouse(spark, folder).refunds)
+
+
 def fee_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """What the marketplace billed, by day, product and type of fee."""
     return revenue.fee_breakdown(Warehouse(spark, folder).fees)

@@ -43,6 +43,12 @@ def semantic_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.view_row_counts(spark)
 
 
+def published_views(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the nine semantic views as Parquet tables for other tools, and count their rows."""
+    output = output or new_folder(spark, "published-views")
+    return integrity.table_row_counts(catalog.publish_views(spark, folder, output))
+
+
 def adhoc_view_sql(
     spark: SparkSession, folder: str, statement: str = CATEGORY_PROFIT_BY_YEAR
 ) -> DataFrame:

@@ -2,7 +2,7 @@ WITH kept_orders AS (
     SELECT order_id FROM fact_orders SEMI JOIN dim_customers USING (customer_id)
 ), kept_items AS (
     SELECT order_item_id FROM fact_order_items SEMI JOIN kept_orders USING (order_id)
-), judged AS (
+), audited AS (
     SELECT
         'fact_orders' AS table_name,
         order_id AS row_id,
@@ -20,6 +20,6 @@ WITH kept_orders AS (
     )
 )
 SELECT table_name, row_id, reason, count(*) - if(reason = 'repeat', 1, 0) AS rows_removed
-FROM judged
+FROM audited
 GROUP BY table_name, row_id, reason
 HAVING rows_removed > 0

@@ -1,5 +1,5 @@
 -- uses: renewal_schedule
-WITH judged AS (
+WITH matched AS (
     SELECT *, NOT EXISTS (
         SELECT 1
         FROM fact_orders AS header
@@ -14,7 +14,7 @@ WITH judged AS (
 ), runs AS (
     SELECT *, max(if(missed, 0, renewal_number))
         OVER (PARTITION BY subscription_id ORDER BY renewal_number) AS last_met
-    FROM judged
+    FROM matched
 )
 SELECT
     subscription_id,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
 
@@ -62,13 +62,22 @@ class Warehouse:
     Nothing is opened until it is asked for, so a folder needs only the tables that a report reads.
     Views are lazy plans, which lets Spark prune them to the columns and rows in use. A job that
     runs many reports should use `Warehouse.staged` instead.
+
+    A frame in `given` stands in for the table or view of its name: a table from a catalog, say,
+    or a view that `publish_views` has stored.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, staging: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        given: Mapping[str, DataFrame] | None = None,
+        staging: str | None = None,
+    ) -> None:
         self.spark = spark
         self.folder = folder
         self._staging = staging
-        self._frames: dict[str, DataFrame] = {}
+        self._frames = dict(given or {})
         self._locks: dict[str, Lock] = {}
 
     @classmethod
@@ -80,7 +89,7 @@ class Warehouse:
         or checkpointed inside it.
         """
         with scratch_folder(spark, "views") as staging:
-            yield cls(spark, folder, staging)
+            yield cls(spark, folder, staging=staging)
 
     def table(self, name: str) -> DataFrame:
         """A table of the folder, by its file name."""

@@ -113,7 +113,8 @@ class TestNoLookingAhead:
         unlearned = books.customers.where(F.col("first_order_date") >= dates[0])
         later = books.orders.join(unlearned, "customer_id").where(is_later)
         known = books.orders.join(later.select("order_id"), "order_id", "left_anti")
-        assert_same_scores(model(books.customers, books.orders, *dates), model(books.customers, known, *dates), 1)
+        scores = [model(books.customers, orders, *dates) for orders in (books.orders, known)]
+        assert_same_scores(*scores, 1)
 
     def test_churn_model_ignores_later_starts_cancellations_and_all_reasons(self, books):
         today, cancelled = day("2025-09-30"), F.col("cancellation_date")

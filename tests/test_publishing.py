@@ -7,16 +7,17 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from marginloom.jobs import catalog, dashboard, refresh
-from marginloom.operators import insights
+from marginloom.operators import insights, products
 from marginloom.plans import publishing
 from marginloom.plans.definitions import definition
-from marginloom.sources.parquet import read_table
+from marginloom.sources.parquet import read_table, write_table
 from marginloom.sources.schemas import SCHEMAS, STORE_TABLES, TEXT
-from marginloom.warehouse import SEMANTIC_VIEWS
+from marginloom.warehouse import SEMANTIC_VIEWS, Warehouse
 from tests.awkward_tables import awkward_tables
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 from tests.tables import add_file, file_states, frame, write_tables
 
 
@@ -80,6 +81,21 @@ class TestCatalog:
         assert spark.table("raw_dim_events").count() == 8
 
 
+def test_added_columns_of_orders_and_customers_reach_the_sql_views(spark, awkward, tmp_path):
+    for table in STORE_TABLES:
+        rows = read_table(spark, awkward, table).withColumn("region", F.lit(table))
+        write_table(rows, str(tmp_path), table)
+    catalog.register_views(spark, str(tmp_path))
+    assert spark.table("analytics_order_item_economics").first().region == "fact_orders"
+    assert spark.table("analytics_customer_value").first().region == "dim_customers"
+
+
+def test_reports_run_on_published_views_without_the_facts(spark, awkward, tmp_path):
+    catalog.publish_views(spark, awkward, str(tmp_path))
+    books = Warehouse(spark, str(tmp_path), catalog.open_tables(spark, str(tmp_path)))
+    assert_matches_sql(products.margin_diagnosis(books.product_days), awkward, definition("margin_diagnosis"))
+
+
 def test_dashboard_file_carries_whole_rows_and_replaces_the_last_one(spark, awkward, tmp_path):
     path = tmp_path / "dashboard.json"
     path.write_text("an earlier export")
