@@ -9,6 +9,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marginloom.jobs.catalog import register_views, run_query
@@ -33,14 +34,17 @@ LIVE_TABLES = {
 
 _CHECKS_FAILED, _BAD_REQUEST = 1, 2
 
+# What Spark puts between an error message and the query plan that it appends.
+_PLAN_FOLLOWS = ";\n"
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     request = _parser().parse_args(arguments)
     try:
         return request.action(request) or 0
-    except (FileNotFoundError, IsADirectoryError, ValueError) as error:
-        print(f"marginloom: {error}", file=sys.stderr)
+    except (AnalysisException, FileNotFoundError, IsADirectoryError, ValueError) as error:
+        print(f"marginloom: {str(error).partition(_PLAN_FOLLOWS)[0]}", file=sys.stderr)
         return _BAD_REQUEST
 
 

@@ -37,7 +37,12 @@ def choose(key: ColumnOrName, values: Mapping[str, object], default: object) ->
     return F.coalesce(*listed, F.lit(default))
 
 
-def best_by(value: ColumnOrName, score: ColumnOrName, tie_break: ColumnOrName) -> Column:
-    """Aggregate: `value` at the highest score. Nulls come last; the lowest `tie_break` wins ties."""
+def best_first(score: ColumnOrName, tie_break: ColumnOrName) -> Column:
+    """A sort key that puts the highest score first and nulls last. The lowest `tie_break` wins ties."""
     score = column(score)
-    return F.min_by(value, F.struct(score.isNull(), -score, tie_break))
+    return F.struct(score.isNull(), -score, tie_break)
+
+
+def best_by(value: ColumnOrName, score: ColumnOrName, tie_break: ColumnOrName) -> Column:
+    """Aggregate: `value` in the row that `best_first` puts first."""
+    return F.min_by(value, best_first(score, tie_break))

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginloom.functions.columns import ColumnOrName
+from marginloom.functions.columns import ColumnOrName, best_first
 from marginloom.operators.relational import stack
 from marginloom.sources.scratch import checkpoint
 
@@ -25,19 +25,18 @@ def running(
     each slice starts from one extra row that carries the aggregate of the slices before it. The
     slices are checkpointed because their bounds are sampled and must not move on a retry.
     """
-    sliced = checkpoint(
-        rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-    )
+    place = {"_group": F.struct(*by or [F.lit("all rows")]), "_slice": F.spark_partition_id()}
+    sliced = checkpoint(rows.repartitionByRange(*by, *order).withColumns(place))
     # This window sees one row per slice, so no more rows than there are shuffle partitions.
-    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        sliced.groupBy(*by, "_slice")
+        sliced.groupBy(*place)
         .agg(*[combine(name).alias(name) for name, combine in aggregates.items()])
         .withColumns({name: combine(name).over(earlier) for name, combine in aggregates.items()})
         .withColumn("_carried", F.lit(True))
     )
     so_far = (
-        Window.partitionBy(*by, "_slice")
+        Window.partitionBy(*place)
         .orderBy(F.asc_nulls_last("_carried"), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -45,7 +44,7 @@ def running(
         stack([sliced, carried])
         .withColumns({name: combine(name).over(so_far) for name, combine in aggregates.items()})
         .where(F.col("_carried").isNull())
-        .drop("_slice", "_carried")
+        .drop(*place, "_carried")
     )
 
 
@@ -54,7 +53,14 @@ def ranked(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "ranking"
     return running(rows.withColumn(name, F.lit(1).cast("long")), order, {name: F.sum})
 
 
-def top(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
-    """The first `count` rows in the given order, numbered from 1 as `ranking`."""
-    position = F.row_number().over(Window.orderBy(*order)).cast("long")
-    return rows.orderBy(*order).limit(count).withColumn("ranking", position)
+def top(rows: DataFrame, score: str, tie_break: str, count: int) -> DataFrame:
+    """The `count` rows with the highest score, numbered from 1 as `ranking`."""
+    order = best_first(score, tie_break)
+    leaders = F.sort_array(F.collect_list(F.struct(order, F.struct(rows.columns).alias("row"))))
+    return (
+        rows.orderBy(order)
+        .limit(count)
+        .agg(leaders.alias("leaders"))
+        .select(F.posexplode("leaders.row").alias("index", "row"))
+        .select("row.*", (F.col("index") + 1).cast("long").alias("ranking"))
+    )

@@ -56,7 +56,7 @@ def product_scorecard(
 def revenue_leaders(scorecard: DataFrame, count: int = 7) -> DataFrame:
     """The best sellers, flagged for a negative margin, falling revenue or no year to compare."""
     growth = F.col("yoy_revenue_growth")
-    return top(scorecard, [F.desc("gross_revenue"), "product_id"], count).select(
+    return top(scorecard, "gross_revenue", "product_id", count).select(
         "product_id",
         "ranking",
         "product_name",

@@ -40,7 +40,8 @@ def test_running_aggregates_start_afresh_in_each_group_including_null(spark):
 
 
 def test_top_numbers_only_the_first_rows(spark):
-    assert_same_rows(top(spark.range(100), [F.desc("id")], 2), [(99, 1), (98, 2)])
+    rows = frame(spark, "key string, score double", ("a", None), ("d", -1.0), ("c", 2.0), ("b", 2.0))
+    assert_same_rows(top(rows, "score", "key", 3), [("b", 2.0, 1), ("c", 2.0, 2), ("d", -1.0, 3)])
 
 
 def test_repeating_undoes_collapsing(spark):
