@@ -12,7 +12,7 @@ from marginloom.operators.relational import stack
 from marginloom.sources.keyed_table import KeyedTable
 from marginloom.sources.parquet import write_table
 from marginloom.sources.schemas import SCHEMAS
-from marginloom.sources.scratch import cached
+from marginloom.sources.scratch import staged
 
 ACCEPTED_TABLE, REJECTED_TABLE = "ad_report_rows", "ad_report_rejects"
 
@@ -24,7 +24,7 @@ def load_report_lines(lines: DataFrame, output: str) -> DataFrame:
 
     Returns the outcome of every line, read back from the two tables.
     """
-    with cached(parse_report_lines(lines)) as parsed:
+    with staged(parse_report_lines(lines)) as parsed:
         typed = parsed.where("accepted").select("line_id", "file_name", "received_at", *_AD_COLUMNS)
         broken = parsed.where(~F.col("accepted")).select(*lines.columns, "reject_reason")
         stored = [write_table(typed, output, ACCEPTED_TABLE), write_table(broken, output, REJECTED_TABLE)]
@@ -40,11 +40,11 @@ def merge_report_lines(ads: DataFrame, lines: DataFrame, output: str) -> KeyedTa
     stored = KeyedTable(ads.sparkSession, posixpath.join(output, "ad_performance"), AD_KEY)
     if not stored.versions():
         stored.upsert(unreported(ads))
-    # Filtering the cached rows keeps Spark from parsing each line once for every condition.
+    # Filtering the staged rows keeps Spark from parsing each line once for every condition.
     with (
-        cached(parse_report_lines(lines).drop("csv_line")) as parsed,
-        cached(restatements(stored.read(), parsed.where("accepted"))) as changes,
+        staged(parse_report_lines(lines).drop("csv_line")) as parsed,
+        staged(restatements(stored.read(), parsed.where("accepted"))) as changes,
     ):
-        if changes.count():
+        if not changes.isEmpty():
             stored.upsert(changes)
     return stored

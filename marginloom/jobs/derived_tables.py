@@ -13,7 +13,7 @@ from marginloom.sources.files import require_separate
 from marginloom.sources.keyed_table import KeyedTable
 from marginloom.sources.parquet import write_table
 from marginloom.sources.schemas import conform
-from marginloom.sources.scratch import cached
+from marginloom.sources.scratch import staged
 from marginloom.warehouse import Warehouse
 
 
@@ -40,8 +40,8 @@ def update_customers(spark: SparkSession, source: str, output: str, as_of: date
     if not stored.versions():
         stored.upsert(current)
         return stored
-    with cached(current.subtract(stored.read())) as changed:
-        if changed.count():
+    with staged(current.subtract(stored.read())) as changed:
+        if not changed.isEmpty():
             stored.upsert(changed)
     return stored
 
@@ -50,7 +50,7 @@ def correct_order_headers(spark: SparkSession, source: str, output: str) -> Data
     """Write `fact_orders` with totals rebuilt from the items; write and return `order_corrections`."""
     require_separate(spark, source, output)
     books = Warehouse(spark, source)
-    with cached(ledger.order_headers(books.orders, books.items)) as headers:
+    with staged(ledger.order_headers(books.orders, books.items)) as headers:
         write_table(conform(headers, "fact_orders"), output, "fact_orders")
         changed = headers.where("is_corrected").select("order_id", "order_date", *ledger.HEADER_TOTALS)
         return write_table(changed, output, "order_corrections")

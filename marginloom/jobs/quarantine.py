@@ -13,7 +13,7 @@ from marginloom.operators.relational import repeat_rows, stack
 from marginloom.sources.files import require_separate
 from marginloom.sources.parquet import read_table, table_path, write_table
 from marginloom.sources.schemas import SCHEMAS
-from marginloom.sources.scratch import cached
+from marginloom.sources.scratch import staged
 
 CLEAN, REMOVED = "clean", "removed"
 
@@ -33,7 +33,7 @@ def quarantine_facts(spark: SparkSession, source: str, output: str) -> None:
 
     def split(table: str, parents: DataFrame, parent_key: str, orphan_reason: str) -> DataFrame:
         rows = read_table(spark, source, table)
-        with cached(audit_rows(rows, _id_of(table), parents, parent_key, orphan_reason)) as audit:
+        with staged(audit_rows(rows, _id_of(table), parents, parent_key, orphan_reason)) as audit:
             kept = write_table(audit.where("is_kept").select(rows.columns), clean, table)
             write_table(repeat_rows(audit.drop("is_kept"), "rows_removed"), removed, table)
         return kept

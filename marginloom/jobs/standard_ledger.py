@@ -24,7 +24,7 @@ from marginloom.settings import (
 from marginloom.sources.files import require_separate
 from marginloom.sources.parquet import write_table
 from marginloom.sources.schemas import conform
-from marginloom.sources.scratch import scratch_folder
+from marginloom.sources.scratch import staged
 from marginloom.warehouse import Warehouse
 
 
@@ -45,8 +45,7 @@ def build_ledger(
     books = Warehouse(spark, source)
     coupons = ledger.coupon_orders(books.orders, books.customers, books.campaigns)
     priced = ledger.priced_lines(books.items, books.orders, books.products, books.events, coupons, pricing)
-    with scratch_folder(spark, "ledger") as scratch:
-        lines = write_table(priced, scratch, "priced_lines")
+    with staged(priced) as lines:
         returned = lines.join(ledger.returned_items(books.refunds), "order_item_id")
         headers = pair(without_copies(books.orders, "order_id"), ledger.item_totals(lines), ["order_id"])
         tables = {

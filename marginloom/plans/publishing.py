@@ -84,11 +84,13 @@ def full_refresh(
 
 def key_signals(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """The few figures on products and subscribers that deserve attention first."""
-    books = Warehouse(spark, folder)
-    return insights.key_signals(
-        products.product_scorecard(books.product_days, books.products, period.year),
-        customers.customer_segments(books.customer_lifetimes),
-    )
+    with Warehouse.staged(spark, folder) as books:
+        books.prepare("product_days", "order_economics")
+        signals = insights.key_signals(
+            products.product_scorecard(books.product_days, books.products, period.year),
+            customers.customer_segments(books.customer_lifetimes),
+        )
+        return checkpoint(signals)
 
 
 def analyst_answers(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:

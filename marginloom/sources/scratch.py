@@ -12,6 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from marginloom.sources import files
+from marginloom.sources.parquet import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -61,10 +62,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache the rows for the block. They keep their lineage, so a lost part is computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute the rows now and keep them, for the block, as a table in the shared folder.
+
+    This suits wide or large results better than `checkpoint`: each use reads only its own columns,
+    and the space is given back at once.
+    """
+    with scratch_folder(rows.sparkSession, "staged") as folder:
+        yield write_table(rows, folder, "rows")

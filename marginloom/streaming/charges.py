@@ -14,7 +14,7 @@ from marginloom.operators.relational import lookup, stack, without_copies
 from marginloom.settings import FEE_TYPES
 from marginloom.sources.keyed_table import KeyedTable
 from marginloom.sources.parquet import write_table
-from marginloom.sources.scratch import cached
+from marginloom.sources.scratch import staged
 from marginloom.streaming.live_table import LiveTable, first_copies
 from marginloom.warehouse import Warehouse
 
@@ -44,10 +44,9 @@ class RefundRestatement(LiveTable):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         keys = list(self.keys)
         refunded = KeyedTable(self.spark, posixpath.join(self.output, "items"), ["order_item_id"])
-        with cached(batch):
-            # Spark saves a batch's state only once all of it has been read, which a join may not do.
-            batch.count()
-            refunded.upsert(self._sold.drop("sales").join(batch, "order_item_id"), batch_id)
+        # Spark saves a batch's state only once all of it has been read, which a join may not do.
+        with staged(batch) as item_totals:
+            refunded.upsert(self._sold.drop("sales").join(item_totals, "order_item_id"), batch_id)
         touched = refunded.written_by(batch_id).select(keys).distinct()
         restated = (
             lookup(stack([refunded.read(), self._sold]), touched, keys)

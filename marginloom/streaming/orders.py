@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginloom.functions.money import total
-from marginloom.sources.scratch import cached
+from marginloom.sources.scratch import staged
 from marginloom.streaming.live_table import LiveTable, first_copies
 
 
@@ -53,11 +53,11 @@ class CustomerRevenue(LiveTable):
         if not self.table.versions(before=batch_id):
             self.table.upsert(self._summarise(batch), batch_id)
             return
-        with cached(batch):
-            buyers = batch.select("customer_id").distinct()
+        with staged(batch) as arrivals:
+            buyers = arrivals.select("customer_id").distinct()
             known = self.table.read(before=batch_id).join(buyers, "customer_id")
             history = known.select("customer_id", F.inline("days"))
-            self.table.upsert(self._summarise(history.unionByName(batch)), batch_id)
+            self.table.upsert(self._summarise(history.unionByName(arrivals)), batch_id)
 
     def read(self) -> DataFrame:
         return super().read().drop("days")
