@@ -6,7 +6,7 @@ import argparse
 import inspect
 import os
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from marginloom.jobs.catalog import register_views, run_query
 from marginloom.jobs.dashboard import DEFAULT_BRAND, export_dashboard
 from marginloom.jobs.refresh import STAGES, Refresh
+from marginloom.jobs.store import load_csv
 from marginloom.jobs.validation import CHECKS
 from marginloom.plans import PLANS, TOPICS, checks, publishing
 from marginloom.session import build_session
 from marginloom.settings import REPORTING_PERIOD, Period
+from marginloom.sources.schemas import STORE_TABLES
 from marginloom.streaming.advertising import SpendGuardrail
 from marginloom.streaming.charges import FeeSettlement, RefundRestatement
 from marginloom.streaming.orders import CustomerRevenue, DailySales
@@ -79,6 +81,13 @@ def _build(request: argparse.Namespace) -> None:
     _deliver(publishing.warehouse_build(_session(request), request.tables, request.output), request)
 
 
+def _load(request: argparse.Namespace) -> None:
+    """Replace one raw table with headerless CSV, read under the table's declared types."""
+    line_end = "\r\n" if request.crlf else "\n"
+    rows = load_csv(_session(request), request.csv, request.tables, request.table, line_end)
+    print(f"loaded {rows.count()} rows into {request.table}")
+
+
 def _validate(request: argparse.Namespace) -> int:
     """Run all checks, and end with status 1 if any fails."""
     report = checks.validation_report(_session(request), request.tables, _period(request))
@@ -115,7 +124,8 @@ def _follow(request: argparse.Namespace) -> None:
 def _session(request: argparse.Namespace) -> SparkSession:
     # spark-submit starts the JVM itself and hands over its port.
     is_submitted = "PYSPARK_GATEWAY_PORT" in os.environ
-    return SparkSession.getActiveSession() or build_session(None if is_submitted else request.cores)
+    cores = None if is_submitted else request.cores
+    return SparkSession.getActiveSession() or build_session(cores, dict(request.conf))
 
 
 def _period(request: argparse.Namespace) -> Period:
@@ -132,6 +142,9 @@ def _deliver(result: DataFrame, request: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marginloom", description=__doc__)
     parser.add_argument("--cores", type=int, default=os.cpu_count(), help="cores to use on one machine")
+    parser.add_argument(
+        "--conf", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     dated, shown, branded = (argparse.ArgumentParser(add_help=False) for _ in range(3))
@@ -147,7 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     branded.add_argument("--brand", default=DEFAULT_BRAND, help="the name that the dashboard shows")
 
     def command(
-        action: Callable, *options: argparse.ArgumentParser, **choice: dict
+        action: Callable, *options: argparse.ArgumentParser, **choice: Collection[str]
     ) -> argparse.ArgumentParser:
         """A command on a folder of tables, named after its action and preceded by any `choice`."""
         name, purpose = action.__name__.lstrip("_"), action.__doc__
@@ -162,6 +175,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_run, dated, shown, plan=PLANS).add_argument("--output", help="where a job writes")
     command(_sql, shown).add_argument("statement", help="the query")
     command(_build, shown).add_argument("output", help="the folder of the store")
+    load = command(_load, table=STORE_TABLES)
+    load.add_argument("csv", help="a CSV file, or a folder of them")
+    load.add_argument("--crlf", action="store_true", help="lines end in a carriage return and a line feed")
     command(_validate, dated)
     command(_export, dated, branded).add_argument("output", help="the JSON file")
     refresh = command(_refresh, dated, branded)

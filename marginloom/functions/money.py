@@ -52,9 +52,7 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     Both sides are scaled to whole numbers first, so equal fractions give the same double and
     rankings see a tie as a tie.
     """
-    return F.try_divide(
-        (column(numerator) * 100).cast("double"), (column(denominator) * 100).cast("double")
-    )
+    return F.try_divide((column(numerator) * 100).cast("double"), (column(denominator) * 100).cast("double"))
 
 
 def equal_share(amount: ColumnOrName, parts: ColumnOrName) -> Column:

@@ -12,12 +12,16 @@ from marginloom.sources.csv_files import read_csv, write_csv
 from marginloom.sources.files import require_separate
 from marginloom.sources.parquet import read_table, write_table
 from marginloom.sources.schemas import SCHEMAS, STORE_TABLES
-from marginloom.sources.scratch import scratch_folder
+from marginloom.sources.scratch import scratch_folder, staged
 
 
 def load_csv(spark: SparkSession, path: str, store: str, table: str, line_end: str = "\n") -> DataFrame:
-    """Replace a table of the store with headerless CSV. A value of the wrong type fails the load."""
-    return write_table(read_csv(spark, path, SCHEMAS[table], line_end), store, table)
+    """Replace a table of the store with headerless CSV.
+
+    A value of the wrong type fails the load, and does so before the stored table is touched.
+    """
+    with staged(read_csv(spark, path, SCHEMAS[table], line_end)) as typed:
+        return write_table(typed, store, table)
 
 
 def build_store(spark: SparkSession, source: str, store: str) -> None:
@@ -31,7 +35,7 @@ def build_store(spark: SparkSession, source: str, store: str) -> None:
         def rebuild(table: str) -> None:
             path = posixpath.join(staging, table)
             write_csv(read_table(spark, source, table), path)
-            load_csv(spark, path, store, table)
+            write_table(read_csv(spark, path, SCHEMAS[table]), store, table)
 
         concurrently(spark, rebuild, STORE_TABLES)
     register_views(spark, store)

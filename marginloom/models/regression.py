@@ -36,9 +36,7 @@ def band(value: ColumnOrName, steps_per_doubling: int = 1) -> Column:
     return F.floor(F.log2(1 + F.greatest(column(value), F.lit(0))) * steps_per_doubling)
 
 
-def predict_probability(
-    examples: DataFrame, cases: DataFrame, traits: Traits, label: str
-) -> DataFrame:
+def predict_probability(examples: DataFrame, cases: DataFrame, traits: Traits, label: str) -> DataFrame:
     """Add to the cases the `probability` that a logistic regression on the examples gives `label`.
 
     If the examples show only one outcome, or none, every case gets their smoothed share.

@@ -128,9 +128,7 @@ def campaign_ranking(campaign_metrics: DataFrame, campaigns: DataFrame) -> DataF
 def top_campaigns(campaign_metrics: DataFrame, campaigns: DataFrame, count: int = 5) -> DataFrame:
     """The head of `campaign_ranking`, found without sorting the other campaigns."""
     best = top(named_campaigns(campaign_metrics, campaigns), "ltp_to_cac", "campaign_id", count)
-    return best.select(
-        "campaign_id", "campaign_name", "channel", "ranking", *_RANKED_MEASURES, "pays_back"
-    )
+    return best.select("campaign_id", "campaign_name", "channel", "ranking", *_RANKED_MEASURES, "pays_back")
 
 
 def _customers_won(customers: DataFrame) -> DataFrame:

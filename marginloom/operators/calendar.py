@@ -59,9 +59,7 @@ def tag_events(orders: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def active_days(
-    campaigns: DataFrame, products: DataFrame, period: Period = REPORTING_PERIOD
-) -> DataFrame:
+def active_days(campaigns: DataFrame, products: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
     """One row per day of the period on which a campaign ran or a product had been launched."""
     running = campaigns.select(
         F.lit("campaign").alias("entity_type"),

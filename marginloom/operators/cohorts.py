@@ -34,9 +34,7 @@ def cohort_monthly_retention(customers: DataFrame, orders: DataFrame) -> DataFra
     )
 
 
-def cohort_window(
-    retention: DataFrame, period: Period = REPORTING_PERIOD, last_month: int = 5
-) -> DataFrame:
+def cohort_window(retention: DataFrame, period: Period = REPORTING_PERIOD, last_month: int = 5) -> DataFrame:
     """Retention in months 0 to `last_month` of the period's cohorts that have left those months behind."""
     cohort = F.col("cohort_month")
     is_mature = (cohort >= period.start) & (cohort < period.last_months(last_month + 1))
@@ -60,9 +58,7 @@ def retention_matrix(
     )
 
 
-def cohort_economics(
-    customer_value: DataFrame, as_of: date = AS_OF, min_age_days: int = 90
-) -> DataFrame:
+def cohort_economics(customer_value: DataFrame, as_of: date = AS_OF, min_age_days: int = 90) -> DataFrame:
     """Repeat rate, value and return on acquisition cost by cohort, channel and customer type.
 
     Customers too recent to have had a chance to return are left out, and the returns on cost are

@@ -84,9 +84,7 @@ def _lead_and_risk_product() -> list[Column]:
         lead_growth="yoy_revenue_growth",
         lead_margin_change="margin_change",
     )
-    risk = _leader(
-        "refund_rate", "product_id", risk_product_id="product_id", risk_refund_rate="refund_rate"
-    )
+    risk = _leader("refund_rate", "product_id", risk_product_id="product_id", risk_refund_rate="refund_rate")
     return lead + risk
 
 

@@ -25,7 +25,7 @@ def running(
     each slice starts from one extra row that carries the aggregate of the slices before it. The
     slices are checkpointed because their bounds are sampled and must not move on a retry.
     """
-    place = {"_group": F.struct(*by or [F.lit("all rows")]), "_slice": F.spark_partition_id()}
+    place = {"_group": F.struct(*by) if by else F.lit("all rows"), "_slice": F.spark_partition_id()}
     sliced = checkpoint(rows.repartitionByRange(*by, *order).withColumns(place))
     # This window sees one row per slice, so no more rows than there are shuffle partitions.
     earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

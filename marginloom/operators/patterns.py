@@ -88,9 +88,7 @@ def check_refund_outlier(
 def check_revenue_vs_margin(product_days: DataFrame, top_ranks: int = 2) -> DataFrame:
     """Which of the top sellers have a margin below the portfolio's. Equal revenues share a rank."""
     products = checkpoint(
-        product_days.groupBy("product_id").agg(
-            *totals("gross_revenue", "net_revenue", "contribution_profit")
-        )
+        product_days.groupBy("product_id").agg(*totals("gross_revenue", "net_revenue", "contribution_profit"))
     )
     revenues = products.select("gross_revenue").distinct()
     ranks = ranked(revenues, [F.desc("gross_revenue")], "revenue_rank")
@@ -211,9 +209,7 @@ def check_cheap_acquisition(campaign_metrics: DataFrame) -> DataFrame:
     each campaign first asks for the best so far, then offers itself to the cheaper ones.
     """
     own = ("campaign_id", "cac", "ltp", "ltp_to_cac")
-    offer = F.when(
-        F.col("is_offer") & F.col("ltp_to_cac").isNotNull(), F.struct(-F.col("ltp_to_cac"), *own)
-    )
+    offer = F.when(F.col("is_offer") & F.col("ltp_to_cac").isNotNull(), F.struct(-F.col("ltp_to_cac"), *own))
     turns = campaign_metrics.select(*own, F.explode(F.lit([False, True])).alias("is_offer"))
     swept = running(
         turns.withColumn("rival", offer), [F.desc("cac"), "is_offer", "campaign_id"], {"rival": F.min}

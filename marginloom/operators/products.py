@@ -21,14 +21,10 @@ _COMPARED = ("gross_revenue", "net_revenue", "contribution_profit")
 
 def product_totals(product_days: DataFrame, year: int = CURRENT_YEAR) -> DataFrame:
     """Each product's all-time sums, and its revenue and profit in `year` and the year before."""
-    return product_days.groupBy("product_id").agg(
-        *totals(*_TOTALS), *measures.year_on_year(year, *_COMPARED)
-    )
+    return product_days.groupBy("product_id").agg(*totals(*_TOTALS), *measures.year_on_year(year, *_COMPARED))
 
 
-def product_scorecard(
-    product_days: DataFrame, products: DataFrame, year: int = CURRENT_YEAR
-) -> DataFrame:
+def product_scorecard(product_days: DataFrame, products: DataFrame, year: int = CURRENT_YEAR) -> DataFrame:
     """All-time results of each catalogued product, with the year's growth and margin change."""
     return (
         product_totals(product_days, year)
@@ -45,9 +41,7 @@ def product_scorecard(
             "refunds",
             measures.refund_rate().alias("refund_rate"),
             "ad_spend",
-            measures.growth("current_gross_revenue", "prior_gross_revenue").alias(
-                "yoy_revenue_growth"
-            ),
+            measures.growth("current_gross_revenue", "prior_gross_revenue").alias("yoy_revenue_growth"),
             (measures.margin("current_") - measures.margin("prior_")).alias("margin_change"),
         )
     )
@@ -74,9 +68,7 @@ def best_product(scorecard: DataFrame) -> DataFrame:
     return (
         scorecard.orderBy(F.desc("contribution_profit"), "product_id")
         .limit(1)
-        .select(
-            "product_id", "product_name", "contribution_profit", "contribution_margin", "refund_rate"
-        )
+        .select("product_id", "product_name", "contribution_profit", "contribution_margin", "refund_rate")
     )
 
 
@@ -106,9 +98,7 @@ def margin_diagnosis(product_days: DataFrame) -> DataFrame:
 
 def product_risk(product_days: DataFrame) -> DataFrame:
     """`margin_diagnosis` ranked from the worst margin, and from the highest revenue."""
-    by_risk = ranked(
-        margin_diagnosis(product_days), [F.asc_nulls_last("margin"), "product_id"], "risk_rank"
-    )
+    by_risk = ranked(margin_diagnosis(product_days), [F.asc_nulls_last("margin"), "product_id"], "risk_rank")
     return ranked(by_risk, [F.desc("gross_revenue"), "product_id"], "revenue_rank")
 
 

@@ -21,9 +21,7 @@ _REVENUE = ("gross_revenue", "discounts", "refunds", "net_revenue")
 _COSTS = ("cogs", "amazon_fees")
 
 
-def daily_business_metrics(
-    orders: DataFrame, ads: DataFrame, keep_idle_spend: bool = False
-) -> DataFrame:
+def daily_business_metrics(orders: DataFrame, ads: DataFrame, keep_idle_spend: bool = False) -> DataFrame:
     """Daily profit and loss of the whole business, from `order_economics` and the ad table."""
     return _profit_and_loss(orders, ads, ["date_day"], F.count("*"), keep_idle_spend).select(
         "date_day",
@@ -39,9 +37,7 @@ def daily_business_metrics(
     )
 
 
-def product_daily_metrics(
-    lines: DataFrame, ads: DataFrame, keep_idle_spend: bool = False
-) -> DataFrame:
+def product_daily_metrics(lines: DataFrame, ads: DataFrame, keep_idle_spend: bool = False) -> DataFrame:
     """Daily profit and loss per product, from `line_economics` and the ads aimed at the product.
 
     An order counts for every product in it, so `orders` must not be added up across products.

@@ -124,10 +124,6 @@ def refund_reasons(refunds: DataFrame) -> DataFrame:
     return sums.withColumn("share_of_refunds", ratio("refunds", all_reasons))
 
 
-def fee_breakdown(
-    fees: DataFrame, by: Sequence[str] = ("fee_date", "product_id", "fee_type")
-) -> DataFrame:
+def fee_breakdown(fees: DataFrame, by: Sequence[str] = ("fee_date", "product_id", "fee_type")) -> DataFrame:
     """Marketplace fees as billed, with credits and with fees that belong to no known line."""
-    return fees.groupBy(*by).agg(
-        F.count("*").alias("fee_rows"), total("fee_amount").alias("amazon_fees")
-    )
+    return fees.groupBy(*by).agg(F.count("*").alias("fee_rows"), total("fee_amount").alias("amazon_fees"))

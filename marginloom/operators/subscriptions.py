@@ -206,9 +206,7 @@ def subscription_revenue(lines: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def subscription_summary(
-    orders: DataFrame, customers: DataFrame, subscriptions: DataFrame
-) -> DataFrame:
+def subscription_summary(orders: DataFrame, customers: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Uptake, cancellations and customer economics by customer type and acquiring campaign.
 
     A buyer counts once per subscription, or once if they have none. `subscriber_churn_rate` is the

@@ -37,9 +37,7 @@ def nearest_threshold_week(spark: SparkSession, folder: str) -> DataFrame:
     return advertising.nearest_threshold_week(Warehouse(spark, folder).campaign_weekly_metrics)
 
 
-def allocate_acquisition_cost(
-    spark: SparkSession, folder: str, output: str | None = None
-) -> DataFrame:
+def allocate_acquisition_cost(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the share of ad spend that each customer cost."""
     return build_acquisitions(spark, folder, output or new_folder(spark, "acquisitions"))
 

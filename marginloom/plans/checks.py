@@ -55,9 +55,7 @@ def check_item_parents(spark: SparkSession, folder: str) -> DataFrame:
 def check_order_customers(spark: SparkSession, folder: str) -> DataFrame:
     """How many orders have no known customer."""
     books = Warehouse(spark, folder)
-    return integrity.check_parents(
-        "valid_order_customers", books.orders, books.customers, "customer_id"
-    )
+    return integrity.check_parents("valid_order_customers", books.orders, books.customers, "customer_id")
 
 
 def check_order_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,9 +49,7 @@ def published_views(spark: SparkSession, folder: str, output: str | None = None)
     return integrity.table_row_counts(catalog.publish_views(spark, folder, output))
 
 
-def adhoc_view_sql(
-    spark: SparkSession, folder: str, statement: str = CATEGORY_PROFIT_BY_YEAR
-) -> DataFrame:
+def adhoc_view_sql(spark: SparkSession, folder: str, statement: str = CATEGORY_PROFIT_BY_YEAR) -> DataFrame:
     """The answer to any read-only SQL over the views; by default, profit per category and year."""
     catalog.register_views(spark, folder)
     return catalog.run_query(spark, statement)

@@ -20,9 +20,7 @@ def stream_customer_value(spark: SparkSession, folder: str, output: str | None =
     return CustomerRevenue(spark, folder, output or new_folder(spark, "customer-revenue")).catch_up()
 
 
-def stream_refund_restatement(
-    spark: SparkSession, folder: str, output: str | None = None
-) -> DataFrame:
+def stream_refund_restatement(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The order days and products whose net revenue refunds have lowered since."""
     return RefundRestatement(spark, folder, output or new_folder(spark, "restatements")).catch_up()
 

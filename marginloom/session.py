@@ -36,9 +36,7 @@ _SINGLE_MACHINE_SETTINGS = {
 }
 
 
-def build_session(
-    local_cores: int | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on `local_cores` cores of this machine, or wherever spark-submit points."""
     config = dict(_SETTINGS)
     if local_cores:

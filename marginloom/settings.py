@@ -65,9 +65,7 @@ class PricingRules:
     sale_discounts: Mapping[str, Decimal] = field(
         default_factory=lambda: {SUMMER_SALE: Decimal("0.20"), WINTER_SALE: Decimal("0.27")}
     )
-    product_discounts: Mapping[str, Decimal] = field(
-        default_factory=lambda: {LEAD_PRODUCT: Decimal("0.08")}
-    )
+    product_discounts: Mapping[str, Decimal] = field(default_factory=lambda: {LEAD_PRODUCT: Decimal("0.08")})
     discount_cap: Decimal = Decimal("0.42")
     first_order_coupon: Decimal = Decimal("0.25")
 

@@ -23,13 +23,12 @@ class KeyedTable:
     There may be one writer at a time.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 16
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 16) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
+        self._own_folders: set[str] = set()
 
     def versions(self, before: int | None = None) -> list[int]:
         """The numbers of the finished upserts, oldest first."""
@@ -58,9 +57,7 @@ class KeyedTable:
         """The rows that one upsert inserted or replaced."""
         return self._visible(self.spark.read.parquet(self._folder(_CHANGES, version)))
 
-    def upsert(
-        self, rows: DataFrame, version: int | None = None, delete_if: Column | None = None
-    ) -> None:
+    def upsert(self, rows: DataFrame, version: int | None = None, delete_if: Column | None = None) -> None:
         """Store rows that have distinct keys; those that meet `delete_if` take their key out.
 
         The version defaults to the next one. The latest may be written again, as a stream does
@@ -87,6 +84,13 @@ class KeyedTable:
             for version in self._finished(kind, before=oldest_needed)
         ]
 
+    def expire_own_versions(self) -> None:
+        """Remove the `superseded` folders that this object wrote. Those of earlier runs stay."""
+        for folder in self._own_folders.intersection(self.superseded()):
+            system, location = files.locate(self.spark, folder)
+            system.delete(location, True)
+            self._own_folders.remove(folder)
+
     def _folder(self, kind: str, version: int) -> str:
         return posixpath.join(self.path, kind, f"{version:010d}")
 
@@ -102,10 +106,11 @@ class KeyedTable:
         return changes if snapshot < 0 else [self._folder(_SNAPSHOTS, snapshot), *changes]
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        folder = self._folder(kind, version)
         writer = rows.withColumn(_VERSION, F.lit(version).cast("long")).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-            self._folder(kind, version), mode="overwrite", compression="zstd"
-        )
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(folder, mode="overwrite", compression="zstd")
+        self._own_folders.add(folder)
 
     @staticmethod
     def _visible(rows: DataFrame) -> DataFrame:

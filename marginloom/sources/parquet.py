@@ -42,9 +42,7 @@ def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch:
     return reader.schema(SCHEMAS[table]).parquet(table_path(folder, f"{{{table}}}"))
 
 
-def write_table(
-    rows: DataFrame, folder: str, table: str, partition_by: Sequence[str] = ()
-) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store the rows as ZSTD Parquet in place of the table's earlier content, and read them back."""
     path = table_path(folder, table)
     rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by), compression="zstd")

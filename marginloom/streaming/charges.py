@@ -42,8 +42,7 @@ class RefundRestatement(LiveTable):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        keys = list(self.keys)
-        refunded = KeyedTable(self.spark, posixpath.join(self.output, "items"), ["order_item_id"])
+        keys, refunded = list(self.keys), self._refunded
         # Spark saves a batch's state only once all of it has been read, which a join may not do.
         with staged(batch) as item_totals:
             refunded.upsert(self._sold.drop("sales").join(item_totals, "order_item_id"), batch_id)
@@ -59,6 +58,12 @@ class RefundRestatement(LiveTable):
             )
         )
         self.table.upsert(restated, batch_id)
+        refunded.expire_own_versions()
+
+    @cached_property
+    def _refunded(self) -> KeyedTable:
+        """The refunds so far of each refunded item, with its day and product."""
+        return KeyedTable(self.spark, posixpath.join(self.output, "refunded_items"), ["order_item_id"])
 
     @cached_property
     def _sold(self) -> DataFrame:

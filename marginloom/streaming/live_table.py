@@ -35,9 +35,7 @@ class LiveTable(ABC):
 
     keys: ClassVar[tuple[str, ...]]
 
-    def __init__(
-        self, spark: SparkSession, source: str, output: str, files_per_batch: int = 1000
-    ) -> None:
+    def __init__(self, spark: SparkSession, source: str, output: str, files_per_batch: int = 1000) -> None:
         self.spark = spark
         self.source = source
         self.output = output
@@ -62,8 +60,13 @@ class LiveTable(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume the stream, to run at an interval such as "5 minutes" or just until it has caught up."""
+
+        def take_batch(batch: DataFrame, batch_id: int) -> None:
+            self.store(batch, batch_id)
+            self.table.expire_own_versions()
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.updates().writeStream.outputMode("update").foreachBatch(self.store)
+        writer = self.updates().writeStream.outputMode("update").foreachBatch(take_batch)
         with _defaults(self.spark, _STATE_SETTINGS):
             return writer.trigger(**trigger).start(
                 checkpointLocation=posixpath.join(self.output, "checkpoint")

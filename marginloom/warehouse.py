@@ -191,9 +191,7 @@ class Warehouse:
     @_view
     def subscription_summary(self) -> DataFrame:
         """Subscription uptake and economics by customer type and campaign."""
-        return subscriptions.subscription_summary(
-            self.order_economics, self.customers, self.subscriptions
-        )
+        return subscriptions.subscription_summary(self.order_economics, self.customers, self.subscriptions)
 
     def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         with self._locks.setdefault(name, Lock()):

@@ -9,6 +9,8 @@ import pytest
 from marginloom.cli import main
 from marginloom.plans import PLANS
 from marginloom.streaming.orders import DailySales
+from tests.comparing import assert_same_rows
+from tests.tables import day
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -31,6 +33,13 @@ def test_sql_prints_the_answer(awkward, capsys):
     assert "E7" in capsys.readouterr().out
 
 
+def test_load_types_a_csv_file_into_a_table(spark, tmp_path):
+    (tmp_path / "customers.csv").write_bytes(b"A,2024-01-31,,,one_time\r\n")
+    assert main(["load", "dim_customers", str(tmp_path), str(tmp_path / "customers.csv"), "--crlf"]) == 0
+    stored = spark.read.parquet(str(tmp_path / "dim_customers.parquet"))
+    assert_same_rows(stored, [("A", day("2024-01-31"), None, None, "one_time")])
+
+
 def test_validate_names_the_failed_checks_and_ends_with_status_one(empty, capsys):
     assert main(["validate", empty]) == 1
     printed = capsys.readouterr()

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from marginloom.jobs import catalog, dashboard, refresh
+from marginloom.jobs import catalog, dashboard, refresh, store
 from marginloom.operators import insights, products
 from marginloom.plans import publishing
 from marginloom.plans.definitions import definition
@@ -36,6 +36,15 @@ def test_store_keeps_every_value_but_empty_text_and_replaces_the_last_build(spar
     assert_same_rows(profile, expected_profile)
 
 
+def test_failed_csv_load_leaves_the_stored_table(spark, tmp_path):
+    add_file(tmp_path, "dim_customers", [{"customer_id": "A"}])
+    # A deliberately corrupted row, made up for the test.
+    (tmp_path / "customers.csv").write_text("B,yesterday,,,one_time\n")
+    with pytest.raises(Exception, match="Malformed"):
+        store.load_csv(spark, str(tmp_path / "customers.csv"), str(tmp_path), "dim_customers")
+    assert read_table(spark, str(tmp_path), "dim_customers").first().customer_id == "A"
+
+
 @pytest.fixture(scope="class")
 def listing(spark, empty, awkward):
     catalog.register_views(spark, empty)

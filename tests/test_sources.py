@@ -161,6 +161,14 @@ class TestKeyedTable:
         assert table.superseded()
         assert not [path for path in in_use for folder in table.superseded() if folder in path]
 
+    def test_only_versions_of_the_same_run_are_expired(self, spark, table, rows):
+        KeyedTable(spark, table.path, table.keys).upsert(rows(("earlier run", 0)))
+        for value in range(1, 5):
+            table.upsert(rows(("a", value)))
+        table.expire_own_versions()
+        assert table.versions() == [0, 2, 3, 4]
+        assert_same_rows(table.read(), [("earlier run", 0), ("a", 4)])
+
     def test_unfinished_version_is_ignored_and_written_again(self, table, rows, tmp_path):
         table.upsert(rows(("a", 1)))
         unfinished = tmp_path / "changes" / "0000000001"
