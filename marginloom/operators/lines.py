@@ -59,7 +59,7 @@ def line_economics(items: DataFrame, orders: DataFrame) -> DataFrame:
     """The rows of `item_economics` that have an order, with its date, customer and renewal flag."""
     # As grouping keys, the date and the flag let a report's filter on them reach the scan.
     headers = orders.groupBy("order_id", "order_date", "is_subscription_order").agg(
-        F.any_value("customer_id").alias("customer_id"), F.count("*").alias("copies")
+        F.max("customer_id").alias("customer_id"), F.count("*").alias("copies")
     )
     return _once_per_copy(lookup(items, headers, ["order_id"]))
 

@@ -24,7 +24,8 @@ def collapse_copies(rows: DataFrame, key: str) -> DataFrame:
 
     Copies are counted where they are read, so any number of them crosses the shuffle as one row.
     """
-    others = [F.any_value(name).alias(name) for name in rows.columns if name != key]
+    # Any copy would do, but `max` has the narrowest buffer and picks the same one on a retry.
+    others = [F.max(name).alias(name) for name in rows.columns if name != key]
     return rows.groupBy(key).agg(*others, F.count("*").alias("copies"))
 
 
