@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marginloom.jobs.catalog import register_views, run_query
+from marginloom.jobs.daily_profit import DailyProfit
 from marginloom.jobs.dashboard import DEFAULT_BRAND, export_dashboard
 from marginloom.jobs.refresh import STAGES, Refresh
 from marginloom.jobs.store import load_csv
@@ -66,19 +67,19 @@ def _run(request: argparse.Namespace) -> None:
     options = {name: value for name, value in given.items() if value}
     if unknown := options.keys() - inspect.signature(plan).parameters.keys():
         raise ValueError(f"{request.plan} takes no --{min(unknown)}")
-    _deliver(plan(_session(request), request.tables, **options), request)
+    _present(plan(_session(request), request.tables, **options), request)
 
 
 def _sql(request: argparse.Namespace) -> None:
     """Answer a read-only SQL query over the views raw.<table> and analytics.<view>."""
     spark = _session(request)
     register_views(spark, request.tables)
-    _deliver(run_query(spark, request.statement), request)
+    _present(run_query(spark, request.statement), request)
 
 
 def _build(request: argparse.Namespace) -> None:
     """Rebuild the typed, compressed store from the tables and profile its columns."""
-    _deliver(publishing.warehouse_build(_session(request), request.tables, request.output), request)
+    _present(publishing.warehouse_build(_session(request), request.tables, request.output), request)
 
 
 def _load(request: argparse.Namespace) -> None:
@@ -115,6 +116,13 @@ def _refresh(request: argparse.Namespace) -> None:
     print(f"ran {', '.join(stages)}" if stages else "nothing left to do")
 
 
+def _deliver(request: argparse.Namespace) -> None:
+    """Apply a folder of new orders, charges and ads to the stored daily profit table."""
+    spark = _session(request)
+    is_new = DailyProfit(spark, request.output).apply(request.number, Warehouse(spark, request.tables))
+    print(f"delivery {request.number} {'applied' if is_new else 'was applied before'}")
+
+
 def _follow(request: argparse.Namespace) -> None:
     """Keep a live table current as files are added to the raw tables."""
     live = LIVE_TABLES[request.live_table](_session(request), request.tables, request.output)
@@ -132,7 +140,7 @@ def _period(request: argparse.Namespace) -> Period:
     return Period(*request.period) if request.period else REPORTING_PERIOD
 
 
-def _deliver(result: DataFrame, request: argparse.Namespace) -> None:
+def _present(result: DataFrame, request: argparse.Namespace) -> None:
     if request.save:
         result.write.parquet(request.save, compression="zstd")
     else:
@@ -183,6 +191,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command(_refresh, dated, branded)
     refresh.add_argument("output", help="the folder for the store, the report and the snapshot")
     refresh.add_argument("--stop-after", choices=STAGES, default=STAGES[-1], help="the last stage to run")
+    deliver = command(_deliver)
+    deliver.add_argument("output", help="the folder of the daily profit table")
+    deliver.add_argument("--number", type=int, required=True, help="the delivery's number, counted from 1")
     follow = command(_follow, live_table=LIVE_TABLES)
     follow.add_argument("output", help="the folder of the live table and its checkpoint")
     follow.add_argument("--every", help='an interval such as "5 minutes" (default: stop once caught up)')

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date
 from itertools import pairwise
 
@@ -25,47 +24,38 @@ from marginloom.warehouse import Warehouse
 
 _AMOUNTS = ("net_revenue", "contribution_profit")
 
+# The day on which a row of each table is booked. Items have none and go with their order.
+_BOOKED_ON = {
+    "fact_orders": "order_date",
+    "fact_refunds": "refund_date",
+    "fact_amazon_fees": "fee_date",
+    "fact_cogs": "cogs_date",
+    "fact_ad_performance": "date_day",
+}
 
-@dataclass(frozen=True)
-class Delivery:
-    """Rows that no earlier delivery held. An order comes once, with all its header and item rows.
 
-    Items whose order is not in the delivery are ignored. A charge may come before its order.
-    """
-
-    orders: DataFrame
-    items: DataFrame
-    refunds: DataFrame
-    fees: DataFrame
-    cogs: DataFrame
-    ads: DataFrame
-
-
-def deliveries_by_date(books: Warehouse, closing_dates: Sequence[date]) -> list[Delivery]:
-    """One delivery per closing date, of the rows dated after the one before and up to this one."""
+def deliveries_by_date(books: Warehouse, closing_dates: Sequence[date]) -> list[Warehouse]:
+    """One delivery per closing date, of the rows booked after the one before and up to this one."""
     if list(closing_dates) != sorted(closing_dates):
         raise ValueError("closing dates must be in rising order")
 
-    def delivery(after: date | None, through: date) -> Delivery:
-        def dated(rows: DataFrame, day: str) -> DataFrame:
-            rows = rows.where(F.col(day) <= through)
-            return rows.where(F.col(day) > after) if after else rows
-
-        return Delivery(
-            orders=dated(books.orders, "order_date"),
-            items=books.items,
-            refunds=dated(books.refunds, "refund_date"),
-            fees=dated(books.fees, "fee_date"),
-            cogs=dated(books.cogs, "cogs_date"),
-            ads=dated(books.ads, "date_day"),
-        )
+    def booked(table: str, after: date | None, through: date) -> DataFrame:
+        day = F.col(_BOOKED_ON[table])
+        rows = books.table(table).where(day <= through)
+        return rows.where(day > after) if after else rows
 
-    return [delivery(after, through) for after, through in pairwise([None, *closing_dates])]
+    return [
+        books.replacing({table: booked(table, after, through) for table in _BOOKED_ON})
+        for after, through in pairwise([None, *closing_dates])
+    ]
 
 
 class DailyProfit:
     """Net revenue and contribution profit per order day, stored in `folder`.
 
+    A delivery is a warehouse of the rows that no earlier one held. An order comes once, with all
+    its header and item rows; its refunds, fees and costs may come before it or after.
+
     Deliveries are numbered from 1. Each writes its working tables under its number and then
     upserts the days as the version of that number, which is what marks it as applied.
     """
@@ -76,11 +66,11 @@ class DailyProfit:
         self._lines = posixpath.join(folder, "lines")
         self._postings = posixpath.join(folder, "postings")
 
-    def catch_up(self, deliveries: Sequence[Delivery]) -> list[int]:
+    def catch_up(self, deliveries: Sequence[Warehouse]) -> list[int]:
         """Apply the deliveries that have not been applied yet, and return their numbers."""
         return [number for number, rows in enumerate(deliveries, 1) if self.apply(number, rows)]
 
-    def apply(self, number: int, delivery: Delivery) -> bool:
+    def apply(self, number: int, delivery: Warehouse) -> bool:
         """Apply the next delivery. Returns False, and changes nothing, if it was applied before."""
         applied = max(self._days.versions(), default=0)
         if number <= applied:
@@ -104,7 +94,7 @@ class DailyProfit:
             for number in self._days.versions()
         )
 
-    def _post(self, number: int, delivery: Delivery) -> DataFrame:
+    def _post(self, number: int, delivery: Warehouse) -> DataFrame:
         """The delivery's effect in cents: per day, or per item for charges that await their line."""
         sold = write_table(_sold_lines(delivery), self._lines, str(number))
         paths = [table_path(self._lines, str(n)) for n in range(1, number + 1)]
@@ -150,7 +140,7 @@ class DailyProfit:
         )
 
 
-def _sold_lines(delivery: Delivery) -> DataFrame:
+def _sold_lines(delivery: Warehouse) -> DataFrame:
     """Per item of the delivered orders: its day, how many `lines` it makes, and their `sales` in cents."""
     headers = delivery.orders.groupBy("order_id", F.col("order_date").alias("date_day")).agg(
         F.count("*").alias("headers")

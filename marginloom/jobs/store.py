@@ -10,7 +10,7 @@ from marginloom.concurrency import concurrently
 from marginloom.jobs.catalog import register_views
 from marginloom.sources.csv_files import read_csv, write_csv
 from marginloom.sources.files import require_separate
-from marginloom.sources.parquet import read_table, write_table
+from marginloom.sources.parquet import read_table, table_path, write_table
 from marginloom.sources.schemas import SCHEMAS, STORE_TABLES
 from marginloom.sources.scratch import scratch_folder, staged
 
@@ -27,15 +27,21 @@ def load_csv(spark: SparkSession, path: str, store: str, table: str, line_end: s
 def build_store(spark: SparkSession, source: str, store: str) -> None:
     """Rebuild every table of the store from the source folder, and point the SQL views at it.
 
-    Each table is replaced whole, so running again after a stop leaves none partial or doubled.
+    The source needs the declared columns, in any type whose text reads as the declared one. Each
+    table is replaced whole, so running again after a stop leaves none partial or doubled.
     """
     require_separate(spark, source, store)
     with scratch_folder(spark, "csv") as staging:
 
         def rebuild(table: str) -> None:
-            path = posixpath.join(staging, table)
-            write_csv(read_table(spark, source, table), path)
-            write_table(read_csv(spark, path, SCHEMAS[table]), store, table)
+            path, schema = posixpath.join(staging, table), SCHEMAS[table]
+            rows = spark.read.parquet(table_path(source, table)).select(schema.names)
+            write_csv(rows, path)
+            if rows.schema == schema:
+                # No value can be of the wrong type, so the trial run of `load_csv` is spared.
+                write_table(read_csv(spark, path, schema), store, table)
+            else:
+                load_csv(spark, path, store, table)
 
         concurrently(spark, rebuild, STORE_TABLES)
     register_views(spark, store)

@@ -6,7 +6,7 @@ Comparisons are strict, and one with a missing figure is false.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ from marginloom.sources.scratch import checkpoint
 def check_subscriber_value(lifetimes: DataFrame) -> DataFrame:
     """Whether subscribers beat one-time buyers on 90-day value, and on the repeat rate."""
 
-    def comparison(name: str, average, measure: str) -> Column:
+    def comparison(name: str, average: Callable[[Column], Column], measure: str) -> Column:
         subscribers, others = (
             average(F.when(F.col("customer_type") == kind, F.col(measure)))
             for kind in (SUBSCRIBER, ONE_TIME)

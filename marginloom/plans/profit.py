@@ -31,9 +31,9 @@ def monthly_pnl(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_snapshot(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """The headline figures of the current year, in one row."""
-    this_year = Warehouse(spark, folder).orders.where(F.col("order_date") >= period.year_start)
-    books = Warehouse(spark, folder, {"fact_orders": this_year})
-    return profit.kpi_snapshot(books.daily_business_metrics, period.year_start)
+    books = Warehouse(spark, folder)
+    this_year = books.replacing({"fact_orders": books.orders.where(F.col("order_date") >= period.year_start)})
+    return profit.kpi_snapshot(this_year.daily_business_metrics, period.year_start)
 
 
 def annual_kpis(spark: SparkSession, folder: str) -> DataFrame:

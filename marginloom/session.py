@@ -15,9 +15,6 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A planner's estimate rests on compressed files and can be far too low; a measured size cannot.
-    "spark.sql.autoBroadcastJoinThreshold": "2m",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Reports share most of their stages, and can then share the code compiled for them.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -8,6 +8,7 @@ from contextlib import closing
 from typing import NamedTuple
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -18,16 +19,17 @@ class FileHead(NamedTuple):
     size: int
 
 
-def locate(spark: SparkSession, path: str):
-    """Hadoop's file system and path objects for `path`."""
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's `FileSystem` and absolute `Path` for `path`."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system, system.makeQualified(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of the path, with its scheme."""
-    system, location = locate(spark, path)
-    return system.makeQualified(location).toString()
+    _, location = locate(spark, path)
+    return location.toString()
 
 
 def is_within(spark: SparkSession, path: str, folder: str) -> bool:
@@ -75,11 +77,10 @@ def write_file(spark: SparkSession, path: str, pieces: Iterable[str | FileHead])
     Bytes are streamed, so the file may be larger than memory. It takes the place of an earlier
     one only once it is complete.
     """
-    hadoop = spark._jvm.org.apache.hadoop
     system, target = locate(spark, path)
     if system.isDirectory(target):
         raise IsADirectoryError(path)
-    draft = hadoop.fs.Path(target.getParent(), f".draft-{uuid4().hex}")
+    _, draft = locate(spark, posixpath.join(posixpath.dirname(path), f".draft-{uuid4().hex}"))
     try:
         with closing(system.create(draft)) as output:
             for piece in pieces:
@@ -90,7 +91,15 @@ def write_file(spark: SparkSession, path: str, pieces: Iterable[str | FileHead])
                 with closing(source_system.open(source)) as stream:
                     spark._jvm.org.apache.commons.io.IOUtils.copyLarge(stream, output, 0, piece.size)
         if not system.rename(draft, target):
-            # HDFS and object stores do not rename onto an existing file.
-            hadoop.fs.FileUtil.copy(system, draft, system, target, False, True, system.getConf())
+            _replace(spark, draft, target)
     finally:
         system.delete(draft, False)
+
+
+def _replace(spark: SparkSession, draft: JavaObject, target: JavaObject) -> None:
+    """Rename onto an existing file, which HDFS and object stores do only when told to."""
+    fs = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(fs.Options.Rename, 1)
+    options[0] = fs.Options.Rename.OVERWRITE
+    context = fs.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration())
+    context.rename(draft, target, options)

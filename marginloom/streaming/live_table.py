@@ -6,6 +6,7 @@ import posixpath
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 from typing import ClassVar
 
 import pyarrow as pa
@@ -23,6 +24,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 class LiveTable(ABC):
@@ -67,7 +69,7 @@ class LiveTable(ABC):
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.updates().writeStream.outputMode("update").foreachBatch(take_batch)
-        with _defaults(self.spark, _STATE_SETTINGS):
+        with _STARTING, _defaults(self.spark, _STATE_SETTINGS):
             return writer.trigger(**trigger).start(
                 checkpointLocation=posixpath.join(self.output, "checkpoint")
             )

@@ -77,7 +77,8 @@ class Warehouse:
         self.spark = spark
         self.folder = folder
         self._staging = staging
-        self._frames = dict(given or {})
+        self._given = dict(given or {})
+        self._frames = dict(self._given)
         self._locks: dict[str, Lock] = {}
 
     @classmethod
@@ -95,6 +96,10 @@ class Warehouse:
         """A table of the folder, by its file name."""
         return self._once(name, lambda: read_table(self.spark, self.folder, name))
 
+    def replacing(self, tables: Mapping[str, DataFrame]) -> Warehouse:
+        """An unstaged warehouse in which these frames stand in for the tables of their names."""
+        return Warehouse(self.spark, self.folder, {**self._given, **tables})
+
     def prepare(self, *views: str) -> None:
         """Stage the named views side by side, instead of one after the other as they come into use."""
         concurrently(self.spark, lambda view: getattr(self, view), views)

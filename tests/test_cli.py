@@ -55,6 +55,12 @@ def test_export_takes_the_brand_and_period(empty, tmp_path):
     assert (meta["brand"], meta["period"]) == ("Paws", "2026-01-01 / 2026-03-31")
 
 
+def test_a_delivery_is_applied_once(awkward, tmp_path, capsys):
+    for _ in range(2):
+        assert main(["deliver", awkward, str(tmp_path), "--number", "1"]) == 0
+    assert capsys.readouterr().out.splitlines() == ["delivery 1 applied", "delivery 1 was applied before"]
+
+
 def test_follow_stops_once_it_has_caught_up(spark, awkward, tmp_path):
     assert main(["follow", "daily_sales", awkward, str(tmp_path)]) == 0
     assert not DailySales(spark, awkward, str(tmp_path)).read().isEmpty()

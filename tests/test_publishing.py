@@ -36,6 +36,15 @@ def test_store_keeps_every_value_but_empty_text_and_replaces_the_last_build(spar
     assert_same_rows(profile, expected_profile)
 
 
+def test_store_gives_declared_types_to_a_source_of_plain_text(spark, awkward, tmp_path):
+    source, built = str(tmp_path / "source"), str(tmp_path / "store")
+    write_tables(Path(source), {})
+    typed = read_table(spark, awkward, "fact_cogs")
+    write_table(typed.select([F.col(name).cast("string") for name in typed.columns]), source, "fact_cogs")
+    store.build_store(spark, source, built)
+    assert_same_rows(read_table(spark, built, "fact_cogs"), typed)
+
+
 def test_failed_csv_load_leaves_the_stored_table(spark, tmp_path):
     add_file(tmp_path, "dim_customers", [{"customer_id": "A"}])
     # A deliberately corrupted row, made up for the test.

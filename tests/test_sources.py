@@ -109,6 +109,18 @@ class TestFiles:
         assert files.read_text(spark, path) == "second"
         assert not list(tmp_path.glob("*draft*"))
 
+    def test_file_is_replaced_where_a_plain_rename_is_refused(self, spark, tmp_path, monkeypatch):
+        class NoPlainRename:
+            def __getattr__(self, name):
+                return (lambda *_: False) if name == "rename" else getattr(system, name)
+
+        path, locate = str(tmp_path / "note.txt"), files.locate
+        system, _ = locate(spark, path)
+        files.write_file(spark, path, ["first"])
+        monkeypatch.setattr(files, "locate", lambda *where: (NoPlainRename(), locate(*where)[1]))
+        files.write_file(spark, path, ["second"])
+        assert files.read_text(spark, path) == "second"
+
     def test_a_folder_is_never_replaced_by_a_file(self, spark, tmp_path):
         with pytest.raises(IsADirectoryError):
             files.write_file(spark, str(tmp_path), ["text"])
