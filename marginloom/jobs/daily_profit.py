@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marginloom.functions.money import cents, dollars, money
 from marginloom.operators.lines import item_charges
-from marginloom.operators.relational import lookup, stack
+from marginloom.operators.relational import never_broadcast, stack, with_order
 from marginloom.sources.keyed_table import KeyedTable
 from marginloom.sources.parquet import read_table, table_path, write_table
 from marginloom.warehouse import Warehouse
@@ -111,7 +111,7 @@ class DailyProfit:
             earlier = read_table(self.spark, self._postings, str(number - 1))
             charges = charges.union(earlier.where("date_day is null").select(charges.columns))
 
-        charged = charges.join(line_days, "order_item_id", "left").select(
+        charged = charges.join(never_broadcast(line_days), "order_item_id", "left").select(
             "date_day",
             F.when(F.col("date_day").isNull(), F.col("order_item_id")).alias("order_item_id"),
             *[(F.col(name) * F.coalesce("lines", F.lit(1))).alias(name) for name in _AMOUNTS],
@@ -146,7 +146,7 @@ def _sold_lines(delivery: Warehouse) -> DataFrame:
         F.count("*").alias("headers")
     )
     return (
-        lookup(delivery.items, headers, ["order_id"])
+        with_order(delivery.items, headers)
         .groupBy("order_item_id", "date_day")
         .agg(
             F.sum("headers").alias("lines"),

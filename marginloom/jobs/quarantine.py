@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marginloom.concurrency import concurrently
 from marginloom.operators.integrity import audit_rows
-from marginloom.operators.relational import repeat_rows, stack
+from marginloom.operators.relational import never_broadcast, repeat_rows, stack
 from marginloom.sources.files import require_separate
 from marginloom.sources.parquet import read_table, table_path, write_table
 from marginloom.sources.schemas import SCHEMAS
@@ -39,8 +39,8 @@ def quarantine_facts(spark: SparkSession, source: str, output: str) -> None:
         return kept
 
     customers = read_table(spark, source, "dim_customers")
-    orders = split("fact_orders", customers, "customer_id", "no_customer")
-    items = split("fact_order_items", orders, "order_id", "no_order")
+    orders = never_broadcast(split("fact_orders", customers, "customer_id", "no_customer"))
+    items = never_broadcast(split("fact_order_items", orders, "order_id", "no_order"))
     concurrently(spark, lambda table: split(table, items, "order_item_id", "no_item"), _CHARGE_TABLES)
 
 

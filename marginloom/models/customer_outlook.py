@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marginloom.functions.columns import holds
 from marginloom.functions.money import ratio, total, totals
 from marginloom.models.regression import band, predict_mean, predict_probability
-from marginloom.operators.relational import without_copies
+from marginloom.operators.relational import pair, without_copies
 from marginloom.sources.scratch import checkpoint
 
 _REPEAT_DAYS = 90
@@ -105,7 +105,7 @@ def _per_customer(customers: DataFrame, orders: DataFrame, *aggregates: Column)
         )
     )
     return checkpoint(
-        customers.join(days, "customer_id", "left")
+        pair(customers, days, ["customer_id"], "left")
         .withColumn("age", F.datediff("order_date", "first_order_date"))
         .groupBy(customers.columns)
         .agg(*aggregates)

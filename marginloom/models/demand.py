@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marginloom.functions.dates import month_of, span
 from marginloom.operators.calendar import calendar_dimension
-from marginloom.operators.relational import lookup, without_copies
+from marginloom.operators.relational import lookup, with_order, without_copies
 from marginloom.settings import Period
 from marginloom.sources.scratch import checkpoint
 
@@ -47,7 +47,7 @@ def demand_forecast(
         .distinct()
     )
     sales = checkpoint(
-        lookup(without_copies(items, "order_item_id"), order_days, ["order_id"])
+        with_order(without_copies(items, "order_item_id"), order_days)
         .groupBy("product_id", "date_day")
         .agg(F.sum("quantity").alias("units"))
         .join(products.select("product_id", _category()), "product_id")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marginloom.functions.dates import month_of
 from marginloom.functions.money import cents, dollars, ratio
-from marginloom.operators.relational import lookup
+from marginloom.operators.relational import with_order
 
 
 def approx_distinct_buyers(items: DataFrame, orders: DataFrame, precision: int = 13) -> DataFrame:
@@ -26,7 +26,7 @@ def approx_distinct_buyers(items: DataFrame, orders: DataFrame, precision: int =
         .distinct()
     )
     return (
-        lookup(items, purchases, ["order_id"])
+        with_order(items, purchases)
         .groupBy("product_id", "month")
         .agg(F.hll_sketch_agg("buyer", precision).alias("sketch"))
         .cube("product_id", "month")

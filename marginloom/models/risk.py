@@ -11,7 +11,7 @@ from marginloom.functions.columns import holds
 from marginloom.functions.dates import span, week_of
 from marginloom.functions.money import ratio
 from marginloom.models.regression import band, predict_probability
-from marginloom.operators.relational import lookup, pair, without_copies
+from marginloom.operators.relational import lookup, pair, with_order, without_copies
 
 # Most refunds are paid within this many weeks of the order.
 _REFUND_WEEKS = 5
@@ -68,7 +68,7 @@ def refund_risk_model(
     headers = orders.select("order_id", "order_date", "is_subscription_order").distinct()
     first_refunds = refunds.groupBy("order_item_id").agg(F.min("refund_date").alias("refund_date"))
     rows = pair(without_copies(items, "order_item_id"), first_refunds, ["order_item_id"], "left")
-    rows = lookup(lookup(rows, headers, ["order_id"]), products, ["product_id"], "left")
+    rows = lookup(with_order(rows, headers), products, ["product_id"], "left")
     rows = rows.withColumn("known_refund", holds(F.col("refund_date") < score_from))
 
     is_past, age = F.col("order_date") < score_from, F.datediff(F.lit(score_from), "order_date")

@@ -10,7 +10,7 @@ from marginloom.functions.dates import month_of
 from marginloom.functions.measures import mean, share
 from marginloom.functions.money import equal_share, money, ratio, total, totals
 from marginloom.operators.ordering import ranked, top
-from marginloom.operators.relational import lookup, pair
+from marginloom.operators.relational import lookup, pair, with_order
 
 _CAMPAIGN_DAY = ["campaign_id", "date_day"]
 _WON_BY = ["acquisition_campaign_id", "first_order_date"]
@@ -62,7 +62,7 @@ def ad_spend_reconciliation(
     """
     product_day = ["date_day", "product_id"]
     order_days = orders.select("order_id", F.col("order_date").alias("date_day")).distinct()
-    sold = lookup(items, order_days, ["order_id"]).select(product_day).distinct()
+    sold = with_order(items, order_days).select(product_day).distinct()
     idle = F.when(F.col("has_sales"), 0).otherwise(F.col("ad_spend"))
     spend = (
         lookup(ads, sold.withColumn("has_sales", F.lit(True)), product_day, "left")

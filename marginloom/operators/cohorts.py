@@ -11,7 +11,7 @@ from marginloom.functions.dates import month_of, months_apart, span
 from marginloom.functions.measures import mean, share
 from marginloom.functions.money import dollars, ratio, total, totals
 from marginloom.operators.lines import sum_by
-from marginloom.operators.relational import breakdown, stack
+from marginloom.operators.relational import breakdown, pair, stack
 from marginloom.settings import AS_OF, REPORTING_PERIOD, Period
 
 
@@ -22,10 +22,9 @@ def cohort_monthly_retention(customers: DataFrame, orders: DataFrame) -> DataFra
     """
     members = customers.select("customer_id", month_of("first_order_date").alias("cohort_month"))
     sizes = members.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    active_months = orders.select("customer_id", month_of("order_date").alias("month")).distinct()
     return (
-        orders.select("customer_id", month_of("order_date").alias("month"))
-        .distinct()
-        .join(members, "customer_id")
+        pair(active_months, members, ["customer_id"])
         .groupBy("cohort_month", months_apart("cohort_month", "month").alias("month_number"))
         .agg(F.count("*").alias("retained_customers"))
         .where(F.col("month_number") >= 0)
@@ -107,7 +106,7 @@ def cac_payback(orders: DataFrame, costed_customers: DataFrame, as_of: date = AS
     )
     customer_months = sum_by(orders, "customer_id", month_of("order_date").alias("month"))
     earned = (
-        customer_months.join(paid, "customer_id")
+        pair(customer_months, paid, ["customer_id"])
         .withColumn("month_number", F.greatest(months_apart("cohort_month", "month"), F.lit(0)))
         .groupBy(*group, "month_number")
         .agg(F.sum("profit_before_ads_cents").alias("profit_cents"))

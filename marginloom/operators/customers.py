@@ -36,7 +36,7 @@ def customer_lifetimes(orders: DataFrame, customers: DataFrame) -> DataFrame:
     if "profit_before_ads_cents" in orders.columns:
         amounts["lifetime_profit"] = F.col("profit_before_ads_cents")
     return (
-        days.join(customers, "customer_id")
+        pair(days, customers, ["customer_id"])
         .groupBy(customers.columns)
         .agg(
             *[dollars(F.sum(amount)).alias(name) for name, amount in amounts.items()],

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from marginloom.operators.ledger import item_totals
-from marginloom.operators.relational import collapse_copies, lookup, pair, stack
+from marginloom.operators.relational import collapse_copies, lookup, pair, stack, with_order
 from marginloom.settings import REPORTING_PERIOD, Period
 
 # The header totals that each reconciliation compares with the items.
@@ -51,7 +51,7 @@ def check_order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
         differences = F.array([F.col(name) != F.col(f"summed_{name}") for name in names])
         return F.count_if(F.array_contains(differences, True))
 
-    compared = lookup(orders, item_totals(items), ["order_id"])
+    compared = with_order(orders, item_totals(items))
     return _verdicts(compared, {name: differing(names) for name, names in _RECONCILIATIONS.items()})
 
 

@@ -14,7 +14,7 @@ from marginloom.functions.dates import month_of
 from marginloom.functions.money import cents, dollars, money, total
 from marginloom.operators.calendar import with_event
 from marginloom.operators.customers import first_orders
-from marginloom.operators.relational import lookup, pair, without_copies
+from marginloom.operators.relational import lookup, pair, with_order, without_copies
 from marginloom.settings import (
     COUPON_OBJECTIVE,
     FEE_TYPES,
@@ -86,7 +86,7 @@ def coupon_orders(
         F.col("campaign_id").alias("acquisition_campaign_id")
     )
     entitled = lookup(customers, offers, ["acquisition_campaign_id"])
-    return first_orders(orders).join(entitled, "customer_id").select("order_id")
+    return pair(first_orders(orders), entitled, ["customer_id"]).select("order_id")
 
 
 def item_cogs(lines: DataFrame, rules: CostRules = STANDARD_COSTS) -> DataFrame:
@@ -178,7 +178,7 @@ def value_refunds(refunds: DataFrame, items: DataFrame, orders: DataFrame) -> Da
     """What is due, paid and outstanding on each returned item. Its whole net price is due."""
     returned = pair(without_copies(items, "order_item_id"), returned_items(refunds), ["order_item_id"])
     due = F.col("net_revenue_before_refunds")
-    return lookup(returned, _headers(orders), ["order_id"]).select(
+    return with_order(returned, _headers(orders)).select(
         "order_item_id",
         "order_id",
         "customer_id",
@@ -218,7 +218,7 @@ def _headers(orders: DataFrame) -> DataFrame:
 
 def _describe(items: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
     catalogue = products.select("product_id", "category", "unit_cost", "list_price")
-    return lookup(lookup(items, headers, ["order_id"]), catalogue, ["product_id"])
+    return lookup(with_order(items, headers), catalogue, ["product_id"])
 
 
 def _standard_fees(rates: RateCard) -> dict[str, Column]:

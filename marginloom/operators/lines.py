@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginloom.functions.money import cents, dollars
-from marginloom.operators.relational import collapse_copies, lookup, pair, stack
+from marginloom.operators.relational import collapse_copies, lookup, never_broadcast, pair, stack, with_order
 from marginloom.sources.schemas import SCHEMAS
 
 _ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "is_subscription_order")
@@ -61,7 +61,7 @@ def line_economics(items: DataFrame, orders: DataFrame) -> DataFrame:
     headers = orders.groupBy("order_id", "order_date", "is_subscription_order").agg(
         F.max("customer_id").alias("customer_id"), F.count("*").alias("copies")
     )
-    return _once_per_copy(lookup(items, headers, ["order_id"]))
+    return _once_per_copy(with_order(items, headers))
 
 
 def order_economics(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -76,10 +76,10 @@ def order_item_economics(items: DataFrame, orders: DataFrame, charges: DataFrame
     Any columns that the orders have beyond the declared ones come last.
     """
     extras = [name for name in orders.columns if name not in SCHEMAS["fact_orders"].names]
-    charged = lookup(items, charges, ["order_item_id"], "left")
+    charged = lookup(items, never_broadcast(charges), ["order_item_id"], "left")
     amounts = _amounts_in_cents(charged)
     reported = ("gross_revenue", "discounts", "refunds", "net_revenue", "cogs", "amazon_fees")
-    return charged.join(orders.select(*_ORDER_COLUMNS, *extras), "order_id").select(
+    return charged.join(never_broadcast(orders.select(*_ORDER_COLUMNS, *extras)), "order_id").select(
         "order_item_id",
         "order_id",
         "customer_id",

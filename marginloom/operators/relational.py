@@ -34,12 +34,20 @@ def without_copies(rows: DataFrame, key: str) -> DataFrame:
     return collapse_copies(rows, key).drop("copies")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a frame that grows with the orders, so that its next join broadcasts neither side.
+
+    Spark sizes such a frame by its compressed files, which can understate it a hundredfold.
+    """
+    return rows.hint("merge")
+
+
 def pair(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join two frames that both grow with the data and have one row per key, so none can be hot.
+    """Join two large frames in which no key can be hot: one row per key, or per key and day.
 
-    Neither is ever broadcast. A side that was just grouped by the keys is merged where it lies.
+    A side that was just grouped by the keys is merged where it lies, without another shuffle.
     """
-    return left.join(right.hint("merge"), list(keys), how)
+    return left.join(never_broadcast(right), list(keys), how)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -54,6 +62,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def with_order(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """The rows whose `order_id` is in a frame of one row per order, with that frame's columns."""
+    return lookup(rows, never_broadcast(orders), ["order_id"])
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column `times` says, with long repeats shared among tasks."""
     last_chunk = F.floor((F.col(times) - 1) / _REPEATS_PER_CHUNK)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marginloom.functions.columns import holds
 from marginloom.functions.dates import days_within, month_of, span
 from marginloom.functions.money import dollars, ratio, total
-from marginloom.operators.relational import breakdown, lookup, pair
+from marginloom.operators.relational import breakdown, lookup, pair, with_order
 from marginloom.settings import AS_OF, REPORTING_PERIOD, Period
 
 DEFAULT_BILLING_DAYS = 30
@@ -69,7 +69,7 @@ def missed_renewals(
     )
     # A set of days is no longer than the calendar, however many orders a customer places.
     billed = (
-        lookup(items, renewal_orders, ["order_id"])
+        with_order(items, renewal_orders)
         .groupBy(owner)
         .agg(F.collect_set("order_date").alias("billed_on"))
     )

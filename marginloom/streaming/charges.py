@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marginloom.functions.columns import choose
 from marginloom.functions.money import money, total, totals
-from marginloom.operators.relational import lookup, stack, without_copies
+from marginloom.operators.relational import lookup, stack, with_order, without_copies
 from marginloom.settings import FEE_TYPES
 from marginloom.sources.keyed_table import KeyedTable
 from marginloom.sources.parquet import write_table
@@ -70,7 +70,7 @@ class RefundRestatement(LiveTable):
         """Each item once with its day, product and net, stored so that no batch repeats the join."""
         books = Warehouse(self.spark, self.source)
         order_days = books.orders.select("order_id", "order_date").distinct()
-        sold = lookup(without_copies(books.items, "order_item_id"), order_days, ["order_id"])
+        sold = with_order(without_copies(books.items, "order_item_id"), order_days)
         sales = F.col("net_revenue_before_refunds").alias("sales")
         return write_table(sold.select("order_item_id", *self.keys, sales), self.output, "sold_items")
 

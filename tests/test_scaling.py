@@ -29,6 +29,12 @@ def test_every_join_is_an_equality_join_and_no_broadcast_is_forced(spark, awkwar
     assert not re.search("Broadcast|Cartesian|Python|SinglePartition", plan_of(PLANS[name](spark, awkward)))
 
 
+@pytest.mark.parametrize("name", [*SEMANTIC_VIEWS, "fee_variance", "data_contract_checks"])
+def test_orders_and_items_are_not_broadcast_however_small_they_look(spark, awkward, capsys, name):
+    PLANS[name](spark, awkward).explain()
+    assert not re.search("BroadcastHashJoin .*order_(item_)?id", capsys.readouterr().out)
+
+
 def test_only_two_columns_of_the_largest_table_are_read_and_only_once(spark, awkward, plan_of):
     scans = re.findall(r"ReadSchema: struct<(.*fee_.*)>", plan_of(PLANS["monthly_pnl"](spark, awkward)))
     assert scans == ["order_item_id:string,fee_amount:decimal(12,2)"]
