@@ -46,7 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     request = _parser().parse_args(arguments)
     try:
         return request.action(request) or 0
-    except (AnalysisException, FileNotFoundError, IsADirectoryError, ValueError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, IsADirectoryError, ValueError) as error:
         print(f"marginloom: {str(error).partition(_PLAN_FOLLOWS)[0]}", file=sys.stderr)
         return _BAD_REQUEST
 

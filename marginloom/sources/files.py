@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
 from collections.abc import Iterable, Iterator
 from contextlib import closing
@@ -26,20 +27,21 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return system, system.makeQualified(location)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute form of the path, with its scheme."""
+def canonical(spark: SparkSession, path: str) -> str:
+    """One spelling for all ways of writing the path, which for local paths includes links."""
     _, location = locate(spark, path)
-    return location.toString()
+    uri = location.toUri()
+    return os.path.realpath(uri.getPath()) if uri.getScheme() == "file" else location.toString()
 
 
 def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether `path` is `folder` itself or lies below it."""
-    return f"{qualified(spark, path)}/".startswith(posixpath.join(qualified(spark, folder), ""))
+    return f"{canonical(spark, path)}/".startswith(posixpath.join(canonical(spark, folder), ""))
 
 
 def require_separate(spark: SparkSession, source: str, output: str) -> None:
     """Refuse an output folder in which a job would replace the tables that it reads."""
-    if qualified(spark, source) == qualified(spark, output):
+    if canonical(spark, source) == canonical(spark, output):
         raise ValueError(f"the output folder must differ from the input folder {source}")
 
 
@@ -49,6 +51,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at `path`."""
+    system, location = locate(spark, path)
+    return system.isFile(location)
+
+
 def entries(spark: SparkSession, path: str) -> Iterator[FileHead]:
     """What a folder holds, without Spark's marker and checksum files. A file lists itself."""
     system, location = locate(spark, path)

@@ -45,5 +45,8 @@ def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch:
 def write_table(rows: DataFrame, folder: str, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store the rows as ZSTD Parquet in place of the table's earlier content, and read them back."""
     path = table_path(folder, table)
+    # Spark writes folders, so a table that is a single file is somebody's input and no earlier output.
+    if files.is_file(rows.sparkSession, path):
+        raise FileExistsError(f"{path} was not written by a job and will not be replaced")
     rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by), compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)

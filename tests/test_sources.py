@@ -27,6 +27,12 @@ class TestParquet:
         parts = [pq.read_metadata(path) for path in (tmp_path / "numbers.parquet").glob("*.parquet")]
         assert {part.row_group(0).column(0).compression for part in parts if part.num_rows} == {"ZSTD"}
 
+    def test_a_table_that_is_a_single_file_is_never_replaced(self, spark, tmp_path):
+        (tmp_path / "numbers.parquet").write_text("kept")
+        with pytest.raises(FileExistsError):
+            write_table(spark.range(1), str(tmp_path), "numbers")
+        assert (tmp_path / "numbers.parquet").read_text() == "kept"
+
     def test_empty_table_keeps_its_columns(self, spark, tmp_path):
         write_table(frame(spark, "a date, b decimal(12,2)"), str(tmp_path), "nothing")
         assert read_table(spark, str(tmp_path), "nothing").dtypes == [("a", "date"), ("b", "decimal(12,2)")]
@@ -121,6 +127,11 @@ class TestFiles:
         files.write_file(spark, path, ["second"])
         assert files.read_text(spark, path) == "second"
 
+    def test_a_link_to_the_input_is_not_a_separate_output(self, spark, tmp_path):
+        (tmp_path / "link").symlink_to(tmp_path)
+        with pytest.raises(ValueError, match="must differ"):
+            files.require_separate(spark, str(tmp_path), f"file://{tmp_path}/link/")
+
     def test_a_folder_is_never_replaced_by_a_file(self, spark, tmp_path):
         with pytest.raises(IsADirectoryError):
             files.write_file(spark, str(tmp_path), ["text"])
