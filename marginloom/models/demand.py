@@ -14,8 +14,6 @@ from marginloom.settings import Period
 from marginloom.sources.scratch import checkpoint
 
 _WEEKS_PER_YEAR = 52
-_HISTORY_WEEKS = 2 * _WEEKS_PER_YEAR
-_LEVEL_WEEKS, _HALF_LIFE_WEEKS = 16, 4
 
 # Units added to both sides of a measured factor, which pull one that rests on few sales towards 1.
 _PRIOR_UNITS = 100.0
@@ -28,21 +26,28 @@ def demand_forecast(
     events: DataFrame,
     first_week: date,
     weeks: int = 8,
+    half_life_weeks: float = 4,
+    anniversary_weight: float = 0.05,
 ) -> DataFrame:
     """`forecast_units` of every product for the weeks from the Monday `first_week`, with `actual_units`.
 
-    The forecast rests on earlier orders only. It is the median of the expected demand, the figure
-    with the least absolute error, so a product that sells in fewer than half its weeks gets zero.
+    The forecast rests on all earlier orders, and on no others. A week's weight in a product's level
+    halves with every `half_life_weeks` of its age. The forecast weeks of a year before weigh
+    `anniversary_weight` more, and those of each earlier year half as much, so a seasonal product is
+    not forgotten while it is idle.
+
+    The figure is the median of the expected demand, which has the least absolute error, so a product
+    that sells in fewer than half its weeks gets zero.
     """
     if first_week.weekday():
         raise ValueError(f"{first_week} is not a Monday")
-    period = Period(first_week - timedelta(weeks=_HISTORY_WEEKS), first_week + timedelta(7 * weeks - 1))
+    last_day = first_week + timedelta(7 * weeks - 1)
 
     def week_number(day: str) -> Column:
         return F.floor(F.datediff(day, F.lit(first_week)) / 7).cast("int")
 
     order_days = (
-        orders.where(F.col("order_date").between(period.start, period.end))
+        orders.where(F.col("order_date") <= last_day)
         .select("order_id", F.col("order_date").alias("date_day"))
         .distinct()
     )
@@ -54,12 +59,14 @@ def demand_forecast(
         .withColumn("week", week_number("date_day"))
     )
     history = sales.where((F.col("week") < 0) & (F.col("units") > 0))
+    oldest_week = sales.agg(F.least(F.min("week"), F.lit(0))).first()[0]
+    period = Period(first_week + timedelta(weeks=oldest_week), last_day)
     days = calendar_dimension(events, period).withColumn("week", week_number("date_day"))
 
     weekly = sales.groupBy("product_id", "week").agg(F.sum("units").alias("units"))
     grid = (
         products.select("product_id", "launch_date", _category())
-        .withColumn("week", F.explode(span(F.lit(-_LEVEL_WEEKS), F.lit(weeks - 1))))
+        .withColumn("week", F.explode(span(F.lit(oldest_week), F.lit(weeks - 1))))
         .join(weekly, ["product_id", "week"], "left")
     )
     grid = lookup(grid, _event_uplift(history, days), ["week"])
@@ -68,7 +75,9 @@ def demand_forecast(
     week, units = F.col("week"), F.zeroifnull("units")
     factor = F.col("uplift") * F.coalesce("season", F.lit(1.0))
     on_sale = (week >= week_number("launch_date")) | (units > 0)
-    weight = F.when((week < 0) & on_sale, F.pow(2.0, week / _HALF_LIFE_WEEKS))
+    by_year = anniversary_weight * F.pow(2.0, F.floor(week / _WEEKS_PER_YEAR) + 1)
+    anniversary = F.when(F.pmod(week, _WEEKS_PER_YEAR) < weeks, by_year).otherwise(0.0)
+    weight = F.when((week < 0) & on_sale, F.pow(2.0, week / half_life_weeks) + anniversary)
     product = Window.partitionBy("product_id")
     level = F.try_divide(F.sum(weight * units).over(product), F.sum(weight * factor).over(product))
     return (

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import accumulate
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginloom.functions.dates import month_of
 from marginloom.functions.money import cents, dollars, ratio
-from marginloom.operators.relational import with_order
+from marginloom.operators.relational import lookup, pair, with_order
+from marginloom.sources.scratch import checkpoint
 
 
 def approx_distinct_buyers(items: DataFrame, orders: DataFrame, precision: int = 13) -> DataFrame:
@@ -60,53 +61,45 @@ def approx_ltv_quantiles(
 
 
 def ltp_to_cac_intervals(
-    customer_value: DataFrame,
-    confidence: float = 0.95,
-    min_customers: int = 30,
-    buckets: int = 1024,
-    resamples: int = 1000,
+    customer_value: DataFrame, confidence: float = 0.95, min_customers: int = 30, resamples: int = 1000
 ) -> DataFrame:
     """A bootstrap interval on each campaign's lifetime profit per acquisition dollar.
 
-    A campaign's paid customers are summed into at most `buckets` groups by a hash of their id,
-    and the groups are redrawn in their place. Random groups vary as their members do, so the
-    interval is the same, while the work per campaign has a bound. Every customer counts, and the
-    draws are seeded by the campaign's id. Campaigns below `min_customers` get no bounds.
+    In each resample, every paid customer is drawn a Poisson number of times with mean 1. That needs no
+    other customer, so a campaign of any size is resampled by many tasks and only their sums are shuffled.
+    The draws are seeded by the customer's id. Campaigns below `min_customers` get no bounds.
     """
-    tails = [(1 - confidence) / 2, (1 + confidence) / 2]
-
-    def interval(seed: int, profits: np.ndarray, costs: np.ndarray) -> np.ndarray:
-        draws = np.random.default_rng(abs(int(seed))).integers(len(costs), size=(resamples, len(costs)))
-        return np.quantile(profits[draws].sum(axis=1) / costs[draws].sum(axis=1), tails)
-
-    @F.pandas_udf("array<double>")
-    def intervals(seeds: pd.Series, profits: pd.Series, costs: pd.Series) -> pd.Series:
-        return pd.Series(map(interval, seeds, profits, costs))
-
-    campaigns = (
-        customer_value.where(F.col("acquisition_cost") > 0)
-        .groupBy(
+    paid = checkpoint(
+        customer_value.where(F.col("acquisition_cost") > 0).select(
             F.col("acquisition_campaign_id").alias("campaign_id"),
-            F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).alias("bucket"),
-        )
-        .agg(
-            F.count("*").alias("customers"),
-            F.sum(cents("lifetime_profit")).alias("profit"),
-            F.sum(cents("acquisition_cost")).alias("cost"),
+            F.xxhash64("customer_id").alias("seed"),
+            cents("lifetime_profit").alias("profit"),
+            cents("acquisition_cost").alias("cost"),
         )
+    )
+    campaigns = paid.groupBy("campaign_id").agg(
+        F.count("*").alias("customers"), ratio(F.sum("profit"), F.sum("cost")).alias("ltp_to_cac")
+    )
+    large = campaigns.where(F.col("customers") >= min_customers).select("campaign_id")
+    times, tails = F.col("times"), [(1 - confidence) / 2, (1 + confidence) / 2]
+    intervals = (
+        lookup(paid, large, ["campaign_id"])
+        # Ranges leave each task few campaigns to keep sums for, and share a large one among several.
+        .repartitionByRange(paid.sparkSession.sparkContext.defaultParallelism, "campaign_id", "seed")
+        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+        .withColumn("draw", F.shiftrightunsigned(F.xxhash64("seed", "resample"), 11) / 2.0**53)
+        .withColumn("times", _poisson_count(F.col("draw")))
+        .groupBy("campaign_id", "resample")
+        .agg(F.try_divide(F.sum(times * F.col("profit")), F.sum(times * F.col("cost"))).alias("ratio"))
         .groupBy("campaign_id")
-        .agg(
-            F.sum("customers").alias("customers"),
-            ratio(F.sum("profit"), F.sum("cost")).alias("ltp_to_cac"),
-            F.sort_array(F.collect_list(F.struct("bucket", "profit", "cost"))).alias("groups"),
-        )
+        .agg(F.percentile("ratio", tails).alias("bounds"))
     )
-    drawn = intervals(F.xxhash64("campaign_id"), "groups.profit", "groups.cost")
-    bounds = F.when(F.col("customers") >= min_customers, drawn)
-    return campaigns.select(
-        "campaign_id",
-        "customers",
-        "ltp_to_cac",
-        bounds[0].alias("lower_bound"),
-        bounds[1].alias("upper_bound"),
+    return pair(campaigns, intervals, ["campaign_id"], "left").select(
+        *campaigns.columns, F.col("bounds")[0].alias("lower_bound"), F.col("bounds")[1].alias("upper_bound")
     )
+
+
+def _poisson_count(uniform: Column) -> Column:
+    """The Poisson count with mean 1 that lies at this quantile."""
+    steps = accumulate(1 / math.e / math.factorial(count) for count in range(12))
+    return F.coalesce(*[F.when(uniform < step, count) for count, step in enumerate(steps)], F.lit(12))

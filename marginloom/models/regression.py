@@ -1,7 +1,7 @@
 """Regressions on categorical traits, fitted with Spark ML.
 
-Traits are hashed into a vector of fixed size, so there is no vocabulary to collect, and a null or
-unseen value simply has no effect. Examples with equal traits are merged into one weighted row
+Every value that a trait takes among the examples gets an effect of its own, and a null or
+unseen value simply has none. Examples with equal traits are merged into one weighted row
 before fitting, so the passes of the optimiser run over combinations of traits and not over the
 history itself.
 """
@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -26,10 +27,6 @@ Traits = Mapping[str, ColumnOrName]
 # data, so a rare campaign or product stays near the average and a common one speaks for itself.
 _PRIOR_PRECISION = 4.0
 
-_LOGISTIC_SLOTS = 1 << 16
-# The Poisson fit solves normal equations, whose size is the square of this.
-_POISSON_SLOTS = 1 << 8
-
 
 def band(value: ColumnOrName, steps_per_doubling: int = 1) -> Column:
     """A non-negative quantity as a trait: its step on a logarithmic scale."""
@@ -49,17 +46,18 @@ def predict_probability(examples: DataFrame, cases: DataFrame, traits: Traits, l
     count, positives = _totals(cells)
     if positives in (0, count):
         return cases.withColumn("probability", F.lit((positives + 1) / (count + 2)))
-    model = LogisticRegression(
+    regression = LogisticRegression(
         weightCol="weight", regParam=_PRIOR_PRECISION / count, standardization=False, maxIter=50
-    ).fit(_hashed(cells, traits, _LOGISTIC_SLOTS))
-    scored = model.transform(_hashed(cases.select("*", *_as_text(traits)), traits, _LOGISTIC_SLOTS))
+    )
+    scored = _fit_and_score(regression, cells, cases, traits)
     return scored.select(*cases.columns, vector_to_array("probability")[1].alias("probability"))
 
 
 def predict_mean(examples: DataFrame, cases: DataFrame, traits: Traits, label: Column) -> DataFrame:
     """Add to the cases the `prediction` of a Poisson regression of a non-negative `label`.
 
-    The traits should have few values. If no example is above zero, every prediction is zero.
+    Spark's solver refuses more than 4,096 values in all traits together. If no example is above
+    zero, every prediction is zero.
     """
     cells = checkpoint(
         examples.groupBy(_as_text(traits)).agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
@@ -67,10 +65,8 @@ def predict_mean(examples: DataFrame, cases: DataFrame, traits: Traits, label: C
     count, summed = _totals(cells)
     if not summed:
         return cases.withColumn("prediction", F.lit(0.0))
-    model = GeneralizedLinearRegression(
-        family="poisson", weightCol="weight", regParam=0.01, tol=1e-4
-    ).fit(_hashed(cells, traits, _POISSON_SLOTS))
-    scored = model.transform(_hashed(cases.select("*", *_as_text(traits)), traits, _POISSON_SLOTS))
+    regression = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=0.01, tol=1e-4)
+    scored = _fit_and_score(regression, cells, cases, traits)
     return scored.select(*cases.columns, F.nanvl("prediction", F.lit(summed / count)).alias("prediction"))
 
 
@@ -78,9 +74,13 @@ def _as_text(traits: Traits) -> list[Column]:
     return [column(value).cast("string").alias(f"trait_{name}") for name, value in traits.items()]
 
 
-def _hashed(rows: DataFrame, traits: Traits, slots: int) -> DataFrame:
-    names = [f"trait_{name}" for name in traits]
-    return FeatureHasher(inputCols=names, outputCol="features", numFeatures=slots).transform(rows)
+def _fit_and_score(regression: Estimator, cells: DataFrame, cases: DataFrame, traits: Traits) -> DataFrame:
+    values = [F.concat(F.lit(f"{name}="), f"trait_{name}") for name in traits]
+    named = {"trait_values": F.array_compact(F.array(values))}
+    cells, cases = cells.withColumns(named), cases.select("*", *_as_text(traits)).withColumns(named)
+    every_value = CountVectorizer(inputCol="trait_values", outputCol="features", vocabSize=2**31 - 1)
+    indicators = every_value.fit(cells)
+    return regression.fit(indicators.transform(cells)).transform(indicators.transform(cases))
 
 
 def _totals(cells: DataFrame) -> tuple[int, float]:

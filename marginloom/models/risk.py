@@ -11,7 +11,7 @@ from marginloom.functions.columns import holds
 from marginloom.functions.dates import span, week_of
 from marginloom.functions.money import ratio
 from marginloom.models.regression import band, predict_probability
-from marginloom.operators.relational import lookup, pair, with_order, without_copies
+from marginloom.operators.relational import lookup, never_broadcast, pair, with_order, without_copies
 
 # Most refunds are paid within this many weeks of the order.
 _REFUND_WEEKS = 5
@@ -30,8 +30,9 @@ def subscription_churn_model(
     step, cancelled = F.col("step"), F.col("cancellation_date")
     first_step = F.ceil(F.datediff("start_date", F.lit(scoring_day)) / step_days).cast("int")
     step_start = F.date_add(F.lit(scoring_day), step * step_days)
+    started = subscriptions.where(F.col("start_date") <= scoring_day)
     rows = (
-        lookup(subscriptions.where(F.col("start_date") <= scoring_day), customers, ["customer_id"], "left")
+        lookup(started, never_broadcast(customers), ["customer_id"], "left")
         .withColumn("step", F.explode(span(first_step, F.lit(steps - 1))))
         .where(~holds(cancelled <= F.least(step_start, F.lit(scoring_day))))
         .withColumn("ended", holds(cancelled <= F.date_add(step_start, step_days)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -17,6 +18,8 @@ from marginloom.sources.scratch import checkpoint
 
 # The side of a grid cell, in standard deviations.
 _CELL = 0.05
+# Centres have settled once none moves further than this, in standard deviations.
+_SETTLED = 0.002
 
 
 def customer_value_clusters(
@@ -25,8 +28,8 @@ def customer_value_clusters(
     """Each customer's recency, orders, revenue and k-means `segment`, numbered by rising revenue.
 
     Distances are taken between recency, ln(orders) and ln(1 + revenue), each standardised. The
-    centres are fitted to a fine grid whose cells weigh as much as the customers in them, so an
-    iteration costs the same for a billion customers as for a million.
+    `restarts` are tried on a fine grid, which costs the same for any number of customers. From the best
+    of them, the centres are moved to the means of all their customers until they settle.
     """
     customers = checkpoint(
         without_copies(orders.where(F.col("customer_id").isNotNull()), "order_id")
@@ -43,16 +46,25 @@ def customer_value_clusters(
         return customers.withColumn("segment", F.lit(0))
     point = [(axis - mean) / (spread or 1.0) for axis, (mean, spread) in zip(axes, moments, strict=True)]
 
+    centres, moved = _first_centres(customers, point, segments, restarts), math.inf
+    while moved > _SETTLED:
+        members = customers.groupBy(_nearest(point, centres))
+        means = dict(members.agg(F.array([F.avg(value) for value in point])).collect())
+        moved = max(math.dist(mean, centres[segment]) for segment, mean in means.items())
+        centres = sorted(means.values(), key=lambda centre: centre[::-1])
+    return customers.withColumn("segment", _nearest(point, centres))
+
+
+def _nearest(point: list[Column], centres: list[list[float]]) -> Column:
     def distance(centre: list[float]) -> Column:
         return sum((value - middle) ** 2 for value, middle in zip(point, centre, strict=True))
 
-    distances = F.array([distance(centre) for centre in _centres(customers, point, segments, restarts)])
-    nearest = F.array_position(distances, F.array_min(distances)) - 1
-    return customers.withColumn("segment", nearest.cast("int"))
+    distances = F.array([distance(centre) for centre in centres])
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _centres(customers: DataFrame, point: list[Column], count: int, restarts: int) -> list[list[float]]:
-    """The centres of the tightest of several seeded fits, ordered by their last axis."""
+def _first_centres(customers: DataFrame, point: list[Column], count: int, restarts: int) -> list[list[float]]:
+    """The centres of the tightest of several seeded fits to the grid's cells, weighed by their customers."""
     cells = checkpoint(
         customers.groupBy([F.floor(value / _CELL) for value in point]).agg(
             array_to_vector(F.array([F.avg(value) for value in point])).alias("features"),
@@ -68,4 +80,4 @@ def _centres(customers: DataFrame, point: list[Column], count: int, restarts: in
     else:
         fits = concurrently(customers.sparkSession, fit, range(restarts))
         centres = min(fits, key=lambda model: model.summary.trainingCost).clusterCenters()
-    return sorted(([float(value) for value in centre] for centre in centres), key=lambda c: c[::-1])
+    return [[float(value) for value in centre] for centre in centres]

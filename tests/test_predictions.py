@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from marginloom import Warehouse
 from marginloom.models import customer_outlook, demand, risk, segments
+from marginloom.models.regression import predict_probability
 from marginloom.plans import PLANS, models
 from marginloom.plans.definitions import definition
 from tests.comparing import assert_matches_sql, run_sql
@@ -96,6 +99,31 @@ def test_fewer_distinct_customers_than_segments(spark):
         assert [row.segment for row in result.orderBy("customer_id").collect()] == expected
 
 
+def test_seasonal_product_is_forecast_although_it_has_been_idle_for_ten_months(spark):
+    days = [day("2024-11-04") + timedelta(weeks=week) for week in range(52)]
+    orders = records("order_id order_date", *[(str(at), at) for at in days])
+    sold = [("all year", at) for at in days] + [("winter", at) for at in days[:8]]
+    items = records(
+        "order_item_id order_id product_id quantity",
+        *[(f"{name} {at}", str(at), name, 200) for name, at in sold],
+    )
+    catalogue = records("product_id launch_date", ("all year", days[0]), ("winter", days[0]))
+    tables = {"fact_order_items": items, "fact_orders": orders, "dim_products": catalogue, "dim_events": []}
+    frames = [table_frame(spark, table, rows) for table, rows in tables.items()]
+    least = dict(
+        demand.demand_forecast(*frames, day("2025-11-03")).groupBy("product_id").min(
+            "forecast_units"
+        ).collect()
+    )
+    assert least["all year"] == 200 and least["winter"] > 10
+
+
+def test_thousands_of_values_of_a_trait_each_get_their_own_effect(spark):
+    examples = spark.range(100_000).selectExpr("id % 5000 AS campaign", "id % 2 = 0 AS returned")
+    scored = predict_probability(examples, examples.distinct(), {"campaign": "campaign"}, "returned")
+    assert scored.where(F.abs(F.col("returned").cast("int") - F.col("probability")) > 0.3).isEmpty()
+
+
 class TestNoLookingAhead:
     """Each model scores the same when what it must not know is taken out of its tables."""
 
