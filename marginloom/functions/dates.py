@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +40,12 @@ def shift(start: ColumnOrName, grain: str, periods: int) -> Column:
     return F.add_months(start, _MONTHS_IN[grain] * periods)
 
 
+def period_starts(first: ColumnOrName, last: ColumnOrName, grain: str) -> Column:
+    """The starts of the periods from the one that begins on `first` up to `last`; null if there are none."""
+    step = f"{_DAYS_IN[grain]} days" if grain in _DAYS_IN else f"{_MONTHS_IN[grain]} months"
+    return F.when(column(first) <= column(last), F.sequence(first, last, F.expr(f"interval {step}")))
+
+
 def months_apart(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """Calendar months from one day to another, so that 31 January to 1 February is 1."""
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
@@ -51,3 +59,8 @@ def span(first: ColumnOrName, last: ColumnOrName) -> Column:
 def days_within(first: ColumnOrName, last: ColumnOrName, period: Period) -> Column:
     """The days from `first` to `last` that lie in the period. A null `last` is open-ended."""
     return span(F.greatest(first, F.lit(period.start)), F.least(last, F.lit(period.end)))
+
+
+def in_years(day: ColumnOrName, first: int, last: int) -> Column:
+    """Whether the day lies in those years, as a plain range that Parquet can skip by."""
+    return column(day).between(date(first, 1, 1), date(last, 12, 31))

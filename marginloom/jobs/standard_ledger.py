@@ -46,7 +46,7 @@ def build_ledger(
     coupons = ledger.coupon_orders(books.orders, books.customers, books.campaigns)
     priced = ledger.priced_lines(books.items, books.orders, books.products, books.events, coupons, pricing)
     with staged(priced) as lines:
-        returned = lines.join(ledger.returned_items(books.refunds), "order_item_id")
+        returned = pair(lines, ledger.returned_items(books.refunds), ["order_item_id"])
         headers = pair(without_copies(books.orders, "order_id"), ledger.item_totals(lines), ["order_id"])
         tables = {
             "fact_order_items": lines,

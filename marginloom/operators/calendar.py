@@ -11,24 +11,42 @@ from marginloom.functions.measures import mean
 from marginloom.operators.relational import lookup, stack, without_copies
 from marginloom.settings import REPORTING_PERIOD, SUMMER_SALE, WINTER_SALE, Period
 
+_BLOCK_DAYS = 1024
 
-def event_days(events: DataFrame) -> DataFrame:
-    """One row per `date_day` that an event covers, with the name and type of the day's event.
 
-    Events include both their ends, and the lowest `event_id` wins where they overlap. Spelling
-    them out as days turns every "which event was running?" into an equality join.
+def with_event(rows: DataFrame, day: str, events: DataFrame) -> DataFrame:
+    """Add the `event_name` and `event_type` of the column `day`; null outside any event.
+
+    Events include both their ends, and the lowest `event_id` wins where they overlap.
     """
-    return (
-        events.withColumn("date_day", F.explode(span("start_date", "end_date")))
-        .groupBy("date_day")
-        .agg(*[F.min_by(name, "event_id").alias(name) for name in ("event_name", "event_type")])
+    days, blocks = event_cover(events)
+    number = F.unix_date(day)
+    tagged = rows.withColumns({"_day": number, "_block": F.floor(number / _BLOCK_DAYS)})
+    tagged = lookup(lookup(tagged, days, ["_day"], "left"), blocks, ["_block"], "left")
+    event = F.least("_day_event", "_block_event")
+    return tagged.select(*rows.columns, *[event[name].alias(name) for name in ("event_name", "event_type")])
+
+
+def event_cover(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first event of each numbered day, and of each block of days, for equality joins.
+
+    An event is spelt out as the whole blocks that it spans and the single days at its two ends, so
+    even one that never ends takes a few thousand rows.
+    """
+    first, last = F.unix_date("start_date").cast("long"), F.unix_date("end_date").cast("long")
+    first_block = F.ceil(first / _BLOCK_DAYS)
+    next_block = F.greatest(F.floor((last + 1) / _BLOCK_DAYS), first_block)
+    ends = F.array(
+        span(first, F.least(first_block * _BLOCK_DAYS - 1, last)), span(next_block * _BLOCK_DAYS, last)
     )
 
+    def winners(unit: str, numbers: Column) -> DataFrame:
+        event = F.min(F.struct("event_id", "event_name", "event_type")).alias(f"{unit}_event")
+        dated = events.dropna(subset=["start_date", "end_date"])
+        return dated.withColumn(unit, F.explode(numbers)).groupBy(unit).agg(event)
 
-def with_event(rows: DataFrame, day: str, events: DataFrame) -> DataFrame:
-    """Add the `event_name` and `event_type` of the column `day`; null outside any event."""
-    days = event_days(events).withColumnRenamed("date_day", day)
-    return lookup(rows, days, [day], "left").select(*rows.columns, "event_name", "event_type")
+    days = F.flatten(F.array_compact(ends)).cast("array<int>")
+    return winners("_day", days), winners("_block", span(first_block, next_block - 1))
 
 
 def calendar_dimension(events: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:

@@ -33,6 +33,17 @@ def cohort_monthly_retention(customers: DataFrame, orders: DataFrame) -> DataFra
     )
 
 
+def mature_retention(
+    customers: DataFrame, orders: DataFrame, period: Period = REPORTING_PERIOD, last_month: int = 5
+) -> DataFrame:
+    """As much of `cohort_monthly_retention` as `cohort_window` needs, reading only those dates."""
+    joined, too_recent = F.col("first_order_date"), period.last_months(last_month + 1)
+    return cohort_monthly_retention(
+        customers.where((joined >= period.start) & (joined < too_recent)),
+        orders.where(F.col("order_date").between(period.start, period.end)),
+    )
+
+
 def cohort_window(retention: DataFrame, period: Period = REPORTING_PERIOD, last_month: int = 5) -> DataFrame:
     """Retention in months 0 to `last_month` of the period's cohorts that have left those months behind."""
     cohort = F.col("cohort_month")

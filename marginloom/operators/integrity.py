@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from marginloom.operators.ledger import item_totals
+from marginloom.functions.money import cents
+from marginloom.operators.ledger import HEADER_TOTALS, item_totals
 from marginloom.operators.relational import collapse_copies, lookup, pair, stack, with_order
 from marginloom.settings import REPORTING_PERIOD, Period
 
@@ -24,13 +25,12 @@ _RECONCILIATIONS = {
 
 def check_date_coverage(rows: DataFrame, day: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """One violation for each end of the period that is not the first or last day of the rows."""
-    ends_met = (F.min(day).eqNullSafe(period.start), F.max(day).eqNullSafe(period.end))
-    return _verdicts(rows, {"date_coverage": sum((~met).cast("long") for met in ends_met)})
+    return _verdicts(rows, {"date_coverage": _ends_missed(day, period)})
 
 
 def check_unique(name: str, rows: DataFrame, key: str) -> DataFrame:
-    """One violation for each repeat of a non-null key."""
-    return _verdicts(rows, {name: F.count(key) - F.count_distinct(key)})
+    """One violation for each repeat of a key, and for each null key."""
+    return _verdicts(rows, {name: F.count("*") - F.count_distinct(key)})
 
 
 def check_parents(name: str, rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
@@ -46,36 +46,55 @@ def check_order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
 
     Null totals and orders without items have nothing to compare and pass.
     """
-
-    def differing(names: tuple[str, ...]) -> Column:
-        differences = F.array([F.col(name) != F.col(f"summed_{name}") for name in names])
-        return F.count_if(F.array_contains(differences, True))
-
-    compared = with_order(orders, item_totals(items))
-    return _verdicts(compared, {name: differing(names) for name, names in _RECONCILIATIONS.items()})
+    counts = {name: F.count_if(_differs_from_items(totals)) for name, totals in _RECONCILIATIONS.items()}
+    return _verdicts(with_order(orders, item_totals(items)), counts)
 
 
 def check_order_tables(
     orders: DataFrame, items: DataFrame, customers: DataFrame, period: Period = REPORTING_PERIOD
 ) -> DataFrame:
-    """The coverage, key, parent and total checks of orders and their items."""
-    return stack(
-        [
-            check_date_coverage(orders, "order_date", period),
-            check_unique("unique_order_ids", orders, "order_id"),
-            check_unique("unique_item_ids", items, "order_item_id"),
-            check_parents("valid_item_orders", items, orders, "order_id"),
-            check_parents("valid_order_customers", orders, customers, "customer_id"),
-            check_order_totals(orders, items),
-        ]
+    """The coverage, key, parent and total checks of orders and their items.
+
+    Each table is read once. Its rows are filed under every id that they mention, and one aggregation
+    brings together all that is said about an id.
+    """
+    stated = {"order_date": F.col("order_date"), **{name: cents(name) for name in HEADER_TOTALS}}
+    summed = {f"summed_{name}": cents(source) for name, source in HEADER_TOTALS.items()}
+    stated["units"], summed["summed_units"] = F.col("units"), F.col("quantity")
+    mentions = [
+        _mentions(orders, "order_id", "customer_id", stated),
+        _mentions(items, "order_item_id", "order_id", summed),
+        _mentions(customers, "customer_id", None, {}),
+    ]
+    ids = stack(mentions).groupBy("kind", "key").agg(
+        F.count_if("defines").alias("own_rows"),
+        F.count_if(~F.col("defines")).alias("referring_rows"),
+        *[F.max(name).alias(name) for name in stated],
+        *[F.sum(name).alias(name) for name in summed],
     )
+    own_rows = F.col("own_rows")
+    exists = F.col("key").isNotNull() & (own_rows > 0)
+    repeats, orphans = own_rows - exists.cast("long"), F.when(~exists, F.col("referring_rows"))
+
+    def over(kind: str, violations: Column) -> Column:
+        return F.sum(F.when(F.col("kind") == kind, violations))
+
+    counts = {
+        "date_coverage": _ends_missed("order_date", period),
+        "unique_order_ids": over("order_id", repeats),
+        "unique_item_ids": over("order_item_id", repeats),
+        "valid_item_orders": over("order_id", orphans),
+        "valid_order_customers": over("customer_id", orphans),
+    }
+    for name, totals in _RECONCILIATIONS.items():
+        counts[name] = F.sum(F.when(_differs_from_items(totals), own_rows))
+    return _verdicts(ids, counts)
 
 
 def check_product_codes(products: DataFrame) -> DataFrame:
-    """The checks that no SKU and no marketplace listing code is used twice."""
-    return stack(
-        [check_unique("unique_skus", products, "sku"), check_unique("unique_asins", products, "asin")]
-    )
+    """The checks that no SKU and no marketplace listing code is used twice. A product may lack either."""
+    repeats = {f"unique_{code}s": F.count(code) - F.count_distinct(code) for code in ("sku", "asin")}
+    return _verdicts(products, repeats)
 
 
 def audit_rows(
@@ -129,6 +148,28 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(profile(name, rows) for name, rows in tables.items()).select(F.inline("columns"))
 
 
+def _ends_missed(day: str, period: Period) -> Column:
+    ends_met = (F.min(day).eqNullSafe(period.start), F.max(day).eqNullSafe(period.end))
+    return sum((~met).cast("long") for met in ends_met)
+
+
+def _differs_from_items(totals: tuple[str, ...]) -> Column:
+    return F.array_contains(F.array([F.col(name) != F.col(f"summed_{name}") for name in totals]), True)
+
+
+def _mentions(
+    rows: DataFrame, own_key: str, parent_key: str | None, about_order: Mapping[str, Column]
+) -> DataFrame:
+    """A row for the `key` that each row `defines`, and one for the key that it refers to."""
+    keys = [
+        F.struct(F.lit(name).alias("kind"), F.col(name).alias("key"), F.lit(name == own_key).alias("defines"))
+        for name in (own_key, parent_key)
+        if name
+    ]
+    figures = [F.when(F.col("kind") == "order_id", value).alias(name) for name, value in about_order.items()]
+    return rows.select("*", F.inline(F.array(keys))).select("kind", "key", "defines", *figures)
+
+
 def _verdicts(rows: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
     """One verdict for each named aggregate that counts violations among the rows."""
     return (

@@ -16,29 +16,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginloom.functions.money import cents, dollars
-from marginloom.operators.relational import collapse_copies, lookup, never_broadcast, pair, stack, with_order
+from marginloom.operators.relational import (
+    collapse_copies,
+    lookup,
+    never_broadcast,
+    pair,
+    repeat_rows,
+    stack,
+    with_order,
+)
 from marginloom.sources.schemas import SCHEMAS
 
 _ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "is_subscription_order")
+_FEW_COPIES = 16
 
 
 def item_charges(
-    refunds: DataFrame, fees: DataFrame | None = None, cogs: DataFrame | None = None
+    refunds: DataFrame, fees: DataFrame | None = None, cogs: DataFrame | None = None, once: bool = False
 ) -> DataFrame:
     """The cents of refunds, and of fees and costs if given, booked on each `order_item_id`.
 
-    The tables share one aggregation, so a line meets all of its charges in a single join.
+    The tables share one aggregation, so a line meets all of its charges in a single join. With
+    `once`, a row that is stored several times counts once.
     """
-    sources = (
-        (refunds, "refund_amount", "refunds_cents"),
-        (fees, "fee_amount", "amazon_fees_cents"),
-        (cogs, "cogs_amount", "cogs_cents"),
-    )
-    charges = stack(
-        table.select("order_item_id", cents(amount).alias(name))
-        for table, amount, name in sources
-        if table is not None
-    )
+
+    def amounts(table: DataFrame, kind: str, name: str) -> DataFrame:
+        rows = table.select("order_item_id", cents(f"{kind}_amount").alias(f"{name}_cents"), f"{kind}_id")
+        return (rows.distinct() if once else rows).drop(f"{kind}_id")
+
+    sources = ((refunds, "refund", "refunds"), (fees, "fee", "amazon_fees"), (cogs, "cogs", "cogs"))
+    charges = stack(amounts(*source) for source in sources if source[0] is not None)
     return sum_by(charges.where(F.col("order_item_id").isNotNull()), "order_item_id")
 
 
@@ -73,24 +80,42 @@ def order_economics(items: DataFrame, orders: DataFrame) -> DataFrame:
 def order_item_economics(items: DataFrame, orders: DataFrame, charges: DataFrame) -> DataFrame:
     """Net revenue and profit before ads for each pair of an item row and a row of its order.
 
-    Any columns that the orders have beyond the declared ones come last.
+    Any columns that the orders have beyond the declared ones come last. An item meets its order once,
+    and is then repeated for each copy of it: on the spot if there are few, or else by all tasks.
     """
     extras = [name for name in orders.columns if name not in SCHEMAS["fact_orders"].names]
-    charged = lookup(items, never_broadcast(charges), ["order_item_id"], "left")
+    headers = orders.groupBy(*_ORDER_COLUMNS).agg(
+        F.count("*").alias("_copies"), *[F.any_value(orders[name]).alias(name) for name in extras]
+    )
+    declared = items.select(SCHEMAS["fact_order_items"].names)
+    charged = lookup(declared, never_broadcast(charges), ["order_item_id"], "left")
     amounts = _amounts_in_cents(charged)
     reported = ("gross_revenue", "discounts", "refunds", "net_revenue", "cogs", "amazon_fees")
-    return charged.join(never_broadcast(orders.select(*_ORDER_COLUMNS, *extras)), "order_id").select(
-        "order_item_id",
-        "order_id",
-        "customer_id",
-        "order_date",
-        "product_id",
-        F.col("quantity").alias("units"),
-        *[dollars(amounts[f"{name}_cents"]).alias(name) for name in reported],
-        dollars(amounts["profit_before_ads_cents"]).alias("contribution_profit_before_ads"),
-        "is_subscription_order",
-        *[orders[name] for name in extras],
+
+    def lines_of(chosen: Column) -> DataFrame:
+        return with_order(charged, headers.where(chosen)).select(
+            "order_item_id",
+            "order_id",
+            "customer_id",
+            "order_date",
+            "product_id",
+            F.col("quantity").alias("units"),
+            *[dollars(amounts[f"{name}_cents"]).alias(name) for name in reported],
+            dollars(amounts["profit_before_ads_cents"]).alias("contribution_profit_before_ads"),
+            "is_subscription_order",
+            *extras,
+            "_copies",
+        )
+
+    copies = F.col("_copies")
+    ordinary = lines_of(copies <= _FEW_COPIES)
+    flooded = (
+        lines_of(copies > _FEW_COPIES)
+        .groupBy(ordinary.drop(*extras, "_copies").columns)
+        .agg(*[F.any_value(name).alias(name) for name in extras], F.sum(copies).alias("_copies"))
     )
+    in_place = ordinary.withColumn("_copies", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
+    return in_place.drop("_copies").unionByName(repeat_rows(flooded, "_copies"))
 
 
 def sum_by(rows: DataFrame, *keys: str | Column) -> DataFrame:
@@ -109,7 +134,7 @@ def in_dollars(rows: DataFrame) -> DataFrame:
 
 
 def _additive(rows: DataFrame) -> list[str]:
-    return [name for name in rows.columns if name in ("units", "orders") or name.endswith("_cents")]
+    return [name for name in rows.columns if name in ("units", "lines", "orders") or name.endswith("_cents")]
 
 
 def _once_per_copy(rows: DataFrame) -> DataFrame:

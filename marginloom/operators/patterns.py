@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marginloom.functions import measures
 from marginloom.functions.columns import best_by, exceeds, holds
+from marginloom.functions.dates import in_years
 from marginloom.functions.measures import mean, share
 from marginloom.functions.money import money, ratio, total, totals
 from marginloom.operators.calendar import with_event
@@ -112,7 +113,7 @@ def check_growth_vs_margin(product_days: DataFrame, year: int = CURRENT_YEAR) ->
     gross_before, gross_now = F.col("prior_gross_revenue"), F.col("current_gross_revenue")
     margin_before, margin_now = measures.margin("prior_"), measures.margin("current_")
     return (
-        product_days.where(F.year("date_day").between(year - 1, year))
+        product_days.where(in_years("date_day", year - 1, year))
         .groupBy("product_id")
         .agg(*measures.year_on_year(year, "gross_revenue", "net_revenue", "contribution_profit"))
         .select(
@@ -229,11 +230,14 @@ def check_coupon_economics(
     objective: str = COUPON_OBJECTIVE,
     rival_channel: str = SEARCH_CHANNEL,
     factor: float = 1.5,
+    subject_id: str | None = None,
+    rival_id: str | None = None,
 ) -> DataFrame:
     """Which coupon campaigns win far more subscribers than the others, yet less profit than search.
 
     The subscriber share must be over `factor` times that of all other campaigns pooled, and the
-    mean lifetime profit below that of the `rival_channel` campaign with the most customers.
+    mean lifetime profit below that of the `rival_channel` campaign with the most customers. Either
+    campaign may be named by its id instead.
     """
     campaign = F.col("acquisition_campaign_id")
     won = checkpoint(
@@ -246,14 +250,16 @@ def check_coupon_economics(
         )
         .join(campaigns.select("campaign_id", "channel", "objective"), "campaign_id", "left")
     )
-    rival = won.where(F.col("channel") == rival_channel).agg(best_by("ltp", "customers", "campaign_id"))
+    is_subject = F.col("objective") == objective if subject_id is None else F.col("campaign_id") == subject_id
+    is_rival = F.col("channel") == rival_channel if rival_id is None else F.col("campaign_id") == rival_id
+    rival = won.where(is_rival).agg(best_by("ltp", "customers", "campaign_id"))
 
     def elsewhere(count: str) -> Column:
         return won.agg(F.sum(count)).scalar() - F.col(count)
 
     lifts_subscriptions = exceeds("subscriber_share", "others_share", factor)
     return (
-        won.where(F.col("objective") == objective)
+        won.where(is_subject)
         .select(
             "campaign_id",
             ratio("subscribers", "customers").alias("subscriber_share"),

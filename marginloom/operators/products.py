@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marginloom.functions import measures
 from marginloom.functions.columns import best_by, holds
-from marginloom.functions.dates import month_of
+from marginloom.functions.dates import in_years, month_of
 from marginloom.functions.money import ratio, totals
 from marginloom.operators.ordering import ranked, top
 from marginloom.settings import CURRENT_YEAR
@@ -123,7 +123,7 @@ def margin_bridge(product_days: DataFrame, year: int = CURRENT_YEAR) -> DataFram
         return before - ratio(f"current_{cost}", "current_net_revenue")
 
     return (
-        product_days.where(F.year("date_day").between(year - 1, year))
+        product_days.where(in_years("date_day", year - 1, year))
         .groupBy("product_id")
         .agg(*measures.year_on_year(year, "net_revenue", "contribution_profit", *costs.values()))
         .where((F.col("prior_net_revenue") != 0) & (F.col("current_net_revenue") != 0))

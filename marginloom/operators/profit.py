@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marginloom.functions import measures
 from marginloom.functions.dates import month_of
 from marginloom.functions.money import money, ratio, totals, totals_from_cents
-from marginloom.operators.relational import pair
+from marginloom.operators.relational import narrowed, pair
 from marginloom.settings import REPORTING_PERIOD
 
 _REVENUE = ("gross_revenue", "discounts", "refunds", "net_revenue")
@@ -124,6 +124,25 @@ def latest_days(daily: DataFrame, days: int = 10) -> DataFrame:
     return daily.orderBy(F.desc("date_day")).limit(days)
 
 
+def latest_days_start(orders: DataFrame, items: DataFrame, days: int = 10) -> date | None:
+    """A date before which none of the latest `days` days with lines can lie; None without orders.
+
+    It tries the latest order dates first, and reaches further back only if too few of them have items.
+    """
+    reach = days
+    while True:
+        dates = orders.select("order_date").distinct().orderBy(F.desc("order_date")).limit(reach)
+        found, since = dates.agg(F.count("*"), F.min("order_date")).first()
+        if found < reach:
+            return since
+        recent = orders.where(F.col("order_date") >= since)
+        sold = narrowed(items, recent, ["order_id"]).select("order_id").distinct()
+        traded = pair(recent.select("order_id", "order_date").distinct(), sold, ["order_id"])
+        if traded.select("order_date").distinct().count() >= days:
+            return since
+        reach *= 8
+
+
 def _profit_and_loss(
     sales: DataFrame, ads: DataFrame, keys: list[str], orders: Column, keep_idle_spend: bool
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from marginloom.functions.columns import ColumnOrName, column
 from marginloom.functions.dates import span
 
 _REPEATS_PER_CHUNK = 10_000
+_MOST_KEYS_TO_BROADCAST = 2_000_000
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -67,6 +68,18 @@ def with_order(rows: DataFrame, orders: DataFrame) -> DataFrame:
     return lookup(rows, never_broadcast(orders), ["order_id"])
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], count: int | None = None) -> DataFrame:
+    """At least the rows whose keys occur in `wanted`, to spare a later join from shuffling the others.
+
+    If the `count` of wanted rows is within a fixed bound, their keys' hashes are broadcast and the rows
+    are sifted where they are read. Otherwise all rows are returned. A null key matches a null key.
+    """
+    if (wanted.count() if count is None else count) > _MOST_KEYS_TO_BROADCAST:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted_hash")))
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted_hash"), "left_semi")
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column `times` says, with long repeats shared among tasks."""
     last_chunk = F.floor((F.col(times) - 1) / _REPEATS_PER_CHUNK)

@@ -40,12 +40,14 @@ def cohort_monthly_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort_window(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """The first six months of retention of the cohorts that are old enough to have them."""
-    return cohorts.cohort_window(Warehouse(spark, folder).cohort_monthly_retention, period)
+    books = Warehouse(spark, folder)
+    return cohorts.cohort_window(cohorts.mature_retention(books.customers, books.orders, period), period)
 
 
 def retention_matrix(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """The retention grid: the last twelve mature cohorts by their first six months."""
-    return cohorts.retention_matrix(Warehouse(spark, folder).cohort_monthly_retention, period)
+    books = Warehouse(spark, folder)
+    return cohorts.retention_matrix(cohorts.mature_retention(books.customers, books.orders, period), period)
 
 
 def cohort_economics(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:

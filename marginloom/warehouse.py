@@ -18,6 +18,7 @@ from marginloom.operators import (
     profit,
     subscriptions,
 )
+from marginloom.operators.relational import narrowed
 from marginloom.sources.parquet import read_table, write_table
 from marginloom.sources.scratch import scratch_folder
 
@@ -100,6 +101,19 @@ class Warehouse:
         """An unstaged warehouse in which these frames stand in for the tables of their names."""
         return Warehouse(self.spark, self.folder, {**self._given, **tables})
 
+    def for_orders(self, orders: DataFrame) -> Warehouse:
+        """A warehouse of some orders, in which other orders' items and charges are shed before any shuffle.
+
+        Charges are chosen by their item and never by their own date, since they may be booked much later.
+        """
+        items = narrowed(self.items, orders, ["order_id"])
+        count = items.count()
+        charges = {
+            table: narrowed(self.table(table), items, ["order_item_id"], count)
+            for table in ("fact_refunds", "fact_amazon_fees", "fact_cogs")
+        }
+        return self.replacing({"fact_orders": orders, "fact_order_items": items, **charges})
+
     def prepare(self, *views: str) -> None:
         """Stage the named views side by side, instead of one after the other as they come into use."""
         concurrently(self.spark, lambda view: getattr(self, view), views)

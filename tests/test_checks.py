@@ -204,3 +204,18 @@ def test_coupon_campaign_must_earn_less_than_the_largest_search_campaign(spark,
     )
     expected = ("coupon", 1.0, 1 / 3, 10.0, search_profit, found)
     assert_same_rows(patterns.check_coupon_economics(lifetimes, campaigns), [expected])
+
+
+def test_null_ids_fail_the_unique_checks_but_a_product_may_lack_a_code(spark):
+    ids = [
+        dict.fromkeys(("order_id", "order_item_id", "customer_id", "asin"), key) for key in ("a", None, None)
+    ]
+    orders, items, customers, products = (
+        table_frame(spark, table, ids) for table in (
+            "fact_orders", "fact_order_items", "dim_customers", "dim_products"
+        )
+    )
+    assert integrity.check_unique("unique_order_ids", orders, "order_id").first().violations == 2
+    together = integrity.check_order_tables(orders, items, customers).where("check_name RLIKE 'unique|valid'")
+    assert [row.violations for row in together.collect()] == [2, 2, 2, 2]
+    assert all(row.passed for row in integrity.check_product_codes(products).collect())
