@@ -1,8 +1,8 @@
 """A stored daily profit table that deliveries of new rows keep current.
 
-Profit is a sum over order lines, so a delivery is applied as a difference: its new lines, and its
-refunds, fees and costs posted to the day of the line they belong to. Earlier refunds, fees and
-costs are never read again; of the past, only a narrow index of each line's day is.
+Profit is a sum over the pairs of an item with its order, and of such a line with its charges. So a
+delivery is applied as a difference: the pairs in which at least one side is new. Of the past, only
+the rows with the delivery's keys are fetched, from four narrow indexes.
 """
 
 from __future__ import annotations
@@ -11,15 +11,18 @@ import posixpath
 from collections.abc import Sequence
 from datetime import date
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginloom.concurrency import concurrently
 from marginloom.functions.money import cents, dollars, money
 from marginloom.operators.lines import item_charges
-from marginloom.operators.relational import never_broadcast, stack, with_order
+from marginloom.operators.relational import lookup, narrowed, never_broadcast, stack, with_order
+from marginloom.sources.buckets import BUCKET, Seek, in_buckets
 from marginloom.sources.keyed_table import KeyedTable
-from marginloom.sources.parquet import read_table, table_path, write_table
+from marginloom.sources.parquet import table_path, write_table
 from marginloom.warehouse import Warehouse
 
 _AMOUNTS = ("net_revenue", "contribution_profit")
@@ -44,27 +47,30 @@ def deliveries_by_date(books: Warehouse, closing_dates: Sequence[date]) -> list[
         rows = books.table(table).where(day <= through)
         return rows.where(day > after) if after else rows
 
-    return [
-        books.replacing({table: booked(table, after, through) for table in _BOOKED_ON})
-        for after, through in pairwise([None, *closing_dates])
-    ]
+    def delivery(after: date | None, through: date) -> Warehouse:
+        tables = {table: booked(table, after, through) for table in _BOOKED_ON}
+        order_ids = tables["fact_orders"].select("order_id")
+        items = with_order(narrowed(books.items, order_ids, ["order_id"]), order_ids.distinct())
+        return books.replacing({**tables, "fact_order_items": items})
+
+    return [delivery(*dates) for dates in pairwise([None, *closing_dates])]
 
 
 class DailyProfit:
     """Net revenue and contribution profit per order day, stored in `folder`.
 
-    A delivery is a warehouse of the rows that no earlier one held. An order comes once, with all
-    its header and item rows; its refunds, fees and costs may come before it or after.
+    A delivery is a warehouse of the rows that no earlier one held. Any row may come in any delivery:
+    an item before its order or after, a refund before its item. It counts from the delivery that
+    completes its line, and a row that comes again counts again, as in every profit report.
 
-    Deliveries are numbered from 1. Each writes its working tables under its number and then
-    upserts the days as the version of that number, which is what marks it as applied.
+    Deliveries are numbered from 1. Each adds to the indexes under its number and then upserts the
+    days as the version of that number, which is what marks it as applied.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
+        self._folder = folder
         self._days = KeyedTable(spark, posixpath.join(folder, "days"), ["date_day"])
-        self._lines = posixpath.join(folder, "lines")
-        self._postings = posixpath.join(folder, "postings")
 
     def catch_up(self, deliveries: Sequence[Warehouse]) -> list[int]:
         """Apply the deliveries that have not been applied yet, and return their numbers."""
@@ -77,8 +83,7 @@ class DailyProfit:
             return False
         if number != applied + 1:
             raise ValueError(f"delivery {applied + 1} must be applied before delivery {number}")
-        postings = write_table(self._post(number, delivery), self._postings, str(number))
-        self._days.upsert(self._restate(number, postings.where("date_day is not null")), number)
+        self._days.upsert(self._restate(number, self._changes(number, delivery)), number)
         return True
 
     def read(self) -> DataFrame:
@@ -94,36 +99,38 @@ class DailyProfit:
             for number in self._days.versions()
         )
 
-    def _post(self, number: int, delivery: Warehouse) -> DataFrame:
-        """The delivery's effect in cents: per day, or per item for charges that await their line."""
-        sold = write_table(_sold_lines(delivery), self._lines, str(number))
-        paths = [table_path(self._lines, str(n)) for n in range(1, number + 1)]
-        line_days = self.spark.read.schema(sold.schema).parquet(*paths).drop("sales")
-
-        refunded = F.zeroifnull("refunds_cents")
-        costs = F.zeroifnull("amazon_fees_cents") + F.zeroifnull("cogs_cents")
-        charges = item_charges(delivery.refunds, delivery.fees, delivery.cogs).select(
-            "order_item_id",
-            (-refunded).alias("net_revenue"),
-            (-refunded - costs).alias("contribution_profit"),
+    def _changes(self, number: int, delivery: Warehouse) -> DataFrame:
+        """The delivery's effect on each day, in cents."""
+        headers, items, charges = concurrently(
+            self.spark,
+            lambda index: self._add_to_index(number, *index),
+            [
+                ("headers", _headers(delivery), "order_id"),
+                ("items", _items(delivery), "order_id"),
+                ("charges", _charges(delivery), "order_item_id"),
+            ],
         )
-        if number > 1:
-            earlier = read_table(self.spark, self._postings, str(number - 1))
-            charges = charges.union(earlier.where("date_day is null").select(charges.columns))
+        per_header = [(F.col(name) * F.col("headers")).alias(name) for name in ("lines", "sales")]
+        sold = _new_pairs(items, headers, "order_id").select("order_item_id", "date_day", *per_header)
+        lines = self._add_to_index(number, "lines", sold, "order_item_id")
 
-        charged = charges.join(never_broadcast(line_days), "order_item_id", "left").select(
-            "date_day",
-            F.when(F.col("date_day").isNull(), F.col("order_item_id")).alias("order_item_id"),
-            *[(F.col(name) * F.coalesce("lines", F.lit(1))).alias(name) for name in _AMOUNTS],
+        earned = lines.new.select("date_day", "lines", *[F.col("sales").alias(name) for name in _AMOUNTS])
+        charged = _new_pairs(lines, charges, "order_item_id").select(
+            "date_day", *[(F.col(name) * F.col("lines")).alias(name) for name in _AMOUNTS]
         )
-        earned = sold.select("date_day", "lines", *[F.col("sales").alias(name) for name in _AMOUNTS])
         spent = delivery.ads.select("date_day", (-cents("ad_spend")).alias("contribution_profit"))
         return (
-            stack([charged, earned, spent])
-            .groupBy("date_day", "order_item_id")
+            stack([earned, charged, spent])
+            .groupBy("date_day")
             .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("lines", *_AMOUNTS)])
         )
 
+    def _add_to_index(self, number: int, name: str, rows: DataFrame, key: str) -> _Index:
+        folder = posixpath.join(self._folder, name)
+        new = write_table(in_buckets(rows, [key]), folder, str(number))
+        paths = [table_path(folder, str(earlier)) for earlier in range(1, number)]
+        return _Index(new, self.spark.read.schema(new.schema).parquet(*paths) if paths else None)
+
     def _restate(self, number: int, changes: DataFrame) -> DataFrame:
         """The days after adding their changes. One with ad spend but no lines yet has no `action`."""
         totals = changes.select("date_day", "lines", *[dollars(name).alias(name) for name in _AMOUNTS])
@@ -140,16 +147,38 @@ class DailyProfit:
         )
 
 
-def _sold_lines(delivery: Warehouse) -> DataFrame:
-    """Per item of the delivered orders: its day, how many `lines` it makes, and their `sales` in cents."""
-    headers = delivery.orders.groupBy("order_id", F.col("order_date").alias("date_day")).agg(
-        F.count("*").alias("headers")
+class _Index(NamedTuple):
+    """The rows of this delivery, and those of all before it if there were any."""
+
+    new: DataFrame
+    earlier: DataFrame | None
+
+
+def _new_pairs(left: _Index, right: _Index, key: str) -> DataFrame:
+    """What the new rows add to the join of two indexes."""
+    sides = [(left.new, right.new)]
+    if left.earlier is not None:
+        sides = [
+            (left.new, stack([right.new, Seek(left.new, [key])(right.earlier)])),
+            (Seek(right.new, [key])(left.earlier), right.new),
+        ]
+    return stack(lookup(rows.drop(BUCKET), never_broadcast(others), [key]) for rows, others in sides)
+
+
+def _headers(delivery: Warehouse) -> DataFrame:
+    days = delivery.orders.groupBy("order_id", F.col("order_date").alias("date_day"))
+    return days.agg(F.count("*").alias("headers"))
+
+
+def _items(delivery: Warehouse) -> DataFrame:
+    return delivery.items.groupBy("order_id", "order_item_id").agg(
+        F.count("*").alias("lines"), F.sum(cents("net_revenue_before_refunds")).alias("sales")
     )
-    return (
-        with_order(delivery.items, headers)
-        .groupBy("order_item_id", "date_day")
-        .agg(
-            F.sum("headers").alias("lines"),
-            F.sum(F.col("headers") * cents("net_revenue_before_refunds")).alias("sales"),
-        )
+
+
+def _charges(delivery: Warehouse) -> DataFrame:
+    refunded = F.zeroifnull("refunds_cents")
+    costs = F.zeroifnull("amazon_fees_cents") + F.zeroifnull("cogs_cents")
+    return item_charges(delivery.refunds, delivery.fees, delivery.cogs).select(
+        "order_item_id", (-refunded).alias("net_revenue"), (-refunded - costs).alias("contribution_profit")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marginloom.sources.scratch import new_folder
 from marginloom.streaming.advertising import SpendGuardrail
 from marginloom.streaming.charges import FeeSettlement, RefundRestatement
+from marginloom.streaming.line_ledger import LineLedger
 from marginloom.streaming.orders import CustomerRevenue, DailySales
 
 
@@ -33,3 +34,8 @@ def stream_fee_settlement(spark: SparkSession, folder: str, output: str | None =
 def stream_spend_guardrail(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The campaign weeks that have run into the spend cap."""
     return SpendGuardrail(spark, folder, output or new_folder(spark, "spend-guardrail")).catch_up()
+
+
+def stream_line_ledger(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every order line's profit so far, whichever of its item, order and charges came first."""
+    return LineLedger(spark, folder, output or new_folder(spark, "line-ledger")).catch_up()

@@ -57,6 +57,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def entries(spark: SparkSession, path: str) -> Iterator[FileHead]:
     """What a folder holds, without Spark's marker and checksum files. A file lists itself."""
     system, location = locate(spark, path)

@@ -3,15 +3,27 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginloom.sources import files
+from marginloom.sources.buckets import BUCKET, Seek, in_buckets
 
 _CHANGES, _SNAPSHOTS = "changes", "snapshots"
 _VERSION, _DELETED = "_version", "_deleted"
+# A layer is left alone while it is more than this many times as large as all newer ones together.
+_GROWTH = 4
+
+
+class _Layer(NamedTuple):
+    """A folder with the latest row of each key that the versions from `first` to `last` wrote."""
+
+    first: int
+    last: int
+    folder: str
 
 
 class KeyedTable:
@@ -19,43 +31,42 @@ class KeyedTable:
 
     An upsert writes only its own rows, as a numbered version that counts once Spark has marked it
     complete, so a stop at any moment leaves the table as it was. Reading takes the latest row of
-    each key. Every `snapshot_every` versions the table is written out whole to keep reads short.
-    There may be one writer at a time.
+    each key. Once a read has more than `snapshot_every` folders to open, the newest are merged into
+    a snapshot. It takes in an older folder only if that is not much larger, so the cost of writing
+    follows the upserts and not the table. There may be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 16) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        snapshot_every: int = 16,
+        found_by: Sequence[str] = (),
+    ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self.found_by = list(found_by or keys)
         self.snapshot_every = snapshot_every
         self._own_folders: set[str] = set()
 
     def versions(self, before: int | None = None) -> list[int]:
         """The numbers of the finished upserts, oldest first."""
-        return self._finished(_CHANGES, before)
+        return [layer.last for layer in self._finished(_CHANGES, before)]
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given version."""
-        folders = self._current_folders(before)
-        if not folders:
-            raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        rows = self.spark.read.parquet(folders[0])
-        if len(folders) > 1:
-            # Only the changes are regrouped; the far larger base just loses the keys they replace.
-            newer = (
-                self.spark.read.schema(rows.schema)
-                .parquet(*folders[1:])
-                .groupBy(self.keys)
-                .agg(F.max_by(F.struct(rows.columns), _VERSION).alias("latest"))
-                .select("latest.*")
-            )
-            same_key = [rows[key].eqNullSafe(newer[key]) for key in self.keys]
-            rows = rows.join(newer, same_key, "left_anti").unionByName(newer)
-        return self._visible(rows)
+        return self._visible(self._merged(self._current(before)))
+
+    def read_keys(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of `read` whose keys, or just those that it is `found_by`, occur in `wanted`."""
+        found = self._visible(self._merged(self._current(before), Seek(wanted, self.found_by)))
+        return _matching(found, wanted.select(self.found_by).distinct(), "left_semi")
 
     def written_by(self, version: int) -> DataFrame:
         """The rows that one upsert inserted or replaced."""
-        return self._visible(self.spark.read.parquet(self._folder(_CHANGES, version)))
+        return self._visible(self.spark.read.parquet(self._changes(version).folder))
 
     def upsert(self, rows: DataFrame, version: int | None = None, delete_if: Column | None = None) -> None:
         """Store rows that have distinct keys; those that meet `delete_if` take their key out.
@@ -68,21 +79,19 @@ class KeyedTable:
         if version < latest:
             raise ValueError(f"{self.path} is at version {latest} and cannot go back to {version}")
         deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
-        if not self.versions(before=version):
+        layers = [*self._current(before=version), self._changes(version)]
+        if len(layers) == 1:
             rows = rows.where(~deleted)
-        self._write(rows.withColumn(_DELETED, deleted), _CHANGES, version)
-        if len(self._current_folders()) > self.snapshot_every:
-            self._write(self.read().withColumn(_DELETED, F.lit(False)), _SNAPSHOTS, version)
+        self._write(rows.withColumns({_DELETED: deleted, _VERSION: F.lit(version).cast("long")}), layers[-1])
+        if len(layers) > self.snapshot_every:
+            self._take_snapshot(layers)
 
     def superseded(self) -> list[str]:
         """Folders that neither a read nor a repeated upsert needs, for a retention policy to expire."""
-        latest = max(self.versions(), default=0)
-        oldest_needed = max(self._finished(_SNAPSHOTS, before=latest), default=0)
-        return [
-            self._folder(kind, version)
-            for kind in (_CHANGES, _SNAPSHOTS)
-            for version in self._finished(kind, before=oldest_needed)
-        ]
+        needed = {*self._current(), *self._current(before=max(self.versions(), default=0))}
+        needed |= {self._changes(layer.last) for layer in needed}
+        stored = self._finished(_CHANGES) + self._finished(_SNAPSHOTS)
+        return [layer.folder for layer in stored if layer not in needed]
 
     def expire_own_versions(self) -> None:
         """Remove the `superseded` folders that this object wrote. Those of earlier runs stay."""
@@ -91,27 +100,63 @@ class KeyedTable:
             system.delete(location, True)
             self._own_folders.remove(folder)
 
-    def _folder(self, kind: str, version: int) -> str:
-        return posixpath.join(self.path, kind, f"{version:010d}")
+    def _changes(self, version: int) -> _Layer:
+        return _Layer(version, version, posixpath.join(self.path, _CHANGES, f"{version:010d}"))
 
-    def _finished(self, kind: str, before: int | None) -> list[int]:
+    def _finished(self, kind: str, before: int | None = None) -> list[_Layer]:
         system, markers = files.locate(self.spark, posixpath.join(self.path, kind, "*", "_SUCCESS"))
-        found = (int(marker.getPath().getParent().getName()) for marker in system.globStatus(markers))
-        return sorted(version for version in found if before is None or version < before)
-
-    def _current_folders(self, before: int | None = None) -> list[str]:
-        """The latest snapshot, if there is one, and the changes made since."""
-        snapshot = max(self._finished(_SNAPSHOTS, before), default=-1)
-        changes = [self._folder(_CHANGES, v) for v in self.versions(before) if v > snapshot]
-        return changes if snapshot < 0 else [self._folder(_SNAPSHOTS, snapshot), *changes]
-
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        folder = self._folder(kind, version)
-        writer = rows.withColumn(_VERSION, F.lit(version).cast("long")).write
+        names = (marker.getPath().getParent().getName() for marker in system.globStatus(markers))
+        found = (
+            _Layer(int(name[:10]), int(name[-10:]), posixpath.join(self.path, kind, name)) for name in names
+        )
+        return sorted(layer for layer in found if before is None or layer.last < before)
+
+    def _current(self, before: int | None = None) -> list[_Layer]:
+        """The fewest layers that cover all versions, oldest first."""
+        stored, chosen = self._finished(_CHANGES, before) + self._finished(_SNAPSHOTS, before), []
+        for layer in sorted(stored, key=lambda layer: (-layer.last, layer.first)):
+            if not chosen or layer.last < chosen[0].first:
+                chosen.insert(0, layer)
+        return chosen
+
+    def _merged(
+        self, layers: Sequence[_Layer], sift: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        if not layers:
+            raise FileNotFoundError(f"nothing has been stored in {self.path}")
+        rows = sift(self.spark.read.parquet(layers[0].folder))
+        if len(layers) == 1:
+            return rows
+        # Only the changes are regrouped; the far larger base just loses the keys they replace.
+        newer = (
+            sift(self.spark.read.schema(rows.schema).parquet(*[layer.folder for layer in layers[1:]]))
+            .groupBy(self.keys)
+            .agg(F.max_by(F.struct(rows.columns), _VERSION).alias("latest"))
+            .select("latest.*")
+        )
+        return _matching(rows, newer.select(self.keys), "left_anti").unionByName(newer)
+
+    def _take_snapshot(self, layers: Sequence[_Layer]) -> None:
+        sizes = [files.size(self.spark, layer.folder) for layer in layers]
+        start = max(len(layers) - 2, 0)
+        while start and (sizes[start - 1] <= _GROWTH * sum(sizes[start:]) or start > len(layers) // 2):
+            start -= 1
+        first, last, rows = layers[start].first, layers[-1].last, self._merged(layers[start:])
+        snapshot = _Layer(first, last, posixpath.join(self.path, _SNAPSHOTS, f"{first:010d}-{last:010d}"))
+        # A deletion must be remembered as long as an older layer may hold the key.
+        self._write(rows if start else rows.where(~F.col(_DELETED)), snapshot)
+
+    def _write(self, rows: DataFrame, layer: _Layer) -> None:
+        writer = in_buckets(rows, self.keys).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(folder, mode="overwrite", compression="zstd")
-        self._own_folders.add(folder)
+        writer.parquet(layer.folder, mode="overwrite", compression="zstd")
+        self._own_folders.add(layer.folder)
 
     @staticmethod
     def _visible(rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col(_DELETED)).drop(_VERSION, _DELETED)
+        return rows.where(~F.col(_DELETED)).drop(_VERSION, _DELETED, BUCKET)
+
+
+def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    theirs = keys.toDF(*[f"_their_{key}" for key in keys.columns])
+    return rows.join(theirs, [F.col(key).eqNullSafe(F.col(f"_their_{key}")) for key in keys.columns], how)

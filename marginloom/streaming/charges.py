@@ -10,21 +10,24 @@ from pyspark.sql import functions as F
 
 from marginloom.functions.columns import choose
 from marginloom.functions.money import money, total, totals
-from marginloom.operators.relational import lookup, stack, with_order, without_copies
+from marginloom.operators.relational import pair, stack, with_order, without_copies
 from marginloom.settings import FEE_TYPES
+from marginloom.sources.buckets import Seek, in_buckets
 from marginloom.sources.keyed_table import KeyedTable
-from marginloom.sources.parquet import write_table
+from marginloom.sources.parquet import read_table, write_table
 from marginloom.sources.scratch import staged
 from marginloom.streaming.live_table import LiveTable, first_copies
 from marginloom.warehouse import Warehouse
 
+_ITEM = ["order_item_id"]
+
 
 class RefundRestatement(LiveTable):
     """Net revenue per order day and product, restated as refunds come in.
 
-    Items and orders are at rest: they are read when the job takes its first batch, and a refund of
-    an item that is not among them is ignored. The stream keeps a running total per item, and only
-    the days and products that a batch touches are added up again.
+    Items and orders are at rest: they are read once, when the job takes its very first batch, and a
+    refund of an item that is not among them is ignored. The stream keeps a running total per item. A
+    batch looks up only its own items, and adds the change in their totals to their days and products.
     """
 
     keys = ("order_date", "product_id")
@@ -38,41 +41,50 @@ class RefundRestatement(LiveTable):
         return (
             first_copies(refunds, "refund_id")
             .groupBy("order_item_id")
-            .agg(total("refund_amount").alias("refunds"), F.max("refund_date").alias("refund_date"))
+            .agg(total("refund_amount").alias("refunds"), F.max("refund_date").alias("last_refund_date"))
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        keys, refunded = list(self.keys), self._refunded
-        # Spark saves a batch's state only once all of it has been read, which a join may not do.
-        with staged(batch) as item_totals:
-            refunded.upsert(self._sold.drop("sales").join(item_totals, "order_item_id"), batch_id)
-        touched = refunded.written_by(batch_id).select(keys).distinct()
-        restated = (
-            lookup(stack([refunded.read(), self._sold]), touched, keys)
-            .groupBy(keys)
-            .agg(
-                F.count("refunds").alias("refunded_items"),
-                *totals("refunds"),
-                F.max("refund_date").alias("last_refund_date"),
-                money(total("sales") - total("refunds")).alias("net_revenue"),
-            )
-        )
-        self.table.upsert(restated, batch_id)
-        refunded.expire_own_versions()
+        keys, has_history = list(self.keys), bool(self.table.versions(before=batch_id))
+        sold_items, day_sales = self._sales
+        self._refunded.upsert(batch, batch_id)
+        now = self._refunded.written_by(batch_id)
+        totals_per_item = [now.withColumn("refunded_items", F.lit(1))]
+        if has_history:
+            taken_back = {"refunded_items": F.lit(-1), "refunds": -F.col("refunds")}
+            totals_per_item.append(self._refunded.read_keys(now, before=batch_id).withColumns(taken_back))
+
+        sums = [
+            F.sum("refunded_items").alias("refunded_items"),
+            *totals("refunds"),
+            F.max("last_refund_date").alias("last_refund_date"),
+        ]
+        placed = pair(stack(totals_per_item), Seek(now, _ITEM)(sold_items), _ITEM)
+        with staged(placed.groupBy(keys).agg(*sums)) as changes:
+            so_far = [self.table.read_keys(changes, before=batch_id)] if has_history else []
+            restated = stack([changes, *so_far]).groupBy(keys).agg(*sums)
+            net = money(F.col("sales") - F.col("refunds")).alias("net_revenue")
+            with_sales = pair(restated, Seek(changes, keys)(day_sales), keys)
+            self.table.upsert(with_sales.select(*restated.columns, net), batch_id)
+        self._refunded.expire_own_versions()
 
     @cached_property
     def _refunded(self) -> KeyedTable:
-        """The refunds so far of each refunded item, with its day and product."""
-        return KeyedTable(self.spark, posixpath.join(self.output, "refunded_items"), ["order_item_id"])
+        """The refunds so far of each item that any refund names."""
+        return KeyedTable(self.spark, posixpath.join(self.output, "refunded_items"), _ITEM)
 
     @cached_property
-    def _sold(self) -> DataFrame:
-        """Each item once with its day, product and net, stored so that no batch repeats the join."""
-        books = Warehouse(self.spark, self.source)
-        order_days = books.orders.select("order_id", "order_date").distinct()
-        sold = with_order(without_copies(books.items, "order_item_id"), order_days)
-        sales = F.col("net_revenue_before_refunds").alias("sales")
-        return write_table(sold.select("order_item_id", *self.keys, sales), self.output, "sold_items")
+    def _sales(self) -> list[DataFrame]:
+        """Each item's day and product, and the sales of each of those, stored for all batches and runs."""
+        if not self.table.versions():
+            books = Warehouse(self.spark, self.source)
+            order_days = books.orders.select("order_id", "order_date").distinct()
+            sold = with_order(without_copies(books.items, "order_item_id"), order_days)
+            sold = sold.select(*_ITEM, *self.keys, F.col("net_revenue_before_refunds").alias("sales"))
+            sold = write_table(in_buckets(sold, _ITEM), self.output, "sold_items")
+            by_day = sold.groupBy(*self.keys).agg(*totals("sales"))
+            write_table(in_buckets(by_day, self.keys), self.output, "day_sales")
+        return [read_table(self.spark, self.output, table) for table in ("sold_items", "day_sales")]
 
 
 class FeeSettlement(LiveTable):

@@ -54,9 +54,7 @@ class CustomerRevenue(LiveTable):
             self.table.upsert(self._summarise(batch), batch_id)
             return
         with staged(batch) as arrivals:
-            buyers = arrivals.select("customer_id").distinct()
-            known = self.table.read(before=batch_id).join(buyers, "customer_id")
-            history = known.select("customer_id", F.inline("days"))
+            history = self.table.read_keys(arrivals, before=batch_id).select("customer_id", F.inline("days"))
             self.table.upsert(self._summarise(history.unionByName(arrivals)), batch_id)
 
     def read(self) -> DataFrame:

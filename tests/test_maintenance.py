@@ -100,6 +100,16 @@ class TestDailyProfit:
         in_full = f"SELECT date_day, net_revenue, contribution_profit FROM ({daily})"
         assert_matches_sql(resumed.read(), awkward, in_full)
 
+    def test_rows_and_their_copies_may_come_in_any_delivery(self, spark, awkward, tmp_path):
+        stored = DailyProfit(spark, str(tmp_path / "output"))
+        for third in range(3):
+            rows = {table: rows[third::3] for table, rows in awkward_tables().items()}
+            stored.apply(third + 1, Warehouse(spark, write_tables(tmp_path / str(third), rows)))
+        daily = definition("daily_business_metrics")
+        assert_matches_sql(
+            stored.read(), awkward, f"SELECT date_day, net_revenue, contribution_profit FROM ({daily})"
+        )
+
     def test_a_delivery_may_not_be_skipped(self, spark, deliveries, tmp_path):
         with pytest.raises(ValueError, match="delivery 1 must be applied"):
             DailyProfit(spark, str(tmp_path)).apply(2, deliveries[1])

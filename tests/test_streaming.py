@@ -7,9 +7,11 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from marginloom.jobs.quarantine import ORDER_TABLES
 from marginloom.plans.definitions import definition
 from marginloom.streaming.advertising import SpendGuardrail
 from marginloom.streaming.charges import FeeSettlement, RefundRestatement
+from marginloom.streaming.line_ledger import LineLedger
 from marginloom.streaming.orders import CustomerRevenue, DailySales
 from tests.awkward_tables import awkward_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -24,6 +26,7 @@ from tests.tables import add_file, day, records
         (RefundRestatement, "stream_refund_restatement", ["fact_refunds"]),
         (FeeSettlement, "stream_fee_settlement", ["fact_order_items", "fact_amazon_fees"]),
         (SpendGuardrail, "stream_spend_guardrail", ["fact_ad_performance"]),
+        (LineLedger, "stream_line_ledger", list(ORDER_TABLES)),
     ],
 )
 def test_shuffled_batches_and_a_crash_do_not_change_the_result(
