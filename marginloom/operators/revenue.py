@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginloom.functions import measures
-from marginloom.functions.dates import GRAINS, month_of, period_start, shift
-from marginloom.functions.money import ratio, total, totals, totals_from_cents
+from marginloom.functions.dates import month_of, period_start
+from marginloom.functions.money import ratio, total, totals_from_cents
 from marginloom.operators.calendar import with_event
 from marginloom.operators.lines import in_dollars, sum_by
-from marginloom.operators.relational import breakdown, pair
-from marginloom.settings import REPORTING_PERIOD, Period
+from marginloom.operators.relational import collapse_copies, pair
 
 
 def product_daily_sales(lines: DataFrame) -> DataFrame:
@@ -21,28 +20,44 @@ def product_daily_sales(lines: DataFrame) -> DataFrame:
     return in_dollars(sum_by(lines, F.col("order_date").alias("date_day"), "product_id"))
 
 
-def revenue_metrics(lines: DataFrame, events: DataFrame) -> DataFrame:
+def revenue_metrics(items: DataFrame, orders: DataFrame, events: DataFrame) -> DataFrame:
     """Revenue, orders, units, order value and cost of goods by date, product, customer and event.
 
-    Ad spend is absent because it cannot be traced to orders.
+    The rows of `item_economics` are summed per order first, so counting orders needs no ids. Ad spend
+    is absent because it cannot be traced to orders.
     """
     revenue = ("gross_revenue", "discounts", "refunds", "net_revenue")
-    groups = breakdown(
-        with_event(lines, "order_date", events),
-        {
-            "date": "order_date",
-            "product": "product_id",
-            "customer": "customer_id",
-            "event": "event_name",
-        },
-        [
-            *totals_from_cents(*revenue, "cogs"),
-            F.count_distinct("order_id").alias("orders"),
-            F.sum("units").alias("units"),
-        ],
+    additive = ["units", *(f"{name}_cents" for name in (*revenue, "cogs"))]
+
+    def entry(dimension: str, value: str) -> Column:
+        return F.struct(
+            F.lit(dimension).alias("dimension"), F.col(value).cast("string").alias("value"), *additive
+        )
+
+    # An order has one entry per product, however many lines and copies it has.
+    baskets = (
+        sum_by(items, "order_id", "product_id")
+        .groupBy("order_id")
+        .agg(
+            *[F.sum(name).alias(name) for name in additive],
+            F.collect_list(entry("product", "product_id")).alias("products"),
+        )
+    )
+    headers = collapse_copies(orders.select("order_id", "customer_id", "order_date"), "order_id")
+    whole = F.array(
+        entry("date", "order_date"), entry("customer", "customer_id"), entry("event", "event_name")
+    )
+    groups = (
+        with_event(pair(baskets, headers, ["order_id"]), "order_date", events)
+        .select("copies", F.inline(F.concat(whole, "products")))
+        .groupBy("dimension", F.col("value").alias("dimension_value"))
+        .agg(
+            F.count("*").alias("orders"),
+            *[F.sum(F.col(name) * F.col("copies")).alias(name) for name in additive],
+        )
     )
     aov = measures.order_value().alias("aov")
-    return groups.select("dimension", "dimension_value", *revenue, "orders", "units", aov, "cogs")
+    return in_dollars(groups).select("dimension", "dimension_value", *revenue, "orders", "units", aov, "cogs")
 
 
 def revenue_by_order_type(orders: DataFrame, first_orders: DataFrame) -> DataFrame:
@@ -66,44 +81,6 @@ def revenue_by_order_type(orders: DataFrame, first_orders: DataFrame) -> DataFra
     )
 
 
-def period_over_period(
-    series: DataFrame,
-    amount: str = "net_revenue",
-    by: str = "product_id",
-    grains: Sequence[str] = GRAINS,
-    period: Period = REPORTING_PERIOD,
-) -> DataFrame:
-    """Growth of a daily amount from each calendar period to the next, per `by` and overall.
-
-    The overall series has a null `by`. Only periods wholly inside `period` count, and one that
-    follows a gap has no prior value: it is never compared with an older period.
-    """
-
-    def bounds(grain: str) -> Column:
-        start = period_start("date_day", grain)
-        return F.struct(
-            F.lit(grain).alias("grain"),
-            start.alias("period_start"),
-            F.date_sub(shift(start, grain, 1), 1).alias("period_end"),
-            shift(start, grain, -1).alias("prior_start"),
-        )
-
-    keys = ["grain", "period_start", "prior_start"]
-    periods = (
-        series.select(by, amount, F.inline(F.array([bounds(grain) for grain in grains])))
-        .where((F.col("period_start") >= period.start) & (F.col("period_end") <= period.end))
-        .groupingSets([[*keys, by], keys], *keys, by)
-        .agg(*totals(amount))
-    )
-    # A series has at most one row per day.
-    in_time = Window.partitionBy("grain", by).orderBy("period_start")
-    follows_directly = F.lag("period_start").over(in_time) == F.col("prior_start")
-    prior = F.when(follows_directly, F.lag(amount).over(in_time))
-    return periods.select(
-        "grain", "period_start", by, amount, prior.alias(f"prior_{amount}")
-    ).withColumn("growth", measures.growth(amount, f"prior_{amount}"))
-
-
 def cash_basis_refunds(
     refunds: DataFrame, grain: str = "month", by: Sequence[str] = ("product_id",)
 ) -> DataFrame:

@@ -5,15 +5,16 @@ A subscription is active from its start date until the day before its cancellati
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginloom.functions.columns import holds
-from marginloom.functions.dates import days_within, month_of, span
+from marginloom.functions.columns import choose, holds
+from marginloom.functions.dates import days_within, month_of, period_start, period_starts, shift, span
 from marginloom.functions.money import dollars, ratio, total
-from marginloom.operators.relational import breakdown, lookup, pair, with_order
+from marginloom.operators.relational import breakdown, lookup, never_broadcast, pair, with_order
 from marginloom.settings import AS_OF, REPORTING_PERIOD, Period
 
 DEFAULT_BILLING_DAYS = 30
@@ -24,17 +25,21 @@ def is_cancelled(as_of: date) -> Column:
     return holds(F.col("cancellation_date") <= as_of)
 
 
+def status_on(as_of: date) -> Column:
+    """`cancelled` or `active`, as of the end of the day."""
+    return F.when(is_cancelled(as_of), "cancelled").otherwise("active")
+
+
 def subscription_status(subscriptions: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """The state of every subscription on `as_of`. Only a cancelled one shows its reason."""
-    cancelled = is_cancelled(as_of)
     return subscriptions.select(
         "subscription_id",
         "customer_id",
         "product_id",
         "start_date",
         "cancellation_date",
-        F.when(cancelled, "cancelled").otherwise("active").alias("status_at_end"),
-        F.when(cancelled, F.col("cancellation_reason")).alias("cancellation_reason"),
+        status_on(as_of).alias("status_at_end"),
+        F.when(is_cancelled(as_of), F.col("cancellation_reason")).alias("cancellation_reason"),
     )
 
 
@@ -81,7 +86,7 @@ def missed_renewals(
 
     due = subscriptions.withColumn("due", _renewal_numbers(as_of - timedelta(days_late)))
     return (
-        lookup(due.where(F.col("due").isNotNull()), billed, owner, "left")
+        lookup(due.where(F.col("due").isNotNull()), never_broadcast(billed), owner, "left")
         .withColumn("missed", F.filter("due", is_missed))
         .select(
             "subscription_id",
@@ -151,6 +156,68 @@ def subscription_churn(subscriptions: DataFrame, period: Period = REPORTING_PERI
     ).withColumn("churn_rate", ratio("cancellations", "active_at_start"))
 
 
+def subscription_movements(
+    subscriptions: DataFrame,
+    grains: Sequence[str] = ("week", "quarter", "year"),
+    period: Period = REPORTING_PERIOD,
+) -> DataFrame:
+    """The opening count, starts, cancellations, closing count and churn of every complete calendar
+    period: overall, by product and by start cohort.
+
+    Only the periods in which something happened are summed. The counts are carried through the others.
+    """
+
+    def per_grain(value: Callable[[str], Column]) -> Column:
+        return choose("grain", {grain: value(grain) for grain in grains}, None)
+
+    def step(day: str, starts: int, change: int) -> Column:
+        # One that was cancelled before it started is never active.
+        counted = F.when(F.col("cancellation_date") < F.col("start_date"), 0).otherwise(change)
+        return F.struct(F.col(day).alias("day"), F.lit(starts).alias("starts"), counted.alias("change"))
+
+    def periods_until_next_change(grain: str) -> Column:
+        first = shift(period_start(F.date_sub(F.lit(period.start), 1), grain), grain, 1)
+        beyond = F.least("next_change", period_start(F.date_add(F.lit(period.end), 1), grain))
+        return period_starts(F.greatest("changed_in", first), F.date_sub(beyond, 1), grain)
+
+    start_and_end = F.array(step("start_date", 1, 1), step("cancellation_date", 0, -1))
+    steps = (
+        subscriptions.select("*", F.inline(start_and_end))
+        .where(F.col("day").isNotNull())
+        .withColumn("grain", F.explode(F.lit(list(grains))))
+        .withColumn("changed_in", per_grain(lambda grain: period_start("day", grain)))
+    )
+    changes = breakdown(
+        steps,
+        {"all": F.lit("all"), "product": "product_id", "cohort": month_of("start_date")},
+        [F.sum("starts").alias("starts"), F.count("*").alias("steps"), F.sum("change").alias("change")],
+        within=["grain", "changed_in"],
+    )
+    # A series has at most one row per period.
+    in_time = Window.partitionBy("grain", "dimension", "dimension_value").orderBy("changed_in")
+
+    def if_it_changed(count: Column) -> Column:
+        return F.when(F.col("period_start") == F.col("changed_in"), count).otherwise(0)
+
+    return (
+        changes.withColumn("active_at_end", F.sum("change").over(in_time))
+        .withColumn("next_change", F.lead("changed_in").over(in_time))
+        .withColumn("period_start", F.explode(per_grain(periods_until_next_change)))
+        .select(
+            "grain",
+            "period_start",
+            "dimension",
+            "dimension_value",
+            (F.col("active_at_end") - if_it_changed(F.col("change"))).alias("active_at_start"),
+            if_it_changed(F.col("starts")).alias("starts"),
+            if_it_changed(F.col("steps") - F.col("starts")).alias("cancellations"),
+            "active_at_end",
+        )
+        .where(F.greatest("active_at_start", "starts", "cancellations") > 0)
+        .withColumn("churn_rate", ratio("cancellations", "active_at_start"))
+    )
+
+
 def subscription_survival(
     subscriptions: DataFrame, as_of: date = AS_OF, by: str = "initial_coupon_code"
 ) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginloom.operators import products
+from marginloom.operators import baskets, lines, products
+from marginloom.operators.relational import without_copies
 from marginloom.settings import REPORTING_PERIOD, Period
 from marginloom.warehouse import Warehouse
 
@@ -54,3 +55,11 @@ def product_yearly_trend(spark: SparkSession, folder: str) -> DataFrame:
 def margin_bridge(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """How much of each product's margin change came from goods, from fees and from advertising."""
     return products.margin_bridge(Warehouse(spark, folder).product_days, period.year)
+
+
+def basket_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each pair of products is bought together, how far beyond chance, and what it earns."""
+    books = Warehouse(spark, folder)
+    charges = lines.item_charges(books.refunds, books.fees, books.cogs, once=True)
+    items = lines.item_economics(without_copies(books.items, "order_item_id"), charges)
+    return baskets.basket_affinity(items, books.orders)

@@ -7,10 +7,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginloom.concurrency import concurrently
 from marginloom.jobs.daily_profit import DailyProfit, deliveries_by_date
-from marginloom.operators import customers, lines, profit, revenue
+from marginloom.jobs.month_end import close_months
+from marginloom.operators import closing, customers, growth, lines, profit, revenue
 from marginloom.settings import REPORTING_PERIOD, Period
-from marginloom.sources.scratch import new_folder
+from marginloom.sources.scratch import checkpoint, new_folder
 from marginloom.warehouse import Warehouse
 
 
@@ -43,14 +45,18 @@ def annual_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_days(spark: SparkSession, folder: str) -> DataFrame:
     """The daily statement of the last ten days with sales."""
-    return profit.latest_days(Warehouse(spark, folder).daily_business_metrics)
+    books = Warehouse(spark, folder)
+    since = profit.latest_days_start(books.orders, books.items)
+    recent = books.for_orders(books.orders.where(F.col("order_date") >= since))
+    ads = books.ads.where(F.col("date_day") >= since)
+    return profit.latest_days(profit.daily_business_metrics(recent.order_economics, ads))
 
 
 def revenue_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, orders, units and cost of goods for every date, product, customer and event."""
     books = Warehouse(spark, folder)
     items = lines.item_economics(books.items, lines.item_charges(books.refunds, cogs=books.cogs))
-    return revenue.revenue_metrics(lines.line_economics(items, books.orders), books.events)
+    return revenue.revenue_metrics(items, books.orders, books.events)
 
 
 def revenue_by_order_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +69,27 @@ def period_over_period(spark: SparkSession, folder: str, period: Period = REPORT
     """Growth of net revenue from one full day, week, month or year to the next."""
     books = Warehouse(spark, folder)
     sold = lines.line_economics(books.item_revenue, books.orders)
-    return revenue.period_over_period(revenue.product_daily_sales(sold), period=period)
+    # Every line has a product, so a null one marks the overall series well enough.
+    return growth.period_over_period(revenue.product_daily_sales(sold), period=period).drop("is_overall")
+
+
+def metric_growth(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    """Growth of profit, margin, order value and ad efficiency from one full period to the next."""
+    with Warehouse.staged(spark, folder) as books:
+        daily, by_product = books.daily_business_metrics, books.product_daily_metrics
+        daily, by_product = concurrently(spark, checkpoint, [daily, by_product])
+    return growth.metric_growth(daily, by_product, books.ads, books.campaigns, period=period)
+
+
+def month_end_close(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store each month's profit by booking date, reconciled to the cent with the reported profit."""
+    return close_months(Warehouse(spark, folder), output or new_folder(spark, "month-end"))
+
+
+def refund_reserve(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    """The refunds still to be expected on each product's sales of each month."""
+    books = Warehouse(spark, folder)
+    return closing.refund_reserve(books.items, books.orders, books.refunds, period.end)
 
 
 def cash_basis_refunds(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,6 +40,11 @@ def subscription_churn(spark: SparkSession, folder: str, period: Period = REPORT
     return subscriptions.subscription_churn(Warehouse(spark, folder).subscriptions, period)
 
 
+def subscription_movements(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    """The subscription base rolled forward by week, quarter and year, with each period's churn."""
+    return subscriptions.subscription_movements(Warehouse(spark, folder).subscriptions, period=period)
+
+
 def subscription_survival(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """The survival curve of subscriptions for each introductory coupon."""
     return subscriptions.subscription_survival(Warehouse(spark, folder).subscriptions, period.end)

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from marginloom.operators import lines
+from marginloom.operators import calendar, lines
 from marginloom.operators.relational import lookup
 from marginloom.plans import PLANS
 from marginloom.warehouse import SEMANTIC_VIEWS
-from tests.tables import table_frame
+from tests.comparing import assert_same_rows
+from tests.tables import day, frame, records, table_frame
 
 
 @pytest.fixture
@@ -44,6 +46,11 @@ def test_only_two_columns_of_the_largest_table_are_read_and_only_once(spark, awk
     ("name", "condition"),
     [
         ("kpi_snapshot", "GreaterThanOrEqual(order_date,2025-01-01)"),
+        ("latest_days", "GreaterThanOrEqual(order_date,202"),
+        ("latest_days", "GreaterThanOrEqual(date_day,202"),
+        ("margin_bridge", "GreaterThanOrEqual(order_date,2024-01-01)"),
+        ("check_growth_vs_margin", "LessThanOrEqual(order_date,2025-12-31)"),
+        ("retention_matrix", "LessThan(first_order_date,2025-07-01)"),
         ("subscription_revenue", "EqualTo(is_subscription_order,true)"),
     ],
 )
@@ -51,6 +58,24 @@ def test_filters_on_orders_reach_the_scan(spark, awkward, plan_of, name, conditi
     assert condition in plan_of(PLANS[name](spark, awkward))
 
 
+def test_integrity_checks_read_each_table_once(spark, awkward, plan_of):
+    scans = re.findall(r"Location: .*/(\w+)\.parquet", plan_of(PLANS["data_contract_checks"](spark, awkward)))
+    assert sorted(scans) == ["dim_customers", "dim_products", "fact_order_items", "fact_orders"]
+
+
+def test_event_without_an_end_is_not_spelt_out_day_by_day(spark):
+    spans = [("2024-07-01", "2024-07-02"), ("2021-03-05", "2031-01-09"), ("2024-01-01", "9999-12-31")]
+    rows = [(f"E{at}", f"E{at}", *span) for at, span in enumerate(spans)]
+    events = table_frame(spark, "dim_events", records("event_id event_name start_date end_date", *rows))
+    assert sum(cover.count() for cover in calendar.event_cover(events)) < 8000
+
+    days = [day("2020-01-01") + timedelta(offset) for offset in range(5000)] + [day("9999-12-31")]
+    expected = [(at, next((row[0] for row in rows if day(row[2]) <= at <= day(row[3])), None)) for at in days]
+    assert_same_rows(
+        calendar.with_event(frame(spark, "at date", *zip(days)), "at", events).drop("event_type"), expected
+    )
+
+
 def test_lookup_lets_a_hot_key_be_split(spark, configure, plan_of):
     configure(
         {
@@ -69,14 +94,25 @@ def test_lookup_lets_a_hot_key_be_split(spark, configure, plan_of):
     assert "skew=true" in plan_of(joined)
 
 
-def test_many_copies_of_an_order_and_of_its_item_are_never_paired_up(spark):
-    def copies(table, row):
-        numbers = F.sequence(F.lit(1), F.lit(10**5))
-        return table_frame(spark, table, [row]).withColumn("copy", F.explode(numbers)).drop("copy")
+def item_and_order_stored(spark, times):
+    row = {"order_item_id": "I", "order_id": "O", "quantity": 1, "gross_revenue": "0.03"}
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(times)))
+    tables = (table_frame(spark, table, [row]) for table in ("fact_order_items", "fact_orders"))
+    return [rows.withColumn("copy", numbers).drop("copy") for rows in tables]
+
+
+def test_lines_of_a_flood_of_copies_are_made_by_all_tasks(spark):
+    no_charges = lines.item_charges(
+        *[table_frame(spark, f"fact_{name}", []) for name in ("refunds", "amazon_fees", "cogs")]
+    )
+    economics = lines.order_item_economics(*item_and_order_stored(spark, 2000), no_charges)
+    per_task = [row["count"] for row in economics.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2000 * 2000
+    assert max(per_task) < 3 * sum(per_task) / spark.sparkContext.defaultParallelism
+
 
-    amounts = {"quantity": 1, "gross_revenue": "0.03"}
-    items = copies("fact_order_items", {"order_item_id": "I", "order_id": "O", **amounts})
-    orders = copies("fact_orders", {"order_id": "O"})
+def test_many_copies_of_an_order_and_of_its_item_are_never_paired_up(spark):
+    items, orders = item_and_order_stored(spark, 10**5)
     for economics in (lines.order_economics, lines.line_economics):
         (row,) = economics(lines.item_economics(items), orders).collect()
         assert (row.units, row.gross_revenue_cents) == (10**10, 3 * 10**10)
