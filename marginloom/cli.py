@@ -6,24 +6,27 @@ import argparse
 import inspect
 import os
 import sys
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from marginloom.jobs.catalog import register_views, run_query
+from marginloom.jobs.catalog import register_views
 from marginloom.jobs.daily_profit import DailyProfit
 from marginloom.jobs.dashboard import DEFAULT_BRAND, export_dashboard
+from marginloom.jobs.read_only_sql import run_query
 from marginloom.jobs.refresh import STAGES, Refresh
 from marginloom.jobs.store import load_csv
+from marginloom.jobs.subject_validation import claims
 from marginloom.jobs.validation import CHECKS
 from marginloom.plans import PLANS, TOPICS, checks, publishing
 from marginloom.session import build_session
-from marginloom.settings import REPORTING_PERIOD, Period
+from marginloom.settings import REPORTING_PERIOD, USUAL_SUBJECTS, Period, Subjects
 from marginloom.sources.schemas import STORE_TABLES
 from marginloom.streaming.advertising import SpendGuardrail
 from marginloom.streaming.charges import FeeSettlement, RefundRestatement
+from marginloom.streaming.line_ledger import LineLedger
 from marginloom.streaming.orders import CustomerRevenue, DailySales
 from marginloom.warehouse import Warehouse
 
@@ -33,6 +36,7 @@ LIVE_TABLES = {
     "refund_restatement": RefundRestatement,
     "fee_settlement": FeeSettlement,
     "spend_guardrail": SpendGuardrail,
+    "line_ledger": LineLedger,
 }
 
 _CHECKS_FAILED, _BAD_REQUEST = 1, 2
@@ -65,13 +69,16 @@ def _run(request: argparse.Namespace) -> None:
     plan = PLANS[request.plan]
     given = {"output": request.output, "period": request.period and _period(request)}
     options = {name: value for name, value in given.items() if value}
-    if unknown := options.keys() - inspect.signature(plan).parameters.keys():
+    accepted = inspect.signature(plan).parameters.keys()
+    if unknown := options.keys() - accepted:
         raise ValueError(f"{request.plan} takes no --{min(unknown)}")
+    if "output" in accepted and not (request.output or request.save):
+        raise ValueError(f"{request.plan} writes tables: give --output, or --save to keep just its result")
     _present(plan(_session(request), request.tables, **options), request)
 
 
 def _sql(request: argparse.Namespace) -> None:
-    """Answer a read-only SQL query over the views raw.<table> and analytics.<view>."""
+    """Answer a query, SHOW TABLES or DESCRIBE over raw.<table>, model.<table> and analytics.<view>."""
     spark = _session(request)
     register_views(spark, request.tables)
     _present(run_query(spark, request.statement), request)
@@ -92,13 +99,24 @@ def _load(request: argparse.Namespace) -> None:
 def _validate(request: argparse.Namespace) -> int:
     """Run all checks, and end with status 1 if any fails."""
     report = checks.validation_report(_session(request), request.tables, _period(request))
+    return _print_verdicts(report, CHECKS)
+
+
+def _validate_subjects(request: argparse.Namespace) -> int:
+    """Check the business patterns for the named subjects, and end with status 1 if any fails."""
+    subjects = Subjects(**{name: getattr(request, name) for name in vars(USUAL_SUBJECTS)})
+    report = checks.subject_validation(_session(request), request.tables, subjects, _period(request))
+    return _print_verdicts(report, claims(subjects))
+
+
+def _print_verdicts(report: DataFrame, messages: Mapping[str, str]) -> int:
     outcomes = {row.check_name: row for row in report.collect()}
-    for name, message in CHECKS.items():
-        verdict = "PASS" if outcomes[name].passed else "FAIL"
-        print(f"{verdict} {name:22} {outcomes[name].observed:>9}  {message}")
-    failed = [name for name in CHECKS if not outcomes[name].passed]
+    for name, message in messages.items():
+        observed, verdict = outcomes[name].observed, "PASS" if outcomes[name].passed else "FAIL"
+        print(f"{verdict} {name:22} {'-' if observed is None else round(observed, 4):>9}  {message}")
+    failed = [name for name in messages if not outcomes[name].passed]
     if failed:
-        print(f"{len(failed)} of {len(CHECKS)} checks failed: {', '.join(failed)}", file=sys.stderr)
+        print(f"{len(failed)} of {len(messages)} checks failed: {', '.join(failed)}", file=sys.stderr)
     return _CHECKS_FAILED if failed else 0
 
 
@@ -171,7 +189,7 @@ def _parser() -> argparse.ArgumentParser:
         action: Callable, *options: argparse.ArgumentParser, **choice: Collection[str]
     ) -> argparse.ArgumentParser:
         """A command on a folder of tables, named after its action and preceded by any `choice`."""
-        name, purpose = action.__name__.lstrip("_"), action.__doc__
+        name, purpose = action.__name__.lstrip("_").replace("_", "-"), action.__doc__
         added = commands.add_parser(name, parents=options, help=purpose, description=purpose)
         added.set_defaults(action=action)
         for argument, names in choice.items():
@@ -187,6 +205,12 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("csv", help="a CSV file, or a folder of them")
     load.add_argument("--crlf", action="store_true", help="lines end in a carriage return and a line feed")
     command(_validate, dated)
+    named = command(_validate_subjects, dated)
+    for subject, usual in vars(USUAL_SUBJECTS).items():
+        form = {date: {"type": date.fromisoformat}, tuple: {"nargs": "+"}}.get(type(usual), {})
+        named.add_argument(
+            f"--{subject.replace('_', '-')}", default=usual, help="default: %(default)s", **form
+        )
     command(_export, dated, branded).add_argument("output", help="the JSON file")
     refresh = command(_refresh, dated, branded)
     refresh.add_argument("output", help="the folder for the store, the report and the snapshot")

@@ -1,27 +1,31 @@
-"""SQL access to a folder of tables, through the views `raw_<table>` and `analytics_<view>`."""
+"""SQL access to a folder of tables, through three layers of views.
+
+    raw_<table>        each table of the folder as it is stored
+    model_<table>      the thirteen tables of the star schema, with their derived columns
+    analytics_<view>   the nine semantic views
+"""
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import RLock
 
-from pyspark.errors import ParseException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginloom.concurrency import concurrently
-from marginloom.operators.integrity import table_row_counts
+from marginloom.jobs.read_only_sql import run_query
 from marginloom.operators.relational import stack
+from marginloom.operators.star_schema import star_schema, without_derived_columns
+from marginloom.settings import REPORTING_PERIOD, Period
 from marginloom.sources.parquet import list_tables, table_path, write_table
 from marginloom.sources.schemas import STORE_TABLES
+from marginloom.sources.scratch import checkpoint, scratch_folder
 from marginloom.warehouse import SEMANTIC_VIEWS, Warehouse
 
-# Quoted text and comments are matched first, so that what they contain is left alone.
-_TOKENS = re.compile(
-    r"""(?P<verbatim> '(?:\\.|[^'\\])*' | "(?:\\.|[^"\\])*" | `[^`]*` | --[^\n]* | /\*.*?\*/ )
-      | (?<![\w.]) (?P<layer>raw|analytics) \. (?P<name>\w+)
-      | ; (?= \s* (?:--[^\n]*\s*)*+ \Z )""",
-    re.IGNORECASE | re.DOTALL | re.VERBOSE,
-)
+_STANDARD_VIEWS = {"raw": STORE_TABLES, "analytics": SEMANTIC_VIEWS}
+_NAMES_IN_USE = RLock()
 
 
 def open_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -31,28 +35,66 @@ def open_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return dict(zip(names, tables, strict=True))
 
 
-def register_views(spark: SparkSession, folder: str) -> None:
-    """Define the session's raw and analytics views over the folder, in place of earlier ones.
+def register_views(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> None:
+    """Define the session's views over the folder, in place of earlier ones. Nothing is computed yet.
 
     Columns that a business has added to its customers or orders carry over to `customer_value`
-    and `order_item_economics`.
+    and `order_item_economics`. The calendar and the acquisitions are raw views too, stored or not.
     """
     tables = open_tables(spark, folder)
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(f"`raw_{name}`")
-    warehouse = Warehouse(spark, folder, {name: tables[name] for name in tables.keys() & STORE_TABLES})
-    for name in SEMANTIC_VIEWS:
-        getattr(warehouse, name).createOrReplaceTempView(f"analytics_{name}")
-
-
-def view_row_counts(spark: SparkSession) -> DataFrame:
-    """The `layer`, `view_name` and `row_count` of each standard view, once they are registered."""
-    return stack(
-        table_row_counts({name: spark.table(f"{layer}_{name}") for name in names}).select(
-            F.lit(layer).alias("layer"), F.col("table_name").alias("view_name"), "row_count"
+    base = _base_tables(tables)
+    model = star_schema(base, period) if len(base) == len(STORE_TABLES) else {}
+    warehouse = Warehouse(spark, folder, base)
+    with _NAMES_IN_USE:
+        _define("model", model)
+        _define("raw", model | tables)
+        _define("analytics", {name: getattr(warehouse, name) for name in SEMANTIC_VIEWS})
+
+
+@contextmanager
+def views_of(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> Iterator[None]:
+    """`register_views`, and keep other threads from pointing the names elsewhere during the block."""
+    with _NAMES_IN_USE:
+        register_views(spark, folder, period)
+        yield
+
+
+def view_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the views, and give the `layer`, `view_name` and `row_count` of each standard one."""
+
+    def count(view: tuple[str, str]) -> DataFrame:
+        return checkpoint(spark.table("_".join(view)).agg(*_naming(*view), F.count("*").alias("row_count")))
+
+    with _views_for_one_pass(spark, folder) as views:
+        return stack(concurrently(spark, count, views))
+
+
+def view_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the views, and describe each column of the standard ones in one pass per view.
+
+    A column has its `position`, `data_type`, exact `null_count` and, unless it is a double, its
+    `distinct_values` as estimated by a sketch with a standard error of about 1%.
+    """
+
+    def column(position: int, name: str, data_type: str) -> Column:
+        value = F.col(f"`{name.replace('`', '``')}`")
+        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 13))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(position).alias("position"),
+            F.lit(data_type).alias("data_type"),
+            F.count_if(value.isNull()).alias("null_count"),
+            (F.lit(None).cast("long") if data_type == "double" else distinct).alias("distinct_values"),
         )
-        for layer, names in (("raw", STORE_TABLES), ("analytics", SEMANTIC_VIEWS))
-    )
+
+    def profile(view: tuple[str, str]) -> DataFrame:
+        described = run_query(spark, f"DESCRIBE {'.'.join(view)}").collect()
+        columns = [column(position, row.col_name, row.data_type) for position, row in enumerate(described, 1)]
+        figures = spark.table("_".join(view)).agg(F.array(columns).alias("columns"))
+        return checkpoint(figures.select(*_naming(*view), F.inline("columns")))
+
+    with _views_for_one_pass(spark, folder) as views:
+        return stack(concurrently(spark, profile, views))
 
 
 def publish_views(spark: SparkSession, folder: str, output: str) -> dict[str, DataFrame]:
@@ -68,21 +110,32 @@ def publish_views(spark: SparkSession, folder: str, output: str) -> dict[str, Da
         return dict(zip(SEMANTIC_VIEWS, concurrently(spark, publish, SEMANTIC_VIEWS), strict=True))
 
 
-def run_query(spark: SparkSession, statement: str) -> DataFrame:
-    """Run one SQL query over the registered views, and refuse any other kind of statement.
+@contextmanager
+def _views_for_one_pass(spark: SparkSession, folder: str) -> Iterator[list[tuple[str, str]]]:
+    """The layers and names of the standard views. During the block, they share their large joins."""
+    with views_of(spark, folder), scratch_folder(spark, "views") as staging:
+        base = _base_tables({name: spark.table(f"raw_{name}") for name in STORE_TABLES})
+
+        def point_at(warehouse: Warehouse) -> None:
+            views = concurrently(spark, lambda name: getattr(warehouse, name), SEMANTIC_VIEWS)
+            _define("analytics", dict(zip(SEMANTIC_VIEWS, views, strict=True)))
+
+        try:
+            point_at(Warehouse(spark, folder, base, staging))
+            listed = (row.tableName.partition("_")[::2] for row in run_query(spark, "SHOW TABLES").collect())
+            yield [(layer, name) for layer, name in listed if name in _STANDARD_VIEWS.get(layer, ())]
+        finally:
+            point_at(Warehouse(spark, folder, base))
+
+
+def _base_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return without_derived_columns({name: tables[name] for name in STORE_TABLES if name in tables})
+
+
+def _define(layer: str, views: dict[str, DataFrame]) -> None:
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(f"`{layer}_{name}`")
 
-    A view may also be written `raw.fact_orders` or `analytics.customer_value`. This guards
-    against a slip of the hand and is no access control: a query reads what the session can read.
-    """
 
-    def respell(token: re.Match) -> str:
-        view = f"{token['layer']}_{token['name']}"
-        if token["layer"] and spark.catalog.tableExists(view):
-            return view
-        return "" if token[0] == ";" else token[0]
-
-    try:
-        # Spark's grammar allows nothing but a query between parentheses.
-        return spark.sql(f"(\n{_TOKENS.sub(respell, statement)}\n)")
-    except ParseException as error:
-        raise ValueError(f"not a single read-only query: {error.getMessage()}") from error
+def _naming(layer: str, name: str) -> list[Column]:
+    return [F.lit(layer).alias("layer"), F.lit(name).alias("view_name")]

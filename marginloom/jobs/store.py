@@ -5,9 +5,14 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marginloom.concurrency import concurrently
-from marginloom.jobs.catalog import register_views
+from marginloom.functions.money import money, total
+from marginloom.jobs.catalog import open_tables, register_views, views_of
+from marginloom.operators.relational import breakdown, stack
+from marginloom.operators.star_schema import DERIVED_COLUMNS, star_schema
+from marginloom.settings import REPORTING_PERIOD, Period
 from marginloom.sources.csv_files import read_csv, write_csv
 from marginloom.sources.files import require_separate
 from marginloom.sources.parquet import read_table, table_path, write_table
@@ -47,6 +52,35 @@ def build_store(spark: SparkSession, source: str, store: str) -> None:
     register_views(spark, store)
 
 
+def build_star_schema(
+    spark: SparkSession, source: str, store: str, period: Period = REPORTING_PERIOD
+) -> DataFrame:
+    """Write all thirteen tables of the model in place of earlier ones, and point the SQL views at them.
+
+    Returns how many rows of the store have each `value` of each derived column, and their `amount` where
+    the table has one: the gross revenue of orders, or the cost of acquisitions.
+    """
+    require_separate(spark, source, store)
+    given = open_tables(spark, source)
+    if missing := set(STORE_TABLES) - given.keys():
+        raise FileNotFoundError(f"{table_path(source, min(missing))} is missing")
+    model = star_schema({name: given[name] for name in STORE_TABLES}, period)
+    concurrently(spark, lambda name: write_table(model[name], store, name), model)
+
+    reported = DERIVED_COLUMNS | {"dim_calendar": ("event_name",), "fact_customer_acquisition": ("is_paid",)}
+    amounts = {"fact_orders": "gross_revenue", "fact_customer_acquisition": "acquisition_cost"}
+
+    def tally(table: str) -> DataFrame:
+        amount = F.zeroifnull(total(amounts[table])) if table in amounts else F.lit(None)
+        figures = [F.count("*").alias("row_count"), money(amount).alias("amount")]
+        values = breakdown(spark.table(f"raw_{table}"), {name: name for name in reported[table]}, figures)
+        named = values.withColumnsRenamed({"dimension": "column_name", "dimension_value": "value"})
+        return named.select(F.lit(table).alias("table_name"), "*")
+
+    with views_of(spark, store, period):
+        return stack([tally(table) for table in reported])
+
+
 def stored_tables(spark: SparkSession, store: str) -> dict[str, DataFrame]:
     """The tables of a finished store, by name."""
     return {table: read_table(spark, store, table) for table in STORE_TABLES}

@@ -14,7 +14,7 @@ from marginloom.functions.measures import mean, share
 from marginloom.functions.money import dollars, ratio
 from marginloom.operators.calendar import with_event
 from marginloom.operators.lines import sum_by
-from marginloom.operators.relational import pair, without_copies
+from marginloom.operators.relational import lookup, never_broadcast, pair, without_copies
 from marginloom.operators.subscriptions import is_cancelled
 from marginloom.settings import AS_OF, ONE_TIME, SUBSCRIBER
 
@@ -88,17 +88,18 @@ def first_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def with_new_or_returning(orders: DataFrame) -> DataFrame:
+    """Add `new_vs_returning` to every row: `new` on a customer's first order, and null for guests."""
+    return _classified(lookup(orders, never_broadcast(_first_order_marks(orders)), ["order_id"], "left"))
+
+
 def classify_orders(orders: DataFrame) -> DataFrame:
     """Each order once, marked as its customer's `new` one or as `returning`; null for guests.
 
     The first orders are matched back by order id, so a customer's orders never meet in one task.
     """
     headers = without_copies(orders.select("order_id", "customer_id", "order_date"), "order_id")
-    firsts = first_orders(orders).select("order_id", F.lit(True).alias("is_first"))
-    kind = F.when(F.col("is_first"), "new").when(F.col("customer_id").isNotNull(), "returning")
-    return pair(headers, firsts, ["order_id"], "left").select(
-        *headers.columns, kind.alias("new_vs_returning")
-    )
+    return _classified(pair(headers, _first_order_marks(orders), ["order_id"], "left"))
 
 
 def customer_dimension(
@@ -133,6 +134,15 @@ def customer_dimension(
     )
 
 
+def _first_order_marks(orders: DataFrame) -> DataFrame:
+    return first_orders(orders).select("order_id", F.lit("new").alias("new_vs_returning"))
+
+
+def _classified(marked: DataFrame) -> DataFrame:
+    returning = F.when(F.col("customer_id").isNotNull(), "returning")
+    return marked.withColumn("new_vs_returning", F.coalesce("new_vs_returning", returning))
+
+
 def _first_purchases(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Each customer's earliest order date, and the first product of their first order with items."""
     headers = without_copies(orders.where(F.col("customer_id").isNotNull()), "order_id")

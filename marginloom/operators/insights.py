@@ -137,28 +137,37 @@ def _refund_findings(products: DataFrame) -> DataFrame:
 
 def _margin_findings(products: DataFrame) -> DataFrame:
     """Products that made a loss in the year, or grew at a falling margin."""
-    now = measures.margin("current_")
     grew = F.col("current_gross_revenue") > F.col("prior_gross_revenue")
-    target = F.greatest(F.when(grew, measures.margin("prior_")), F.lit(0.0))
-    volume = F.col("current_net_revenue")
+    earlier_margin = F.when(grew & (F.col("prior_net_revenue") > 0), measures.margin("prior_"))
+    # Profits are compared and not margins, which say nothing once net revenue is zero or negative.
+    earned = F.col("current_contribution_profit").cast("double")
+    due = F.greatest(earlier_margin, F.lit(0.0)) * F.greatest("current_net_revenue", F.lit(0))
     advice = "Review the price, discounts and advertising of %s before selling more of it."
-    return products.where((volume > 0) & (now < target)).select(
-        _finding("restore_margin", "product", "contribution_margin", now, target, volume, advice)
+    return products.where(earned < due).select(
+        _finding("restore_margin", "product", "contribution_profit", earned, due, F.lit(1), advice)
     )
 
 
 def _overspend_findings(weekly: DataFrame, spend_cap: int) -> DataFrame:
-    """Campaigns that paid more per new customer in weeks at or over the cap than in the others."""
+    """Campaigns that spent more in weeks at or over the cap than the customers won there usually cost.
+
+    The usual cost is that of the campaign's other weeks or, if it has none, that of all campaigns'.
+    """
     spend, won = F.col("ad_spend"), F.col("new_customers")
-    over = spend >= spend_cap
-    campaigns = weekly.groupBy("campaign_id", "campaign_name").agg(
-        ratio(total(F.when(over, spend)), F.sum(F.when(over, won))).alias("cac"),
-        ratio(total(F.when(~over, spend)), F.sum(F.when(~over, won))).alias("usual"),
+    over, reported = spend >= spend_cap, weekly.where(won.isNotNull())
+    usual = ratio(total(F.when(~over, spend)), F.sum(F.when(~over, won)))
+    campaigns = reported.groupBy("campaign_id", "campaign_name").agg(
+        total(F.when(over, spend)).cast("double").alias("spent"),
         F.sum(F.when(over, won)).alias("won"),
+        usual.alias("usual"),
     )
+    price = F.coalesce("usual", reported.agg(usual).scalar())
+    worth = F.when(F.col("won") > 0, F.col("won") * price).otherwise(0.0)
     advice = f"Keep the weekly spend of %s under {spend_cap:,}."
-    return campaigns.where(F.col("cac") > F.col("usual")).select(
-        _finding("cap_spend", "campaign", "new_customer_cac", "cac", "usual", "won", advice)
+    return (
+        campaigns.withColumn("worth", worth)
+        .where(F.col("spent") > F.col("worth"))
+        .select(_finding("cap_spend", "campaign", "ad_spend", "spent", "worth", F.lit(1), advice))
     )
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marginloom.jobs import quarantine, validation
+from marginloom.jobs.subject_validation import subject_report
 from marginloom.operators import customers, integrity, lines, patterns, revenue
-from marginloom.settings import REPORTING_PERIOD, Period
+from marginloom.settings import REPORTING_PERIOD, USUAL_SUBJECTS, Period, Subjects
 from marginloom.sources.scratch import new_folder
 from marginloom.warehouse import Warehouse
 
@@ -17,6 +18,14 @@ def validation_report(spark: SparkSession, folder: str, period: Period = REPORTI
         return validation.validation_report(books, period)
 
 
+def subject_validation(
+    spark: SparkSession, folder: str, subjects: Subjects = USUAL_SUBJECTS, period: Period = REPORTING_PERIOD
+) -> DataFrame:
+    """Whether nine business patterns hold for the products, campaigns and week expected to show them."""
+    with Warehouse.staged(spark, folder) as books:
+        return subject_report(books, subjects, period)
+
+
 def data_contract_checks(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """How often the raw tables break each rule on dates, keys, parent rows and totals."""
     books = Warehouse(spark, folder)

@@ -7,6 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from marginloom.jobs import catalog, dashboard, store
+from marginloom.jobs.read_only_sql import run_query
 from marginloom.jobs.refresh import Refresh
 from marginloom.operators import acquisition, customers, insights, integrity, products
 from marginloom.settings import REPORTING_PERIOD, Period
@@ -32,6 +33,13 @@ def warehouse_build(spark: SparkSession, folder: str, output: str | None = None)
     return integrity.column_profile(store.stored_tables(spark, output))
 
 
+def star_schema_build(
+    spark: SparkSession, folder: str, output: str | None = None, period: Period = REPORTING_PERIOD
+) -> DataFrame:
+    """Store the full model of thirteen tables, open it for SQL, and tally its derived columns."""
+    return store.build_star_schema(spark, folder, output or new_folder(spark, "star-schema"), period)
+
+
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of rows in each dimension and fact table."""
     return integrity.table_row_counts(store.stored_tables(spark, folder))
@@ -39,8 +47,12 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def semantic_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Make the raw tables and the semantic views available to SQL, and count the rows of each."""
-    catalog.register_views(spark, folder)
-    return catalog.view_row_counts(spark)
+    return catalog.view_row_counts(spark, folder)
+
+
+def catalog_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every column of the raw and semantic views, with its type, its nulls and about how many values."""
+    return catalog.view_profiles(spark, folder)
 
 
 def published_views(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -51,8 +63,8 @@ def published_views(spark: SparkSession, folder: str, output: str | None = None)
 
 def adhoc_view_sql(spark: SparkSession, folder: str, statement: str = CATEGORY_PROFIT_BY_YEAR) -> DataFrame:
     """The answer to any read-only SQL over the views; by default, profit per category and year."""
-    catalog.register_views(spark, folder)
-    return catalog.run_query(spark, statement)
+    with catalog.views_of(spark, folder):
+        return run_query(spark, statement)
 
 
 def dashboard_export(

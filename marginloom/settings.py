@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from decimal import Decimal
@@ -102,6 +102,24 @@ class RateCard:
     other: Decimal = Decimal("0.012")
 
 
+@dataclass(frozen=True)
+class Subjects:
+    """The products, campaigns and week in which a business expects to see each pattern."""
+
+    refunded_product: str = "PR0021"
+    low_margin_product: str = LEAD_PRODUCT
+    growing_product: str = LEAD_PRODUCT
+    seasonal_products: Sequence[str] = ("PR0093", "PR0343")
+    saturated_campaign: str = "CP0000001"
+    spiking_campaign: str = "CP0000002"
+    spike_week: date = date(2025, 4, 14)
+    cheap_campaign: str = "CP0000002"
+    premium_campaign: str = "CP0000003"
+    coupon_campaign: str = "CP0000004"
+    coupon_rival: str = "CP0000003"
+
+
+USUAL_SUBJECTS = Subjects()
 STANDARD_PRICING = PricingRules()
 STANDARD_COSTS = CostRules()
 STANDARD_RATES = RateCard()

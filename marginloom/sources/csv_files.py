@@ -41,4 +41,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str =
 def _amount(field: StructField) -> Column:
     text = F.col(field.name)
     complaint = F.raise_error(F.concat(F.lit(f"Malformed amount in {field.name}: "), text))
-    return F.when(text.isNotNull(), F.coalesce(text.try_cast(field.dataType), complaint))
+    # A cast alone would round a third decimal away, and read 1e2 as a hundred.
+    is_exact = text.rlike(rf"\A\s*[-+]?[0-9]*(\.[0-9]{{0,{field.dataType.scale}}}0*)?\s*\z")
+    return F.when(text.isNotNull(), F.coalesce(F.when(is_exact, text.try_cast(field.dataType)), complaint))

@@ -44,16 +44,24 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(
+            "set TEST_DATA_DIR to the folder that holds the sample tables sf0.01 and sf0.1", pytrace=False
+        )
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample():
     """Two years of a small store: about 15,000 orders."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample():
     """Ten times `sample`, enough to measure a model's accuracy."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -48,6 +48,20 @@ def test_validate_names_the_failed_checks_and_ends_with_status_one(empty, capsys
     assert "14 of 19 checks failed: date_coverage, subscriber_ltv90" in printed.err
 
 
+def test_unknown_subjects_fail_their_checks_one_by_one(empty, capsys):
+    subjects = ["--seasonal-products", "P1", "P2", "--spike-week", "2024-01-08"]
+    assert main(["validate-subjects", empty, *subjects]) == 1
+    printed = capsys.readouterr()
+    assert printed.out.count("FAIL") == 9
+    assert "P1 and P2 sell" in printed.out and "week of 2024-01-08" in printed.out
+    assert "9 of 9 checks failed: refund_outlier" in printed.err
+
+
+def test_job_that_writes_needs_a_place_that_lasts(awkward, capsys):
+    assert main(["run", "fact_quarantine", awkward]) == 2
+    assert "give --output" in capsys.readouterr().err
+
+
 def test_export_takes_the_brand_and_period(empty, tmp_path):
     path = tmp_path / "site" / "data.json"
     assert main(["export", empty, str(path), "--brand", "Paws", "--period", "2026-01-01", "2026-03-31"]) == 0

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginloom.jobs import catalog, dashboard, refresh, store
+from marginloom.jobs.read_only_sql import run_query
 from marginloom.operators import insights, products
 from marginloom.plans import publishing
 from marginloom.plans.definitions import definition
@@ -75,12 +76,36 @@ class TestCatalog:
             WITH days AS (SELECT * FROM analytics.daily_business_metrics)  -- it's a comment
             SELECT date_day::string, 'raw.dim_events;' FROM days ORDER BY 1 DESC;  -- the end
         """
-        days, texts = zip(*catalog.run_query(spark, statement).collect(), strict=True)
+        days, texts = zip(*run_query(spark, statement).collect(), strict=True)
         assert list(days) == sorted(days, reverse=True)
         assert set(texts) == {"raw.dim_events;"}
 
+    def test_views_can_be_listed_and_described(self, spark):
+        for statement in ("SHOW TABLES", "show all tables;"):
+            assert "analytics_customer_value" in [
+                row.tableName for row in run_query(spark, statement).collect()
+            ]
+        for statement in (
+            "DESCRIBE raw.fact_orders", "DESC `raw`.`fact_orders`", "SHOW COLUMNS IN raw.fact_orders"
+        ):
+            assert [row[0] for row in run_query(spark, statement).collect()] == SCHEMAS["fact_orders"].names
+
+    @pytest.mark.parametrize(
+        ("statement", "report"),
+        [
+            ("SELECT * FROM raw.dim_calendar", "calendar_dimension"),
+            ("SELECT * FROM raw.fact_customer_acquisition", "allocate_acquisition_cost"),
+            (
+                "SELECT DISTINCT order_id, customer_id, order_date, new_vs_returning FROM model.fact_orders",
+                "classify_orders",
+            ),
+        ],
+    )
+    def test_derived_tables_and_columns_need_not_be_stored(self, spark, awkward, statement, report):
+        assert_matches_sql(run_query(spark, statement), awkward, definition(report))
+
     def test_an_alias_named_like_a_layer_is_left_alone(self, spark):
-        assert catalog.run_query(spark, "SELECT raw.event_id FROM raw.dim_events AS raw").count() == 8
+        assert run_query(spark, "SELECT raw.event_id FROM raw.dim_events AS raw").count() == 8
 
     @pytest.mark.parametrize(
         "statement",
@@ -91,14 +116,49 @@ class TestCatalog:
             "WITH one AS (SELECT 1) INSERT INTO raw.dim_events SELECT * FROM raw.dim_events",
             "FROM raw.dim_events INSERT INTO raw.dim_events SELECT *",
             "SELECT 1) INSERT INTO raw.dim_events (SELECT * FROM raw.dim_events",
+            "CACHE TABLE raw.dim_events",
+            "EXECUTE IMMEDIATE 'DROP VIEW raw_dim_events'",
+            "SELECT java_method('java.lang.System', 'setProperty', 'a', 'b')",
+            "WITH t AS (SELECT try_reflect('java.lang.Math', 'random') AS r) SELECT (SELECT max(r) FROM t)",
+            "SELECT IDENTIFIER('ref' || 'lect')('java.lang.Math', 'random')",
+            "SELECT TRANSFORM(event_id) USING 'cat' FROM raw.dim_events",
         ],
     )
     def test_anything_but_a_query_is_refused(self, spark, statement):
         with pytest.raises(ValueError, match="read-only"):
-            catalog.run_query(spark, statement)
+            run_query(spark, statement)
         assert spark.table("raw_dim_events").count() == 8
 
 
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+def test_profile_counts_nulls_exactly_and_values_nearly(request, spark, tables):
+    folder = request.getfixturevalue(tables)
+    profile = {row[:3]: row for row in publishing.catalog_profile(spark, folder).collect()}
+    assert profile["raw", "fact_cogs", "unit_cost"].data_type == "decimal(12,2)"
+    statements = {("raw", table): f"FROM {table}" for table in STORE_TABLES}
+    statements |= {("analytics", view): definition(view) for view in SEMANTIC_VIEWS}
+    for view, statement in statements.items():
+        columns, rows = run_sql(folder, statement)
+        for at, name in enumerate(columns):
+            found, values = profile.pop((*view, name)), [row[at] for row in rows]
+            distinct = pytest.approx(len(set(values) - {None}), rel=0.05)
+            assert (found.position, found.null_count) == (at + 1, values.count(None))
+            assert found.distinct_values == (None if found.data_type == "double" else distinct)
+    assert not profile
+
+
+def test_star_schema_keeps_every_row_and_leaves_the_analytics_views_as_they_are(spark, awkward, tmp_path):
+    write_tables(tmp_path, awkward_tables(seed=1))
+    before = file_states(awkward)
+    store.build_star_schema(spark, awkward, str(tmp_path))
+    assert file_states(awkward) == before
+    for table in STORE_TABLES:
+        assert_matches_sql(spark.table(f"raw_{table}").select(SCHEMAS[table].names), awkward, f"FROM {table}")
+    assert "acquisition_event" in spark.table("raw_dim_customers").columns
+    for view in ("order_item_economics", "customer_value"):
+        assert_matches_sql(spark.table(f"analytics_{view}"), awkward, definition(view))
+
+
 def test_added_columns_of_orders_and_customers_reach_the_sql_views(spark, awkward, tmp_path):
     for table in STORE_TABLES:
         rows = read_table(spark, awkward, table).withColumn("region", F.lit(table))
@@ -176,13 +236,17 @@ def test_actions_are_ranked_by_the_profit_at_stake(spark):
         ("thinning", "2024-05-01", 1000, 1000, 300, 0, 0),
         ("thinning", "2025-05-01", 2000, 2000, 200, 0, 0),
         ("faulty", "2025-05-01", 1000, 600, 0, 400, 0),
+        ("given away", "2025-05-01", 0, 0, -25, 0, 0),
     )
-    products = frame(spark, "product_id string, product_name string", ("thinning", "Bed"), ("faulty", "Lead"))
+    names = {"thinning": "Bed", "faulty": "Lead", "given away": "Ball"}
+    products = frame(spark, "product_id string, product_name string", *names.items())
     weekly = frame(
         spark,
         "campaign_id string, campaign_name string, ad_spend decimal(22,2), new_customers long",
         ("bursty", "Burst", 1000, 100),
         ("bursty", "Burst", 6000, 200),
+        ("won one", "Thin", 9000, 1),
+        ("won nobody", "Void", 9000, 0),
     )
     campaigns = frame(
         spark,
@@ -198,13 +262,16 @@ def test_actions_are_ranked_by_the_profit_at_stake(spark):
     )
     plan = insights.recommended_actions(product_days, products, weekly, campaigns, lifetimes).collect()
     assert [(row.priority, row.action, row.subject_id, row.profit_at_stake) for row in plan] == [
-        (1, "cap_spend", "bursty", 4000),
-        (2, "restore_margin", "thinning", 400),
-        (3, "reduce_refunds", "faulty", 300),
-        (4, "rework_campaign", "losing", 200),
-        (5, "win_subscribers", "Video", 40),
+        (1, "cap_spend", "won nobody", 9000),
+        (2, "cap_spend", "won one", 8990),
+        (3, "cap_spend", "bursty", 4000),
+        (4, "restore_margin", "thinning", 400),
+        (5, "reduce_refunds", "faulty", 300),
+        (6, "rework_campaign", "losing", 200),
+        (7, "win_subscribers", "Video", 40),
+        (8, "restore_margin", "given away", 25),
     ]
-    assert plan[0].recommendation == "Keep the weekly spend of Burst under 5,200."
+    assert plan[2].recommendation == "Keep the weekly spend of Burst under 5,200."
 
 
 @pytest.mark.parametrize("tables", ["awkward", "empty"])

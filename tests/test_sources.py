@@ -75,7 +75,9 @@ class TestCsv:
         assert_same_rows(rows, [(day("2024-01-01"), 1.5, None, True), (None, None, 2, None)])
 
     # Deliberately corrupted rows, made up for the test.
-    @pytest.mark.parametrize("line", ["2024-02-30,,,", ",ten,,", ',"1,50",,', ",,1.5,", ",,,yes", ",1"])
+    @pytest.mark.parametrize(
+        "line", ["2024-02-30,,,", ",ten,,", ',"1,50",,', ",1.005,,", ",1e2,,", ",,1.5,", ",,,yes", ",1"]
+    )
     def test_value_of_the_wrong_type_fails_the_read(self, spark, tmp_path, line):
         (tmp_path / "rows.csv").write_text(f"{line}\n")
         with pytest.raises(Exception, match="Malformed (records|amount)"):
