@@ -20,7 +20,7 @@ from marginloom.llm.frames import WORD, text_or_empty
 RULES = {
     "too_few_words": "n_words < 50",
     "repeated_phrases": "100 * n_repeat_words > 50 * n_words",
-    "many_symbols": "100 * n_symbols > 10 * word_chars",
+    "many_symbols": "100 * n_symbols > 20 * n_words",
     "mostly_capitals": "100 * n_capitals > 60 * n_letters",
     "few_letters": "100 * n_letters < 50 * word_chars",
     "repeated_lines": "100 * n_dup_lines > 30 * n_lines",
