@@ -27,7 +27,9 @@ def measurements(text):
     lines = [line for line in (text or "").split("\n") if words(line)]
     phrases = list(zip(found, found[1:], found[2:]))
     frequencies = Counter(phrases)
-    repeated = {at + step for at, phrase in enumerate(phrases) if frequencies[phrase] > 1 for step in range(3)}
+    repeated = {
+        at + step for at, phrase in enumerate(phrases) if frequencies[phrase] > 1 for step in range(3)
+    }
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -106,5 +108,7 @@ def without_spans(text, spans):
 
 def conversations(rows):
     """The roles and texts of each conversation in order, from rows of id, turn, role and text."""
-    cleaned = [(nulls_last(conv_id), nulls_last(turn), role or "", text or "") for conv_id, turn, role, text in rows]
+    cleaned = [
+        (nulls_last(conv_id), nulls_last(turn), role or "", text or "") for conv_id, turn, role, text in rows
+    ]
     return {key[1]: [row[2:] for row in turns] for key, turns in groupby(sorted(cleaned), lambda row: row[0])}
