@@ -15,11 +15,13 @@ from marginloom.llm.additive_model import logistic
 
 _ITERATIONS = 50
 _SMOOTHING = 0.05
+# A dependency is believed only as far as its cases outweigh this many in which the voter ignores its parent.
+_INDEPENDENT_CASES = 20
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """`joint[y, i, j, a, b]` is the chance of label y with vote a from voter i and vote b from voter j."""
+    """`joint[y, i, j, a, b]` counts the cases of label y with vote a from voter i and vote b from voter j."""
 
     joint: np.ndarray
     parents: np.ndarray
@@ -28,9 +30,11 @@ class LabelModel:
         """The probability of label 1 for each row of votes."""
         votes, voters = votes.astype(int), np.arange(len(self.parents))
         with_parent = self.joint[:, voters, self.parents]
-        given_parent = with_parent / with_parent.sum(axis=2, keepdims=True)
+        alone = with_parent.sum(axis=3, keepdims=True)
+        given_parent = with_parent + _INDEPENDENT_CASES * alone / alone.sum(axis=2, keepdims=True)
+        given_parent /= given_parent.sum(axis=2, keepdims=True)
         # The root has no parent. Its table brings in the share of each class.
-        given_parent[:, 0] = with_parent[:, 0].sum(axis=2, keepdims=True)
+        given_parent[:, 0] = alone[:, 0]
         likelihoods = np.log(given_parent)[:, voters, votes, votes[:, self.parents]].sum(axis=2)
         return logistic(likelihoods[1] - likelihoods[0])
 
@@ -61,7 +65,7 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
     for _ in range(_ITERATIONS):
         weights = (counts * (1 - beliefs), counts * beliefs)
         together = np.stack([(either.T * weight) @ either for weight in weights]) + _SMOOTHING
-        joint = together.reshape(2, voters, 2, voters, 2).swapaxes(2, 3) / (counts.sum() + 8 * _SMOOTHING)
+        joint = together.reshape(2, voters, 2, voters, 2).swapaxes(2, 3)
         model = LabelModel(joint, _strongest_tree(joint))
         before, beliefs = beliefs, np.where(is_known, labels, model.posterior(votes))
         if np.allclose(beliefs, before, rtol=0, atol=1e-3):
