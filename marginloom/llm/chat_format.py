@@ -106,7 +106,9 @@ def format_conversations(
     def render_parts(parts: pa.StructArray) -> pa.StructArray:
         rendered = []
         for part in parts.to_pylist():
-            messages = [{"role": escape(turn["role"]), "content": escape(turn["text"])} for turn in part["turns"]]
+            messages = [
+                {"role": escape(turn["role"]), "content": escape(turn["text"])} for turn in part["turns"]
+            ]
             output = render(messages, part["first_turn"], part["length"])
             rendered.append((output.text, output.spans))
         return pa.array(rendered, _RENDERING)
@@ -176,7 +178,9 @@ def _digests(chat_format: ChatFormat, batches: Iterator[pa.RecordBatch]) -> Iter
                 learned = chat_format.unescape(part["text"][span["start"] : span["end"]])
                 counts["loss_chars"] += len(learned)
                 loss.update(learned.encode())
-        return {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **counts}
+        return {
+            "conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **counts
+        }
 
     rows = (row for batch in batches for row in batch.to_pylist())
     digests = (digest(conv_id, parts) for conv_id, parts in groupby(rows, itemgetter("conv_id")))

@@ -21,6 +21,7 @@ import operator
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import chain
 from typing import Any, NamedTuple
 
 _QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*\""""
@@ -150,7 +151,7 @@ def _as_text(value: object) -> str:
 
 def _joined(nodes: Sequence[Node]) -> list[Node]:
     joined: list[Node] = []
-    for node in (inner for outer in nodes for inner in (outer.children if outer.kind == "block" else [outer])):
+    for node in chain.from_iterable(outer.children if outer.kind == "block" else [outer] for outer in nodes):
         if node.kind == "text" and joined and joined[-1].kind == "text":
             joined[-1] = Node("text", joined[-1].value + node.value)
         elif node != Node("text", ""):

@@ -24,19 +24,23 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = _small_star(_large_star(edges))
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, node, root, root, node) AS (centre, neighbour)")
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """Each node as `centre`, with its `degree` and the `least` of itself and its neighbours."""
+    return (
+        edges.selectExpr("stack(2, node, root, root, node) AS (centre, neighbour)")
+        .groupBy("centre")
+        .agg(F.count("*").alias("degree"), F.least(F.min("neighbour"), "centre").alias("least"))
+    )
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other."""
-    nodes = _both_ways(edges).groupBy("centre").agg(F.min("neighbour").alias("least"), F.count("*").alias("degree"))
-    return nodes.where("least < centre AND degree > 1").isEmpty()
+    return _neighbourhoods(edges).where("least < centre AND degree > 1").isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to the least of itself and its neighbours."""
-    least = _both_ways(edges).groupBy("centre").agg(F.least(F.min("neighbour"), "centre")).toDF("root", "least")
+    least = _neighbourhoods(edges).select(F.col("centre").alias("root"), "least")
     return lookup(edges, least, ["root"]).select("node", F.col("least").alias("root"))
 
 

@@ -21,12 +21,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from marginloom.llm.arrays import list_array, offsets_of
+from marginloom.llm.census import Census
 from marginloom.llm.components import connected_components
 from marginloom.llm.frames import stored, unused_name
 from marginloom.llm.pigeonhole import Partitions
-from marginloom.llm.shards import NO_ID, SHARD_BYTES, Census, Shard, Shards, text_digest
+from marginloom.llm.shards import NO_ID, SHARD_BYTES, Shard, Shards, text_digest
 from marginloom.llm.shingles import hashed_shingles, numbered_shingles
 from marginloom.operators.relational import lookup, never_broadcast
 from marginloom.sources.scratch import checkpoint, scratch_folder
@@ -60,7 +62,7 @@ class JaccardJoin:
         with self._candidates(docs) as (nodes, members):
             roots = self._components(members)
             nodes = lookup(nodes, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
-            smallest = nodes.groupBy("root").agg(F.nullif(F.min("doc_id"), F.lit(NO_ID)).alias("component_id"))
+            smallest = nodes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
             found = lookup(nodes, smallest, ["root"]).select("digest", "n_shingles", "component_id")
             return _spread_over_copies(docs, stored(found, "near-duplicate-groups"), "component_id")
 
@@ -71,7 +73,6 @@ class JaccardJoin:
         A group of near copies has links in the square of its size, which `groups` avoids.
         """
         with self._candidates(docs) as (nodes, members):
-            nodes = nodes.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
             tiles = self._against_cell(members.withColumns({"root": F.col("node"), "asks": F.lit(True)}))
             links = self._verify(tiles, every_pair=True).distinct()
             for end, name in (("node", "first"), ("partner", "second")):
@@ -90,7 +91,9 @@ class JaccardJoin:
         original = unused_name(docs, "original")
         grouped = self.groups(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias(original)))
         kept = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        return kept.select([name if name == "text" else F.col(original)[name].alias(name) for name in docs.columns])
+        return kept.select(
+            [name if name == "text" else F.col(original)[name].alias(name) for name in docs.columns]
+        )
 
     @property
     def _ratio(self) -> Fraction:
@@ -110,7 +113,7 @@ class JaccardJoin:
         counts = census.take(shards, signatures)
         with scratch_folder(docs.sparkSession, "jaccard-join") as folder:
             nodes = shards.visit_with(counts, lambda shard, mail: self._probe(shard, census, mail), _NODES)
-            nodes = stored(nodes, "nodes", folder)
+            nodes = stored(nodes.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))), "nodes", folder)
             texts = never_broadcast(nodes.where(F.col("text").isNotNull()).select("node", "text"))
             members = lookup(_cells(nodes.select("node", F.inline("postings"))), texts, ["node"])
             sizes = members.groupBy("cell").agg(self._block_count().alias("blocks"))
@@ -123,6 +126,7 @@ class JaccardJoin:
         counts, *fields = partitions.postings(
             census.counts(mail, partitions.wholes), census.counts(mail, partitions.deletions)
         )
+        postings = pa.StructArray.from_arrays(fields, ["signature", "holds", "wants"])
         return pa.table(
             {
                 "digest": shard.texts["digest"],
@@ -130,7 +134,7 @@ class JaccardJoin:
                 "text": pc.if_else(counts > 0, shard.texts["text"], None),
                 "node": (shard.number << 32) + np.arange(len(counts)),
                 "n_shingles": sets.sizes,
-                "postings": list_array(pa.StructArray.from_arrays(fields, ["signature", "holds", "wants"]), counts),
+                "postings": list_array(postings, counts),
             }
         )
 
@@ -144,7 +148,11 @@ class JaccardJoin:
         # Dealt into blocks in two different ways, a group of near copies comes out connected.
         deals = F.explode(F.sequence(F.lit(0), (F.col("blocks") > 1).cast("int")))
         blocks = members.withColumn("row", deals).withColumns(
-            {"column": F.pmod(F.xxhash64("node", "row"), "blocks"), "root": F.col("node"), "asks": F.lit(True)}
+            {
+                "column": F.pmod(F.xxhash64("node", "row"), "blocks"),
+                "root": F.col("node"),
+                "asks": F.lit(True),
+            }
         )
         roots = connected_components(self._verify(blocks).drop("similarity"))
 
@@ -181,7 +189,7 @@ class JaccardJoin:
         return (
             tiles.select(*tile, "root", "asks", "text")
             .groupBy(tile)
-            .applyInArrow(lambda rows: self._links(rows, every_pair), "node long, partner long, similarity double")
+            .applyInArrow(lambda rows: self._links(rows, every_pair), from_arrow_schema(_LINKS))
         )
 
     def _links(self, tile: pa.Table, every_pair: bool) -> pa.Table:
@@ -224,8 +232,8 @@ def _cells(postings: DataFrame) -> DataFrame:
         .where("wanted != 0 AND list != last")
         .drop("last")
     )
-    listed = lookup(postings, never_broadcast(lists), ["signature"]).where("wants != 0 OR (holds & wanted) != 0")
-    listed = checkpoint(listed.select("list", "node").distinct())
+    listed = lookup(postings, never_broadcast(lists), ["signature"])
+    listed = checkpoint(listed.where("wants != 0 OR (holds & wanted) != 0").select("list", "node").distinct())
     least = listed.groupBy("node").agg(F.min("list").alias("least"))
     pools = lookup(listed, least, ["node"]).groupBy("list").agg(F.min("least").alias("cell"))
     return lookup(listed, pools, ["list"]).select("cell", "node").distinct()

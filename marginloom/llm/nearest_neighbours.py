@@ -16,12 +16,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from marginloom.llm.arrays import binary_array, text_bytes
 from marginloom.llm.frames import prepare_workers, stored
 
 _QUERY_BITS = 4
-_FOUND = pa.schema({"query_id": pa.int64(), "variant": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_FOUND = pa.schema(
+    {"query_id": pa.int64(), "variant": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
+)
 
 
 @dataclass(frozen=True)
@@ -96,7 +99,7 @@ def search(
         return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
     tile = ["query_block", "row_block"]
-    rows = index.rows.withColumn("row_block", one_of(row_blocks)).withColumn("query_block", all_of(query_blocks))
+    rows = index.rows.withColumn("row_block", one_of(row_blocks))
     # The variant keeps apart the results of different vectors that came under one id.
     queries = queries.withColumns({"variant": F.xxhash64("embedding"), "query_block": one_of(query_blocks)})
 
@@ -108,8 +111,8 @@ def search(
     return (
         queries.withColumn("row_block", all_of(row_blocks))
         .groupBy(tile)
-        .cogroup(rows.groupBy(tile))
-        .applyInArrow(search_tile, "query_id long, variant long, vec_id long, score double")
+        .cogroup(rows.withColumn("query_block", all_of(query_blocks)).groupBy(tile))
+        .applyInArrow(search_tile, from_arrow_schema(_FOUND))
         .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )

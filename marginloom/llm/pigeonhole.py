@@ -22,7 +22,7 @@ _BAND_FLOORS = 3 ** np.arange(21)
 
 
 class Postings(NamedTuple):
-    """Entries of inverted lists, by set: which kind of signature the set `holds` and which kinds it `wants`."""
+    """Entries of inverted lists, by set: the kind of signature that it `holds`, and the kinds it `wants`."""
 
     counts: np.ndarray
     signatures: np.ndarray
@@ -84,7 +84,9 @@ class Partitions:
         wants = np.concatenate([wanted_by_whole, WHOLE * (probes[slots] == 2)]).astype(np.int8)
         owner = self._set[entry[np.concatenate([wholes, slots])]]
         order = np.argsort(owner, kind="stable")
-        return Postings(np.bincount(owner, minlength=self._set_count), signatures[order], holds[order], wants[order])
+        return Postings(
+            np.bincount(owner, minlength=self._set_count), signatures[order], holds[order], wants[order]
+        )
 
     def _allocate(self, entry: np.ndarray, exact_costs: np.ndarray, near_costs: np.ndarray) -> np.ndarray:
         """0, 1 or 2 probes per slot: each entry buys its cheapest, a slot's second only after its first."""

@@ -101,7 +101,10 @@ def _repeated_share(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def _character_shares(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     code_points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
     kinds, offsets = _kind_table().take(code_points, mode="clip"), arrays.offsets_of(lengths).tolist()
-    counts = [np.bincount(kinds[start:end], minlength=len(_CHARACTER_KINDS)) for start, end in zip(offsets, offsets[1:])]
+    counts = [
+        np.bincount(kinds[start:end], minlength=len(_CHARACTER_KINDS))
+        for start, end in zip(offsets, offsets[1:])
+    ]
     return np.reshape(counts, (-1, len(_CHARACTER_KINDS))) / np.maximum(lengths, 1)[:, None]
 
 

@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 
 from marginloom.llm import arrays
 from marginloom.llm.arrays import GOLDEN_RATIO, Slices, offsets_of, owners, ranges, runs, text_bytes
+from marginloom.llm.census import Census
 from marginloom.llm.deep_shallow import sort_suffixes
 from marginloom.llm.frames import batch_function, stored, unused_name
 from marginloom.llm.shards import (
     SHARD_BYTES,
-    Census,
     Shard,
     Shards,
     parcels,

@@ -1,4 +1,4 @@
-"""A corpus's distinct texts, dealt into shards that fit a task, and fingerprints counted across them.
+"""A corpus's distinct texts, dealt into shards that fit a task.
 
 Deduplication visits every text several times. Within one query, all visits read the same shuffle of the
 shards, and only what the shards have to tell one another travels in between.
@@ -11,20 +11,18 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginloom.llm.arrays import binary_array, offsets_of, owners, runs, text_bytes
+from marginloom.llm.arrays import runs
 from marginloom.llm.frames import prepare_workers
 
 SHARD_BYTES = 2 << 20
 # What stands for a null id, so that it ranks after all others.
 NO_ID = (1 << 63) - 1
 
-_FINGERPRINTS_PER_BUCKET = 1 << 20
 _REMEMBERED_TEXTS = 100_000
 
 
@@ -64,7 +62,9 @@ class Shards:
         prepare_workers(spark)
         total_bytes = docs.agg(F.sum(F.length(utf8_bytes()))).first()[0] or 0
         count = max(math.ceil(total_bytes / shard_bytes), 2 * spark.sparkContext.defaultParallelism)
-        rows = docs.select(text_digest().alias("digest"), ranking_id().alias("doc_id"), utf8_bytes().alias("text"))
+        rows = docs.select(
+            text_digest().alias("digest"), ranking_id().alias("doc_id"), utf8_bytes().alias("text")
+        )
         rows = rows.mapInArrow(_without_known_copies, rows.schema)
         return cls(rows.withColumn("shard", F.pmod(F.hash("digest"), F.lit(count))), total_bytes)
 
@@ -72,70 +72,14 @@ class Shards:
         """What `work` makes of each shard."""
         return self.rows.groupBy("shard").applyInArrow(lambda rows: work(_shard(rows)), schema)
 
-    def visit_with(self, mail: DataFrame, work: Callable[[Shard, pa.Table], pa.Table], schema: str) -> DataFrame:
+    def visit_with(
+        self, mail: DataFrame, work: Callable[[Shard, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
         """What `work` makes of each shard together with the rows of `mail` that name it as their `shard`."""
         both = self.rows.groupBy("shard").cogroup(mail.groupBy("shard"))
         return both.applyInArrow(lambda rows, received: work(_shard(rows), received), schema)
 
 
-@dataclass(frozen=True)
-class Census:
-    """Counts how often the shards' 64-bit fingerprints occur in the whole corpus.
-
-    Fingerprints are primary or secondary, and a secondary one is of interest only if it equals a primary
-    one. A shard sends each of its own once, as 31 bits and the choice of a bucket, and hears back only about
-    those that recur. Fingerprints that agree in those bits are counted together: a count is rarely too high,
-    never too low, and the same for every shard that asks.
-    """
-
-    buckets: int
-
-    @classmethod
-    def for_about(cls, fingerprints: float, shards: Shards) -> Census:
-        """A census whose buckets fit a task if there are that many fingerprints."""
-        tasks = shards.rows.sparkSession.sparkContext.defaultParallelism
-        return cls(max(math.ceil(fingerprints / _FINGERPRINTS_PER_BUCKET), 2 * tasks))
-
-    def take(self, shards: Shards, fingerprints: Callable[[Shard], tuple[np.ndarray, ...]]) -> DataFrame:
-        """The mail that tells each shard about its primary and, if it gives any, secondary fingerprints."""
-
-        def report(shard: Shard) -> pa.Table:
-            kinds = [self._keys(values) | kind for kind, values in enumerate(fingerprints(shard))]
-            keys = np.sort(np.concatenate(kinds))
-            firsts, counts = runs(keys)
-            keys = keys[firsts]
-            sent = parcels("bucket", keys >> 32, keys=keys.astype(np.uint32), counts=counts.astype(np.uint32))
-            return sent.append_column("shard", pa.array(np.full(len(sent), shard.number, np.int32)))
-
-        reports = shards.visit(report, "bucket int, keys binary, counts binary, shard int")
-        return reports.groupBy("bucket").applyInArrow(_count, "shard int, keys binary, counts binary, bucket int")
-
-    def counts(self, mail: pa.Table, fingerprints: np.ndarray) -> np.ndarray:
-        """A row of primary and one of secondary occurrences. Both are 0 for what does not recur."""
-        keys, parcel = unpack(mail["keys"], np.uint32)
-        known = pa.array(mail["bucket"].to_numpy().astype(np.uint64)[parcel] << 32 | keys)
-        places = pc.index_in(self._keys(fingerprints), known).fill_null(len(known)).to_numpy()
-        counts = np.append(unpack(mail["counts"], np.uint32)[0], [0, 0]).reshape(-1, 2)
-        return counts.take(places, axis=0).T
-
-    def _keys(self, fingerprints: np.ndarray) -> np.ndarray:
-        """The bucket in the upper half, and in the lower one 31 bits and room for the kind."""
-        return ((fingerprints >> 32) * self.buckets >> 32 << 32) | (fingerprints & 0xFFFFFFFE)
-
-
-def parcels(address: str, sorted_addresses: np.ndarray, **contents: np.ndarray) -> pa.Table:
-    """One row per address, holding its records as raw bytes. A row each would be several times larger."""
-    firsts, lengths = runs(sorted_addresses)
-    packed = {name: binary_array(values, offsets_of(lengths)) for name, values in contents.items()}
-    return pa.table({address: sorted_addresses[firsts].astype(np.int32), **packed})
-
-
-def unpack(column: pa.ChunkedArray, dtype: np.dtype | type) -> tuple[np.ndarray, np.ndarray]:
-    """The records in a column of parcels, and the row that each came in."""
-    data, offsets = text_bytes(column)
-    return data.view(dtype), owners(np.diff(offsets) // np.dtype(dtype).itemsize)
-
-
 def _without_known_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pass a text on only under a smaller id than before, so at most once a batch and mostly once a task."""
     sent: dict[bytes, int] = {}
@@ -154,23 +98,3 @@ def _shard(rows: pa.Table) -> Shard:
     order = pc.sort_indices(rows, [("digest", "ascending"), ("doc_id", "ascending")])
     firsts, _ = runs(rows["digest"].take(order).to_numpy())
     return Shard(rows["shard"][0].as_py(), rows.select(["digest", "doc_id", "text"]).take(order.take(firsts)))
-
-
-def _count(reports: pa.Table) -> pa.Table:
-    reports = reports.sort_by("shard")
-    keys, parcel = unpack(reports["keys"], np.uint32)
-    # Sorting keys and places as one number is several times faster than `argsort`.
-    merged = np.sort(keys.astype(np.int64) << 31 | np.arange(len(keys)))
-    order, is_secondary = merged & 0x7FFFFFFF, merged >> 31 & 1
-    counts = text_bytes(reports["counts"])[0].view(np.uint32)[order]
-    firsts, lengths = runs(merged >> 32)
-    total = np.add.reduceat(counts, firsts, dtype=np.int64)
-    secondary = np.add.reduceat(counts * is_secondary, firsts)
-
-    fingerprint = np.empty(len(keys), np.int64)
-    fingerprint[order] = owners(lengths)
-    told = np.flatnonzero(((total > 1) & (total > secondary))[fingerprint])
-    total, secondary = total[fingerprint[told]], secondary[fingerprint[told]]
-    both = np.stack([total - secondary, secondary], axis=1).clip(max=0xFFFFFFFF).astype(np.uint32)
-    mail = parcels("shard", reports["shard"].to_numpy()[parcel[told]], keys=keys[told] & 0xFFFFFFFE, counts=both)
-    return mail.append_column("bucket", pa.repeat(reports["bucket"][0], len(mail)))

@@ -35,7 +35,8 @@ def numbered_shingles(texts: pa.ChunkedArray, width: int) -> ShingleSets:
     data, offsets = _lower_case(texts)
     inside = arrays.in_words(data)
     words = arrays.stretches(inside, offsets)
-    windows, counts = _windows(1 + _numbers(data[inside], arrays.offsets_of(words.lengths)), words.counts, width)
+    word_numbers = 1 + _numbers(data[inside], arrays.offsets_of(words.lengths))
+    windows, counts = _windows(word_numbers, words.counts, width)
     return _sets(_numbers(windows, np.arange(len(windows) + 1)), counts)
 
 

@@ -95,7 +95,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _learn_lexicons(known: DataFrame, max_terms: int) -> dict[str, list[str]]:
     terms = _telling_terms(known, max_terms)
-    return learn_lexicons(terms, *_collect_sparse(known, lambda bags: bags.hits(pa.array(terms, pa.string()))))
+    hits, word_counts, labels = _collect_sparse(known, lambda bags: bags.hits(terms))
+    return learn_lexicons(terms, hits, word_counts, labels)
 
 
 def _voting_patterns(rows: DataFrame, voters: Voters) -> pa.Table:
@@ -116,7 +117,9 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
             is_toxic = batch["label"].to_numpy() > 0.5
             for terms, (text, term, count) in WordBags(batch["text"]).term_spread():
                 uses, toxic = np.minimum(count, _MOST_FROM_ONE_TEXT), is_toxic[text]
-                tallies = [np.bincount(term, value, len(terms)) for value in (toxic, uses * toxic, uses * ~toxic)]
+                tallies = [
+                    np.bincount(term, value, len(terms)) for value in (toxic, uses * toxic, uses * ~toxic)
+                ]
                 columns = [terms, *(values.astype(np.int64) for values in tallies)]
                 yield pa.record_batch(columns, ["term", "texts", "toxic", "clean"])
 
@@ -143,7 +146,7 @@ def _features(bags: WordBags, voters: Voters, terms: Sequence[str]) -> Hits:
     def level(hits: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         return np.minimum(density(hits, word_counts) / (2 * DENSE_LEVEL), 1)
 
-    text, term, count = bags.hits(pa.array(terms, pa.string()))
+    text, term, count = bags.hits(terms)
     votes, hits = voters.poll(bags)
     evidence = np.hstack([level(hits, bags.word_counts[:, None]), votes])
     rows, columns = np.nonzero(evidence)
@@ -167,20 +170,22 @@ def _collect_sparse(
         counts = arrays.list_array(count[order].astype(np.float32), lengths)
         return pa.StructArray.from_arrays([bags.word_counts, terms, counts], ["words", "terms", "counts"])
 
-    row = batch_function(by_row, "struct<words: long, terms: array<int>, counts: array<float>>")(F.col("text"))
-    rows = sample.withColumn("row", row).select("doc_id", "label", "row.*").toArrow().sort_by("doc_id")
+    sparse_row = batch_function(by_row, "struct<words: long, terms: array<int>, counts: array<float>>")
+    measured = sample.withColumn("row", sparse_row(F.col("text")))
+    rows = measured.select("doc_id", "label", "row.*").toArrow().sort_by("doc_id")
     text = arrays.owners(pc.list_value_length(rows["terms"]).to_numpy())
     hits = Hits(text, *(pc.list_flatten(rows[name]).to_numpy() for name in ("terms", "counts")))
     return hits, rows["words"].to_numpy(), rows["label"].to_numpy()
 
 
 def _fit_logistic(features: Hits, targets: np.ndarray, shrinkage: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights and intercept by AdaGrad. No weight is negative: adding abuse never makes a text look better."""
+    """Weights and intercept by RMSprop. No weight is negative: more abuse never makes a text look better."""
     text, feature, value = features
     parameters, energy = np.zeros(len(shrinkage) + 1), np.full(len(shrinkage) + 1, 1e-9)
     weights = parameters[:-1]
     for _ in range(_GRADIENT_STEPS):
-        errors = logistic(parameters[-1] + np.bincount(text, weights[feature] * value, len(targets))) - targets
+        log_odds = parameters[-1] + np.bincount(text, weights[feature] * value, len(targets))
+        errors = logistic(log_odds) - targets
         slopes = np.bincount(feature, errors[text] * value, len(weights)) + shrinkage * weights
         gradient = np.append(slopes, errors.sum())
         energy = 0.98 * energy + gradient**2

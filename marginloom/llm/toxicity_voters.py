@@ -70,11 +70,11 @@ class WordBags:
         self._text, self._word, self._count = arrays.distinct_within(tokens, words.counts)
         self._views = [self._words, *map(self._stems, STEM_LENGTHS)]
 
-    def hits(self, terms: pa.Array) -> Hits:
+    def hits(self, terms: Sequence[str]) -> Hits:
         """Where the given distinct terms occur."""
-        found = []
+        known, found = pa.array(terms, pa.string()), []
         for view in self._views:
-            term = pc.index_in(view, terms).fill_null(-1).to_numpy()[self._word]
+            term = pc.index_in(view, known).fill_null(-1).to_numpy()[self._word]
             entries = np.flatnonzero(term >= 0)
             found.append((self._text[entries], term[entries], self._count[entries]))
         return Hits(*map(np.concatenate, zip(*found)))
@@ -137,7 +137,8 @@ class Voters:
             for pattern in self.patterns.values()
         ]
         dense = is_dense(hits[:, len(written) :], bags.word_counts[:, None])
-        return np.column_stack([hits[:, : len(written)] > 0, dense, *matches]), np.column_stack([hits, *matches])
+        votes = np.column_stack([hits[:, : len(written)] > 0, dense, *matches])
+        return votes, np.column_stack([hits, *matches])
 
 
 def learn_lexicons(
