@@ -64,7 +64,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each is written to the shared folder and read from there by the next."""
+    """Apply the stages to `documents`. Each is written to the shared folder, where the next reads it."""
     docs, folder = read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus-pipeline")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name, folder)
