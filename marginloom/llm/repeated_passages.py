@@ -22,31 +22,32 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from marginloom.llm import arrays
 from marginloom.llm.arrays import GOLDEN_RATIO, Slices, offsets_of, owners, ranges, runs, text_bytes
 from marginloom.llm.census import Census
 from marginloom.llm.deep_shallow import sort_suffixes
 from marginloom.llm.frames import batch_function, stored, unused_name
-from marginloom.llm.shards import (
-    SHARD_BYTES,
-    Shard,
-    Shards,
-    parcels,
-    ranking_id,
-    text_digest,
-    unpack,
-    utf8_bytes,
-)
+from marginloom.llm.shards import SHARD_BYTES, Shard, Shards, ranking_id, text_digest, utf8_bytes
 from marginloom.operators.relational import lookup
 
 _WINDOWS_PER_PIECE = 64
 _WINDOWS_IN_CACHE = 1 << 15
-# A place is a shard's number times 2 ** 32 plus a position in its bytes. A row without an id holds no piece
-# but findings on their way to a shard.
-_TRAFFIC = "bucket int, family int, doc_id long, place long, content binary"
-# So many windows from `start` on are repeats or, if `like` is not -1, share the fate of the window there.
-_FINDING = np.dtype([("start", np.int32), ("windows", np.int32), ("like", np.int32)])
+# A place is a shard's number times 2 ** 32 plus a position in its bytes. A row without content is no piece
+# but a finding on its way home: so many `windows` from its place on are repeats, or that window `follows`
+# the fate of the one at another position.
+_TRAFFIC = pa.schema(
+    {
+        "bucket": pa.int32(),
+        "family": pa.int32(),
+        "doc_id": pa.int64(),
+        "place": pa.int64(),
+        "windows": pa.int32(),
+        "follows": pa.int32(),
+        "content": pa.binary(),
+    }
+)
 
 
 def find_repeated_spans(
@@ -66,10 +67,14 @@ def find_repeated_spans(
     finder = _Finder(min_bytes, census, buckets, pieces_per_salt)
 
     counts = census.take(shards, lambda shard: (finder.pieces(*text_bytes(shard.texts["text"]))[0],))
-    traffic = shards.visit_with(counts, finder.send_pieces, _TRAFFIC)
+    traffic = shards.visit_with(counts, finder.send_pieces, from_arrow_schema(_TRAFFIC).toDDL())
     for _ in range(2):
-        traffic = traffic.groupBy("bucket").applyInArrow(lambda rows: finder.sort_bucket(rows), _TRAFFIC)
-    findings = traffic.select(F.shiftright("place", 32).cast("int").alias("shard"), "content")
+        traffic = traffic.groupBy("bucket").applyInArrow(
+            lambda rows: finder.sort_bucket(rows), traffic.schema
+        )
+    findings = traffic.select(
+        F.shiftright("place", 32).cast("int").alias("shard"), "place", "windows", "follows"
+    )
     schema = "digest binary, doc_id long, spans array<struct<start: int, end: int>>"
     originals = stored(shards.visit_with(findings, finder.merge_spans, schema), "repeated-spans")
 
@@ -84,7 +89,7 @@ def find_repeated_spans(
 
 
 def kept_bytes(whole_characters: bool = False) -> Column:
-    """The bytes of `text` outside `repeated_spans`, if asked without the rests of characters that were cut."""
+    """The bytes of `text` outside `repeated_spans`, if asked without the rests of split characters."""
 
     def keep(text: bytes, spans: list[dict]) -> bytes:
         bounds = [0, *(span[side] for span in spans for side in ("start", "end")), len(text)]
@@ -138,22 +143,24 @@ class _Finder:
         return arrays.scramble(np.repeat(np.concatenate(anchors), parts)), starts, windows
 
     def send_pieces(self, shard: Shard, mail: pa.Table) -> pa.Table:
-        """The pieces whose anchor recurs. A family is an anchor and a salt, and odd if there are more salts."""
+        """The pieces whose anchor recurs. A family is an anchor and a salt, and odd if others exist."""
         data, offsets = text_bytes(shard.texts["text"])
         anchors, starts, windows = self.pieces(data, offsets)
         occurrences = self.census.counts(mail, anchors)[0]
         recurs = occurrences > 1
-        starts, windows = starts[recurs], windows[recurs]
+        starts, windows, occurrences = starts[recurs], windows[recurs], occurrences[recurs]
         places = (shard.number << 32) + starts
-        salts = (-(-occurrences[recurs] // self.pieces_per_salt)).astype(np.uint64)
+        # The second sort gets a window from every salt, so at the very largest both share the load evenly.
+        per_salt = np.maximum(self.pieces_per_salt, np.sqrt(occurrences))
+        salts = np.ceil(occurrences / per_salt).astype(np.uint64)
         families = arrays.scramble(anchors[recurs] + arrays.scramble(places) % salts) << 1 | (salts > 1)
         doc_ids = shard.texts["doc_id"].to_numpy()[offsets.searchsorted(starts, side="right") - 1]
-        return self._traffic(families, doc_ids, places, _cut_out(data, starts, windows + self.width - 1))
+        return self._pieces(families, doc_ids, places, _cut_out(data, starts, windows + self.width - 1))
 
     def sort_bucket(self, traffic: pa.Table) -> pa.Table:
         """Turn pieces into findings, and into single windows where other salts have a say too."""
-        passing = traffic.filter(traffic["doc_id"].is_null())
-        pieces = traffic.filter(traffic["doc_id"].is_valid()).sort_by("family")
+        passing = traffic.filter(traffic["content"].is_null())
+        pieces = traffic.filter(traffic["content"].is_valid()).sort_by("family")
         if not pieces:
             return passing
         data, offsets = text_bytes(pieces["content"])
@@ -170,7 +177,7 @@ class _Finder:
         marked = np.zeros(len(data), bool)
         marked[suffixes[is_repeat]] = True
         repeats = arrays.stretches(marked, offsets)
-        found = self._findings(repeats.starts + shifts[piece_at[repeats.starts]], repeats.lengths, -1)
+        found = self._findings(repeats.starts + shifts[piece_at[repeats.starts]], windows=repeats.lengths)
 
         undecided = np.flatnonzero(~is_repeat & (families & 1 == 1)[piece])
         places = suffixes[undecided] + shifts[piece[undecided]]
@@ -180,18 +187,21 @@ class _Finder:
     def merge_spans(self, shard: Shard, mail: pa.Table) -> pa.Table:
         """Each text's digest, id and spans."""
         offsets = text_bytes(shard.texts["text"])[1]
-        findings = unpack(mail["content"], _FINDING)[0]
-        repeats, followers = findings[findings["like"] < 0], findings[findings["like"] >= 0]
+        repeats, followers = (mail.filter(mail[kind].is_valid()) for kind in ("windows", "follows"))
         marked = np.zeros(offsets[-1], bool)
-        marked[ranges(repeats["start"], repeats["windows"])] = True
-        marked[followers["start"]] = marked[followers["like"]]
+        marked[ranges(repeats["place"].to_numpy() & 0xFFFFFFFF, repeats["windows"].to_numpy())] = True
+        marked[followers["place"].to_numpy() & 0xFFFFFFFF] = marked[followers["follows"].to_numpy()]
         firsts = arrays.stretches(marked, offsets)
         for step in range(self.width - 1):
             marked[firsts.starts + firsts.lengths + step] = True
         spans = arrays.stretches(marked, offsets)
         starts = (spans.starts - np.repeat(offsets[:-1], spans.counts)).astype(np.int32)
-        bounds = pa.StructArray.from_arrays([starts, starts + spans.lengths.astype(np.int32)], ["start", "end"])
-        return shard.texts.drop_columns("text").append_column("spans", arrays.list_array(bounds, spans.counts))
+        bounds = pa.StructArray.from_arrays(
+            [starts, starts + spans.lengths.astype(np.int32)], ["start", "end"]
+        )
+        return shard.texts.drop_columns("text").append_column(
+            "spans", arrays.list_array(bounds, spans.counts)
+        )
 
     def _anchors(self, data: np.ndarray) -> np.ndarray:
         """For every window, the least hash of its strings of about half its length."""
@@ -208,7 +218,12 @@ class _Finder:
         return least
 
     def _finalists(
-        self, data: np.ndarray, starts: np.ndarray, strings: np.ndarray, doc_ids: np.ndarray, places: np.ndarray
+        self,
+        data: np.ndarray,
+        starts: np.ndarray,
+        strings: np.ndarray,
+        doc_ids: np.ndarray,
+        places: np.ndarray,
     ) -> tuple[pa.Table, pa.Table]:
         """One window per string and shard for the second sort, and word that its equals there follow it."""
         order = np.lexsort((places, strings))
@@ -216,27 +231,29 @@ class _Finder:
         leaders = order[firsts]
         widths = np.full(len(leaders), self.width)
         families = arrays.hash_slices(data, Slices(starts[leaders], widths, np.array([len(leaders)]))) << 1
-        windows = self._traffic(families, doc_ids[leaders], places[leaders], _cut_out(data, starts[leaders], widths))
+        windows = self._pieces(
+            families, doc_ids[leaders], places[leaders], _cut_out(data, starts[leaders], widths)
+        )
         leader = np.repeat(leaders, sizes)
         follows = order != leader
-        return windows, self._findings(places[order[follows]], 1, places[leader[follows]] & 0xFFFFFFFF)
-
-    def _findings(self, places: np.ndarray, windows: np.ndarray | int, like: np.ndarray | int) -> pa.Table:
-        findings = np.empty(len(places), _FINDING)
-        findings["start"], findings["windows"], findings["like"] = places & 0xFFFFFFFF, windows, like
-        order = np.argsort(places)
-        packed = parcels("shard", places[order] >> 32, content=findings[order])
-        shard_places = packed["shard"].to_numpy().astype(np.int64) << 32
-        nobody = pa.nulls(len(packed), pa.int64())
-        return self._traffic(arrays.scramble(shard_places), nobody, shard_places, packed["content"])
-
-    def _traffic(
-        self, families: np.ndarray, doc_ids: np.ndarray | pa.Array, places: np.ndarray, content: pa.Array
+        return windows, self._findings(places[order[follows]], follows=places[leader[follows]] & 0xFFFFFFFF)
+
+    def _pieces(
+        self, families: np.ndarray, doc_ids: np.ndarray, places: np.ndarray, content: pa.Array
     ) -> pa.Table:
-        buckets = ((families >> 32) * self.buckets >> 32).astype(np.int32)
         # Within a bucket, 16 bits tell most families apart, and sorting two together does no harm.
-        columns = [buckets, (families & 0xFFFF).astype(np.int32), doc_ids, places, content]
-        return pa.table(columns, ["bucket", "family", "doc_id", "place", "content"])
+        return self._traffic(
+            families, family=families & 0xFFFF, doc_id=doc_ids, place=places, content=content
+        )
+
+    def _findings(self, places: np.ndarray, **finding: np.ndarray) -> pa.Table:
+        return self._traffic(arrays.scramble(places >> 32), place=places, **finding).sort_by("place")
+
+    def _traffic(self, hashes: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.Table:
+        columns["bucket"] = (hashes >> 32) * self.buckets >> 32
+        return pa.table(
+            [columns.get(name, pa.nulls(len(hashes))) for name in _TRAFFIC.names], schema=_TRAFFIC
+        )
 
 
 def _cut_out(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
