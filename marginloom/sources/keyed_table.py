@@ -147,7 +147,7 @@ class KeyedTable:
         self._write(rows if start else rows.where(~F.col(_DELETED)), snapshot)
 
     def _write(self, rows: DataFrame, layer: _Layer) -> None:
-        writer = in_buckets(rows, self.keys).write
+        writer = in_buckets(rows, self.found_by).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(layer.folder, mode="overwrite", compression="zstd")
         self._own_folders.add(layer.folder)
