@@ -17,10 +17,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginloom.llm.arrays import binary_array
 from marginloom.llm.frames import batch_function, text_or_empty
 from marginloom.llm.word_memo import SPLIT_PATTERN, WordMemo, broadcast_vocabulary
 
-_BITS = [1 << place for place in range(256)]
+_BITS = [1 << place for place in reversed(range(256))]
 
 
 def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -37,47 +38,63 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
 def decode_documents(rows: DataFrame, ranks_path: str) -> DataFrame:
     """Add `decoded`, the bytes of `token_ids`. It is null if they are null or hold an unknown id."""
     ranks = broadcast_vocabulary(rows.sparkSession, ranks_path)
+    decode = batch_function(lambda ids: _decode(ranks.value, ids), "binary")
+    return rows.withColumn("decoded", decode(F.col("token_ids")))
 
-    def decode(ids: pa.ListArray) -> pa.Array:
-        tokens, known_ids = _vocabulary(ranks.value)
-        pieces = pa.ListArray.from_arrays(ids.offsets, tokens.take(pc.index_in(ids.values, known_ids)))
-        return pc.if_else(ids.is_valid(), pc.binary_join(pieces, b""), None)
 
-    return rows.withColumn("decoded", batch_function(decode, "binary")(F.col("token_ids")))
+def encode_and_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """Both steps in one visit to Python, as the struct `round_trip`.
+
+    It holds the `packed_ids`, as little-endian unsigned 32-bit integers, and their `decoded` bytes.
+    """
+    ranks = broadcast_vocabulary(docs.sparkSession, ranks_path)
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = _encoder(ranks.value).encode(texts)
+        packed = binary_array(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy().astype(int))
+        return pa.StructArray.from_arrays([packed, _decode(ranks.value, ids)], ["packed_ids", "decoded"])
+
+    round_trip = batch_function(there_and_back, "struct<packed_ids: binary, decoded: binary>")
+    return docs.withColumn("round_trip", round_trip(text_or_empty()))
 
 
 class RankQueue:
     """Positions waiting to be merged, in one bucket per rank.
 
     A bitmap marks the buckets that hold something, in words of 256 bits, and a summary marks the words
-    that are not zero. Two find-first-set steps thus give the lowest rank.
+    that are not zero. Two find-first-set steps thus give the lowest rank. Both start at their highest
+    bit, which is the end that Python finds fastest.
     """
 
     def __init__(self, rank_count: int):
         self._buckets: list[list[int]] = [[] for _ in range(rank_count)]
         self._words = [0] * (rank_count // 256 + 1)
+        self._word_bits = [1 << place for place in reversed(range(len(self._words)))]
         self._summary = 0
 
     def push(self, rank: int, position: int) -> None:
         """Add a position to the bucket of its rank."""
         heappush(self._buckets[rank], position)
-        self._words[rank >> 8] |= _BITS[rank & 255]
-        self._summary |= 1 << (rank >> 8)
+        index = rank >> 8
+        if word := self._words[index]:
+            self._words[index] = word | _BITS[rank & 255]
+        else:
+            self._words[index] = _BITS[rank & 255]
+            self._summary += self._word_bits[index]
 
     def drain(self) -> Iterator[tuple[int, int]]:
         """Take out ranks and positions, lowest and leftmost first, also those pushed meanwhile."""
-        buckets, words = self._buckets, self._words
-        while summary := self._summary:
-            index = (summary & -summary).bit_length() - 1
-            word = words[index]
-            lowest = word & -word
-            rank = (index << 8) + lowest.bit_length() - 1
+        buckets, words, word_count = self._buckets, self._words, len(self._words)
+        while self._summary:
+            index = word_count - self._summary.bit_length()
+            place = 256 - words[index].bit_length()
+            rank = 256 * index + place
             bucket = buckets[rank]
             position = heappop(bucket)
             if not bucket:
-                words[index] = word ^ lowest
-                if word == lowest:
-                    self._summary = summary & (summary - 1)
+                words[index] -= _BITS[place]
+                if not words[index]:
+                    self._summary -= self._word_bits[index]
             yield rank, position
 
 
@@ -88,8 +105,10 @@ class BytePairMerger:
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks = ranks
-        self._token_lengths = {rank: len(token) for token, rank in ranks.items()}
-        self._queue = RankQueue(max(ranks.values()) + 1)
+        self._token_lengths = [0] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            self._token_lengths[rank] = len(token)
+        self._queue = RankQueue(len(self._token_lengths))
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one pre-token."""
@@ -141,3 +160,9 @@ def _encoder(content: bytes) -> WordMemo:
 def _vocabulary(content: bytes) -> tuple[pa.Array, pa.Array]:
     ranks = parse_ranks(content)
     return pa.array(ranks.keys(), pa.binary()), pa.array(ranks.values(), pa.int32())
+
+
+def _decode(content: bytes, ids: pa.ListArray) -> pa.Array:
+    tokens, known_ids = _vocabulary(content)
+    pieces = pa.ListArray.from_arrays(ids.offsets, tokens.take(pc.index_in(ids.values, known_ids)))
+    return pc.if_else(ids.is_valid(), pc.binary_join(pieces, b""), None)

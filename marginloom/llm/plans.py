@@ -1,8 +1,8 @@
 """The corpus operators with their standard settings, on a folder of tables.
 
 The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality, toxic),
-`embeddings` (vec_id, embedding) and `conversations` (conv_id, turn, role, text). Where an operator's output is
-bulky, its plan returns sizes and digests by which two runs can be compared.
+`embeddings` (vec_id, embedding) and `conversations` (conv_id, turn, role, text). Where an operator's output
+is bulky, its plan returns sizes and digests by which two runs can be compared.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def is_held_out_for_quality() -> Column:
 
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
-    """Each document's measurements, whether it fails the base rules, and whether the current policy keeps it."""
+    """Each document's measurements, whether it fails the base rules, and the current policy's verdict."""
     ledger = stored(quality_rules.rule_ledger(read_table(spark, tables, "documents")), "rule-ledger")
     base_failed = ~quality_rules.BASE_POLICY.keeps(F.col("failure_bits"))
     measurements = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -52,12 +52,11 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, tables: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of BPE tokens, and digests of its ids and of the bytes that they decode to."""
     ranks = vocabulary_path(RANKS_FILE, tokenizer_dir)
-    encoded = byte_pairs.encode_documents(read_table(spark, tables, "documents"), ranks)
-    return byte_pairs.decode_documents(encoded, ranks).select(
+    return byte_pairs.encode_and_decode(read_table(spark, tables, "documents"), ranks).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids(F.col("token_ids")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.length("round_trip.packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("round_trip.packed_ids", 256).alias("ids_sha256"),
+        F.sha2("round_trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -109,7 +108,9 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
 def passage_removal(spark: SparkSession, tables: str) -> DataFrame:
     """How much of each document repeats 50 bytes or more of an earlier one, and a digest of the rest."""
     marked = repeated_passages.find_repeated_spans(read_table(spark, tables, "documents"))
-    removed = F.aggregate("repeated_spans", F.lit(0), lambda total, span: total + (span["end"] - span["start"]))
+    removed = F.aggregate(
+        "repeated_spans", F.lit(0), lambda total, span: total + (span["end"] - span["start"])
+    )
     return marked.select(
         "doc_id",
         F.length(utf8_bytes()).cast("long").alias("n_bytes"),

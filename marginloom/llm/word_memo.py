@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 
-from marginloom.llm.arrays import binary_array, list_array, offsets_of, sums, text_bytes
+from marginloom.llm.arrays import binary_array, offsets_of, text_bytes
 from marginloom.llm.frames import batch_function
 
 # The pre-tokenisation of GPT-2: contractions, letters, digits, other marks, white space.
@@ -50,13 +50,14 @@ def packed_ids(token_ids: Column) -> Column:
 class WordMemo:
     """Encodes texts word by word, and calls the tokenizer only for words that it has not met.
 
-    It forgets everything when it has grown to `max_bytes`; the common words are soon back.
+    At `max_bytes` it forgets the later half of its words; the common ones are among those met first.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], max_bytes: int = 40 << 20):
+    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], max_bytes: int = 64 << 20):
         self._encode = encode
         self._max_bytes = max_bytes
-        self._forget()
+        self._words = pa.array([], pa.binary())
+        self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -64,16 +65,12 @@ class WordMemo:
         cuts = _word_borders(data, offsets)
         words = binary_array(data, cuts).dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
-        lengths = sums(ids.value_lengths().to_numpy(), np.diff(cuts.searchsorted(offsets)))
-        return list_array(ids.flatten(), lengths)
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        return pa.ListArray.from_arrays(ids.offsets.take(cuts.searchsorted(offsets)), ids.values)
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > self._max_bytes:
-            self._forget()
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
         # Looking the memo up in the batch builds the smaller hash table.
         wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         known = np.flatnonzero(wanted >= 0)
@@ -81,7 +78,7 @@ class WordMemo:
         places[wanted[known]] = known
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        lots = (new.slice(start, 4096).cast(pa.string()).to_pylist() for start in range(0, len(new), 4096))
+        lots = (new.slice(start, 256).cast(pa.string()).to_pylist() for start in range(0, len(new), 256))
         new_ids = [pa.array(self._encode(lot), self._ids.type) for lot in lots]
         self._words = pa.concat_arrays([self._words, new])
         self._ids = pa.concat_arrays([self._ids, *new_ids])
@@ -94,8 +91,8 @@ def _word_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     The last blank before a word starts a match, and is a match by itself unless it is a space. A mark
     after a letter starts one too.
     """
-    kinds = _BYTE_KINDS[data]
-    here, following = np.append(kinds, np.uint8(0)), np.append(kinds, np.zeros(2, np.uint8))[1:]
+    kinds = np.frombuffer(data.tobytes().translate(_BYTE_KINDS) + bytes(2), np.uint8)
+    here, following = kinds[:-1], kinds[1:].copy()
     following[offsets - 1] = 0
     cuts = (here & _BLANK != 0) & (following & _SOLID != 0)
     ends_letters = (here & _LETTER != 0) & (following & _MARK != 0)
