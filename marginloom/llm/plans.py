@@ -19,7 +19,6 @@ from marginloom.llm.quality_classifier import score_quality, train_quality_model
 from marginloom.llm.shards import utf8_bytes
 from marginloom.llm.token_store import read_token_store, write_token_store
 from marginloom.llm.toxicity import score_toxicity, train_toxicity_model
-from marginloom.llm.word_memo import packed_ids
 from marginloom.sources.parquet import read_table
 from marginloom.sources.scratch import new_folder
 
@@ -67,8 +66,8 @@ def token_store_round_trip(
     output = output or new_folder(spark, "token-store")
     docs = read_table(spark, tables, "documents")
     write_token_store(docs, output, vocabulary_path(TOKENIZER_FILE, tokenizer_dir))
-    checksum = F.crc32(packed_ids(F.col("token_ids")))
-    return read_token_store(spark, output).select("doc_id", "start", "n_tokens", checksum.alias("ids_crc32"))
+    read_back = read_token_store(spark, output, packed=True)
+    return read_back.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """A static range asymmetric numeral system (rANS) for token ids.
 
-The ids are cut into blocks that share one frequency table and nothing else. Within a block, eight coders
+The ids are cut into blocks that share one frequency table and nothing else. Within a block, sixteen coders
 take the ids in turn and interleave their 32-bit words. All blocks advance together in NumPy.
 
 A stream is, in little-endian order:
 
     header       "RANS", precision (u32), symbols (u32), ids (u64)
     table        per symbol: id (u32), frequency (u32); the frequencies sum to 2 ** precision
-    checkpoints  per block: the coders' states (8 x u64), its first word (u64), CRC-32 of its ids (u32)
+    checkpoints  per block: the coders' states (16 x u64), its first word (u64), CRC-32 of its ids (u32)
     CRC-32       of all the above (u32)
     words        (u32)
 """
@@ -18,11 +18,10 @@ import struct
 from zlib import crc32
 
 import numpy as np
-import pyarrow as pa
 
-from marginloom.llm.arrays import offsets_of
+from marginloom.llm.arrays import offsets_of, ranges
 
-_LANES, _STEPS = 8, 1024
+_LANES, _STEPS = 16, 512
 BLOCK_IDS = _LANES * _STEPS
 
 _MAGIC = b"RANS"
@@ -39,16 +38,17 @@ class CorruptStream(ValueError):
 
 
 def encode(ids: np.ndarray) -> bytes:
-    """Compress one or more ids."""
-    ids = ids.astype("<u4")
-    coded = pa.array(ids).dictionary_encode()
-    symbols = coded.indices.to_numpy()
-    table = np.zeros(len(coded.dictionary), _SYMBOL)
-    precision = max(16, len(table).bit_length() + 5)
-    table["id"], table["frequency"] = coded.dictionary, _scaled(np.bincount(symbols), 1 << precision)
+    """Compress one or more ids of a vocabulary, which may have up to 2 ** 24."""
+    if not 0 <= ids.min() <= ids.max() < 1 << 24:
+        raise ValueError("token ids must lie between 0 and 2 ** 24")
+    ids, counts = ids.astype("<u4"), np.bincount(ids)
+    table = np.zeros(np.count_nonzero(counts), _SYMBOL)
+    precision = max(16, len(table).bit_length() + 4)
+    frequencies = _scaled(counts, 1 << precision)
+    table["id"], table["frequency"] = np.flatnonzero(counts), frequencies[counts > 0]
 
     checkpoints = np.zeros(-(-len(ids) // BLOCK_IDS), _CHECKPOINT)
-    checkpoints["states"], words, word_counts = _encode_blocks(symbols, table["frequency"], precision)
+    checkpoints["states"], words, word_counts = _encode_blocks(ids, frequencies, precision)
     checkpoints["first_word"] = offsets_of(word_counts)[:-1]
     checkpoints["checksum"] = _block_checksums(ids)
 
@@ -60,6 +60,8 @@ def decode(stream: bytes, start: int = 0, stop: int | None = None) -> np.ndarray
     """The ids from `start` up to `stop`. Only their blocks are decoded, and each is held to its checksum."""
     precision, id_count, table, checkpoints, words = _sections(stream)
     stop = id_count if stop is None else min(stop, id_count)
+    if start >= stop:
+        return np.empty(0, "<u4")
     skipped = start - start % BLOCK_IDS
     checkpoints = checkpoints[start // BLOCK_IDS : -(-stop // BLOCK_IDS)]
     ids = _decode_blocks(checkpoints, words, table, precision)[: id_count - skipped]
@@ -69,8 +71,8 @@ def decode(stream: bytes, start: int = 0, stop: int | None = None) -> np.ndarray
 
 
 def _scaled(counts: np.ndarray, total: int) -> np.ndarray:
-    """Frequencies of at least 1 that sum to `total`, nearly in proportion to the counts."""
-    frequencies = 1 + counts * (total - len(counts)) // counts.sum()
+    """Frequencies that sum to `total`, nearly in proportion to the counts but never rounded to 0."""
+    frequencies = (counts > 0) + counts * (total - np.count_nonzero(counts)) // counts.sum()
     frequencies[counts.argmax()] += total - frequencies.sum()
     return frequencies
 
@@ -85,37 +87,45 @@ def _encode_blocks(symbols: np.ndarray, frequencies: np.ndarray, precision: int)
     first_slots = np.append(offsets_of(frequencies)[:-1], 0).astype(np.uint64)
     frequencies = np.append(frequencies, 1 << precision).astype(np.uint64)
 
-    steps = np.ascontiguousarray(filled.reshape(-1, _STEPS, _LANES).swapaxes(0, 1))
-    states = np.full(steps.shape[1:], _LOWEST_STATE, np.uint64)
+    steps = _swap_blocks_and_steps(filled.reshape(-1, BLOCK_IDS))
+    states = np.full(steps.shape[1], _LOWEST_STATE, np.uint64)
     words, written = np.empty(steps.shape, "<u4"), np.empty(steps.shape, bool)
     for step in reversed(range(_STEPS)):
-        frequency = frequencies[steps[step]]
-        written[step], words[step] = states >= frequency << (63 - precision), states
-        quotient, remainder = np.divmod(np.where(written[step], states >> 32, states), frequency)
-        states = (quotient << precision) + remainder + first_slots[steps[step]]
-    return states, words.swapaxes(0, 1)[written.swapaxes(0, 1)], written.sum(axis=(0, 2))
+        symbol = steps[step].astype(np.intp)
+        frequency = frequencies.take(symbol)
+        written[step], words[step] = states >> (63 - precision) >= frequency, states
+        states >>= written[step] * np.uint64(32)
+        states += states // frequency * ((1 << precision) - frequency) + first_slots.take(symbol)
+    words, written = _swap_blocks_and_steps(words), _swap_blocks_and_steps(written)
+    return states.reshape(-1, _LANES), words.take(np.flatnonzero(written)), written.sum(axis=1)
 
 
 def _decode_blocks(
     checkpoints: np.ndarray, words: np.ndarray, table: np.ndarray, precision: int
 ) -> np.ndarray:
-    frequencies = table["frequency"].astype(np.uint64)
-    first_slots = offsets_of(table["frequency"]).astype(np.uint64)
-    symbol_in_slot = np.repeat(np.arange(len(table), dtype=np.int32), table["frequency"])
+    frequencies, first_slots = table["frequency"].astype(np.int64), offsets_of(table["frequency"])
+    symbol_in_slot = np.repeat(np.arange(len(table), dtype=np.min_scalar_type(len(table))), frequencies)
     # What is read for the filling of the last block is thrown away, but there must be something to read.
-    words = np.append(words, np.uint32(0))
+    words, id_of = np.append(words, np.uint32(0)), table["id"].copy()
 
-    states = checkpoints["states"]
-    last_read = checkpoints["first_word"].astype(np.int64)[:, None] - 1
-    symbols = np.empty((len(checkpoints), _STEPS, _LANES), np.int32)
+    states = checkpoints["states"].astype(np.int64).ravel()
+    next_words = checkpoints["first_word"].astype(np.int64)
+    ids = np.empty((_STEPS, len(states)), "<u4")
     for step in range(_STEPS):
         slots = states & ((1 << precision) - 1)
-        symbols[:, step] = symbol = symbol_in_slot[slots]
-        states = frequencies[symbol] * (states >> precision) + slots - first_slots[symbol]
-        starved = states < _LOWEST_STATE
-        last_read = last_read[:, -1:] + starved.cumsum(axis=1)
-        states = np.where(starved, (states << 32) | words.take(last_read, mode="clip"), states)
-    return table["id"][symbols.ravel()]
+        symbol = symbol_in_slot.take(slots).astype(np.intp)
+        ids[step] = id_of.take(symbol)
+        states = frequencies.take(symbol) * (states >> precision) + slots - first_slots.take(symbol)
+        starved = np.flatnonzero(states < _LOWEST_STATE)
+        needed = np.bincount(starved // _LANES, minlength=len(next_words))
+        states[starved] = states.take(starved) << 32 | words.take(ranges(next_words, needed), mode="clip")
+        next_words += needed
+    return _swap_blocks_and_steps(ids).ravel()
+
+
+def _swap_blocks_and_steps(rows: np.ndarray) -> np.ndarray:
+    """From one row per block to one per step, or back. The lanes of a block and step move as one item."""
+    return np.ascontiguousarray(rows.view(f"V{_LANES * rows.itemsize}").T).view(rows.dtype)
 
 
 def _sections(stream: bytes) -> tuple[int, int, np.ndarray, np.ndarray, np.ndarray]:

@@ -3,7 +3,7 @@
 A store is a folder of two tables. Parquet is only their container, so that Spark commits the files once,
 on any file system and however often a task is retried.
 
-    segments  about a million ids of whole documents: `part` (the task that wrote it), `offset` (ids
+    segments  about two million ids of whole documents: `part` (the task that wrote it), `offset` (ids
               before it in that part), the documents' ids and lengths, and a `stream` as `rans` describes
     parts     `part` and `start` (ids before it in the corpus); written last, it marks the store complete
 """
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marginloom.llm import rans
-from marginloom.llm.arrays import list_array, offsets_of
+from marginloom.llm.arrays import binary_array, list_array, offsets_of
 from marginloom.llm.frames import prepare_workers, text_or_empty
 from marginloom.llm.word_memo import WordMemo, broadcast_vocabulary
 from marginloom.operators.ordering import running
@@ -32,7 +32,6 @@ from marginloom.sources.parquet import read_table, table_path, write_table
 
 _SEGMENTS = """part int, offset long, n_ids long, first_doc_id long, last_doc_id long,
     doc_ids array<long>, lengths array<int>, stream binary"""
-_DOCUMENTS = "part int, doc_id long, offset long, n_tokens long, token_ids array<int>"
 # Rows are megabytes of incompressible bytes, which Parquet's defaults are not made for.
 _CONTAINER_OPTIONS = {
     "compression": "none",
@@ -43,7 +42,7 @@ _CONTAINER_OPTIONS = {
 
 
 def write_token_store(
-    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 0, segment_ids: int = 1 << 20
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 0, segment_ids: int = 1 << 21
 ) -> None:
     """Encode each text with a tokenizers file, append `end_id`, and store all ids in `doc_id` order.
 
@@ -69,20 +68,27 @@ def write_token_store(
     write_table(ends.select("part", (F.col("end") - F.col("n_ids")).alias("start")), folder, "parts")
 
 
-def read_token_store(spark: SparkSession, folder: str, doc_ids: tuple[int, int] | None = None) -> DataFrame:
+def read_token_store(
+    spark: SparkSession, folder: str, doc_ids: tuple[int, int] | None = None, packed: bool = False
+) -> DataFrame:
     """Per stored document: `doc_id`, `start` (ids before it), `n_tokens` and `token_ids`, with the end id.
 
-    Given the first and last of a range of `doc_ids`, only the blocks that hold them are decoded. Damaged
-    bytes fail the read with `rans.CorruptStream`.
+    The ids are an array or, if `packed`, the bytes of little-endian unsigned 32-bit integers that a trainer
+    can map into memory. Given the first and last of a range of `doc_ids`, only the blocks that hold them are
+    decoded. Damaged bytes fail the read with `rans.CorruptStream`.
     """
     prepare_workers(spark)
     # One row of two numbers for each task that wrote the store.
     parts = F.broadcast(read_table(spark, folder, "parts"))
     segments = read_table(spark, folder, "segments")
     if doc_ids:
-        segments = segments.where((segments.last_doc_id >= doc_ids[0]) & (segments.first_doc_id <= doc_ids[1]))
+        segments = segments.where(
+            (segments.last_doc_id >= doc_ids[0]) & (segments.first_doc_id <= doc_ids[1])
+        )
+    id_type = "binary" if packed else "array<int>"
+    schema = f"part int, doc_id long, offset long, n_tokens long, token_ids {id_type}"
     return (
-        segments.mapInArrow(partial(_documents, doc_ids), _DOCUMENTS)
+        segments.mapInArrow(partial(_documents, doc_ids, packed), schema)
         .join(parts, "part")
         .select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "token_ids")
     )
@@ -155,7 +161,9 @@ def _regrouped(tables: Iterator[pa.Table], segment_ids: int) -> Iterator[pa.Tabl
         yield waiting
 
 
-def _documents(wanted: tuple[int, int] | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _documents(
+    wanted: tuple[int, int] | None, packed: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for segment in (row for batch in batches for row in batch.to_pylist()):
         doc_ids, starts = segment["doc_ids"], offsets_of(segment["lengths"])
         first, end = 0, len(doc_ids)
@@ -163,13 +171,13 @@ def _documents(wanted: tuple[int, int] | None, batches: Iterator[pa.RecordBatch]
             known = np.array([doc_id for doc_id in doc_ids if doc_id is not None], np.int64)
             first, end = known.searchsorted(wanted[0]), known.searchsorted(wanted[1], side="right")
         lengths = np.diff(starts[first : end + 1])
-        ids = rans.decode(segment["stream"], starts[first], starts[end])
+        ids = rans.decode(segment["stream"], starts[first], starts[end]).view(np.int32)
         yield pa.record_batch(
             {
                 "part": np.full(len(lengths), segment["part"], np.int32),
                 "doc_id": pa.array(doc_ids[first:end], pa.int64()),
                 "offset": segment["offset"] + starts[first:end],
                 "n_tokens": lengths,
-                "token_ids": list_array(ids.astype(np.int32), lengths),
+                "token_ids": binary_array(ids, offsets_of(lengths)) if packed else list_array(ids, lengths),
             }
         )
