@@ -86,7 +86,8 @@ def _sql(request: argparse.Namespace) -> None:
 
 def _build(request: argparse.Namespace) -> None:
     """Rebuild the typed, compressed store from the tables and profile its columns."""
-    _present(publishing.warehouse_build(_session(request), request.tables, request.output), request)
+    profile = publishing.warehouse_build(_session(request), request.tables, request.output, request.by_day)
+    _present(profile, request)
 
 
 def _load(request: argparse.Namespace) -> None:
@@ -200,7 +201,9 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help=_list.__doc__).set_defaults(action=_list)
     command(_run, dated, shown, plan=PLANS).add_argument("--output", help="where a job writes")
     command(_sql, shown).add_argument("statement", help="the query")
-    command(_build, shown).add_argument("output", help="the folder of the store")
+    build = command(_build, shown)
+    build.add_argument("output", help="the folder of the store")
+    build.add_argument("--by-day", action="store_true", help="give orders and ads a folder per day")
     load = command(_load, table=STORE_TABLES)
     load.add_argument("csv", help="a CSV file, or a folder of them")
     load.add_argument("--crlf", action="store_true", help="lines end in a carriage return and a line feed")

@@ -35,11 +35,12 @@ def open_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return dict(zip(names, tables, strict=True))
 
 
-def register_views(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> None:
+def register_views(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> Warehouse:
     """Define the session's views over the folder, in place of earlier ones. Nothing is computed yet.
 
     Columns that a business has added to its customers or orders carry over to `customer_value`
     and `order_item_economics`. The calendar and the acquisitions are raw views too, stored or not.
+    Returns the warehouse behind the analytics views.
     """
     tables = open_tables(spark, folder)
     base = _base_tables(tables)
@@ -49,14 +50,14 @@ def register_views(spark: SparkSession, folder: str, period: Period = REPORTING_
         _define("model", model)
         _define("raw", model | tables)
         _define("analytics", {name: getattr(warehouse, name) for name in SEMANTIC_VIEWS})
+    return warehouse
 
 
 @contextmanager
-def views_of(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> Iterator[None]:
+def views_of(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> Iterator[Warehouse]:
     """`register_views`, and keep other threads from pointing the names elsewhere during the block."""
     with _NAMES_IN_USE:
-        register_views(spark, folder, period)
-        yield
+        yield register_views(spark, folder, period)
 
 
 def view_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +114,7 @@ def publish_views(spark: SparkSession, folder: str, output: str) -> dict[str, Da
 @contextmanager
 def _views_for_one_pass(spark: SparkSession, folder: str) -> Iterator[list[tuple[str, str]]]:
     """The layers and names of the standard views. During the block, they share their large joins."""
-    with views_of(spark, folder), scratch_folder(spark, "views") as staging:
+    with views_of(spark, folder) as lazy, scratch_folder(spark, "views") as staging:
         base = _base_tables({name: spark.table(f"raw_{name}") for name in STORE_TABLES})
 
         def point_at(warehouse: Warehouse) -> None:
@@ -125,7 +126,7 @@ def _views_for_one_pass(spark: SparkSession, folder: str) -> Iterator[list[tuple
             listed = (row.tableName.partition("_")[::2] for row in run_query(spark, "SHOW TABLES").collect())
             yield [(layer, name) for layer, name in listed if name in _STANDARD_VIEWS.get(layer, ())]
         finally:
-            point_at(Warehouse(spark, folder, base))
+            point_at(lazy)
 
 
 def _base_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:

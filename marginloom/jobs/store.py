@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,21 +20,33 @@ from marginloom.sources.parquet import read_table, table_path, write_table
 from marginloom.sources.schemas import SCHEMAS, STORE_TABLES
 from marginloom.sources.scratch import scratch_folder, staged
 
+_DAY_COLUMNS = {"fact_orders": ("order_date",), "fact_ad_performance": ("date_day",)}
 
-def load_csv(spark: SparkSession, path: str, store: str, table: str, line_end: str = "\n") -> DataFrame:
+
+def load_csv(
+    spark: SparkSession,
+    path: str,
+    store: str,
+    table: str,
+    line_end: str = "\n",
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
     """Replace a table of the store with headerless CSV.
 
     A value of the wrong type fails the load, and does so before the stored table is touched.
     """
     with staged(read_csv(spark, path, SCHEMAS[table], line_end)) as typed:
-        return write_table(typed, store, table)
+        return write_table(typed, store, table, partition_by)
 
 
-def build_store(spark: SparkSession, source: str, store: str) -> None:
+def build_store(spark: SparkSession, source: str, store: str, by_day: bool = False) -> None:
     """Rebuild every table of the store from the source folder, and point the SQL views at it.
 
     The source needs the declared columns, in any type whose text reads as the declared one. Each
     table is replaced whole, so running again after a stop leaves none partial or doubled.
+
+    `by_day` gives orders and ads a folder per day, so that reports on recent days open no other files.
+    That pays once a day fills a file.
     """
     require_separate(spark, source, store)
     with scratch_folder(spark, "csv") as staging:
@@ -42,11 +55,12 @@ def build_store(spark: SparkSession, source: str, store: str) -> None:
             path, schema = posixpath.join(staging, table), SCHEMAS[table]
             rows = spark.read.parquet(table_path(source, table)).select(schema.names)
             write_csv(rows, path)
+            days = _DAY_COLUMNS.get(table, ()) if by_day and not rows.isEmpty() else ()
             if rows.schema == schema:
                 # No value can be of the wrong type, so the trial run of `load_csv` is spared.
-                write_table(read_csv(spark, path, schema), store, table)
+                write_table(read_csv(spark, path, schema), store, table, days)
             else:
-                load_csv(spark, path, store, table)
+                load_csv(spark, path, store, table, partition_by=days)
 
         concurrently(spark, rebuild, STORE_TABLES)
     register_views(spark, store)

@@ -26,10 +26,12 @@ GROUP BY ALL
 """
 
 
-def warehouse_build(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def warehouse_build(
+    spark: SparkSession, folder: str, output: str | None = None, by_day: bool = False
+) -> DataFrame:
     """Rebuild the typed, compressed store, and profile every column that it now holds."""
     output = output or new_folder(spark, "store")
-    store.build_store(spark, folder, output)
+    store.build_store(spark, folder, output, by_day)
     return integrity.column_profile(store.stored_tables(spark, output))
 
 

@@ -30,8 +30,11 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     # Even an empty table has a file. A folder with none is what an interrupted write leaves.
     if not any(files.entries(spark, path)):
         raise FileNotFoundError(f"{path} is missing or was not written to the end")
-    reader = spark.read.schema(SCHEMAS[table]) if table in SCHEMAS else spark.read
-    return reader.parquet(path)
+    if table not in SCHEMAS:
+        return spark.read.parquet(path)
+    rows = spark.read.schema(SCHEMAS[table]).parquet(path)
+    # Spark puts the columns that name a table's folders last.
+    return rows if rows.columns == SCHEMAS[table].names else rows.select(SCHEMAS[table].names)
 
 
 def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -48,5 +51,7 @@ def write_table(rows: DataFrame, folder: str, table: str, partition_by: Sequence
     # Spark writes folders, so a table that is a single file is somebody's input and no earlier output.
     if files.is_file(rows.sparkSession, path):
         raise FileExistsError(f"{path} was not written by a job and will not be replaced")
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by), compression="zstd")
+    # Otherwise every task would leave a small file in every folder. Large folders are still shared out.
+    gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
+    gathered.write.parquet(path, mode="overwrite", partitionBy=list(partition_by), compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from marginloom.jobs import catalog, dashboard, refresh, store
 from marginloom.jobs.read_only_sql import run_query
 from marginloom.operators import insights, products
-from marginloom.plans import publishing
+from marginloom.plans import PLANS, publishing
 from marginloom.plans.definitions import definition
 from marginloom.sources.parquet import read_table, write_table
 from marginloom.sources.schemas import SCHEMAS, STORE_TABLES, TEXT
@@ -46,6 +47,15 @@ def test_store_gives_declared_types_to_a_source_of_plain_text(spark, awkward, tm
     assert_same_rows(read_table(spark, built, "fact_cogs"), typed)
 
 
+def test_store_by_day_lets_a_report_skip_the_folders_of_other_days(spark, tmp_path, capsys):
+    orders = [{"order_id": "O1", "order_date": "2024-05-01"}, {"order_id": "O2", "order_date": "2025-05-01"}]
+    source, built = write_tables(tmp_path / "source", {"fact_orders": orders}), str(tmp_path / "store")
+    store.build_store(spark, source, built, by_day=True)
+    assert_same_rows(read_table(spark, built, "fact_orders"), read_table(spark, source, "fact_orders"))
+    PLANS["kpi_snapshot"](spark, built).explain("formatted")
+    assert re.search("PartitionFilters: .*order_date.* >= 2025-01-01", capsys.readouterr().out)
+
+
 def test_failed_csv_load_leaves_the_stored_table(spark, tmp_path):
     add_file(tmp_path, "dim_customers", [{"customer_id": "A"}])
     # A deliberately corrupted row, made up for the test.
