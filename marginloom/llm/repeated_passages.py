@@ -4,7 +4,7 @@ A *window* is the first `min_bytes` bytes of a suffix, and its *anchor* the leas
 in it. Equal windows have equal anchors, so the suffixes can be dealt by anchor and sorted bucket by bucket.
 Neighbouring windows mostly share their anchor and travel together as one *piece* of text.
 
-1. A census of the anchors shows which occur once. Their pieces, most of a corpus, stay where they are.
+1. A census of the anchors shows which occur in one text alone. Their pieces, most of all, stay put.
 2. The other pieces are shuffled and their suffixes sorted. In a run of equal windows, those of all but the
    smallest id are repeats.
 3. The pieces of a frequent anchor were salted over many buckets. The windows that came first in each are
@@ -66,7 +66,7 @@ def find_repeated_spans(
     buckets = max(census.buckets, math.ceil(4 * shards.total_bytes / shard_bytes))
     finder = _Finder(min_bytes, census, buckets, pieces_per_salt)
 
-    counts = census.take(shards, lambda shard: (finder.pieces(*text_bytes(shard.texts["text"]))[0],))
+    counts = census.take(shards, finder.anchors)
     traffic = shards.visit_with(counts, finder.send_pieces, from_arrow_schema(_TRAFFIC).toDDL())
     for _ in range(2):
         traffic = traffic.groupBy("bucket").applyInArrow(
@@ -130,7 +130,7 @@ class _Finder:
         padded, anchors = np.pad(data, (0, self.width)), [np.empty(0, np.uint64)]
         for start in range(0, len(data), _WINDOWS_IN_CACHE):
             end = min(start + _WINDOWS_IN_CACHE, len(data))
-            least = self._anchors(padded[start : end + self.width - 1])
+            least = self._least_hashes(padded[start : end + self.width - 1])
             is_cut[start] = True
             is_cut[start + 1 : end] |= least[1:] != least[:-1]
             anchors.append(least[is_cut[start:end]])
@@ -142,13 +142,20 @@ class _Finder:
         windows = np.minimum(np.repeat(ends, parts) - starts, _WINDOWS_PER_PIECE)
         return arrays.scramble(np.repeat(np.concatenate(anchors), parts)), starts, windows
 
+    def anchors(self, shard: Shard) -> tuple[np.ndarray, np.ndarray]:
+        """For the census: each anchor once per text that has it, and its further uses in the same text."""
+        data, offsets = text_bytes(shard.texts["text"])
+        anchors, starts, _ = self.pieces(data, offsets)
+        _, distinct, uses = arrays.distinct_within(anchors, np.diff(starts.searchsorted(offsets)))
+        return distinct, np.repeat(distinct, uses - 1)
+
     def send_pieces(self, shard: Shard, mail: pa.Table) -> pa.Table:
         """The pieces whose anchor recurs. A family is an anchor and a salt, and odd if others exist."""
         data, offsets = text_bytes(shard.texts["text"])
         anchors, starts, windows = self.pieces(data, offsets)
-        occurrences = self.census.counts(mail, anchors)[0]
-        recurs = occurrences > 1
-        starts, windows, occurrences = starts[recurs], windows[recurs], occurrences[recurs]
+        texts, further_uses = self.census.counts(mail, anchors)
+        recurs = texts > 1
+        starts, windows, occurrences = starts[recurs], windows[recurs], (texts + further_uses)[recurs]
         places = (shard.number << 32) + starts
         # The second sort gets a window from every salt, so at the very largest both share the load evenly.
         per_salt = np.maximum(self.pieces_per_salt, np.sqrt(occurrences))
@@ -203,7 +210,7 @@ class _Finder:
             "spans", arrays.list_array(bounds, spans.counts)
         )
 
-    def _anchors(self, data: np.ndarray) -> np.ndarray:
+    def _least_hashes(self, data: np.ndarray) -> np.ndarray:
         """For every window, the least hash of its strings of about half its length."""
         span = 8 * (self.width // 16)
         words = arrays.eight_bytes_at(data)[: len(data) - 7] * GOLDEN_RATIO

@@ -9,16 +9,19 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from marginloom.llm.arrays import runs
 from marginloom.llm.frames import prepare_workers
 
+Rows = TypeVar("Rows", pa.Table, pa.RecordBatch)
+
 SHARD_BYTES = 2 << 20
 # What stands for a null id, so that it ranks after all others.
 NO_ID = (1 << 63) - 1
@@ -57,7 +60,7 @@ class Shards:
 
     @classmethod
     def of(cls, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> Shards:
-        """Deal the texts by their digest. Exact copies are thinned out before they are shuffled."""
+        """Deal the texts by their digest. Copies are thinned out before they are shuffled."""
         spark = docs.sparkSession
         prepare_workers(spark)
         total_bytes = docs.agg(F.sum(F.length(utf8_bytes()))).first()[0] or 0
@@ -65,7 +68,7 @@ class Shards:
         rows = docs.select(
             text_digest().alias("digest"), ranking_id().alias("doc_id"), utf8_bytes().alias("text")
         )
-        rows = rows.mapInArrow(_without_known_copies, rows.schema)
+        rows = rows.mapInArrow(_for_the_shuffle, rows.schema)
         return cls(rows.withColumn("shard", F.pmod(F.hash("digest"), F.lit(count))), total_bytes)
 
     def visit(self, work: Callable[[Shard], pa.Table], schema: str) -> DataFrame:
@@ -80,9 +83,11 @@ class Shards:
         return both.applyInArrow(lambda rows, received: work(_shard(rows), received), schema)
 
 
-def _without_known_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _for_the_shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pass a text on only under a smaller id than before, so at most once a batch and mostly once a task."""
     sent: dict[bytes, int] = {}
+    # The shuffle's own codec is LZ4, which has no entropy coder and leaves prose a third larger.
+    compress = ZstdCompressor(level=1).compress
     for batch in batches:
         if len(sent) > _REMEMBERED_TEXTS:
             sent.clear()
@@ -91,10 +96,16 @@ def _without_known_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             if doc_id < sent.get(digest, math.inf):
                 sent[digest], chosen[digest] = doc_id, row
         if chosen:
-            yield batch.take(list(chosen.values()))
+            yield _with_texts(batch.take(list(chosen.values())), compress)
 
 
 def _shard(rows: pa.Table) -> Shard:
     order = pc.sort_indices(rows, [("digest", "ascending"), ("doc_id", "ascending")])
     firsts, _ = runs(rows["digest"].take(order).to_numpy())
-    return Shard(rows["shard"][0].as_py(), rows.select(["digest", "doc_id", "text"]).take(order.take(firsts)))
+    distinct = rows.select(["digest", "doc_id", "text"]).take(order.take(firsts))
+    return Shard(rows["shard"][0].as_py(), _with_texts(distinct, ZstdDecompressor().decompress))
+
+
+def _with_texts(rows: Rows, convert: Callable[[bytes], bytes]) -> Rows:
+    texts = pa.array(map(convert, rows["text"].to_pylist()), pa.binary())
+    return rows.drop_columns("text").append_column("text", texts)
