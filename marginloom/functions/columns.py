@@ -17,6 +17,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def verbatim(name: str) -> Column:
+    """The column of exactly that name, even if it holds a dot."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def holds(condition: Column) -> Column:
     """The condition, with unknown counted as false."""
     return F.coalesce(condition, F.lit(False))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginloom.concurrency import concurrently
+from marginloom.functions.columns import verbatim
 from marginloom.jobs.read_only_sql import run_query
 from marginloom.operators.relational import stack
 from marginloom.operators.star_schema import star_schema, without_derived_columns
@@ -78,7 +79,7 @@ def view_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """
 
     def column(position: int, name: str, data_type: str) -> Column:
-        value = F.col(f"`{name.replace('`', '``')}`")
+        value = verbatim(name)
         distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 13))
         return F.struct(
             F.lit(name).alias("column_name"),

@@ -9,6 +9,8 @@ from marginloom.functions.money import dollars
 from marginloom.operators.relational import lookup, pair
 from marginloom.sources.scratch import checkpoint
 
+_ORDINARY_BASKET = 100
+
 
 def basket_affinity(items: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per pair of products that share an order, from `item_economics` of tables without copies.
@@ -26,8 +28,7 @@ def basket_affinity(items: DataFrame, orders: DataFrame) -> DataFrame:
     place, first, second = F.col("place"), F.col("first"), F.col("second")
     # Pairing each product with itself too counts its baskets, and at the first place all baskets.
     pairs = checkpoint(
-        pair(baskets, orders.select("order_id").distinct(), ["order_id"])
-        .select("basket", F.posexplode("basket").alias("place", "first"))
+        _each_product(pair(baskets, orders.select("order_id").distinct(), ["order_id"]))
         .select(place, first, F.explode(F.slice("basket", place + 1, F.size("basket"))).alias("second"))
         .groupBy(first["product_id"].alias("product_a"), second["product_id"].alias("product_b"))
         .agg(
@@ -45,3 +46,18 @@ def basket_affinity(items: DataFrame, orders: DataFrame) -> DataFrame:
     return pairs.select(
         "product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"), "pair_profit"
     )
+
+
+def _each_product(baskets: DataFrame) -> DataFrame:
+    """Each basket once per product, as `first` at its `place`. All tasks share a very large one."""
+    tasks = baskets.sparkSession.sparkContext.defaultParallelism
+    is_ordinary = F.size("basket") <= _ORDINARY_BASKET
+    products = F.posexplode("basket").alias("place", "first")
+    shared_out = (
+        baskets.where(~is_ordinary)
+        .withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+        .repartitionById(tasks, "task")
+        .select("task", "basket", products)
+        .where(F.col("place") % tasks == F.col("task"))
+    )
+    return baskets.where(is_ordinary).select("basket", products).union(shared_out.drop("task"))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marginloom.functions.columns import verbatim
 from marginloom.sources import files
 from marginloom.sources.schemas import SCHEMAS
 
@@ -54,4 +55,4 @@ def write_table(rows: DataFrame, folder: str, table: str, partition_by: Sequence
     # Otherwise every task would leave a small file in every folder. Large folders are still shared out.
     gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
     gathered.write.parquet(path, mode="overwrite", partitionBy=list(partition_by), compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(verbatim, rows.columns))

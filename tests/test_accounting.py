@@ -88,3 +88,10 @@ def test_basket_holds_a_product_once_and_single_products_count_as_baskets(spark,
     assert_same_rows(
         products.basket_affinity(spark, write_tables(tmp_path, tables)), [("X", "Y", 1, 2, 1, 1.5, 33)]
     )
+
+
+def test_very_large_basket_yields_each_pair_once(spark, tmp_path):
+    lines = [(f"I{number}", "O", f"P{number}", 1) for number in range(300)]
+    tables = {"fact_orders": [{"order_id": "O"}], "fact_order_items": records(ITEM, *lines)}
+    pairs = products.basket_affinity(spark, write_tables(tmp_path, tables))
+    assert_same_rows(pairs.groupBy("orders_together", "lift").count(), [(1, 1, 300 * 299 // 2)])
