@@ -93,13 +93,13 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of `conv_id`, `turn`, `role` and `text` as `conv_id`, `first_turn`, `text`, `loss_spans`.
 
-    The spans are the code points `[start, end)` of the row's text that lie in generation blocks. A row holds
-    at most `turns_per_row` turns, so a conversation of any length is rendered by many tasks; its text is that
-    of its rows in the order of `first_turn`, which counts the turns before them.
+    The spans are the code points `[start, end)` of the row's text that lie in generation blocks. A row
+    holds at most `turns_per_row` turns, so a conversation of any length is rendered by many tasks. Unless a
+    row `is_whole`, the text is that of the rows in the order of `first_turn`, which counts earlier turns.
 
-    A null role or text is empty, and rows without `conv_id` are one conversation. Every row is a turn: those
-    with one number go by role and text, those with none last. Other columns are left out, and an empty table
-    gives no rows. A faulty template raises `TemplateError` before any job starts.
+    A null role or text is empty, and rows without `conv_id` are one conversation. Every row is a turn:
+    those with one number go by role and text, those with none last. Other columns are left out, and an
+    empty table gives no rows. A faulty template raises `TemplateError` before any job starts.
     """
     render, escape = compile_template(chat_format.template, chat_format.constants), chat_format.escape
 
@@ -122,7 +122,8 @@ def format_conversations(
             F.sort_array(F.collect_list(F.struct("index", "role", "text"))).alias("turns"),
         )
         .withColumn("rendering", rendering(F.struct("turns", "first_turn", "length")))
-        .select("conversation.conv_id", "first_turn", "rendering.*")
+        .withColumn("is_whole", F.size("turns") == F.col("length"))
+        .select("conversation.conv_id", "first_turn", "is_whole", "rendering.*")
     )
 
 
@@ -131,15 +132,15 @@ def conversation_digests(formatted: DataFrame, chat_format: ChatFormat = TAGGED_
 
     Per `conv_id`: `n_turns`, `turns_sha256` (of each role and text, with a line break after both),
     `loss_chars` and `loss_sha256` (of the unescaped text under the mask), and `formatted_chars`. A digest
-    is sequential by nature, so the rows of a conversation stream through one task, one at a time.
+    is sequential by nature, so the rows of a long conversation stream through one task.
     """
     prepare_workers(formatted.sparkSession)
-    return (
-        formatted.select("conv_id", "first_turn", "text", "loss_spans")
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "first_turn")
-        .mapInArrow(partial(_digests, chat_format), from_arrow_schema(_DIGESTS))
+    in_parts = formatted.where("NOT is_whole").repartition("conv_id")
+    whole, joined = (
+        rows.mapInArrow(partial(_digests, chat_format), from_arrow_schema(_DIGESTS))
+        for rows in (formatted.where("is_whole"), in_parts.sortWithinPartitions("conv_id", "first_turn"))
     )
+    return whole.union(joined)
 
 
 def _numbered(turns: DataFrame, stretch_size: int) -> DataFrame:
