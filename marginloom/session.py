@@ -26,9 +26,10 @@ _SETTINGS = {
 
 _SINGLE_MACHINE_SETTINGS = {
     "spark.driver.memory": "8g",
+    # A small young generation reuses its pages, and first touching a page is dear on a virtual machine.
     "spark.driver.extraJavaOptions": (
         "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
-        "-XX:InitialRAMPercentage=15 -XX:MetaspaceSize=512m"
+        "-XX:InitialRAMPercentage=15 -XX:MetaspaceSize=512m -XX:NewRatio=8"
     ),
     # Small tables should still be read by all cores, and not claim a 64 MB page per operator.
     "spark.sql.files.openCostInBytes": "512k",

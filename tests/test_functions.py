@@ -77,3 +77,11 @@ def test_period_counts_months_back_across_years():
 def test_period_may_not_end_before_it_starts():
     with pytest.raises(ValueError, match="before its start"):
         Period(day("2024-01-02"), day("2024-01-01"))
+
+
+def test_cents_are_exact_for_amounts_of_every_size(spark):
+    whole = [
+        sign * (10**digits + rest) for sign in (1, -1) for digits in range(19) for rest in range(-99, 99)
+    ]
+    amounts = frame(spark, "amount decimal(22,2)", *[(Decimal(number).scaleb(-2),) for number in whole])
+    assert values(amounts, money.cents("amount")) == whole
