@@ -10,11 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +25,9 @@ Traits = Mapping[str, ColumnOrName]
 # data, so a rare campaign or product stays near the average and a common one speaks for itself.
 _PRIOR_PRECISION = 4.0
 
+# How many failures stand against each success when a logistic regression is to act as a Poisson one.
+_FAILURES_PER_SUCCESS = 100
+
 
 def band(value: ColumnOrName, steps_per_doubling: int = 1) -> Column:
     """A non-negative quantity as a trait: its step on a logarithmic scale."""
@@ -46,18 +47,16 @@ def predict_probability(examples: DataFrame, cases: DataFrame, traits: Traits, l
     count, positives = _totals(cells)
     if positives in (0, count):
         return cases.withColumn("probability", F.lit((positives + 1) / (count + 2)))
-    regression = LogisticRegression(
-        weightCol="weight", regParam=_PRIOR_PRECISION / count, standardization=False, maxIter=50
-    )
-    scored = _fit_and_score(regression, cells, cases, traits)
+    scored = _fit_and_score(cells, count, cases, traits)
     return scored.select(*cases.columns, vector_to_array("probability")[1].alias("probability"))
 
 
 def predict_mean(examples: DataFrame, cases: DataFrame, traits: Traits, label: Column) -> DataFrame:
     """Add to the cases the `prediction` of a Poisson regression of a non-negative `label`.
 
-    Spark's solver refuses more than 4,096 values in all traits together. If no example is above
-    zero, every prediction is zero.
+    Spark's own Poisson solver is limited to 4,096 effects. So the labels are fitted as rare successes
+    of a logistic regression, whose odds tend to the same means (Fithian and Hastie, 2013) and which
+    takes any number. If no example is above zero, every prediction is zero.
     """
     cells = checkpoint(
         examples.groupBy(_as_text(traits)).agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
@@ -65,16 +64,22 @@ def predict_mean(examples: DataFrame, cases: DataFrame, traits: Traits, label: C
     count, summed = _totals(cells)
     if not summed:
         return cases.withColumn("prediction", F.lit(0.0))
-    regression = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=0.01, tol=1e-4)
-    scored = _fit_and_score(regression, cells, cases, traits)
-    return scored.select(*cases.columns, F.nanvl("prediction", F.lit(summed / count)).alias("prediction"))
+    exposure = _FAILURES_PER_SUCCESS * summed / count
+    successes = cells.withColumns({"weight": F.col("weight") * F.col("label"), "label": F.lit(1.0)})
+    failures = cells.withColumns({"weight": F.col("weight") * exposure, "label": F.lit(0.0)})
+    scored = _fit_and_score(successes.union(failures), summed + exposure * count, cases, traits)
+    odds = F.exp(vector_to_array("rawPrediction")[1])
+    return scored.select(*cases.columns, (exposure * odds).alias("prediction"))
 
 
 def _as_text(traits: Traits) -> list[Column]:
     return [column(value).cast("string").alias(f"trait_{name}") for name, value in traits.items()]
 
 
-def _fit_and_score(regression: Estimator, cells: DataFrame, cases: DataFrame, traits: Traits) -> DataFrame:
+def _fit_and_score(cells: DataFrame, total_weight: float, cases: DataFrame, traits: Traits) -> DataFrame:
+    regression = LogisticRegression(
+        weightCol="weight", regParam=_PRIOR_PRECISION / total_weight, standardization=False, maxIter=50
+    )
     values = [F.concat(F.lit(f"{name}="), f"trait_{name}") for name in traits]
     named = {"trait_values": F.array_compact(F.array(values))}
     cells, cases = cells.withColumns(named), cases.select("*", *_as_text(traits)).withColumns(named)

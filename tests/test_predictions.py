@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marginloom import Warehouse
 from marginloom.models import customer_outlook, demand, risk, segments
-from marginloom.models.regression import predict_probability
+from marginloom.models.regression import predict_mean, predict_probability
 from marginloom.plans import PLANS, models
 from marginloom.plans.definitions import definition
 from tests.comparing import assert_matches_sql, run_sql
@@ -124,6 +124,13 @@ def test_thousands_of_values_of_a_trait_each_get_their_own_effect(spark):
     assert scored.where(F.abs(F.col("returned").cast("int") - F.col("probability")) > 0.3).isEmpty()
 
 
+def test_means_are_predicted_for_thousands_of_values_of_a_trait(spark):
+    examples = spark.range(1_000_000).selectExpr("id % 5000 AS channel", "double(1 + id % 5) AS revenue")
+    scored = predict_mean(examples, examples.distinct(), {"channel": "channel"}, F.col("revenue"))
+    count, worst = scored.agg(F.count("prediction"), F.max(F.expr("abs(prediction / revenue - 1)"))).first()
+    assert count == 5000 and worst < 0.05
+
+
 class TestNoLookingAhead:
     """Each model scores the same when what it must not know is taken out of its tables."""
 
