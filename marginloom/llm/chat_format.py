@@ -11,13 +11,20 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from marginloom.llm.chat_template import compile_template
 from marginloom.llm.frames import batch_function, prepare_workers, text_or_empty
-from marginloom.operators.relational import pair
+from marginloom.operators.ordering import running
+from marginloom.operators.relational import lookup, pair, stack
+from marginloom.sources.scratch import checkpoint
+
+# A stretch is a range of a conversation's turn numbers. It is crowded at more than so many rows per number.
+_STRETCH = ["conversation", "stretch"]
+_ROWS_PER_NUMBER = 4
+_MOST_STRETCHES_TO_BROADCAST = 200_000
 
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _RENDERING = pa.struct({"text": pa.string(), "loss_spans": pa.list_(_SPAN)})
@@ -99,7 +106,8 @@ def format_conversations(
 
     A null role or text is empty, and rows without `conv_id` are one conversation. Every row is a turn:
     those with one number go by role and text, those with none last. Other columns are left out, and an
-    empty table gives no rows. A faulty template raises `TemplateError` before any job starts.
+    empty table gives no rows. Any number of rows may share a number or be copies of each other; all tasks
+    then share the work. A faulty template raises `TemplateError` before any job starts.
     """
     render, escape = compile_template(chat_format.template, chat_format.constants), chat_format.escape
 
@@ -114,14 +122,15 @@ def format_conversations(
         return pa.array(rendered, _RENDERING)
 
     rendering = batch_function(render_parts, from_arrow_type(_RENDERING).simpleString())
-    return (
-        _numbered(turns, turns_per_row)
-        .groupBy("conversation", "stretch", "length", F.expr(f"index div {turns_per_row:d}"))
-        .agg(
+    parts = stack(
+        numbered.groupBy(*_STRETCH, "length", F.expr(f"index div {turns_per_row:d}")).agg(
             F.min("index").alias("first_turn"),
             F.sort_array(F.collect_list(F.struct("index", "role", "text"))).alias("turns"),
         )
-        .withColumn("rendering", rendering(F.struct("turns", "first_turn", "length")))
+        for numbered in _numbered(turns, turns_per_row)
+    )
+    return (
+        parts.withColumn("rendering", rendering(F.struct("turns", "first_turn", "length")))
         .withColumn("is_whole", F.size("turns") == F.col("length"))
         .select("conversation.conv_id", "first_turn", "is_whole", "rendering.*")
     )
@@ -143,9 +152,8 @@ def conversation_digests(formatted: DataFrame, chat_format: ChatFormat = TAGGED_
     return whole.union(joined)
 
 
-def _numbered(turns: DataFrame, stretch_size: int) -> DataFrame:
-    """Add each turn's `index` in its conversation, and that one's `length`, sorting a stretch at a time."""
-    keys = ["conversation", "stretch"]
+def _numbered(turns: DataFrame, stretch_size: int) -> list[DataFrame]:
+    """Add each turn's `index` in its conversation, and that one's `length`. Crowded stretches come apart."""
     stretch = F.expr(f"cast(turn as long) div {stretch_size:d}")
     turns = turns.select(
         # Inside a struct, a null id joins with itself.
@@ -155,15 +163,44 @@ def _numbered(turns: DataFrame, stretch_size: int) -> DataFrame:
         text_or_empty("role").alias("role"),
         text_or_empty("text").alias("text"),
     )
-    whole = Window.partitionBy("conversation")
-    stretches = (
-        turns.groupBy(keys)
-        .count()
-        .withColumn("earlier", F.sum("count").over(whole.orderBy("stretch")) - F.col("count"))
-        .withColumn("length", F.sum("count").over(whole))
+    whole, counts = Window.partitionBy("conversation"), turns.groupBy(_STRETCH).count()
+    earlier = F.sum("count").over(whole.orderBy("stretch")) - F.col("count")
+    stretches = counts.withColumns({"earlier": earlier, "length": F.sum("count").over(whole)})
+
+    is_crowded = F.col("count") > _ROWS_PER_NUMBER * stretch_size
+    crowded_count = counts.where(is_crowded).count()
+    if not crowded_count:
+        return [_numbered_by_stretch(turns, stretches)]
+    crowded = checkpoint(stretches.where(is_crowded))
+    if crowded_count <= _MOST_STRETCHES_TO_BROADCAST:
+        crowded = F.broadcast(crowded)
+    return [
+        _numbered_by_stretch(lookup(turns, crowded, _STRETCH, "left_anti"), stretches),
+        _numbered_by_slice(lookup(turns, crowded, _STRETCH)),
+    ]
+
+
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
+
+
+def _numbered_by_stretch(turns: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Sort each stretch in one task."""
+    place = F.row_number().over(Window.partitionBy(_STRETCH).orderBy(_turn_order()))
+    return pair(turns, stretches, _STRETCH).withColumn("index", F.col("earlier") + place - 1)
+
+
+def _numbered_by_slice(turns: DataFrame) -> DataFrame:
+    """Sort the distinct turns of a stretch in many tasks, and let all tasks spell out their copies."""
+    copies, first, last = F.col("copies"), F.col("first"), F.col("earlier") + F.col("end") - 1
+    distinct = turns.groupBy(turns.columns).agg(F.count("*").alias("copies"))
+    chunk = F.ceil(F.sqrt(copies))
+    return (
+        running(distinct.withColumn("end", copies), _turn_order(), {"end": F.sum}, by=_STRETCH)
+        .withColumn("first", F.explode(F.sequence(last - copies + 1, last, chunk)))
+        .repartition(turns.sparkSession.sparkContext.defaultParallelism, *_STRETCH, first)
+        .withColumn("index", F.explode(F.sequence(first, F.least(first + chunk - 1, last))))
     )
-    place = F.row_number().over(Window.partitionBy(keys).orderBy(F.asc_nulls_last("turn"), "role", "text"))
-    return pair(turns, stretches, keys).withColumn("index", F.col("earlier") + place - 1)
 
 
 def _digests(chat_format: ChatFormat, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

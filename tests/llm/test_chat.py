@@ -131,6 +131,23 @@ def test_odd_conversations_are_read_back_exactly(spark, turns_per_row):
     assert_same_rows(conversation_digests(formatted).drop("formatted_chars"), expected_digests(rows))
 
 
+@pytest.mark.parametrize(
+    "crowd",
+    [
+        [(7, 3, "assistant", "again")] * 3000,
+        [(None, (0, 1, None)[at % 3], "assistant", str(at % 1100)) for at in range(3000)],
+    ],
+    ids=["copies of one row", "few numbers without a conversation"],
+)
+def test_turns_that_share_a_number_are_spread_over_the_tasks(spark, configure, crowd):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = crowd + [(conv_id, turn, "user", "calm") for conv_id in (7, 8, None) for turn in (-40, 3, 4, 40)]
+    formatted = format_conversations(frame(spark, TURNS, *rows), turns_per_row=8)
+    per_task = formatted.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert max(row["count"] for row in per_task) < len(crowd) / 8 / 3
+    assert_same_rows(conversation_digests(formatted).drop("formatted_chars"), expected_digests(rows))
+
+
 def test_sample_conversations_are_read_back_exactly(spark, sample):
     turns = spark.read.parquet(f"{sample}/conversations.parquet")
     digests = conversation_digests(format_conversations(turns))
