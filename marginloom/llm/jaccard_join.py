@@ -59,12 +59,7 @@ class JaccardJoin:
 
     def groups(self, docs: DataFrame) -> DataFrame:
         """Add `n_shingles` and `component_id`, the smallest id that links lead to, the row's own included."""
-        with self._candidates(docs) as (nodes, members):
-            roots = self._components(members)
-            nodes = lookup(nodes, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
-            smallest = nodes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-            found = lookup(nodes, smallest, ["root"]).select("digest", "n_shingles", "component_id")
-            return _spread_over_copies(docs, stored(found, "near-duplicate-groups"), "component_id")
+        return _spread_over_copies(docs, self._groups_of_texts(docs), "component_id")
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every link between different texts, and the documents with their text's `representative_id`.
@@ -84,17 +79,31 @@ class JaccardJoin:
             return stored(links, "near-duplicate-links"), membership
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """The rows that have the smallest id of their group, with the columns that they came with.
+        """One row of each group, that with the smallest id, with the columns that it came with.
 
-        Rows that share that id all stay, and so does a group in which no row has one.
+        Where several rows have that id, or no row has any, the first by text and other columns stays.
         """
         original = unused_name(docs, "original")
-        grouped = self.groups(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias(original)))
+        rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias(original))
+        grouped = _spread_over_copies(rows, self._groups_of_texts(rows, "root"), "component_id")
         kept = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+        # Only ids that repeat can tie, and looking for them is far cheaper than shuffling the texts again.
+        if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+            first = F.min_by(F.struct("text", original), F.struct("text", F.col(original).cast("string")))
+            kept = kept.groupBy("root", "doc_id").agg(first.alias("first")).select("first.*")
         return kept.select(
             [name if name == "text" else F.col(original)[name].alias(name) for name in docs.columns]
         )
 
+    def _groups_of_texts(self, docs: DataFrame, *more: str) -> DataFrame:
+        """Per `digest`: `n_shingles`, `component_id` and, if asked for, the `root` node of its group."""
+        with self._candidates(docs) as (nodes, members):
+            roots = self._components(members)
+            nodes = lookup(nodes, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
+            smallest = nodes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+            found = lookup(nodes, smallest, ["root"]).select("digest", "n_shingles", "component_id", *more)
+            return stored(found, "near-duplicate-groups")
+
     @property
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)

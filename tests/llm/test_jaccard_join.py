@@ -111,6 +111,15 @@ def test_deduplication_keeps_the_smallest_id_of_a_group_and_all_texts_without_wo
     assert_same_rows(kept.select("doc_id", "component_id"), [(doc_id, "mine") for doc_id in (2, 4, 5, 6)])
 
 
+def test_one_row_of_a_group_stays_where_its_smallest_id_repeats_or_is_missing(spark):
+    first, second, third, fourth = (prose(seed, 100) for seed in range(4))
+    repeated = [(1, first), (1, first), (1, first + " more"), (1, second), (2, ""), (2, "")]
+    without_ids = [(None, third + " more"), (None, third), (None, fourth)]
+    kept = JaccardJoin().deduplicate(with_clashes(documents(spark, repeated + without_ids), "root", "count"))
+    expected = [(1, first), (1, second), (2, ""), (None, third), (None, fourth)]
+    assert_same_rows(kept.select("doc_id", "text", "root"), [(*row, "mine") for row in expected])
+
+
 def test_empty_table(spark):
     assert JaccardJoin().groups(documents(spark, [])).isEmpty()
 
