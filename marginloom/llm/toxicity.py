@@ -100,7 +100,10 @@ def _learn_lexicons(known: DataFrame, max_terms: int) -> dict[str, list[str]]:
 
 
 def _voting_patterns(rows: DataFrame, voters: Voters) -> pa.Table:
-    """How often each pattern of `votes`, a byte per voter, occurs with each `label`."""
+    """How often each pattern of `votes`, a byte per voter, occurs with each `label`.
+
+    The standard panel has at most 14 voters, so there are at most 16,384 patterns in any corpus.
+    """
 
     def poll(texts: pa.Array) -> pa.Array:
         return arrays.binary_array(voters.poll(WordBags(texts))[0], np.arange(len(texts) + 1))
