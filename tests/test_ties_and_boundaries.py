@@ -202,6 +202,78 @@ EXPECTED = {
         "true",
         [("E0", 0, 28, None, 100 / 28, None), ("E1", 2, 28, 100, 0, None), ("E2", 2, 27, 50, 0, None)],
     ),
+    "revenue_metrics": (
+        "dimension dimension_value net_revenue orders aov cogs",
+        "dimension != 'date'",
+        [
+            ("product", "X", 200, 2, 100, 80),
+            ("product", "Y", 300, 2, 150, 160),
+            ("product", "Z", 0, 1, 0, 0),
+            ("customer", "A", 200, 2, 100, 80),
+            ("customer", "B", 100, 1, 100, 60),
+            ("customer", "C", 200, 1, 200, 100),
+            ("customer", "D", 0, 1, 0, 0),
+            ("event", "Deal Days", 200, 2, 100, 100),
+            ("event", None, 300, 3, 100, 140),
+        ],
+    ),
+    "ad_efficiency": (
+        "dimension dimension_value ad_spend clicks roas",
+        "dimension IN ('channel', 'product')",
+        [
+            ("channel", "Video", 10_430, None, None),
+            ("channel", "Search", 20, None, None),
+            ("product", "X", 30, None, None),
+            ("product", "Y", 20, None, None),
+            ("product", None, 10_400, None, None),
+        ],
+    ),
+    "ad_spend_reconciliation": (
+        "*",
+        "true",
+        [
+            ("K1", day("2024-07-01"), 30, 3, 30, 0, 0, 0),
+            ("K2", day("2025-10-01"), 20, 1, 20, 0, 0, 0),
+            ("K3", day("2024-03-01"), 10_400, 0, 0, 10_400, 0, 10_400),
+        ],
+    ),
+    "nearest_threshold_week": ("week_start", "campaign_id = 'K3'", [(day("2024-03-04"),)]),
+    "spend_threshold_flags": ("campaign_id week_start", "true", [("K3", day("2024-03-11"))]),
+    "fee_breakdown": (
+        "fee_date fee_type fee_rows amazon_fees",
+        "fee_date >= '2024-07-31'",
+        [
+            (day("2024-07-31"), "referral_fee", 1, 20),
+            (day("2025-07-01"), "referral_fee", 1, 30),
+            (day("2026-01-01"), "storage_fee", 1, 7),
+        ],
+    ),
+    "cash_basis_refunds": (
+        "*",
+        "true",
+        [(day(f"2025-{month:02}-01"), None, 1, paid) for month, paid in ((7, 60), (10, 50), (12, 40))],
+    ),
+    "revenue_leaders": (
+        "product_id ranking gross_revenue contribution_margin yoy_revenue_growth is_new",
+        "true",
+        [("X", 1, 300, 0.25, 1, False), ("Y", 2, 300, 1 / 3, 1, False)],
+    ),
+    "product_yearly_trend": (
+        "*",
+        "product_id != 'X'",
+        [("Y", 2024, 100, 0.2), ("Y", 2025, 200, 0.4), ("Z", 2025, 50, None)],
+    ),
+    "kpi_snapshot": ("*", "true", [(450, 300, 110, 110 / 300, 3, 3, 100, 20 / 450)]),
+    "subscription_status": (
+        "subscription_id status_at_end",
+        "true",
+        [("S1", "cancelled"), ("S2", "active"), ("S3", "active")],
+    ),
+    "subscription_rate": (
+        "dimension_value customers subscribers subscription_rate",
+        "dimension = 'channel'",
+        [("Video", 3, 1, 1 / 3), ("Organic", 1, 1, 1), (None, 1, 0, 0)],
+    ),
     "analyst_answers": (
         "lead_product_id risk_product_id best_product_id best_campaign_id subscriber_ltp customers",
         "true",
