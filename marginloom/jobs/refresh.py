@@ -16,7 +16,7 @@ from marginloom.operators.integrity import table_row_counts
 from marginloom.operators.relational import stack
 from marginloom.settings import REPORTING_PERIOD, Period
 from marginloom.sources import files
-from marginloom.sources.parquet import read_table, table_path, write_table
+from marginloom.sources.parquet import read_table, table_path, tables_fingerprint, write_table
 from marginloom.sources.schemas import STORE_TABLES
 from marginloom.warehouse import Warehouse
 
@@ -55,7 +55,7 @@ class Refresh:
 
         Failed checks are logged and stored, and do not hold up the export.
         """
-        fingerprint = self._fingerprint()
+        fingerprint = tables_fingerprint(self.spark, self.source, STORE_TABLES, f"{self.brand} {self.period}")
         finished = self._finished_stages(fingerprint)
         due = list(STAGES[len(finished) : STAGES.index(stop_after) + 1])
 
@@ -111,10 +111,3 @@ class Refresh:
         report = write_table(validation_report(built, self.period), self.output, _REPORT_TABLE)
         for check in report.where(~F.col("passed")).collect():
             _log.warning("check %s failed: %s", check.check_name, check.message)
-
-    def _fingerprint(self) -> str:
-        """A hash of the settings and of the source files' names, sizes and times, not their content."""
-        paths = [table_path(self.source, table) for table in STORE_TABLES]
-        listing = self.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
-        per_file = F.xxhash64("path", "length", "modificationTime", F.lit(f"{self.brand} {self.period}"))
-        return str(listing.agg(F.bit_xor(per_file)).first()[0])

@@ -6,6 +6,7 @@ import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marginloom.functions.columns import verbatim
 from marginloom.sources import files
@@ -25,6 +26,14 @@ def list_tables(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name.removesuffix(_SUFFIX) for name in names if name.endswith(_SUFFIX))
 
 
+def tables_fingerprint(spark: SparkSession, folder: str, tables: Sequence[str], settings: str) -> str:
+    """A hash of a job's settings and of the names, sizes and times of its input files, not their content."""
+    paths = [table_path(folder, table) for table in tables]
+    listing = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+    per_file = F.xxhash64("path", "length", "modificationTime", F.lit(settings))
+    return str(listing.agg(F.bit_xor(per_file)).first()[0])
+
+
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read a raw table under its declared schema, or any other table under its stored one."""
     path = table_path(folder, table)
