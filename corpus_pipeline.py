@@ -1,11 +1,18 @@
 """From raw documents to token ids: filter, deduplicate twice, mix and encode.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables. All but
-the last return the columns of `documents`.
+the last return the columns of `documents`. Run it with `python corpus_pipeline.py TABLES OUTPUT`.
 """
 
 from __future__ import annotations
 
+import argparse
+import logging
+import os
+import posixpath
+from itertools import takewhile
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,21 +23,28 @@ from marginloom.llm.jaccard_join import JaccardJoin
 from marginloom.llm.mixing import plan_mix, take_mix
 from marginloom.llm.quality_classifier import score_quality, train_quality_model
 from marginloom.llm.repeated_passages import remove_repeated_passages
-from marginloom.sources.parquet import read_table
+from marginloom.session import build_session
+from marginloom.sources import files
+from marginloom.sources.parquet import read_table, table_path, tables_fingerprint
 from marginloom.sources.scratch import new_folder
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+_log = logging.getLogger(__name__)
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. With no labels to learn from, that is all."""
+    """Drop the documents that the quality classifier rejects. With no labels to learn from, none go."""
     labels = read_table(spark, sf_dir, "labels").where(~plans.is_held_out_for_quality())
-    scored = score_quality(docs, train_quality_model(docs, labels))
-    return scored.where(F.col("score") >= plans.SCORE_THRESHOLD).select(DOCUMENT_COLUMNS)
+    model = train_quality_model(docs, labels)
+    if not model.tables:
+        _log.warning("no document has a quality label, so none is rejected")
+        return docs.select(DOCUMENT_COLUMNS)
+    return score_quality(docs, model).where(F.col("score") >= plans.SCORE_THRESHOLD).select(DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group. Texts without words are groups of one."""
+    """Keep one document of each group, that with the smallest id. Texts without words are groups of one."""
     return JaccardJoin().deduplicate(docs.select(DOCUMENT_COLUMNS))
 
 
@@ -43,7 +57,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the standard mix takes it: twice, once, or not at all if it has no words."""
+    """Each document as often as the standard mix takes it, which is twice at most.
+
+    Texts without words are left out, and so is part of a source that is larger than its target.
+    """
     return take_mix(plan_mix(docs, **plans.STANDARD_MIX)).select(DOCUMENT_COLUMNS)
 
 
@@ -65,7 +82,47 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each is written to the shared folder, where the next reads it."""
-    docs, folder = read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus-pipeline")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name, folder)
-    return docs
+    *_, tokens = write_stages(spark, sf_dir, new_folder(spark, "corpus-pipeline")).values()
+    return spark.read.parquet(tokens)
+
+
+def write_stages(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """Write the stages that `output` lacks, and return the path of every stage's table.
+
+    `progress.txt` there lists the finished tables under a fingerprint of the input files and settings. A
+    run that was stopped carries on after them, and starts over if the fingerprint has changed. Every
+    attempt at a stage writes a table of its own, so no table is ever replaced under a reader.
+    """
+    settings = f"{list(dict(STAGES))} {plans.SCORE_THRESHOLD} {plans.STANDARD_MIX}"
+    vocabulary = plans.vocabulary_path(plans.RANKS_FILE)
+    fingerprint = tables_fingerprint(spark, sf_dir, ["documents", "labels"], f"{settings} {vocabulary}")
+    progress = posixpath.join(output, "progress.txt")
+    recorded_for, *recorded = (files.read_text(spark, progress) or "").split("\n")
+
+    def is_reusable(table: str) -> bool:
+        return recorded_for == fingerprint and files.exists(spark, table_path(output, table))
+
+    finished = list(takewhile(is_reusable, recorded))
+    docs = read_table(spark, output, finished[-1]) if finished else read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES[len(finished) :]:
+        finished.append(f"{name}-{uuid4().hex}")
+        docs = stored(stage(spark, docs, sf_dir), finished[-1], output)
+        files.write_file(spark, progress, ["\n".join([fingerprint, *finished])])
+    return {name: table_path(output, table) for (name, _), table in zip(STAGES, finished, strict=True)}
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage left and where they are."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the tables of the stages")
+    request = parser.parse_args(arguments)
+    # spark-submit starts the JVM itself and hands over its port.
+    cores = None if "PYSPARK_GATEWAY_PORT" in os.environ else os.cpu_count()
+    spark = SparkSession.getActiveSession() or build_session(cores)
+    for name, path in write_stages(spark, request.tables, request.output).items():
+        print(f"{name:20}{spark.read.parquet(path).count():>16,} rows  {path}")
+
+
+if __name__ == "__main__":
+    main()
