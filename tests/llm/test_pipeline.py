@@ -82,6 +82,38 @@ def test_stage_takes_odd_rows_and_invents_none(spark, tables, stage):
     } <= {doc_id for doc_id, _ in odd_rows()}
 
 
+def test_without_labels_no_document_is_rejected(spark, tmp_path):
+    write_table(frame(spark, LABELS), str(tmp_path), "labels")
+    docs = as_documents(spark, [*COPIES.items(), (1, None)])
+    assert_same_rows(corpus_pipeline.keep_good_documents(spark, docs, str(tmp_path)), docs)
+
+
+def test_stopped_run_carries_on_and_starts_over_for_new_input(spark, tmp_path, monkeypatch, capsys):
+    source, output, started = str(tmp_path / "in"), str(tmp_path / "out"), []
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            started.append(doc_id)
+            condition = "boolean(raise_error('stopped'))" if started == [1, 2] else f"doc_id != {doc_id}"
+            return docs.where(condition)
+
+        return f"without_{doc_id}", stage
+
+    def rows_left():
+        corpus_pipeline.main([source, output])
+        return [int(line.split()[1]) for line in capsys.readouterr().out.splitlines()]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(1), dropping(2)])
+    write_table(frame(spark, LABELS), source, "labels")
+    write_table(spark.range(5).toDF("doc_id"), source, "documents")
+    with pytest.raises(Exception, match="stopped"):
+        rows_left()
+    assert rows_left() == rows_left() == [4, 3] and started == [1, 2, 2]
+
+    write_table(spark.range(9).toDF("doc_id"), source, "documents")
+    assert rows_left() == [8, 7] and started == [1, 2, 2, 1, 2]
+
+
 def test_empty_corpus_gives_no_tokens(spark, tmp_path):
     write_table(frame(spark, DOCUMENTS), str(tmp_path), "documents")
     write_table(frame(spark, LABELS), str(tmp_path), "labels")
