@@ -77,9 +77,8 @@ def test_stage_takes_odd_rows_and_invents_none(spark, tables, stage):
     docs = with_clashes(
         as_documents(spark, odd_rows()), "score", "component_id", "repeated_spans", "copies", "token_ids"
     )
-    assert {
-        row.doc_id for row in stage(spark, docs, tables).collect()
-    } <= {doc_id for doc_id, _ in odd_rows()}
+    returned = {row.doc_id for row in stage(spark, docs, tables).collect()}
+    assert returned <= {doc_id for doc_id, _ in odd_rows()}
 
 
 def test_without_labels_no_document_is_rejected(spark, tmp_path):
