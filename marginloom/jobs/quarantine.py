@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginloom.concurrency import concurrently
-from marginloom.operators.integrity import audit_rows
-from marginloom.operators.relational import never_broadcast, repeat_rows, stack
+from marginloom.operators.integrity import audit_rows, faulty_keys
+from marginloom.operators.relational import never_broadcast, repeat_rows, sift, stack
 from marginloom.sources.files import require_separate
 from marginloom.sources.parquet import read_table, table_path, write_table
 from marginloom.sources.schemas import SCHEMAS
@@ -26,16 +26,20 @@ def quarantine_facts(spark: SparkSession, source: str, output: str) -> None:
 
     Orders are audited first, then items against the kept orders, then refunds, fees and costs
     against the kept items. Every input row lands in exactly one of the two folders.
+
+    All keys are checked first, so that only the rows which may have to go are shuffled whole.
     """
     clean, removed = posixpath.join(output, CLEAN), posixpath.join(output, REMOVED)
     require_separate(spark, source, clean)
     require_separate(spark, source, removed)
 
     def split(table: str, parents: DataFrame, parent_key: str, orphan_reason: str) -> DataFrame:
-        rows = read_table(spark, source, table)
-        with staged(audit_rows(rows, _id_of(table), parents, parent_key, orphan_reason)) as audit:
-            kept = write_table(audit.where("is_kept").select(rows.columns), clean, table)
-            write_table(repeat_rows(audit.drop("is_kept"), "rows_removed"), removed, table)
+        rows, key = read_table(spark, source, table), _id_of(table)
+        with staged(faulty_keys(rows, key, parents, parent_key)) as faults:
+            suspect, sound = sift(rows, faults, [key, parent_key])
+            with staged(audit_rows(suspect, key, parents, parent_key, orphan_reason)) as audit:
+                kept = write_table(stack([sound, audit.where("is_kept").select(rows.columns)]), clean, table)
+                write_table(repeat_rows(audit.drop("is_kept"), "rows_removed"), removed, table)
         return kept
 
     customers = read_table(spark, source, "dim_customers")

@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType
 
 from marginloom.functions.money import cents
 from marginloom.operators.ledger import HEADER_TOTALS, item_totals
-from marginloom.operators.relational import collapse_copies, lookup, pair, stack, with_order
+from marginloom.operators.relational import collapse_copies, hash_bitmap, lookup, pair, stack, with_order
 from marginloom.settings import REPORTING_PERIOD, Period
 
 # The header totals that each reconciliation compares with the items.
@@ -97,6 +97,16 @@ def check_product_codes(products: DataFrame) -> DataFrame:
     return _verdicts(products, repeats)
 
 
+def faulty_keys(rows: DataFrame, key: str, parents: DataFrame, parent_key: str) -> DataFrame:
+    """The `hash_bitmap` of each `key` that repeats, and of each `parent_key` that is null or has no parent.
+
+    Only these two columns are read. `audit_rows` keeps any row that has neither fault as it is.
+    """
+    repeated = rows.groupBy(key).count().where("count > 1").select(key)
+    unknown = pair(rows.select(parent_key).distinct(), parents, [parent_key], "left_anti")
+    return hash_bitmap(stack([repeated, unknown.toDF(key)]), key)
+
+
 def audit_rows(
     rows: DataFrame, key: str, parents: DataFrame, parent_key: str, orphan_reason: str
 ) -> DataFrame:

@@ -80,6 +80,28 @@ def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], count: int
     return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted_hash"), "left_semi")
 
 
+def hash_bitmap(rows: DataFrame, key: str) -> DataFrame:
+    """A bit for the hash of each key, null included, in a table that is never too large to broadcast."""
+    word, bit = _place_in_bitmap(key)
+    return rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+
+
+def sift(rows: DataFrame, bitmap: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of which some key may be in a `hash_bitmap`, and the rest, of which none is.
+
+    The rows are told apart where they are read. The fuller the bitmap, the more join the first by chance.
+    """
+    marked = rows.withColumn("_marked", F.lit(False))
+    for key in keys:
+        word, bit = _place_in_bitmap(key)
+        marked = (
+            marked.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+            .withColumn("_marked", F.col("_marked") | (F.zeroifnull("_bits").bitwiseAND(bit) != 0))
+            .drop("_word", "_bits")
+        )
+    return marked.where("_marked").drop("_marked"), marked.where("NOT _marked").drop("_marked")
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column `times` says, with long repeats shared among tasks."""
     last_chunk = F.floor((F.col(times) - 1) / _REPEATS_PER_CHUNK)
@@ -121,3 +143,9 @@ def side_by_side(*single_rows: DataFrame) -> DataFrame:
     """One row with the columns of several frames of one row each."""
     rows = stack(single_rows)
     return rows.agg(*[F.first(name, ignorenulls=True).alias(name) for name in rows.columns])
+
+
+def _place_in_bitmap(key: str) -> tuple[Column, Column]:
+    key_hash = F.xxhash64(key)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
+    return F.shiftrightunsigned(key_hash, 6) % _MOST_KEYS_TO_BROADCAST, bit

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from marginloom import Warehouse
 from marginloom.jobs import ad_reports, derived_tables, quarantine
 from marginloom.jobs.daily_profit import DailyProfit, deliveries_by_date
+from marginloom.operators import relational
 from marginloom.operators.ad_reports import parse_report_lines
 from marginloom.plans.definitions import definition
 from marginloom.sources.keyed_table import KeyedTable
@@ -19,6 +21,7 @@ from marginloom.sources.schemas import SCHEMAS
 from tests.awkward_tables import awkward_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.tables import add_file, day, file_states, frame, write_tables
+from tests.traffic import traffic
 
 
 class TestAdReports:
@@ -129,6 +132,27 @@ def test_quarantine_splits_the_input_exactly_and_leaves_nothing_to_remove(spark,
     assert quarantine.quarantine_summary(spark, str(second)).isEmpty()
 
 
+def test_quarantine_shuffles_only_the_keys_of_sound_rows(spark, tmp_path):
+    draw, sale = Random(0), {"customer_id": "C", "order_id": "O", "order_item_id": "I"}
+    fees = [{**sale, "fee_id": f"fee {n}", "fee_type": draw.randbytes(500).hex()} for n in range(2000)]
+    tables = dict.fromkeys(("dim_customers", "fact_orders", "fact_order_items"), [sale])
+    tables["fact_amazon_fees"] = [*fees, fees[0], {"fee_id": "stray"}]
+    source, output = write_tables(tmp_path / "source", tables), str(tmp_path / "output")
+    with traffic(spark) as moved:
+        quarantine.quarantine_facts(spark, source, output)
+    assert moved["bytes_shuffled"] < 100 * len(fees)
+    assert read_table(spark, f"{output}/{quarantine.CLEAN}", "fact_amazon_fees").count() == len(fees)
+    removed = quarantine.quarantine_summary(spark, output).drop("table_name")
+    assert_same_rows(removed, [("fee 0", "repeat", 1), ("stray", "no_item", 1)])
+
+
+def test_quarantine_keeps_sound_rows_whose_hash_looks_faulty(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(relational, "_MOST_KEYS_TO_BROADCAST", 2)
+    quarantine.quarantine_facts(spark, awkward, str(tmp_path))
+    removed = quarantine.quarantine_summary(spark, str(tmp_path))
+    assert_matches_sql(removed, awkward, definition("fact_quarantine"))
+
+
 def test_customer_table_takes_only_what_has_changed(spark, tmp_path):
     source, output = write_tables(tmp_path / "source", awkward_tables()), str(tmp_path / "output")
     derived_tables.update_customers(spark, source, output)
