@@ -54,7 +54,7 @@ def build_store(spark: SparkSession, source: str, store: str, by_day: bool = Fal
         def rebuild(table: str) -> None:
             path, schema = posixpath.join(staging, table), SCHEMAS[table]
             rows = spark.read.parquet(table_path(source, table)).select(schema.names)
-            write_csv(rows, path)
+            write_csv(rows, path, compressed=True)
             days = _DAY_COLUMNS.get(table, ()) if by_day and not rows.isEmpty() else ()
             if rows.schema == schema:
                 # No value can be of the wrong type, so the trial run of `load_csv` is spared.

@@ -20,10 +20,13 @@ _DIALECT = {
 # A file whose fields may hold line breaks cannot be split, so each is kept to one task's worth.
 _ROWS_PER_FILE = 1_000_000
 
+# Unlike ZSTD, gzip needs no native Hadoop library. Its higher levels cost more time than they save space.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write the rows as CSV files into the new folder `path`."""
-    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
+
+def write_csv(rows: DataFrame, path: str, compressed: bool = False) -> None:
+    """Write the rows as CSV files, gzipped if `compressed`, into the new folder `path`."""
+    writer = rows.write.options(**_DIALECT, **(_GZIP if compressed else {}), maxRecordsPerFile=_ROWS_PER_FILE)
     writer.csv(path, lineSep="\n", quoteAll=True)
 
 

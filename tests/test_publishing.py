@@ -21,6 +21,7 @@ from marginloom.warehouse import SEMANTIC_VIEWS, Warehouse
 from tests.awkward_tables import awkward_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 from tests.tables import add_file, file_states, frame, write_tables
+from tests.traffic import traffic
 
 
 def test_store_keeps_every_value_but_empty_text_and_replaces_the_last_build(spark, awkward, tmp_path):
@@ -38,6 +39,15 @@ def test_store_keeps_every_value_but_empty_text_and_replaces_the_last_build(spar
     assert_same_rows(profile, expected_profile)
 
 
+def test_store_compresses_the_csv_that_it_stages(spark, tmp_path):
+    fees = [{"fee_id": f"fee {n}", "fee_type": "other_marketplace_fee"} for n in range(20_000)]
+    source, built = write_tables(tmp_path / "source", {"fact_amazon_fees": fees}), str(tmp_path / "store")
+    with traffic(spark) as moved:
+        store.build_store(spark, source, built)
+    assert 0 < moved["bytes_written"] < 15 * len(fees)
+    assert read_table(spark, built, "fact_amazon_fees").count() == len(fees)
+
+
 def test_store_gives_declared_types_to_a_source_of_plain_text(spark, awkward, tmp_path):
     source, built = str(tmp_path / "source"), str(tmp_path / "store")
     write_tables(Path(source), {})
