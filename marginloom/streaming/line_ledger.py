@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginloom.functions.money import cents, dollars, money
-from marginloom.operators.relational import lookup, never_broadcast, pair, stack
+from marginloom.operators.relational import lookup, never_broadcast, pair, stack, without_copies
 from marginloom.sources.keyed_table import KeyedTable
-from marginloom.sources.scratch import staged
-from marginloom.streaming.live_table import LiveTable, first_copies
+from marginloom.streaming.live_table import LiveTable
 
 _CHARGES = {
     "refunds": ("fact_refunds", "refund"),
@@ -20,6 +19,7 @@ _CHARGES = {
     "cogs": ("fact_cogs", "cogs"),
 }
 _FROM_ITEM = ("order_item_id", "order_id", "product_id")
+_DETAILS = ("order_id", "product_id", "net_revenue_before_refunds")
 _FROM_ORDER = ("order_date", "customer_id")
 _AMOUNTS = (*_CHARGES, "net_revenue", "profit_before_ads")
 
@@ -27,65 +27,99 @@ _AMOUNTS = (*_CHARGES, "net_revenue", "profit_before_ads")
 class LineLedger(LiveTable):
     """Each item once, with its charges, its profit and, once that has come, its order.
 
-    An item and its charges meet in one running aggregate, whichever comes first. Orders are kept in a
-    table of their own, and so are the items that wait for theirs. A batch thus reads and writes only the
-    lines whose item, charges or order it brought.
+    An item and its charges meet in a table of running totals, whichever comes first. Orders are kept in a
+    table of their own, and so are the charges already counted and the items that wait for their order. A
+    batch thus reads and writes only the lines whose item, charges or order it brought.
+
+    These tables are all the state there is. A batch is joined to them in bulk, whereas Spark's state
+    store would be read and written once for every row.
     """
 
     keys = ("order_item_id",)
 
     def updates(self) -> DataFrame:
-        def keyed(rows: DataFrame, key: str, *columns: object) -> DataFrame:
-            is_order = F.lit(key == "order_id").alias("is_order")
-            return rows.where(F.col(key).isNotNull()).select(is_order, F.col(key).alias("key"), *columns)
-
-        charges = stack(
-            keyed(
-                self.stream(table),
+        def rows_of(table: str, kind: str, key: str, *columns: object) -> DataFrame:
+            rows = self.stream(table).where(F.col(key).isNotNull())
+            return rows.select(F.lit(kind).alias("kind"), key, *columns)
+
+        charges = [
+            rows_of(
+                table,
+                kind,
                 "order_item_id",
-                F.concat(F.lit(f"{kind}/"), f"{kind}_id").alias("charge_id"),
-                cents(f"{kind}_amount").alias(name),
-            )
-            for name, (table, kind) in _CHARGES.items()
-        )
-        details = ("order_id", "product_id", "net_revenue_before_refunds")
-        items = keyed(self.stream("fact_order_items"), "order_item_id", *details)
-        orders = keyed(self.stream("fact_orders"), "order_id", *_FROM_ORDER)
-        return (
-            stack([items, orders, first_copies(charges, "charge_id")])
-            .groupBy("is_order", "key")
-            .agg(
-                *[F.max(name).alias(name) for name in (*details, *_FROM_ORDER)],
-                *[dollars(F.zeroifnull(F.sum(name))).alias(name) for name in _CHARGES],
+                F.col(f"{kind}_id").alias("charge_id"),
+                cents(f"{kind}_amount").alias("cents"),
             )
-        )
+            for table, kind in _CHARGES.values()
+        ]
+        items = rows_of("fact_order_items", "item", "order_item_id", *_DETAILS)
+        orders = rows_of("fact_orders", "order", "order_id", *_FROM_ORDER)
+        return stack([items, orders, *charges])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with staged(batch) as updates:
-            orders = updates.where("is_order").select(F.col("key").alias("order_id"), *_FROM_ORDER)
-            self._orders.upsert(orders, batch_id)
-
-            net = F.col("net_revenue_before_refunds") - F.col("refunds")
-            lines = (
-                updates.where(F.col("order_id").isNotNull())
-                .withColumnRenamed("key", "order_item_id")
-                .withColumn("net_revenue", money(net))
-                .withColumn("profit_before_ads", money(net - F.col("amazon_fees") - F.col("cogs")))
-                .select(*_FROM_ITEM, *_AMOUNTS)
-            )
-            if self._waiting.versions(before=batch_id):
-                orders = self._orders.read_keys(stack([lines, orders]))
-                relieved = self._waiting.read_keys(self._orders.written_by(batch_id), before=batch_id)
-                unchanged = pair(relieved, lines, ["order_item_id"], "left_anti")
-                lines = stack([lines, self.table.read_keys(unchanged, before=batch_id).select(lines.columns)])
-
-            has_order = F.col("order_date").isNotNull().alias("has_order")
-            dated = lookup(lines, never_broadcast(orders), ["order_id"], "left")
-            self.table.upsert(dated.select(*_FROM_ITEM, has_order, *_FROM_ORDER, *_AMOUNTS), batch_id)
+        headers = batch.where("kind = 'order'").select("order_id", *_FROM_ORDER)
+        self._orders.upsert(without_copies(headers, "order_id"), batch_id)
+        orders = self._orders.written_by(batch_id)
+
+        charges = self._record_charges(batch.where("kind NOT IN ('order', 'item')"), batch_id)
+        net = F.col("net_revenue_before_refunds") - F.col("refunds")
+        lines = (
+            self._add_to_totals(batch.where("kind = 'item'"), charges, batch_id)
+            .where(F.col("order_id").isNotNull())
+            .withColumns({name: dollars(F.zeroifnull(name)) for name in _CHARGES})
+            .withColumn("net_revenue", money(net))
+            .withColumn("profit_before_ads", money(net - F.col("amazon_fees") - F.col("cogs")))
+            .select(*_FROM_ITEM, *_AMOUNTS)
+        )
+        if self._waiting.versions(before=batch_id):
+            relieved = self._waiting.read_keys(orders, before=batch_id)
+            orders = self._orders.read_keys(stack([lines, orders]))
+            unchanged = pair(relieved, lines, ["order_item_id"], "left_anti")
+            lines = stack([lines, self.table.read_keys(unchanged, before=batch_id).select(lines.columns)])
+
+        has_order = F.col("order_date").isNotNull().alias("has_order")
+        dated = lookup(lines, never_broadcast(orders), ["order_id"], "left")
+        self.table.upsert(dated.select(*_FROM_ITEM, has_order, *_FROM_ORDER, *_AMOUNTS), batch_id)
         early = self.table.written_by(batch_id).where("NOT has_order")
         self._waiting.upsert(early.select("order_id", "order_item_id"), batch_id)
-        self._orders.expire_own_versions()
-        self._waiting.expire_own_versions()
+        for table in (self._orders, self._counted, self._totals, self._waiting):
+            table.expire_own_versions()
+
+    def _record_charges(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return one copy of each charge that no earlier batch brought."""
+        charges = arrived.select("charge_id", "kind", "order_item_id", "cents").distinct()
+        if self._counted.versions(before=batch_id):
+            counted = self._counted.read_keys(arrived, before=batch_id)
+            charges = pair(charges, counted, self._counted.keys, "left_anti")
+        self._counted.upsert(charges, batch_id)
+        return self._counted.written_by(batch_id)
+
+    def _add_to_totals(self, items: DataFrame, charges: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the details and the cents charged so far, of each item that the batch names."""
+        sums = [
+            F.sum(F.when(F.col("kind") == kind, F.col("cents"))).alias(name)
+            for name, (_, kind) in _CHARGES.items()
+        ]
+        details = without_copies(items.select("order_item_id", *_DETAILS), "order_item_id")
+        totals = pair(details, charges.groupBy("order_item_id").agg(*sums), ["order_item_id"], "full")
+        if self._totals.versions(before=batch_id):
+            earlier = self._totals.read_keys(stack([items, charges]), before=batch_id)
+            totals = stack([earlier, totals]).groupBy("order_item_id").agg(
+                *[F.max(name).alias(name) for name in _DETAILS],
+                *[F.sum(name).alias(name) for name in _CHARGES],
+            )
+        self._totals.upsert(totals, batch_id)
+        return self._totals.written_by(batch_id)
+
+    @cached_property
+    def _counted(self) -> KeyedTable:
+        """Every charge once, by which a copy is known however late it comes."""
+        return KeyedTable(self.spark, posixpath.join(self.output, "charges"), ["charge_id", "kind"])
+
+    @cached_property
+    def _totals(self) -> KeyedTable:
+        """The cents charged on each item, with its details once the item itself has come."""
+        return KeyedTable(self.spark, posixpath.join(self.output, "item_totals"), ["order_item_id"])
 
     @cached_property
     def _orders(self) -> KeyedTable:

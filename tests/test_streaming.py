@@ -56,6 +56,23 @@ def test_shuffled_batches_and_a_crash_do_not_change_the_result(
     assert resumed.table.versions() == [0, 1, 2, 3]
 
 
+def test_ledger_counts_each_charge_once_without_a_state_row_for_it(spark, tmp_path):
+    def catch_up(*tables):
+        for table in ORDER_TABLES:
+            add_file(tmp_path, table, [row, row] if table in tables else [])
+        ledger = LineLedger(spark, str(tmp_path), str(tmp_path / "live"))
+        query = ledger.start()
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+        return ledger.read().select("has_order", "refunds", "amazon_fees", "cogs", "profit_before_ads")
+
+    row = dict.fromkeys(("order_id", "order_item_id", "refund_id", "fee_id", "cogs_id"), "same")
+    row |= {"order_date": "2024-01-01", "net_revenue_before_refunds": 10}
+    row |= dict.fromkeys(("refund_amount", "fee_amount", "cogs_amount"), 1)
+    assert_same_rows(catch_up("fact_amazon_fees"), [])
+    assert_same_rows(catch_up(*ORDER_TABLES), [(True, 1, 1, 1, 7)])
+
+
 def test_late_order_moves_the_90_day_window_back(spark, tmp_path):
     def revenue_90d_after(*orders):
         columns = "order_id customer_id order_date net_revenue_before_refunds"
