@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginloom.functions.columns import ColumnOrName, column
+from marginloom.functions.columns import ColumnOrName, column, verbatim
 from marginloom.functions.dates import span
 
 _REPEATS_PER_CHUNK = 10_000
@@ -57,10 +57,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Spark broadcasts the table if it finds it small enough. Otherwise adaptive execution splits
     the partitions of hot keys, but only if both sides come straight out of a shuffle, which a
     table just grouped by the keys does not. Adding the keys' hash to the join gives it one.
+    The join is inner or one of the left kinds, and its result starts with the keys.
     """
-    key_hash = F.xxhash64(*keys)
-    rows, table = rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
-    return rows.join(table, ["_key_hash", *keys], how).drop("_key_hash")
+    theirs = {key: f"_their_{key}" for key in keys}
+    # As a column, the hash would add eight bytes that do not compress to every shuffled row.
+    same_hash = F.xxhash64(*keys) == F.xxhash64(*theirs.values())
+    same_keys = [F.col(key) == F.col(theirs[key]) for key in keys]
+    keys_first = rows.select(*keys, *[verbatim(name) for name in rows.columns if name not in keys])
+    joined = keys_first.join(table.withColumnsRenamed(theirs), [same_hash, *same_keys], how)
+    return joined.drop(*theirs.values())
 
 
 def with_order(rows: DataFrame, orders: DataFrame) -> DataFrame:

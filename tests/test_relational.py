@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginloom.operators.ordering import ranked, running, top
-from marginloom.operators.relational import breakdown, collapse_copies, repeat_rows, side_by_side
+from marginloom.operators.relational import breakdown, collapse_copies, lookup, repeat_rows, side_by_side
 from tests.comparing import assert_same_rows
 from tests.tables import frame
+from tests.traffic import traffic
 
 
 @pytest.fixture(autouse=True)
@@ -50,6 +51,24 @@ def test_repeating_undoes_collapsing(spark):
     assert_same_rows(collapse_copies(repeat_rows(table, "copies"), "key"), counts)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_lookup_gives_the_rows_and_columns_of_a_plain_join(spark, how):
+    rows = frame(spark, "amount int, day int, shop string", (1, 1, "a"), (2, 1, None), (3, 2, "a"))
+    table = frame(spark, "day int, rate int, shop string", (1, 10, "a"), (1, 20, None))
+    found, expected = lookup(rows, table, ["shop", "day"], how), rows.join(table, ["shop", "day"], how)
+    assert found.columns == expected.columns
+    assert_same_rows(found, expected)
+
+
+def test_lookup_shuffles_no_more_than_a_plain_join(spark):
+    rows, table = spark.range(0, 100_000, 1, 2), spark.range(0, 100_000, 2, 2).hint("merge")
+    with traffic(spark) as plain:
+        assert rows.join(table, "id").count() == 50_000
+    with traffic(spark) as looked_up:
+        assert lookup(rows, table, ["id"]).count() == 50_000
+    assert looked_up["bytes_shuffled"] < 1.1 * plain["bytes_shuffled"]
+
+
 def test_breakdown_tells_a_null_value_from_another_dimension(spark):
     rows = frame(spark, "day date, shop string", ("2024-01-05", None), ("2024-01-05", "north"))
     assert_same_rows(
