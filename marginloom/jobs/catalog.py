@@ -105,6 +105,7 @@ def publish_views(spark: SparkSession, folder: str, output: str) -> dict[str, Da
     Other tools can read them as they are, and a `Warehouse` that is given them skips the facts.
     """
     with Warehouse.staged(spark, folder) as warehouse:
+        warehouse.share_charged_items()
 
         def publish(name: str) -> DataFrame:
             return write_table(getattr(warehouse, name), output, name)

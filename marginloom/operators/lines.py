@@ -49,11 +49,19 @@ def item_charges(
     return sum_by(charges.where(F.col("order_item_id").isNotNull()), "order_item_id")
 
 
+def charged_items(items: DataFrame, charges: DataFrame | None = None) -> DataFrame:
+    """Each item once, with its number of `copies` and with its `item_charges` if they are given."""
+    rows = collapse_copies(items, "order_item_id")
+    return rows if charges is None else pair(rows, charges, ["order_item_id"], "left")
+
+
 def item_economics(items: DataFrame, charges: DataFrame | None = None) -> DataFrame:
     """One row per item, with `order_id`, `product_id` and every amount that the charges allow."""
-    rows = collapse_copies(items, "order_item_id")
-    if charges is not None:
-        rows = pair(rows, charges, ["order_item_id"], "left")
+    return item_economics_of(charged_items(items, charges))
+
+
+def item_economics_of(rows: DataFrame) -> DataFrame:
+    """`item_economics` from the rows of `charged_items`."""
     amounts = {"units": F.col("quantity"), **_amounts_in_cents(rows)}
     return rows.select(
         "order_id",
@@ -83,17 +91,22 @@ def order_item_economics(items: DataFrame, orders: DataFrame, charges: DataFrame
     Any columns that the orders have beyond the declared ones come last. An item meets its order once,
     and is then repeated for each copy of it: on the spot if there are few, or else by all tasks.
     """
+    declared = items.select(SCHEMAS["fact_order_items"].names)
+    charged = lookup(declared, never_broadcast(charges), ["order_item_id"], "left")
+    return order_item_economics_of(charged.withColumn("copies", F.lit(1)), orders)
+
+
+def order_item_economics_of(charged: DataFrame, orders: DataFrame) -> DataFrame:
+    """`order_item_economics` from items that have their charges, and stand for `copies` rows each."""
     extras = [name for name in orders.columns if name not in SCHEMAS["fact_orders"].names]
     headers = orders.groupBy(*_ORDER_COLUMNS).agg(
         F.count("*").alias("_copies"), *[F.any_value(orders[name]).alias(name) for name in extras]
     )
-    declared = items.select(SCHEMAS["fact_order_items"].names)
-    charged = lookup(declared, never_broadcast(charges), ["order_item_id"], "left")
     amounts = _amounts_in_cents(charged)
     reported = ("gross_revenue", "discounts", "refunds", "net_revenue", "cogs", "amazon_fees")
 
-    def lines_of(chosen: Column) -> DataFrame:
-        return with_order(charged, headers.where(chosen)).select(
+    def lines_of(chosen_items: Column, chosen_orders: Column) -> DataFrame:
+        return with_order(charged.where(chosen_items), headers.where(chosen_orders)).select(
             "order_item_id",
             "order_id",
             "customer_id",
@@ -104,13 +117,16 @@ def order_item_economics(items: DataFrame, orders: DataFrame, charges: DataFrame
             dollars(amounts["profit_before_ads_cents"]).alias("contribution_profit_before_ads"),
             "is_subscription_order",
             *extras,
-            "_copies",
+            (F.col("copies") * F.col("_copies")).alias("_copies"),
         )
 
     copies = F.col("_copies")
-    ordinary = lines_of(copies <= _FEW_COPIES)
+    few_items, few_orders = F.col("copies") <= _FEW_COPIES, copies <= _FEW_COPIES
+    ordinary = lines_of(few_items, few_orders)
+    # Each side is cut in the same two ways throughout, so that the four joins share their shuffles.
+    floods = [(few_items, ~few_orders), (~few_items, few_orders), (~few_items, ~few_orders)]
     flooded = (
-        lines_of(copies > _FEW_COPIES)
+        stack(lines_of(*chosen) for chosen in floods)
         .groupBy(ordinary.drop(*extras, "_copies").columns)
         .agg(*[F.any_value(name).alias(name) for name in extras], F.sum(copies).alias("_copies"))
     )

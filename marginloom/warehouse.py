@@ -118,6 +118,12 @@ class Warehouse:
         """Stage the named views side by side, instead of one after the other as they come into use."""
         concurrently(self.spark, lambda view: getattr(self, view), views)
 
+    def share_charged_items(self) -> None:
+        """Join items to charges only once, for a job that needs the order lines and the reports as well."""
+        charged = self._stage("charged_items", lines.charged_items(self.items, self.item_charges))
+        self._once("item_economics", lambda: lines.item_economics_of(charged))
+        self._once("order_item_economics", lambda: lines.order_item_economics_of(charged, self.orders))
+
     products = _raw("dim_products")
     events = _raw("dim_events")
     campaigns = _raw("dim_campaigns")

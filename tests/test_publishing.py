@@ -194,6 +194,17 @@ def test_reports_run_on_published_views_without_the_facts(spark, awkward, tmp_pa
     assert_matches_sql(products.margin_diagnosis(books.product_days), awkward, definition("margin_diagnosis"))
 
 
+def test_published_lines_spell_out_few_and_many_copies_of_items_and_orders(spark, tmp_path):
+    tables = awkward_tables()
+    for number, (items, orders) in enumerate([(2, 3), (2, 20), (20, 3), (20, 20)]):
+        ids = {"order_id": f"copied {number}", "order_item_id": f"copied {number}"}
+        tables["fact_order_items"] += [tables["fact_order_items"][0] | ids] * items
+        tables["fact_orders"] += [tables["fact_orders"][0] | ids] * orders
+    source = write_tables(tmp_path / "source", tables)
+    for name, rows in catalog.publish_views(spark, source, str(tmp_path / "views")).items():
+        assert_matches_sql(rows, source, definition(name))
+
+
 def test_dashboard_file_carries_whole_rows_and_replaces_the_last_one(spark, awkward, tmp_path):
     path = tmp_path / "dashboard.json"
     path.write_text("an earlier export")

@@ -13,7 +13,8 @@ from marginloom.operators.relational import lookup
 from marginloom.plans import PLANS
 from marginloom.warehouse import SEMANTIC_VIEWS
 from tests.comparing import assert_same_rows
-from tests.tables import day, frame, records, table_frame
+from tests.tables import day, frame, records, table_frame, write_tables
+from tests.traffic import traffic
 
 
 @pytest.fixture
@@ -63,6 +64,17 @@ def test_integrity_checks_read_each_table_once(spark, awkward, plan_of):
     assert sorted(scans) == ["dim_customers", "dim_products", "fact_order_items", "fact_orders"]
 
 
+def test_publishing_reads_the_fees_once_for_all_views(spark, tmp_path):
+    sale = {"order_id": "O", "order_item_id": "I", "order_date": "2025-01-01", "fee_amount": 1}
+    tables = {"fact_orders": [sale], "fact_order_items": [sale], "fact_amazon_fees": [sale] * 10_000}
+    source, output = write_tables(tmp_path / "source", tables), tmp_path / "views"
+    with traffic(spark) as moved:
+        PLANS["published_views"](spark, source, str(output))
+    assert 10_000 <= moved["rows_read"] < 11_000
+    for view in ("order_item_economics", "daily_business_metrics"):
+        assert spark.read.parquet(str(output / f"{view}.parquet")).first().amazon_fees == 10_000
+
+
 def test_event_without_an_end_is_not_spelt_out_day_by_day(spark):
     spans = [("2024-07-01", "2024-07-02"), ("2021-03-05", "2031-01-09"), ("2024-01-01", "9999-12-31")]
     rows = [(f"E{at}", f"E{at}", *span) for at, span in enumerate(spans)]
